@@ -9,6 +9,9 @@ CHAR_TERM_LENGTHS = (3, 4, 5)
 
 _TOKEN = r"[\p{L}\p{N}_]{2,}"
 
+# In tokens joined by spaces: capture the next two, but move on by only one.
+_NEXT_PAIR = r"\G(?=([^ ]++ [^ ]++))[^ ]++ "
+
 
 def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated a single time however often ``use`` mentions it."""
@@ -45,12 +48,9 @@ def word_terms(text: Column, strip_accents: bool = True) -> Column:
     """Every token of two or more letters, digits or underscores, then every pair of neighbours."""
     lowered = lower_text(text)
     tokens = F.regexp_extract_all(without_accents(lowered) if strip_accents else lowered, F.lit(_TOKEN), 0)
-
-    def with_pairs(words: Column) -> Column:
-        leading = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-        return F.concat(words, F.transform(leading, lambda word, at: F.concat(word, F.lit(" "), words[at + 1])))
-
-    return _computed_once(tokens, with_pairs)
+    return _computed_once(
+        tokens, lambda words: F.concat(words, F.regexp_extract_all(F.array_join(words, " "), F.lit(_NEXT_PAIR), 1))
+    )
 
 
 def char_terms(text: Column) -> Column:

@@ -3,14 +3,13 @@
 import math
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, ClassVar, NamedTuple
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +22,8 @@ from impactband.settings import SEED
 # The blocks that one model reads, as rising ranges of feature numbers.
 View = tuple[range, ...]
 
-# Partial results are merged on the executors until no more than this many are left.
-_MERGE_FAN_IN = 32
+# Batches within a task are joined until they have this many rows.
+_BATCH_ROWS = 8192
 
 
 def view_columns(view: View) -> np.ndarray:
@@ -33,12 +32,23 @@ def view_columns(view: View) -> np.ndarray:
 
 
 class Batch(NamedTuple):
-    """One Arrow batch of training papers: features, class numbers and a random number each."""
+    """Some thousand training papers: features, class numbers and a random number each."""
 
     features: SparseRows
     classes: np.ndarray
     draws: np.ndarray
 
+    @classmethod
+    def filled(cls, batches: Iterable["Batch"]) -> Iterator["Batch"]:
+        """Join small batches, since every batch costs a pass the same number of array operations."""
+        batches = iter(batches)
+        for first in batches:
+            parts = [first]
+            while sum(len(part.classes) for part in parts) < _BATCH_ROWS and (more := next(batches, None)):
+                parts.append(more)
+            features, classes, draws = zip(*parts)
+            yield cls(SparseRows.stacked(features), np.concatenate(classes), np.concatenate(draws))
+
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -80,56 +90,12 @@ class TrainingData:
 
         ship_package(self.rows.sparkSession)
         columns = ("features", self.class_number().alias("class"), random_bits("id", seed, "fit").alias("draw"))
-        return self.rows.select(*columns).mapInArrow(pack, "batch binary").rdd.map(lambda row: pickle.loads(row[0]))
-
-
-class Passes:
-    """Repeated passes over batches that stay on the executors. Lost ones are rebuilt from lineage."""
-
-    def __init__(self, batches: RDD, siblings: int = 1):
-        self._siblings = siblings
-        self._kept = batches.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-
-    def __enter__(self) -> "Passes":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._kept.unpersist()
-
-    @property
-    def batches(self) -> RDD:
-        """The batches. Small fits that run side by side share the cores rather than each using all."""
-        cores = self._kept.context.defaultParallelism
-        if self._siblings == 1 or self._kept.getNumPartitions() > cores:
-            return self._kept
-        return self._kept.coalesce(math.ceil(cores / self._siblings))
-
-    @contextmanager
-    def sharing(self, model: Any) -> Iterator[Any]:
-        """Broadcast the state of a model for one pass. Its size follows the features, not the rows."""
-        shared = self._kept.context.broadcast(model)
-        try:
-            yield shared
-        finally:
-            shared.destroy()
-
-    def total(self, measure: Callable[[Any, Any], Any], merge: Callable[[Any, Any], Any], model: Any = None) -> Any:
-        """Merge ``measure(batch, model)`` over all batches, in a tree as deep as their number needs."""
-        batches = self.batches
-        depth = max(1, math.ceil(math.log(batches.getNumPartitions(), _MERGE_FAN_IN)))
-        with self.sharing(model) as shared:
-            return batches.map(lambda batch: measure(batch, shared.value)).treeReduce(merge, depth)
-
-    def advance(self, step: Callable[[Any], Any]) -> None:
-        """Replace every batch by ``step(batch)``, so that later passes need not repeat that work."""
-        earlier, self._kept = self._kept, self.batches.map(step).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._kept.count()
-        earlier.unpersist()
-
-
-def add_each(left: Sequence, right: Sequence) -> list:
-    """Add two equally long lists of arrays or numbers."""
-    return [one + other for one, other in zip(left, right, strict=True)]
+        packed = self.rows.select(*columns).mapInArrow(pack, "batch binary").rdd
+        cores = packed.context.defaultParallelism
+        if self.siblings > 1 and packed.getNumPartitions() <= cores:
+            # Small fits that run side by side share the cores, rather than each starting a task on all.
+            packed = packed.coalesce(math.ceil(cores / self.siblings))
+        return packed.map(lambda row: pickle.loads(row[0])).mapPartitions(Batch.filled)
 
 
 @dataclass(frozen=True, eq=False)

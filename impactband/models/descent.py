@@ -1,4 +1,4 @@
-"""The step rule of the linear models: preconditioned L-BFGS (Nocedal, 1980).
+"""The step rule of the gradient-based models: preconditioned L-BFGS (Nocedal, 1980).
 
 Every evaluation of the loss is a pass over all training papers, so the rule is turned inside out: a
 :class:`Descent` proposes a point and is told the outcome. Several of them can then share each pass.
@@ -14,11 +14,11 @@ _SUFFICIENT_DECREASE = 1e-4
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    return float(np.einsum("ij,ij->", left, right))
+    return float(np.einsum("i,i->", left.ravel(), right.ravel()))
 
 
 class Descent:
-    """Minimises a smooth convex loss until a step promises less than ``tolerance`` of that loss.
+    """Minimises a smooth loss until a step promises less than ``tolerance`` of that loss.
 
     ``precondition`` should roughly apply the inverse Hessian; ``first_step`` scales its first use.
     """

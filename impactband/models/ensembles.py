@@ -3,26 +3,35 @@
 import logging
 import math
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
+from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 
-from impactband.models.base import Batch, BatchClassifier, Learner, Passes, TrainingData, View, view_columns
+from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData, View, view_columns
 from impactband.models.matrix import SparseRows, softmax
-from impactband.models.trees import LevelColumns, SplitStatistics, Tree, TreeShape, level_steps, row_amounts
+from impactband.models.passes import Passes
+from impactband.models.trees import Grove, LevelColumns, SplitStatistics, SumRows, TreeShape, group_sums, level_steps
 from impactband.runtime import map_concurrently
 from impactband.settings import SEED
 
 log = logging.getLogger(__name__)
 
-# The chance that a bootstrap sample holds a given row at most 0, 1, 2, ... times.
-_BOOTSTRAP_CDF = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(8)])
+# Ten random bits pick how often a bootstrap sample holds a row: 1024 quantiles of Poisson(1).
+_DRAW_BITS = 10
+_TIMES_DRAWN = np.searchsorted(
+    np.cumsum([1 / (math.e * math.factorial(times)) for times in range(8)]),
+    (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS,
+).astype(np.uint8)
 
-# Passes replay recent splits; after this many, their effect is stored with the cached rows.
-_REPLAYED_PASSES = 8
+# Small training sets put several trees in a grove, so that array operations cover about this many rows.
+_ROWS_PER_GROVE = 200_000
+
+# Passes replay the newest splits; after this many, their effect is stored with the cached rows.
+_REPLAYED_DEPTHS = 3
+_REPLAYED_TREES = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,35 +39,28 @@ class TreeEnsemble(BatchClassifier):
     """Band probabilities from trees: the softmax of their sum if ``boosted``, else their mean."""
 
     steps: np.ndarray
-    trees: tuple[Tree, ...]
+    groves: tuple[Grove, ...]
     boosted: bool
 
     def scores(self, features: SparseRows) -> np.ndarray:
         data = LevelColumns.of(features, self.steps)
-        total = sum(tree.predict(data) for tree in self.trees)
-        return softmax(total) if self.boosted else total / len(self.trees)
+        total = sum(grove.predict(data) for grove in self.groves)
+        return softmax(total) if self.boosted else total / total.sum(axis=0)
 
 
 class _Rows(NamedTuple):
     """A batch ready for trees. ``progress`` stores what the first ``n_stored`` depths or trees did to it."""
 
     data: LevelColumns
-    is_true: np.ndarray
-    weights: np.ndarray
+    classes: np.ndarray
+    class_weights: np.ndarray
     draws: np.ndarray
-    progress: np.ndarray | None = None
+    progress: Any = None
     n_stored: int = 0
 
     @classmethod
     def of(cls, batch: Batch, columns: np.ndarray, steps: np.ndarray, class_weights: np.ndarray) -> "_Rows":
-        is_true = batch.classes == np.arange(len(class_weights))[:, None]
-        data = LevelColumns.of(batch.features.select(columns), steps)
-        return cls(data, is_true, class_weights[batch.classes], batch.draws)
-
-    def uniform(self, stream: int) -> np.ndarray:
-        """A number in [0, 1) per row that depends only on the row's id, the seed and ``stream``."""
-        multiplier = np.random.SeedSequence(stream).generate_state(1, np.uint64) | np.uint64(1)
-        return (self.draws * multiplier >> np.uint64(11)) / 2.0**53
+        return cls(LevelColumns.of(batch.features.select(columns), steps), batch.classes, class_weights, batch.draws)
 
 
 class _TreeLearner(Learner):
@@ -67,37 +69,37 @@ class _TreeLearner(Learner):
     min_leaf_rows: int
     balanced: bool
     seed: int
-    boosted: bool
+    boosted: ClassVar[bool]
 
     @property
     def shape(self) -> TreeShape:
         return TreeShape(self.max_depth, self.max_leaves, self.min_leaf_rows)
 
     @abstractmethod
-    def grow(self, passes: Passes, n_features: int) -> list[Tree]:
+    def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
         """The finished trees for batches of :class:`_Rows`."""
 
     def fit(self, data: TrainingData, views: Sequence[View]) -> list[TreeEnsemble]:
-        with Passes(data.batches(self.seed)) as source:
-            all_steps = level_steps(source)
+        class_weights = data.class_weights(self.balanced)
+        with Passes(replace(data, siblings=data.siblings * len(views)).batches(self.seed)) as source:
+            all_steps = level_steps(source, data.n_rows)
 
             def fit_view(view: View) -> TreeEnsemble:
                 columns = view_columns(view)
-                steps = all_steps[columns]
-                prepare = partial(_Rows.of, columns=columns, steps=steps, class_weights=data.class_weights(self.balanced))
-                with Passes(source.batches.map(prepare), data.siblings * len(views)) as passes:
-                    trees = self.grow(passes, len(columns))
-                return TreeEnsemble(data.bands, columns, data.width, steps, tuple(trees), self.boosted)
+                prepare = partial(_Rows.of, columns=columns, steps=all_steps[columns], class_weights=class_weights)
+                with Passes(source.batches.map(prepare)) as passes:
+                    groves = self.grow(passes, data, len(columns))
+                return TreeEnsemble(data.bands, columns, data.width, all_steps[columns], tuple(groves), self.boosted)
 
             return map_concurrently(data.rows.sparkSession, fit_view, views)
 
 
 @dataclass(frozen=True)
 class RandomForest(_TreeLearner):
-    """Trees on bootstrap samples; at each depth a tree may split on the root of the number of features.
+    """Trees on bootstrap samples. At each depth a tree may split on the square root of all features.
 
-    All trees grow in the same passes. Their statistics are shuffled by tree, and each tree's splits are
-    chosen where its statistics meet, so only the splits travel back.
+    All trees grow in the same passes. Their statistics are shuffled by grove, and splits are chosen
+    where those statistics meet, so only the splits travel back.
     """
 
     n_trees: int = 300
@@ -107,43 +109,79 @@ class RandomForest(_TreeLearner):
     balanced: bool = True
     seed: int = SEED
 
-    boosted = False
+    boosted: ClassVar[bool] = False
 
-    def grow(self, passes: Passes, n_features: int) -> list[Tree]:
-        growing, finished = {number: Tree(number) for number in range(self.n_trees)}, []
+    def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
+        size = max(1, _ROWS_PER_GROVE // data.n_rows)
+        growing = {first: Grove(min(size, self.n_trees - first)) for first in range(0, self.n_trees, size)}
+        finished: dict[int, Grove] = {}
         for depth in range(self.max_depth + 1):
-            if depth and depth % _REPLAYED_PASSES == 0 and depth < self.max_depth:
-                passes.advance(partial(self._store_leaves, trees=list(growing.values())))
-            with passes.sharing(growing) as shared:
-                grown = (
-                    passes.batches.flatMap(lambda rows: self._statistics(rows, shared.value.values(), n_features))
-                    .reduceByKey(SplitStatistics.merge)
-                    .map(lambda found: shared.value[found[0]].grown(found[1], 2 * n_features, self.shape))
-                    .collect()
-                )
-            finished += [tree for tree in grown if tree.values is not None]
-            growing = {tree.number: tree for tree in grown if tree.values is None}
+            if depth % _REPLAYED_DEPTHS == 0 and 0 < depth < self.max_depth:
+                passes.advance(partial(self._store_leaves, groves=growing, depth=depth))
+            grown = passes.decide_by_key(
+                partial(self._statistics, n_features=n_features),
+                SplitStatistics.merge,
+                partial(self._grown, class_weights=data.class_weights(self.balanced), n_features=n_features),
+                growing,
+            )
+            finished |= {first: grove for first, grove in grown.items() if grove.values is not None}
+            growing = {first: grove for first, grove in grown.items() if grove.values is None}
             if not growing:
                 break
-        return sorted(finished, key=lambda tree: tree.number)
+        return [finished[first] for first in sorted(finished)]
+
+    @staticmethod
+    def _leaves(rows: _Rows, first: int, grove: Grove) -> np.ndarray:
+        return grove.leaves_of(rows.data, rows.progress[first] if rows.n_stored else None, rows.n_stored)
+
+    def _store_leaves(self, rows: _Rows, groves: Mapping[int, Grove], depth: int) -> _Rows:
+        leaves = {
+            first: self._leaves(rows, first, grove).astype(np.min_scalar_type(grove.n_leaves))
+            for first, grove in groves.items()
+        }
+        return rows._replace(progress=leaves, n_stored=depth)
+
+    def _statistics(
+        self, rows: _Rows, groves: Mapping[int, Grove], n_features: int
+    ) -> Iterator[tuple[int, SplitStatistics]]:
+        for first, grove in groves.items():
+            times_drawn = self._bootstrap(rows, first, grove)
+            leaves, candidates = self._leaves(rows, first, grove), self._candidates(first, grove, n_features)
+            count = self._row_counter(rows, times_drawn)
+            yield first, grove.statistics(rows.data, leaves, candidates, times_drawn > 0, count)
+
+    def _bootstrap(self, rows: _Rows, first: int, grove: Grove) -> np.ndarray:
+        """How often each tree's sample holds each row. It follows from the row's id, so every pass agrees."""
+        multipliers = np.random.SeedSequence([self.seed, first]).generate_state(grove.n_trees, np.uint64) | 1
+        return _TIMES_DRAWN.take((np.outer(multipliers, rows.draws).ravel() >> 64 - _DRAW_BITS).view(np.int64))
+
+    def _candidates(self, first: int, grove: Grove, n_features: int) -> list[np.ndarray]:
+        """The columns that each tree may split on at its current depth; the same in every task."""
+        random = np.random.default_rng([self.seed, first, grove.depth + 1])
+        counts = math.isqrt(n_features) * (grove.room(self.shape) > 0)
+        tried = (random.choice(n_features, count, replace=False) for count in counts)
+        return [np.concatenate([2 * features, 2 * features + 1]) for features in tried]
+
+    @staticmethod
+    def _row_counter(rows: _Rows, times_drawn: np.ndarray) -> SumRows:
+        """Counts distinct rows and then draws per class. Narrow integers keep the shuffle small."""
+        n_classes, classes = len(rows.class_weights), np.tile(rows.classes, len(times_drawn) // len(rows.classes))
+
+        def count(places: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
+            drawn = np.bincount(classes.take(places) * np.intp(size) + group, times_drawn.take(places), n_classes * size)
+            counts = np.empty((1 + n_classes, size), dtype=np.min_scalar_type(int(drawn.max(initial=0)) * n_classes))
+            counts[0], counts[1:] = np.bincount(group, minlength=size), drawn.reshape(n_classes, size)
+            return counts
 
-    def _leaves(self, rows: _Rows, tree: Tree) -> np.ndarray:
-        return tree.leaves_of(rows.data, rows.progress[tree.number] if rows.n_stored else None, rows.n_stored)
+        return count
 
-    def _store_leaves(self, rows: _Rows, trees: Sequence[Tree]) -> _Rows:
-        leaves = np.zeros((self.n_trees, rows.data.n_rows), dtype=np.min_scalar_type(self.max_leaves))
-        for tree in trees:
-            leaves[tree.number] = self._leaves(rows, tree)
-        return rows._replace(progress=leaves, n_stored=trees[0].depth)
+    def _grown(self, grove: Grove, counted: SplitStatistics, class_weights: np.ndarray, n_features: int) -> Grove:
+        def weighted(counts: np.ndarray) -> np.ndarray:
+            weights = counts[1:] * class_weights[:, None]
+            return np.vstack([counts[0], weights.sum(axis=0), weights])
 
-    def _statistics(self, rows: _Rows, trees: Sequence[Tree], n_features: int) -> Iterator[tuple[int, SplitStatistics]]:
-        for tree in trees:
-            n_tried = math.isqrt(n_features) if tree.can_grow(self.shape) else 0
-            tried = np.random.default_rng([self.seed, tree.number, tree.depth]).choice(n_features, n_tried, replace=False)
-            times_drawn = np.searchsorted(_BOOTSTRAP_CDF, rows.uniform(tree.number))
-            amounts = row_amounts(rows.weights * times_drawn, rows.is_true)
-            candidates = np.concatenate([2 * tried, 2 * tried + 1])
-            yield tree.number, tree.statistics(rows.data, self._leaves(rows, tree), amounts, candidates)
+        found = SplitStatistics(weighted(counted.leaves), counted.keys, weighted(counted.sums))
+        return grove.grown(found, 2 * n_features, self.shape)
 
 
 class _BoostingPass(NamedTuple):
@@ -179,18 +217,18 @@ class GradientBoosting(_TreeLearner):
     balanced: bool = True
     seed: int = SEED
 
-    boosted = True
+    boosted: ClassVar[bool] = True
 
-    def grow(self, passes: Passes, n_features: int) -> list[Tree]:
-        finished: list[Tree] = []
-        growing: list[Tree] = []
+    def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
+        finished: list[Grove] = []
+        growing: list[Grove] = []
         n_stored, best_loss, n_at_best = 0, math.inf, 0
         while len(finished) < self.max_trees and len(finished) - n_at_best <= self.patience:
-            if len(finished) - n_stored >= _REPLAYED_PASSES:
+            if len(finished) - n_stored >= _REPLAYED_TREES:
                 passes.advance(partial(self._store_margins, trees=finished[n_stored:]))
                 n_stored = len(finished)
-            if (n_started := len(finished) + len(growing)) < self.max_trees:
-                growing.append(Tree(n_started))
+            if len(finished) + len(growing) < self.max_trees:
+                growing.append(Grove())
 
             (loss, weight), found = passes.total(self._measure, _BoostingPass.merge, (finished[n_stored:], growing))
             if not weight or loss / weight < best_loss - self.min_gain:
@@ -198,31 +236,34 @@ class GradientBoosting(_TreeLearner):
 
             grown = [tree.grown(sums, 2 * n_features, self.shape) for tree, sums in zip(growing, found)]
             growing = [tree for tree in grown if tree.values is None]
-            # Near even odds the log loss has a curvature of one over the number of classes.
-            finished += [
-                replace(tree, values=tree.values * len(tree.values) * self.learning_rate)
-                for tree in grown
-                if tree.values is not None
-            ]
+            finished += [self._as_step(tree) for tree in grown if tree.values is not None]
         log.info("boosting stopped after %d trees at a held-out loss of %.4f", len(finished), best_loss)
         return finished
 
+    def _as_step(self, tree: Grove) -> Grove:
+        """Turn mean residuals into a shrunken Newton step. Near even odds the curvature is 1 / classes."""
+        return replace(tree, values=tree.values * len(tree.values) * self.learning_rate)
+
     @staticmethod
-    def _store_margins(rows: _Rows, trees: Sequence[Tree]) -> _Rows:
-        stored = rows.progress if rows.n_stored else np.zeros(rows.is_true.shape)
+    def _store_margins(rows: _Rows, trees: Sequence[Grove]) -> _Rows:
+        stored = rows.progress if rows.n_stored else np.zeros((len(rows.class_weights), rows.data.n_rows))
         margins = sum((tree.predict(rows.data) for tree in trees), start=stored)
         return rows._replace(progress=margins, n_stored=rows.n_stored + len(trees))
 
-    def _measure(self, rows: _Rows, model: tuple[Sequence[Tree], Sequence[Tree]]) -> _BoostingPass:
+    def _measure(self, rows: _Rows, model: tuple[Sequence[Grove], Sequence[Grove]]) -> _BoostingPass:
         recent, growing = model
         probabilities = softmax(self._store_margins(rows, recent).progress)
-        held_out = rows.weights * (rows.uniform(0) < self.held_out_share)
-        loss = -held_out @ np.log((probabilities * rows.is_true).sum(axis=0))
-        amounts = row_amounts(rows.weights - held_out, rows.is_true - probabilities)
-        statistics = [
-            tree.statistics(
-                rows.data, tree.leaves_of(rows.data), amounts, np.arange(rows.data.n_columns * tree.can_grow(self.shape))
-            )
-            for tree in growing
-        ]
-        return _BoostingPass(np.array([loss, held_out.sum()]), statistics)
+        is_true, weights = rows.classes == np.arange(len(probabilities))[:, None], rows.class_weights[rows.classes]
+        is_fitted = rows.draws / 2.0**64 >= self.held_out_share
+        losses = -np.log((probabilities * is_true).sum(axis=0)) * weights
+        amounts = np.vstack([np.ones(rows.data.n_rows), weights, (is_true - probabilities) * weights])
+
+        def sum_rows(places: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
+            return group_sums(group, amounts.take(places, axis=1), size)
+
+        def statistics(tree: Grove) -> SplitStatistics:
+            candidates = [np.arange(rows.data.n_columns if tree.room(self.shape).any() else 0)]
+            return tree.statistics(rows.data, tree.leaves_of(rows.data), candidates, is_fitted, sum_rows)
+
+        held_out = np.array([losses[~is_fitted].sum(), weights[~is_fitted].sum()])
+        return _BoostingPass(held_out, [statistics(tree) for tree in growing])

@@ -17,18 +17,10 @@ from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from impactband.models.base import (
-    Batch,
-    BatchClassifier,
-    Learner,
-    Passes,
-    TrainingData,
-    View,
-    add_each,
-    view_columns,
-)
+from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData, View, view_columns
 from impactband.models.descent import Descent
-from impactband.models.matrix import SparseRows, softmax
+from impactband.models.matrix import SparseRows, log_softmax, softmax
+from impactband.models.passes import Passes, add_each
 
 log = logging.getLogger(__name__)
 
@@ -160,8 +152,7 @@ class _LinearLearner(Learner):
         basis = self.basis(len(data.bands))
         measure = partial(self._losses_and_gradients, basis=basis, weights=self.c * data.class_weights(self.balanced))
         with Passes(data.batches().map(partial(_Blocks.cut, spans=spans)), data.siblings) as passes:
-            spread = _Spread.measure(passes, data)
-            descents = {view: self._start(spread, view, basis) for view in views}
+            descents = dict(zip(views, self._start_descents(passes, data, views, basis.shape[1])))
             for _ in range(self.max_iterations):
                 proposals = {view: descent.proposal for view, descent in descents.items() if not descent.converged}
                 if not proposals:
@@ -172,10 +163,14 @@ class _LinearLearner(Learner):
                     descents[view].observe(loss + np.square(point[:, :-1]).sum() / 2, gradient)
         return [self._classifier(data, view, descents[view], basis) for view in views]
 
-    def _start(self, spread: _Spread, view: View, basis: np.ndarray) -> Descent:
-        columns = view_columns(view)
-        precondition = _Preconditioner(spread, columns, self.c * self.typical_curvature)
-        return Descent(np.zeros((basis.shape[1], len(columns) + 1)), precondition, self.tolerance, precondition.trust)
+    def _start_descents(self, passes: Passes, data: TrainingData, views: Sequence[View], n_lines: int) -> list[Descent]:
+        build = partial(_Preconditioner, _Spread.measure(passes, data), curvature=self.c * self.typical_curvature)
+        # Tasks do the inversions. Threaded OpenBLAS can deadlock on them in a process that has forked a JVM.
+        preconditioners = passes.batches.context.parallelize(views, len(views)).map(view_columns).map(build).collect()
+        return [
+            Descent(np.zeros((n_lines, sum(map(len, view)) + 1)), precondition, self.tolerance, precondition.trust)
+            for view, precondition in zip(views, preconditioners)
+        ]
 
     def _losses_and_gradients(
         self, batch: _Blocks, points: Mapping[View, np.ndarray], basis: np.ndarray, weights: np.ndarray
@@ -197,7 +192,7 @@ class _LinearLearner(Learner):
     def _classifier(self, data: TrainingData, view: View, descent: Descent, basis: np.ndarray) -> LinearClassifier:
         report = FitReport(float(descent.loss), descent.evaluations, bool(descent.converged))
         log.log(logging.INFO if report.converged else logging.WARNING, "%s: %s", type(self).__name__, report)
-        solution = basis @ descent.point
+        solution = np.einsum("ij,jk->ik", basis, descent.point)
         columns, coefficients, intercepts = view_columns(view), solution[:, :-1].copy(), solution[:, -1].copy()
         return LinearClassifier(
             data.bands, columns, data.width, coefficients, intercepts, self.gives_probabilities, report
@@ -216,8 +211,7 @@ class LogisticRegression(_LinearLearner):
         return np.linalg.qr(np.eye(n_classes) - 1 / n_classes).Q[:, :-1]
 
     def row_losses(self, margins: np.ndarray, is_true: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shifted = margins - margins.max(axis=0)
-        log_probabilities = shifted - np.log(np.exp(shifted).sum(axis=0))
+        log_probabilities = log_softmax(margins)
         return -(log_probabilities * is_true).sum(axis=0), np.exp(log_probabilities) - is_true
 
 

@@ -1,9 +1,12 @@
 """A batch of sparse feature rows inside one task."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+_PIECE_ROWS = 256
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -20,6 +23,12 @@ class SparseRows:
         indices, values = features.flatten()
         return cls(indices.value_lengths().to_numpy(), indices.flatten().to_numpy(), values.flatten().to_numpy(), width)
 
+    @classmethod
+    def stacked(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        """The rows of all ``parts``, one below the other."""
+        arrays = (np.concatenate([getattr(part, name) for part in parts]) for name in ("lengths", "indices", "values"))
+        return cls(*arrays, parts[0].width)
+
     def __len__(self) -> int:
         return len(self.lengths)
 
@@ -44,6 +53,19 @@ class SparseRows:
         matrix[self.row_numbers(), self.indices] = self.values
         return matrix
 
+    def dense_pieces(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few hundred rows at a time, the columns that those use, and their values as a small matrix."""
+        row_numbers, starts = self.row_numbers(), np.append(0, np.cumsum(self.lengths))
+        for first in range(0, len(self), _PIECE_ROWS):
+            end = min(first + _PIECE_ROWS, len(self))
+            stored = slice(starts[first], starts[end])
+            indices = self.indices[stored].astype(np.intp)
+            is_used = np.bincount(indices, minlength=self.width) > 0
+            piece = np.zeros((end - first, is_used.sum()), dtype=np.float32)
+            cells = (row_numbers[stored] - first) * piece.shape[1] + (np.cumsum(is_used) - 1).take(indices)
+            piece.ravel()[cells] = self.values[stored]
+            yield slice(first, end), np.flatnonzero(is_used), piece
+
     def row_sums(self, weights: np.ndarray) -> np.ndarray:
         """``weights @ X.T``: for each line of column weights, every row's weighted sum."""
         sums = np.zeros((len(weights), len(self)))
@@ -65,7 +87,12 @@ class SparseRows:
         return sums
 
 
+def log_softmax(margins: np.ndarray) -> np.ndarray:
+    """Log probabilities from margins that have one line per class."""
+    shifted = margins - margins.max(axis=0)
+    return shifted - np.log(np.exp(shifted).sum(axis=0))
+
+
 def softmax(margins: np.ndarray) -> np.ndarray:
     """Probabilities from margins that have one line per class."""
-    scaled = np.exp(margins - margins.max(axis=0))
-    return scaled / scaled.sum(axis=0)
+    return np.exp(log_softmax(margins))

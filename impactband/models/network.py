@@ -1,60 +1,97 @@
-"""A small feed-forward network, fitted by Spark ML. Its layers are dense, so it suits narrow features."""
+"""A small feed-forward network, fitted by the same kind of passes as the linear models.
+
+Spark ML's perceptron offers only sigmoid layers, makes every input dense, and counts iterations rather
+than passes, of which its line search takes about twice as many.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from impactband.features.space import as_ml_vector
-from impactband.models.base import Classifier, Learner, TrainingData, View, view_columns
-from impactband.runtime import cached
+
+from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData, View, view_columns
+from impactband.models.descent import Descent
+from impactband.models.matrix import SparseRows, log_softmax, softmax
+from impactband.models.passes import Passes, add_each
 from impactband.settings import SEED
 
 
-def _with_inputs(rows: DataFrame, columns: np.ndarray, width: int) -> DataFrame:
-    """Add ``_inputs``, the Spark ML vector of some feature columns."""
-    vector = as_ml_vector(F.col("features"), width)
-    if len(columns) == width:
-        return rows.withColumn("_inputs", vector)
-    slicer = VectorSlicer(inputCol="_vector", outputCol="_inputs", indices=columns.tolist())
-    return slicer.transform(rows.withColumn("_vector", vector)).drop("_vector")
+def _layers(point: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Views of a flat array as one matrix per layer: a line per input, and a last line of biases."""
+    shapes = [(inputs + 1, outputs) for inputs, outputs in pairwise(sizes)]
+    parts = np.split(point, np.cumsum([lines * outputs for lines, outputs in shapes])[:-1])
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+
+
+def _loss_and_gradient(batch: Batch, point: np.ndarray, columns: np.ndarray, sizes: Sequence[int]) -> list:
+    """The batch's summed log loss, and its gradient by backpropagation."""
+    loss, gradient = 0.0, np.zeros(len(point))
+    layers, layer_gradients = _layers(point.astype(np.float32), sizes), _layers(gradient, sizes)
+    for rows, used, inputs in batch.features.select(columns).dense_pieces():
+        lines = [used] + [slice(-1)] * (len(layers) - 1)
+        signals = [inputs]
+        for layer, read in zip(layers, lines):
+            sums = signals[-1] @ layer[read] + layer[-1]
+            signals.append(np.maximum(sums, 0))
+        is_true = batch.classes[rows, None] == np.arange(sizes[-1])
+        log_probabilities = log_softmax(sums.T).T
+        loss -= log_probabilities[is_true].sum(dtype=np.float64)
+
+        slopes = np.exp(log_probabilities) - is_true
+        for depth in reversed(range(len(layers))):
+            layer_gradients[depth][lines[depth]] += signals[depth].T @ slopes
+            layer_gradients[depth][-1] += slopes.sum(axis=0)
+            if depth:
+                slopes = (slopes @ layers[depth][:-1].T) * (signals[depth] > 0)
+    return [loss, gradient]
 
 
 @dataclass(frozen=True, eq=False)
-class NetworkClassifier(Classifier):
-    """Band probabilities from a fitted network."""
+class NetworkClassifier(BatchClassifier):
+    """Band probabilities from fitted ``layers``."""
 
-    model: MultilayerPerceptronClassificationModel
+    layers: tuple[np.ndarray, ...]
 
-    def add_scores(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = self.model.transform(_with_inputs(rows, self.columns, self.width))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias(output))
+    def scores(self, features: SparseRows) -> np.ndarray:
+        # Summing row by row, unlike a blocked matrix product, gives equal papers exactly equal scores.
+        first, *later = self.layers
+        sums = np.ascontiguousarray(features.row_sums(first[:-1].T).T) + first[-1]
+        for layer in later:
+            sums = np.einsum("ij,jk->ik", np.maximum(sums, 0), layer[:-1]) + layer[-1]
+        return softmax(sums.T)
 
 
 @dataclass(frozen=True)
 class NeuralNetwork(Learner):
-    """Papers are unweighted, so read the network's macro F1 with the band sizes in mind."""
+    """Rectified hidden layers; ``decay`` is the L2 penalty on the weights, added to the summed log loss.
+
+    Papers are unweighted, so read the network's macro F1 with the band sizes in mind.
+    """
 
     hidden_layers: tuple[int, ...] = (128, 64)
-    max_iterations: int = 60
+    max_passes: int = 60
+    decay: float = 10.0
+    tolerance: float = 1e-6
     seed: int = SEED
 
     def fit(self, data: TrainingData, views: Sequence[View]) -> list[NetworkClassifier]:
-        return [self._fit_columns(data, view_columns(view)) for view in views]
-
-    def _fit_columns(self, data: TrainingData, columns: np.ndarray) -> NetworkClassifier:
-        network = MultilayerPerceptronClassifier(
-            featuresCol="_inputs",
-            labelCol="class",
-            layers=[len(columns), *self.hidden_layers, len(data.bands)],
-            maxIter=self.max_iterations,
-            seed=self.seed,
-        )
-        inputs = _with_inputs(data.rows, columns, data.width).select("_inputs", data.class_number().alias("class"))
-        with cached(inputs):
-            return NetworkClassifier(data.bands, columns, data.width, network.fit(inputs))
+        with Passes(data.batches()) as passes:
+            return [self._fit_columns(passes, data, view_columns(view)) for view in views]
+
+    def _fit_columns(self, passes: Passes, data: TrainingData, columns: np.ndarray) -> NetworkClassifier:
+        sizes = (len(columns), *self.hidden_layers, len(data.bands))
+        start, decays = np.zeros((2, sum((inputs + 1) * outputs for inputs, outputs in pairwise(sizes))))
+        random = np.random.default_rng(self.seed)
+        for layer, layer_decays in zip(_layers(start, sizes), _layers(decays, sizes)):
+            layer[:-1] = random.uniform(-1, 1, layer[:-1].shape) * np.sqrt(6 / sum(layer.shape))
+            layer_decays[:-1] = self.decay
+
+        descent = Descent(start, np.asarray, self.tolerance, first_step=1 / data.n_rows)
+        measure = partial(_loss_and_gradient, columns=columns, sizes=sizes)
+        while descent.evaluations < self.max_passes and not descent.converged:
+            point = descent.proposal
+            loss, gradient = passes.total(measure, add_each, point)
+            descent.observe(loss + (decays * point * point).sum() / 2, gradient + decays * point)
+        return NetworkClassifier(data.bands, columns, data.width, tuple(_layers(descent.point, sizes)))

@@ -4,35 +4,42 @@ Spark ML's trees store a bin for every feature of every row, which for titles is
 200 are not zero. Here a split moves the rows whose value reaches some level to a new leaf and leaves
 all others, the zeros among them, where they are. Only stored values are ever touched.
 
-Each task sums the statistics of its own rows; Spark merges them, so every tree sees all papers.
+Each task sums the statistics of its own rows and Spark merges them, so every tree sees all papers.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 
-from impactband.models.base import Batch, Passes
+from impactband.models.base import Batch
 from impactband.models.matrix import SparseRows
+from impactband.models.passes import Passes
 
-# Sizes of values are rounded up to one of this many equal levels per feature.
+# The size of a value is rounded up to one of at most this many equal levels per feature.
 LEVELS = 32
+_FEWEST_LEVELS = 2
 
+# Sums what the rows at some places (tree * n_rows + row) contribute, into a given number of groups.
+SumRows = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
-def level_steps(passes: Passes) -> np.ndarray:
-    """Each feature's step between levels: its largest absolute value over the number of levels."""
 
-    def largest(batch: Batch, _: None) -> np.ndarray:
-        sizes = np.zeros(batch.features.width)
-        np.maximum.at(sizes, batch.features.indices, np.abs(batch.features.values))
-        return sizes
+def level_steps(passes: Passes, n_rows: int) -> np.ndarray:
+    """Each feature's step between levels. Its number of levels follows the share of rows that have it."""
 
-    sizes = passes.total(largest, np.maximum)
-    return np.where(sizes > 0, sizes, 1) / LEVELS
+    def extent(batch: Batch, _: None) -> tuple[np.ndarray, np.ndarray]:
+        largest = np.zeros(batch.features.width)
+        np.maximum.at(largest, batch.features.indices, np.abs(batch.features.values))
+        return largest, np.bincount(batch.features.indices, minlength=len(largest))
+
+    largest, n_stored = passes.total(extent, lambda one, other: (np.maximum(one[0], other[0]), one[1] + other[1]))
+    n_levels = np.maximum(np.ceil(LEVELS * n_stored / n_rows), _FEWEST_LEVELS)
+    return np.where(largest > 0, largest, 1) / n_levels
 
 
 class LevelColumns(NamedTuple):
-    """A batch's values as levels, by column. Feature ``f`` has columns ``2f`` if positive, else ``2f + 1``."""
+    """A batch's values as levels, by column. Feature ``f`` has column ``2f`` if positive, else ``2f + 1``."""
 
     n_rows: int
     starts: np.ndarray
@@ -52,40 +59,42 @@ class LevelColumns(NamedTuple):
     def n_columns(self) -> int:
         return len(self.starts) - 1
 
-    def entries(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Column, row and level of every stored value in ``columns``."""
-        sizes = self.starts[columns + 1] - self.starts[columns]
-        places = np.arange(sizes.sum()) + np.repeat(self.starts[columns + 1] - np.cumsum(sizes), sizes)
-        return np.repeat(columns, sizes), self.rows[places], self.levels[places]
+    def entries(self, trees: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For pairs of a tree and a column: the place, column and level of every stored value."""
+        ends = self.starts.take(columns + 1)
+        sizes = ends - self.starts.take(columns)
+        stored = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
+        places = np.repeat(trees * self.n_rows, sizes) + self.rows.take(stored)
+        return places, np.repeat(columns, sizes), self.levels.take(stored)
 
 
 class SplitStatistics(NamedTuple):
-    """Sums over a tree's rows: ``leaves`` per leaf, and ``sums`` per leaf, column and level (``keys``).
+    """Sums over rows: ``leaves`` per leaf, and ``sums`` per leaf, column and level, which ``keys`` encode.
 
-    The lines of each are the row count, the weight, and then one weighted target per class.
+    To choose splits from them, the lines of both must be: rows, weight, and a weighted target per class.
     """
 
     leaves: np.ndarray
     keys: np.ndarray
     sums: np.ndarray
 
-    @classmethod
-    def summed(cls, leaves: np.ndarray, keys: np.ndarray, amounts: np.ndarray) -> "SplitStatistics":
-        keys, group = np.unique(keys, return_inverse=True)
-        return cls(leaves, keys, _group_sums(group, amounts, len(keys)))
-
     def merge(self, other: "SplitStatistics") -> "SplitStatistics":
-        keys, sums = np.concatenate([self.keys, other.keys]), np.hstack([self.sums, other.sums])
-        return self.summed(self.leaves + other.leaves, keys, sums)
+        both = np.concatenate([self.keys, other.keys])
+        # Both halves are sorted already, which a stable sort makes use of.
+        order = np.argsort(both, kind="stable")
+        is_new = np.diff(both[order], prepend=-1) > 0
+        sums = group_sums(np.cumsum(is_new) - 1, np.hstack([self.sums, other.sums]).take(order, axis=1), is_new.sum())
+        return SplitStatistics(self.leaves + other.leaves, both[order[is_new]], sums)
 
 
-def _group_sums(group: np.ndarray, amounts: np.ndarray, n_groups: int) -> np.ndarray:
+def group_sums(group: np.ndarray, amounts: np.ndarray, n_groups: int) -> np.ndarray:
+    """Sum every line of ``amounts`` by ``group``."""
     return np.array([np.bincount(group, line, n_groups) for line in amounts], dtype=np.float64)
 
 
 def _purity(sums: np.ndarray) -> np.ndarray:
     """Rises as the targets' weighted variance falls. For class indicators this is the Gini criterion."""
-    return np.square(sums[2:]).sum(axis=0) / np.maximum(sums[1], 1e-12)
+    return np.einsum("ij,ij->j", sums[2:], sums[2:]) / np.maximum(sums[1], 1e-12)
 
 
 class TreeShape(NamedTuple):
@@ -97,70 +106,92 @@ class TreeShape(NamedTuple):
 
 
 @dataclass(frozen=True, eq=False)
-class Tree:
-    """Split ``i`` is a depth, leaf, column and level; the rows that it moves form leaf ``i + 1``.
+class Grove:
+    """Some trees that grow in step. Their roots are the first leaves, and each split adds the next one.
 
-    ``values`` has each leaf's mean targets once the tree is finished.
+    The lines of ``splits`` are depth, tree, leaf, column and level. ``values`` has every leaf's mean
+    targets once the trees are finished.
     """
 
-    number: int
+    n_trees: int = 1
     depth: int = 0
-    splits: np.ndarray = field(default_factory=lambda: np.zeros((4, 0), dtype=np.int32))
+    splits: np.ndarray = field(default_factory=lambda: np.zeros((5, 0), dtype=np.int32))
     values: np.ndarray | None = None
 
     @property
     def n_leaves(self) -> int:
-        return self.splits.shape[1] + 1
+        return self.n_trees + self.splits.shape[1]
 
-    def can_grow(self, shape: TreeShape) -> bool:
-        return self.depth < shape.max_depth and self.n_leaves < shape.max_leaves
+    def room(self, shape: TreeShape) -> np.ndarray:
+        """How many leaves each tree may still gain at this depth."""
+        n_splits = np.bincount(self.splits[1], minlength=self.n_trees)
+        return (shape.max_leaves - 1 - n_splits) * (self.depth < shape.max_depth)
 
     def leaves_of(self, data: LevelColumns, known: np.ndarray | None = None, known_depth: int = 0) -> np.ndarray:
-        """The leaf of every row, continuing from the leaves ``known`` at an earlier depth."""
-        leaves = np.zeros(data.n_rows, dtype=np.intp) if known is None else known.astype(np.intp)
-        depths, split_leaves, split_columns, split_levels = self.splits
-        bounds = np.searchsorted(depths, np.arange(known_depth, self.depth + 1))
+        """The leaf at every place, continuing from the leaves ``known`` at an earlier depth."""
+        leaves = np.repeat(np.arange(self.n_trees), data.n_rows) if known is None else known.astype(np.intp)
+        bounds = np.searchsorted(self.splits[0], np.arange(known_depth, self.depth + 1))
         for first, end in zip(bounds, bounds[1:]):
-            split_of_leaf = np.full(self.n_leaves, -1)
-            split_of_leaf[split_leaves[first:end]] = np.arange(first, end)
-            columns, rows, levels = data.entries(np.unique(split_columns[first:end]))
-            split = split_of_leaf[leaves[rows]]
-            moves = (split >= 0) & (columns == split_columns[split]) & (levels >= split_levels[split])
-            leaves[rows[moves]] = split[moves] + 1
+            _, trees, split_leaves, split_columns, split_levels = self.splits[:, first:end].astype(np.intp)
+            column_of_leaf, split_of_leaf = np.full((2, self.n_leaves), -1)
+            column_of_leaf[split_leaves], split_of_leaf[split_leaves] = split_columns, np.arange(end - first)
+            pairs = np.unique(trees * data.n_columns + split_columns)
+            places, columns, levels = data.entries(*np.divmod(pairs, data.n_columns))
+            tested = np.flatnonzero(column_of_leaf.take(leaves.take(places)) == columns)
+            places = places.take(tested)
+            split = split_of_leaf.take(leaves.take(places))
+            moves = levels.take(tested) >= split_levels.take(split)
+            leaves[places[moves]] = self.n_trees + first + split[moves]
         return leaves
 
     def statistics(
-        self, data: LevelColumns, leaves: np.ndarray, amounts: np.ndarray, candidates: np.ndarray
+        self,
+        data: LevelColumns,
+        leaves: np.ndarray,
+        candidates: Sequence[np.ndarray],
+        taking_part: np.ndarray,
+        sum_rows: SumRows,
     ) -> SplitStatistics:
-        """Sum the rows' ``amounts`` for every split on the ``candidates`` columns that a batch allows."""
-        columns, rows, levels = data.entries(candidates)
-        used = np.flatnonzero(amounts[0].take(rows))
-        rows = rows[used]
-        keys = (leaves[rows] * data.n_columns + columns[used]) * LEVELS + levels[used]
-        return SplitStatistics.summed(_group_sums(leaves, amounts, self.n_leaves), keys, amounts.take(rows, axis=1))
-
-    def grown(self, found: SplitStatistics, n_columns: int, shape: TreeShape) -> "Tree":
-        """One depth deeper, with every leaf's best split; or finished, if the tree may not grow."""
-        if not self.can_grow(shape):
+        """Sum the places ``taking_part`` for every split on each tree's ``candidates`` columns."""
+        trees = np.repeat(np.arange(self.n_trees), [len(columns) for columns in candidates])
+        places, columns, levels = data.entries(trees, np.concatenate(candidates))
+        used, everyone = np.flatnonzero(taking_part.take(places)), np.flatnonzero(taking_part)
+        places = places.take(used)
+        keys = (leaves.take(places) * data.n_columns + columns.take(used)) * LEVELS + levels.take(used)
+        keys, group = np.unique(keys, return_inverse=True)
+        totals = sum_rows(everyone, leaves.take(everyone), self.n_leaves).astype(np.float64)
+        return SplitStatistics(totals, keys, sum_rows(places, group, len(keys)))
+
+    def grown(self, found: SplitStatistics, n_columns: int, shape: TreeShape) -> "Grove":
+        """One depth deeper, with every leaf's best split; or finished, if the trees may not grow."""
+        if not self.room(shape).any():
             return replace(self, values=found.leaves[2:] / np.maximum(found.leaves[1], 1e-12))
-        cells, levels = np.divmod(found.keys, LEVELS)
-        leaves, columns = np.divmod(cells, n_columns)
+        cells = found.keys // LEVELS
+        leaves = cells // n_columns
         running = np.cumsum(found.sums, axis=1)
         moved = running.take(np.searchsorted(cells, cells, side="right") - 1, axis=1) - running + found.sums
-        left = found.leaves.take(leaves, axis=1) - moved
-        gains = _purity(moved) + _purity(left) - _purity(found.leaves)[leaves]
-
-        allowed = np.flatnonzero((np.minimum(moved[0], left[0]) >= shape.min_leaf_rows) & (gains > 1e-9))
-        by_gain = allowed[np.argsort(-gains[allowed], kind="stable")]
-        best = by_gain[np.sort(np.unique(leaves[by_gain], return_index=True)[1])][: shape.max_leaves - self.n_leaves]
-        added = np.array([np.full(len(best), self.depth), leaves[best], columns[best], levels[best]], dtype=np.int32)
-        return replace(self, depth=self.depth + 1, splits=np.hstack([self.splits, added]))
+        enough = np.minimum(moved[0], found.leaves[0].take(leaves) - moved[0]) >= shape.min_leaf_rows
+
+        allowed = np.flatnonzero(enough)
+        leaves, moved = leaves.take(allowed), moved.take(allowed, axis=1)
+        gains = _purity(moved) + _purity(found.leaves.take(leaves, axis=1) - moved) - _purity(found.leaves).take(leaves)
+        best_gains = np.full(self.n_leaves, 1e-9)
+        np.maximum.at(best_gains, leaves, gains)
+        best = np.flatnonzero(gains == best_gains.take(leaves))
+        best = best[np.unique(leaves[best], return_index=True)[1]]
+        return self._with_splits(found.keys[allowed[best]], gains[best], n_columns, self.room(shape))
+
+    def _with_splits(self, keys: np.ndarray, gains: np.ndarray, n_columns: int, room: np.ndarray) -> "Grove":
+        """Add splits, those of higher gain first, as far as each tree has room."""
+        tree_of_leaf = np.concatenate([np.arange(self.n_trees), self.splits[1]])
+        leaves, columns = np.divmod(keys // LEVELS, n_columns)
+        trees = tree_of_leaf[leaves]
+        added = np.array([np.full(len(keys), self.depth), trees, leaves, columns, keys % LEVELS], dtype=np.int32)
+        added = added[:, np.lexsort((-gains, trees))]
+        rank_in_tree = np.arange(len(keys)) - np.searchsorted(added[1], added[1])
+        has_room = rank_in_tree < room[added[1]]
+        return replace(self, depth=self.depth + 1, splits=np.hstack([self.splits, added[:, has_room]]))
 
     def predict(self, data: LevelColumns) -> np.ndarray:
-        """The leaf values of every row, one line per class."""
-        return self.values.take(self.leaves_of(data), axis=1)
-
-
-def row_amounts(weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """What each row adds to :class:`SplitStatistics`. Rows of weight 0 take no part."""
-    return np.vstack([weights > 0, weights, targets * weights])
+        """Every row's leaf values summed over the trees, one line per class."""
+        return self.values.take(self.leaves_of(data).reshape(self.n_trees, data.n_rows), axis=1).sum(axis=1)

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative fits run many short Python tasks, whose hand-overs stall on TCP acknowledgements.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Folds and feature sets repeat the same plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -29,6 +29,8 @@ class MergedTable:
         """Merge a batch, unless it was already merged before a stop."""
         folders, last_batch_no = self._parts()
         if batch_no <= last_batch_no:
+            # The rows are still read, because stateful steps before this one commit only as rows flow.
+            batch.write.format("noop").mode("append").save()
             return
         is_base = len(folders) >= self.max_parts
         rows = batch.unionByName(self._rows(folders)) if is_base else batch
