@@ -151,7 +151,7 @@ class _LinearLearner(Learner):
         spans = tuple(sorted({span for view in views for span in view}, key=lambda span: span.start))
         basis = self.basis(len(data.bands))
         measure = partial(self._losses_and_gradients, basis=basis, weights=self.c * data.class_weights(self.balanced))
-        with Passes(data.batches().map(partial(_Blocks.cut, spans=spans)), data.siblings) as passes:
+        with Passes(data.batches().map(partial(_Blocks.cut, spans=spans))) as passes:
             descents = dict(zip(views, self._start_descents(passes, data, views, basis.shape[1])))
             for _ in range(self.max_iterations):
                 proposals = {view: descent.proposal for view, descent in descents.items() if not descent.converged}

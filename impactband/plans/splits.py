@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactband import schemas
 from impactband.functions.reporting import sum_where
 from impactband.operators import balance, sampling, works
 from impactband.operators.bands import with_fixed_band
 from impactband.plans.refusal import no_rows_if_invalid
 from impactband.runtime import checkpointed, local_frame
 from impactband.settings import N_FOLDS, SEED
-from impactband.sources.dataset import read_checked_dataset, read_dataset
-from impactband.sources.storage import CSV_OPTIONS, current_folder, current_version, output_folder, publish_csv
+from impactband.sources.dataset import read_checked_dataset, read_dataset, read_published_split
+from impactband.sources.storage import current_version, output_folder, publish_csv
 from impactband.sources.tables import read_table
 
 SPLIT_SHARES = {"train": 0.70, "val": 0.15, "test": 0.15}
@@ -41,7 +40,7 @@ def freeze_split(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     if current_version(spark, path) is None:
         banded = with_fixed_band(papers).select("id", "year", "band")
         publish_csv(sampling.stratified_split(banded, ["band", "year"], SPLIT_SHARES, seed).drop("year"), path)
-    frozen = spark.read.schema(schemas.FROZEN_SPLIT).options(**CSV_OPTIONS).csv(current_folder(spark, path, "split"))
+    frozen = read_published_split(spark, path)
     publish_csv(balance.split_balance(frozen), f"{out_dir}/reports/split_balance")
     return papers.select("id", "year").join(frozen, "id")
 

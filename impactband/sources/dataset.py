@@ -77,12 +77,21 @@ def require_valid_split(split: DataFrame, source: str) -> None:
         raise InvalidData(f"{source} holds values that are not allowed: {', '.join(quoted)}{rest}")
 
 
+def read_published_split(spark: SparkSession, path: str) -> DataFrame:
+    """Read a split that a job published as CSV, keeping every id exactly, even an empty or multi-line one."""
+    reader = spark.read.schema(schemas.FROZEN_SPLIT).options(**storage.CSV_OPTIONS, multiLine=True)
+    return reader.csv(storage.current_folder(spark, path, "split")).fillna("", ["id"])
+
+
 def read_split_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read and check a split from CSV. Columns are found by name, and read as text until checked."""
-    text = spark.read.options(**storage.CSV_OPTIONS, enforceSchema=False).csv(locate_input(spark, path))
-    require_columns(text.columns, schemas.FROZEN_SPLIT.names, path)
-    require_valid_split(text, path)
-    return text.select(*[F.col(field.name).cast(field.dataType) for field in schemas.FROZEN_SPLIT])
+    """Read and check a CSV split. In a hand-made one, columns are found by name and first read as text."""
+    if storage.current_version(spark, path):
+        split = read_published_split(spark, path)
+    else:
+        split = spark.read.options(**storage.CSV_OPTIONS, enforceSchema=False).csv(locate_input(spark, path))
+    require_columns(split.columns, schemas.FROZEN_SPLIT.names, path)
+    require_valid_split(split, path)
+    return split.select(*[F.col(field.name).cast(field.dataType) for field in schemas.FROZEN_SPLIT])
 
 
 def read_checked_dataset(spark: SparkSession, data_dir: str, split_csv: str | None = None) -> Dataset:
