@@ -84,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--out-dir", help="folder for all outputs (default: a new one in the shared folder)")
+        command.add_argument("--master", help="Spark master, such as local[*] (default: as set by spark-submit)")
         command.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name != "out_dir" and (syntax := _option_syntax(parameter.annotation)):
@@ -100,7 +101,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     job = all_jobs()[name]
-    spark = build_session(f"impactband {name}")
+    spark = build_session(f"impactband {name}", options.pop("master"))
     out_dir = output_folder(spark, options.pop("out_dir"))
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir

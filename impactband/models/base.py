@@ -5,6 +5,7 @@ import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -22,9 +23,6 @@ from impactband.settings import SEED
 # The blocks that one model reads, as rising ranges of feature numbers.
 View = tuple[range, ...]
 
-# Batches within a task are joined until they have this many rows.
-_BATCH_ROWS = 8192
-
 
 def view_columns(view: View) -> np.ndarray:
     """All feature numbers of a view."""
@@ -39,12 +37,21 @@ class Batch(NamedTuple):
     draws: np.ndarray
 
     @classmethod
-    def filled(cls, batches: Iterable["Batch"]) -> Iterator["Batch"]:
-        """Join small batches, since every batch costs a pass the same number of array operations."""
+    def cut_from(cls, rows: pa.RecordBatch, width: int, n_values: int) -> Iterator["Batch"]:
+        """Cut Arrow rows of features, class and draw into batches of about ``n_values`` stored values."""
+        n_pieces = max(1, round(len(rows["features"].field("values").values) / n_values))
+        step = max(1, math.ceil(rows.num_rows / n_pieces))
+        for start in range(0, rows.num_rows, step):
+            features, classes, draws = rows.slice(start, step).columns
+            yield cls(SparseRows.from_arrow(features, width), classes.to_numpy(), draws.to_numpy().view(np.uint64))
+
+    @classmethod
+    def joined(cls, batches: Iterable["Batch"], n_values: int) -> Iterator["Batch"]:
+        """Join batches of well under ``n_values`` values; each costs a pass the same number of array operations."""
         batches = iter(batches)
         for first in batches:
             parts = [first]
-            while sum(len(part.classes) for part in parts) < _BATCH_ROWS and (more := next(batches, None)):
+            while sum(len(part.features.values) for part in parts) < n_values / 2 and (more := next(batches, None)):
                 parts.append(more)
             features, classes, draws = zip(*parts)
             yield cls(SparseRows.stacked(features), np.concatenate(classes), np.concatenate(draws))
@@ -79,14 +86,14 @@ class TrainingData:
         weights = balanced_weights(self.band_sizes)
         return np.array([weights[band] if balanced else 1.0 for band in self.bands])
 
-    def batches(self, seed: int = SEED) -> RDD:
-        """The rows as :class:`Batch` objects, which iterative fits can pass over without decoding rows."""
+    def batches(self, n_values: int, seed: int = SEED) -> RDD:
+        """The rows in batches of about ``n_values`` values, which fits can pass over without decoding rows."""
         width = self.width
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for features, classes, draws in (batch.columns for batch in batches):
-                packed = Batch(SparseRows.from_arrow(features, width), classes.to_numpy(), draws.to_numpy().view("u8"))
-                yield pa.record_batch({"batch": [pickle.dumps(packed)]})
+        def pack(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in arriving:
+                for batch in Batch.cut_from(rows, width, n_values):
+                    yield pa.record_batch({"batch": [pickle.dumps(batch)]})
 
         ship_package(self.rows.sparkSession)
         columns = ("features", self.class_number().alias("class"), random_bits("id", seed, "fit").alias("draw"))
@@ -95,7 +102,7 @@ class TrainingData:
         if self.siblings > 1 and packed.getNumPartitions() <= cores:
             # Small fits that run side by side share the cores, rather than each starting a task on all.
             packed = packed.coalesce(math.ceil(cores / self.siblings))
-        return packed.map(lambda row: pickle.loads(row[0])).mapPartitions(Batch.filled)
+        return packed.map(lambda row: pickle.loads(row[0])).mapPartitions(partial(Batch.joined, n_values=n_values))
 
 
 @dataclass(frozen=True, eq=False)

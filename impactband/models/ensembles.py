@@ -26,6 +26,9 @@ _TIMES_DRAWN = np.searchsorted(
     (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS,
 ).astype(np.uint8)
 
+# Large batches leave fewer statistics to merge.
+_BATCH_VALUES = 4_000_000
+
 # Small training sets put several trees in a grove, so that array operations cover about this many rows.
 _ROWS_PER_GROVE = 200_000
 
@@ -81,7 +84,7 @@ class _TreeLearner(Learner):
 
     def fit(self, data: TrainingData, views: Sequence[View]) -> list[TreeEnsemble]:
         class_weights = data.class_weights(self.balanced)
-        with Passes(replace(data, siblings=data.siblings * len(views)).batches(self.seed)) as source:
+        with Passes(replace(data, siblings=data.siblings * len(views)).batches(_BATCH_VALUES, self.seed)) as source:
             all_steps = level_steps(source, data.n_rows)
 
             def fit_view(view: View) -> TreeEnsemble:
@@ -113,7 +116,7 @@ class RandomForest(_TreeLearner):
 
     def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
         size = max(1, _ROWS_PER_GROVE // data.n_rows)
-        growing = {first: Grove(min(size, self.n_trees - first)) for first in range(0, self.n_trees, size)}
+        growing = dict(enumerate(Grove(min(size, self.n_trees - start)) for start in range(0, self.n_trees, size)))
         finished: dict[int, Grove] = {}
         for depth in range(self.max_depth + 1):
             if depth % _REPLAYED_DEPTHS == 0 and 0 < depth < self.max_depth:
@@ -124,40 +127,40 @@ class RandomForest(_TreeLearner):
                 partial(self._grown, class_weights=data.class_weights(self.balanced), n_features=n_features),
                 growing,
             )
-            finished |= {first: grove for first, grove in grown.items() if grove.values is not None}
-            growing = {first: grove for first, grove in grown.items() if grove.values is None}
+            finished |= {number: grove for number, grove in grown.items() if grove.values is not None}
+            growing = {number: grove for number, grove in grown.items() if grove.values is None}
             if not growing:
                 break
-        return [finished[first] for first in sorted(finished)]
+        return [finished[number] for number in sorted(finished)]
 
     @staticmethod
-    def _leaves(rows: _Rows, first: int, grove: Grove) -> np.ndarray:
-        return grove.leaves_of(rows.data, rows.progress[first] if rows.n_stored else None, rows.n_stored)
+    def _leaves(rows: _Rows, number: int, grove: Grove) -> np.ndarray:
+        return grove.leaves_of(rows.data, rows.progress[number] if rows.n_stored else None, rows.n_stored)
 
     def _store_leaves(self, rows: _Rows, groves: Mapping[int, Grove], depth: int) -> _Rows:
         leaves = {
-            first: self._leaves(rows, first, grove).astype(np.min_scalar_type(grove.n_leaves))
-            for first, grove in groves.items()
+            number: self._leaves(rows, number, grove).astype(np.min_scalar_type(grove.n_leaves))
+            for number, grove in groves.items()
         }
         return rows._replace(progress=leaves, n_stored=depth)
 
     def _statistics(
         self, rows: _Rows, groves: Mapping[int, Grove], n_features: int
     ) -> Iterator[tuple[int, SplitStatistics]]:
-        for first, grove in groves.items():
-            times_drawn = self._bootstrap(rows, first, grove)
-            leaves, candidates = self._leaves(rows, first, grove), self._candidates(first, grove, n_features)
+        for number, grove in groves.items():
+            times_drawn = self._bootstrap(rows, number, grove)
+            leaves, candidates = self._leaves(rows, number, grove), self._candidates(number, grove, n_features)
             count = self._row_counter(rows, times_drawn)
-            yield first, grove.statistics(rows.data, leaves, candidates, times_drawn > 0, count)
+            yield number, grove.statistics(rows.data, leaves, candidates, times_drawn > 0, count)
 
-    def _bootstrap(self, rows: _Rows, first: int, grove: Grove) -> np.ndarray:
+    def _bootstrap(self, rows: _Rows, number: int, grove: Grove) -> np.ndarray:
         """How often each tree's sample holds each row. It follows from the row's id, so every pass agrees."""
-        multipliers = np.random.SeedSequence([self.seed, first]).generate_state(grove.n_trees, np.uint64) | 1
-        return _TIMES_DRAWN.take((np.outer(multipliers, rows.draws).ravel() >> 64 - _DRAW_BITS).view(np.int64))
+        multipliers = np.random.SeedSequence([self.seed, number]).generate_state(grove.n_trees, np.uint64) | 1
+        return _TIMES_DRAWN[(np.outer(multipliers, rows.draws).ravel() >> 64 - _DRAW_BITS).view(np.int64)]
 
-    def _candidates(self, first: int, grove: Grove, n_features: int) -> list[np.ndarray]:
+    def _candidates(self, number: int, grove: Grove, n_features: int) -> list[np.ndarray]:
         """The columns that each tree may split on at its current depth; the same in every task."""
-        random = np.random.default_rng([self.seed, first, grove.depth + 1])
+        random = np.random.default_rng([self.seed, number, grove.depth + 1])
         counts = math.isqrt(n_features) * (grove.room(self.shape) > 0)
         tried = (random.choice(n_features, count, replace=False) for count in counts)
         return [np.concatenate([2 * features, 2 * features + 1]) for features in tried]
@@ -168,7 +171,7 @@ class RandomForest(_TreeLearner):
         n_classes, classes = len(rows.class_weights), np.tile(rows.classes, len(times_drawn) // len(rows.classes))
 
         def count(places: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
-            drawn = np.bincount(classes.take(places) * np.intp(size) + group, times_drawn.take(places), n_classes * size)
+            drawn = np.bincount(classes[places] * np.intp(size) + group, times_drawn[places], n_classes * size)
             counts = np.empty((1 + n_classes, size), dtype=np.min_scalar_type(int(drawn.max(initial=0)) * n_classes))
             counts[0], counts[1:] = np.bincount(group, minlength=size), drawn.reshape(n_classes, size)
             return counts

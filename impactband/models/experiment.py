@@ -23,6 +23,9 @@ from impactband.operators.balance import band_sizes
 from impactband.runtime import cached, map_concurrently
 from impactband.settings import BAND_LABELS
 
+# Every task holds the whole model. Vocabularies are bounded, so only categories can come near this.
+MAX_FEATURES = 5_000_000
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -94,6 +97,8 @@ def needed_columns(papers: DataFrame, trials: Mapping[str, Trial], *extra: str)
 def _fit_classifiers(
     train: DataFrame, trials: Mapping[str, Trial], space: FeatureSpace, sizes: Mapping[int, int], siblings: int
 ) -> FittedTrials:
+    if space.width > MAX_FEATURES:
+        raise InvalidData(f"{space.width} features are too many for one model; raise the categories' min_count")
     learners = list(dict.fromkeys(trial.learner for trial in trials.values()))
     rows = space.transform(train).select("id", "band", "features")
     data = TrainingData(rows, space.width, sizes, siblings * len(learners))

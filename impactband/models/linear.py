@@ -24,12 +24,11 @@ from impactband.models.passes import Passes, add_each
 
 log = logging.getLogger(__name__)
 
-# The preconditioner models the correlations between this many features, those of largest variance.
+# The preconditioner models the correlations between at most this many features.
 _DENSE_FEATURES = 512
 
-# Character runs of one word move together, which their variances alone cannot show. Where features are
-# left out of the dense part, the preconditioner therefore corrects only this share of the curvature.
-_PARTIAL_TRUST = 0.05
+# Batches of this many values keep the arrays of a pass within the processor's cache.
+_BATCH_VALUES = 400_000
 
 
 class FitReport(NamedTuple):
@@ -65,10 +64,10 @@ class _Blocks(NamedTuple):
         return cls({span: batch.features.select(view_columns((span,))) for span in spans}, batch.classes)
 
     def moments(self, width: int) -> np.ndarray:
-        """Every feature's sum and sum of squares."""
-        sums = np.zeros((2, width))
+        """Every feature's number of stored values, their sum and their sum of squares."""
+        sums = np.zeros((3, width))
         for span, matrix in self.matrices.items():
-            for power, line in enumerate(sums, start=1):
+            for power, line in enumerate(sums):
                 line[span.start : span.stop] = np.bincount(matrix.indices, matrix.values**power, len(span))
         return sums
 
@@ -95,20 +94,27 @@ class _Spread:
 
     @classmethod
     def measure(cls, passes: Passes, data: TrainingData) -> "_Spread":
-        sums, squares = passes.total(_Blocks.moments, np.add, data.width)
+        counts, sums, raw_squares = passes.total(_Blocks.moments, np.add, data.width)
         means = sums / data.n_rows
-        squares = np.maximum(squares - sums * means, 0)
-        dense = np.sort(np.argsort(-squares, kind="stable")[: min(_DENSE_FEATURES, np.count_nonzero(squares))])
-        products = passes.total(_Blocks.products, np.add, dense) - np.outer(sums[dense], means[dense])
-        return cls(data.n_rows, means, squares, dense, products)
+        squares = np.maximum(raw_squares - sums * means, 0)
+        # Indicators, numbers and vectors qualify for the dense part; small weights of occasional terms do not.
+        claims = squares * ((raw_squares > counts / 2) | (counts > data.n_rows / 2))
+        dense = np.sort(np.argsort(-claims, kind="stable")[: min(_DENSE_FEATURES, np.count_nonzero(claims))])
+        products = passes.total(_Blocks.products, np.add, dense) if len(dense) else 0
+        return cls(data.n_rows, means, squares, dense, products - np.outer(sums[dense], means[dense]))
 
 
 class _Preconditioner:
-    """The inverse Hessian of a least-squares problem on the same centred features, made sparse."""
+    """The inverse Hessian of a least-squares problem on the same centred features, made sparse.
+
+    Terms of one word move together, which their variances alone cannot show, so dividing by those does
+    harm. Curvature is therefore only ``trust``-ed so far as to bring the dense features, which are far
+    steeper, down to the level of the steepest other one.
+    """
 
     def __init__(self, spread: _Spread, columns: np.ndarray, curvature: float):
         shared = np.isin(spread.dense, columns)
-        self.trust = 1.0 if shared.sum() == np.count_nonzero(spread.squares[columns]) else _PARTIAL_TRUST
+        self.trust = 1 / (1 + curvature * spread.squares[np.setdiff1d(columns, spread.dense)].max(initial=0))
         curvature *= self.trust
         self._means = spread.means[columns]
         self._diagonal = np.append(1 + curvature * spread.squares[columns], curvature * spread.n_rows)
@@ -151,7 +157,7 @@ class _LinearLearner(Learner):
         spans = tuple(sorted({span for view in views for span in view}, key=lambda span: span.start))
         basis = self.basis(len(data.bands))
         measure = partial(self._losses_and_gradients, basis=basis, weights=self.c * data.class_weights(self.balanced))
-        with Passes(data.batches().map(partial(_Blocks.cut, spans=spans))) as passes:
+        with Passes(data.batches(_BATCH_VALUES).map(partial(_Blocks.cut, spans=spans))) as passes:
             descents = dict(zip(views, self._start_descents(passes, data, views, basis.shape[1])))
             for _ in range(self.max_iterations):
                 proposals = {view: descent.proposal for view, descent in descents.items() if not descent.converged}

@@ -45,7 +45,8 @@ class SparseRows:
         indices = renumbered[self.indices]
         kept = np.flatnonzero(indices >= 0)
         lengths = np.diff(np.searchsorted(kept, np.cumsum(self.lengths)), prepend=0)
-        return SparseRows(lengths, indices[kept], self.values[kept], len(columns))
+        narrow = indices[kept].astype(np.min_scalar_type(len(columns)))
+        return SparseRows(lengths, narrow, self.values[kept], len(columns))
 
     def dense(self) -> np.ndarray:
         """The rows as an ordinary matrix."""
@@ -72,7 +73,7 @@ class SparseRows:
         filled = self.lengths > 0
         starts, indices = (np.cumsum(self.lengths) - self.lengths)[filled], self.indices.astype(np.intp)
         for line, column_weights in zip(sums, weights):
-            terms = column_weights.take(indices)
+            terms = column_weights.take(indices, mode="wrap")
             terms *= self.values
             line[filled] = np.add.reduceat(terms, starts)
         return sums

@@ -17,6 +17,8 @@ from impactband.models.matrix import SparseRows, log_softmax, softmax
 from impactband.models.passes import Passes, add_each
 from impactband.settings import SEED
 
+_BATCH_VALUES = 1_000_000
+
 
 def _layers(point: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     """Views of a flat array as one matrix per layer: a line per input, and a last line of biases."""
@@ -77,7 +79,7 @@ class NeuralNetwork(Learner):
     seed: int = SEED
 
     def fit(self, data: TrainingData, views: Sequence[View]) -> list[NetworkClassifier]:
-        with Passes(data.batches()) as passes:
+        with Passes(data.batches(_BATCH_VALUES)) as passes:
             return [self._fit_columns(passes, data, view_columns(view)) for view in views]
 
     def _fit_columns(self, passes: Passes, data: TrainingData, columns: np.ndarray) -> NetworkClassifier:

@@ -15,6 +15,9 @@ from pyspark import RDD, Broadcast, StorageLevel
 # Partial sums are merged on the executors until no more than this many are left.
 _MERGE_FAN_IN = 32
 
+# Batches are written to the shared checkpoint folder this often, so that a loss replays few steps.
+_STEPS_PER_CHECKPOINT = 12
+
 Merge = Callable[[Any, Any], Any]
 
 
@@ -43,6 +46,7 @@ class Passes:
     def __init__(self, batches: RDD):
         self.batches = batches.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._superseded: list[RDD] = []
+        self._n_steps = 0
 
     def __enter__(self) -> "Passes":
         return self
@@ -65,14 +69,19 @@ class Passes:
         models: Mapping[Hashable, Any],
     ) -> dict[Hashable, Any]:
         """Merge measurements per model in a shuffle, and return only ``decide(model, merged)`` of each."""
+        n_reducers = min(len(models), self.batches.getNumPartitions())
         with self._one_pass(models) as shared:
-            merged = self.batches.flatMap(lambda batch: measure(batch, _received(shared))).reduceByKey(merge)
+            measured = self.batches.flatMap(lambda batch: measure(batch, _received(shared)))
+            merged = measured.reduceByKey(merge, n_reducers)
             return merged.map(lambda found: (found[0], decide(_received(shared)[found[0]], found[1]))).collectAsMap()
 
     def advance(self, step: Callable[[Any], Any]) -> None:
         """Replace every batch by ``step(batch)`` from the next pass on, so that work is done only once."""
         self._superseded.append(self.batches)
         self.batches = self.batches.map(step).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._n_steps += 1
+        if self._n_steps % _STEPS_PER_CHECKPOINT == 0:
+            self.batches.checkpoint()
 
     @contextmanager
     def _one_pass(self, model: Any) -> Iterator[Broadcast]:

@@ -14,6 +14,7 @@ from impactband.operators.keyed import lookup
 UNKNOWN_VENUE = "Unknown venue"
 
 BLANK_TITLE = "blank_title"
+NO_KNOWN_TERMS = "no known terms; this is what the model expects of any title"
 
 
 def screen(requests: DataFrame) -> DataFrame:
@@ -92,3 +93,10 @@ def explain(screened: DataFrame, bundle: Bundle, n_terms: int) -> DataFrame:
         .withColumn("place", F.least("rank", "n_known"))
         .select("request_id", "place", "n_known", "label", "block", "term", "weight", "coefficient", "contribution")
     )
+
+
+def explanations_in_words(explained: DataFrame) -> DataFrame:
+    """One line of text per request of :func:`explain`: its terms in order, each with its signed contribution."""
+    phrase = F.when(F.col("place") == 0, NO_KNOWN_TERMS).otherwise(F.format_string("'%s' %+.3f", "term", "contribution"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", phrase.alias("phrase"))))
+    return explained.groupBy("request_id", "label").agg(F.array_join(in_order["phrase"], ", ").alias("explanation"))

@@ -48,7 +48,7 @@ class LevelColumns(NamedTuple):
 
     @classmethod
     def of(cls, features: SparseRows, steps: np.ndarray) -> "LevelColumns":
-        columns = 2 * features.indices + (features.values < 0)
+        columns = 2 * features.indices.astype(np.int32) + (features.values < 0)
         levels = np.minimum(np.ceil(np.abs(features.values) / steps[features.indices]), LEVELS)
         order = np.flatnonzero(levels)
         order = order[np.argsort(columns[order])]
@@ -61,11 +61,11 @@ class LevelColumns(NamedTuple):
 
     def entries(self, trees: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For pairs of a tree and a column: the place, column and level of every stored value."""
-        ends = self.starts.take(columns + 1)
-        sizes = ends - self.starts.take(columns)
+        ends = self.starts[columns + 1]
+        sizes = ends - self.starts[columns]
         stored = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
-        places = np.repeat(trees * self.n_rows, sizes) + self.rows.take(stored)
-        return places, np.repeat(columns, sizes), self.levels.take(stored)
+        places = np.repeat(trees * self.n_rows, sizes) + self.rows[stored]
+        return places, np.repeat(columns, sizes), self.levels[stored]
 
 
 class SplitStatistics(NamedTuple):
@@ -137,10 +137,10 @@ class Grove:
             column_of_leaf[split_leaves], split_of_leaf[split_leaves] = split_columns, np.arange(end - first)
             pairs = np.unique(trees * data.n_columns + split_columns)
             places, columns, levels = data.entries(*np.divmod(pairs, data.n_columns))
-            tested = np.flatnonzero(column_of_leaf.take(leaves.take(places)) == columns)
-            places = places.take(tested)
-            split = split_of_leaf.take(leaves.take(places))
-            moves = levels.take(tested) >= split_levels.take(split)
+            tested = np.flatnonzero(column_of_leaf[leaves[places]] == columns)
+            places = places[tested]
+            split = split_of_leaf[leaves[places]]
+            moves = levels[tested] >= split_levels[split]
             leaves[places[moves]] = self.n_trees + first + split[moves]
         return leaves
 
@@ -155,11 +155,11 @@ class Grove:
         """Sum the places ``taking_part`` for every split on each tree's ``candidates`` columns."""
         trees = np.repeat(np.arange(self.n_trees), [len(columns) for columns in candidates])
         places, columns, levels = data.entries(trees, np.concatenate(candidates))
-        used, everyone = np.flatnonzero(taking_part.take(places)), np.flatnonzero(taking_part)
-        places = places.take(used)
-        keys = (leaves.take(places) * data.n_columns + columns.take(used)) * LEVELS + levels.take(used)
+        used, everyone = np.flatnonzero(taking_part[places]), np.flatnonzero(taking_part)
+        places = places[used]
+        keys = (leaves[places] * data.n_columns + columns[used]) * LEVELS + levels[used]
         keys, group = np.unique(keys, return_inverse=True)
-        totals = sum_rows(everyone, leaves.take(everyone), self.n_leaves).astype(np.float64)
+        totals = sum_rows(everyone, leaves[everyone], self.n_leaves).astype(np.float64)
         return SplitStatistics(totals, keys, sum_rows(places, group, len(keys)))
 
     def grown(self, found: SplitStatistics, n_columns: int, shape: TreeShape) -> "Grove":
@@ -170,14 +170,14 @@ class Grove:
         leaves = cells // n_columns
         running = np.cumsum(found.sums, axis=1)
         moved = running.take(np.searchsorted(cells, cells, side="right") - 1, axis=1) - running + found.sums
-        enough = np.minimum(moved[0], found.leaves[0].take(leaves) - moved[0]) >= shape.min_leaf_rows
+        enough = np.minimum(moved[0], found.leaves[0][leaves] - moved[0]) >= shape.min_leaf_rows
 
         allowed = np.flatnonzero(enough)
-        leaves, moved = leaves.take(allowed), moved.take(allowed, axis=1)
-        gains = _purity(moved) + _purity(found.leaves.take(leaves, axis=1) - moved) - _purity(found.leaves).take(leaves)
+        leaves, moved = leaves[allowed], moved.take(allowed, axis=1)
+        gains = _purity(moved) + _purity(found.leaves.take(leaves, axis=1) - moved) - _purity(found.leaves)[leaves]
         best_gains = np.full(self.n_leaves, 1e-9)
         np.maximum.at(best_gains, leaves, gains)
-        best = np.flatnonzero(gains == best_gains.take(leaves))
+        best = np.flatnonzero(gains == best_gains[leaves])
         best = best[np.unique(leaves[best], return_index=True)[1]]
         return self._with_splits(found.keys[allowed[best]], gains[best], n_columns, self.room(shape))
 

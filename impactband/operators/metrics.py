@@ -4,7 +4,8 @@ Everything derives from *cells*: one row per group, ``y_true`` and ``y_pred`` wi
 Predictions are reduced to cells in one aggregation, so it does not matter how large one run is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +116,12 @@ def confusion_matrix(cells: DataFrame, by: Sequence[str], labels: Sequence[str]
     )
 
 
+def confusion_table(cells: DataFrame, by: Sequence[str], labels: Sequence[str] = BAND_LABELS) -> DataFrame:
+    """The confusion matrix for reading: a row per true label and a ``pred_`` column per predicted one."""
+    table = confusion_matrix(cells, by, labels).groupBy(*by, "true_band", "y_true").pivot("y_pred", list(labels))
+    return table.sum("n").withColumnsRenamed({label: per_band_column("pred", label) for label in labels})
+
+
 def per_class_scores(cells: DataFrame, by: Sequence[str], labels: Sequence[str] = BAND_LABELS) -> DataFrame:
     """Support, precision, recall and F1 of each of ``labels`` in each group; 0 where undefined."""
     _require_labels(labels)
@@ -161,6 +168,12 @@ def fold_summary(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def side_by_side(results: Mapping[str, DataFrame]) -> DataFrame:
+    """The headline columns of separately computed :func:`scores`, each under its ``model`` name."""
+    shown = ("accuracy", "baseline_accuracy", "accuracy_lift", "macro_f1", "macro_f1_lift")
+    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("model"), *shown) for name, rows in results.items()])
+
+
 def with_verdict(results: DataFrame) -> DataFrame:
     """Add whether accuracy and macro F1 are up on the baseline, and a one-word ``verdict``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from impactband import schemas
 from impactband.operators import quality, split_files, statistics
-from impactband.runtime import concurrently
+from impactband.runtime import concurrently, local_frame
 from impactband.settings import TARGET
 from impactband.sources.storage import output_folder, publish, publish_csv
 from impactband.sources.tables import read_table, require_columns, stored_columns, table_path
@@ -37,6 +37,11 @@ def validate_pulls(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return report
 
 
+def validate_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the published paper table against the same invariants as a pull, in one row."""
+    return quality.table_report(read_table(spark, data_dir, "papers", check=True)).drop("table")
+
+
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the rows that break an invariant apart from the valid ones, and list them with reasons."""
     out_dir = output_folder(spark, out_dir)
@@ -52,9 +57,9 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def year_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test by rank correlation that the target ignores a paper's age while lifetime citations do not."""
-    return quality.year_correlations(read_table(spark, data_dir, "papers")).select(
-        "measure", F.col("n_rows").alias("n_papers"), "rho", quality.trend_verdict().alias("verdict")
-    )
+    measures = local_frame(spark, zip(quality.CITATION_COLUMNS), "measure string")
+    found = measures.join(quality.year_correlations(read_table(spark, data_dir, "papers")), "measure", "left").fillna(0)
+    return found.select("measure", F.col("n_rows").alias("n_papers"), "rho", quality.trend_verdict().alias("verdict"))
 
 
 def check_split_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

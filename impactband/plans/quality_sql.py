@@ -11,12 +11,12 @@ def _rho(rank: str) -> str:
     return f"CASE WHEN {varies} THEN corr({rank}, year_rank) ELSE 0 END"
 
 
-VALIDATE_PULLS = f"""
-    WITH ranked AS (
+_INVARIANTS_OF_CHECKED_ROWS = f"""
+    ranked AS (
         SELECT *, {_mean_rank("year", "pull_name")} AS year_rank,
                {_mean_rank("cites_2yr", "pull_name")} AS target_rank,
                {_mean_rank("cites_total", "pull_name")} AS total_rank
-        FROM stratum_rows
+        FROM checked_rows
     ), figures AS (
         SELECT pull_name, count(*) AS n_rows, count(*) - count(DISTINCT id) AS duplicate_ids,
                count(*) FILTER (cites_2yr > cites_total) AS impossible_rows,
@@ -40,6 +40,13 @@ VALIDATE_PULLS = f"""
     FROM figures
 """
 
+VALIDATE_PULLS = f"WITH checked_rows AS (FROM stratum_rows), {_INVARIANTS_OF_CHECKED_ROWS}"
+
+VALIDATE_PAPERS = f"""
+    SELECT * EXCLUDE (pull_name)
+    FROM (WITH checked_rows AS (SELECT *, 'papers' AS pull_name FROM papers), {_INVARIANTS_OF_CHECKED_ROWS})
+"""
+
 QUARANTINE_INVALID_ROWS = """
     SELECT pull_name, file_name, row_no, id,
            concat_ws(',', if(copy_no > 1, 'duplicate_id', NULL), if(year NOT BETWEEN 2019 AND 2023, 'bad_year', NULL),
@@ -59,10 +66,11 @@ YEAR_TREND_TEST = f"""
                {_mean_rank("citations", "measure")} AS citation_rank
         FROM measures
     )
-    SELECT measure, count(*) AS n_papers, {_rho("citation_rank")} AS rho,
+    SELECT measure, count(year_rank) AS n_papers, {_rho("citation_rank")} AS rho,
            CASE WHEN measure = 'cites_total' THEN if(rho < -0.02, 'falling', 'not_falling')
                 WHEN abs(rho) > 0.10 THEN 'trend' WHEN abs(rho) > 0.05 THEN 'mild_trend' ELSE 'flat' END AS verdict
-    FROM ranked GROUP BY measure
+    FROM (VALUES ('cites_2yr'), ('cites_total')) AS listed(measure) LEFT JOIN ranked USING (measure)
+    GROUP BY measure
 """
 
 CHECK_SPLIT_FILES = """

@@ -177,3 +177,10 @@ def explain_title_scores(
     """List the words and character runs that push each title most toward its predicted band."""
     models_dir = ready_models(spark, data_dir, [TITLE_MODEL], output_folder(spark, out_dir), models_dir)
     return serving.explain(_screened_requests(spark, data_dir), TITLE_MODEL.load(spark, models_dir), n_terms)
+
+
+def describe_title_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None, n_terms: int = 8
+) -> DataFrame:
+    """Put each title's predicted band and strongest terms into one line that can be shown to its author."""
+    return serving.explanations_in_words(explain_title_scores(spark, data_dir, out_dir, models_dir, n_terms))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from impactband.operators import quality
 from impactband.plans import banding, experiments, ingest, profile, splits
+from impactband.plans.refusal import no_rows_if_invalid
 from impactband.runtime import map_concurrently
 from impactband.settings import SEED
 from impactband.sources.storage import current_version, output_folder, publish
@@ -40,6 +41,7 @@ def _run_steps(spark: SparkSession, out_dir: str, **steps: Callable[[], DataFram
     return dict(zip(steps, map_concurrently(spark, run, steps)))
 
 
+@no_rows_if_invalid("step string, eval_split string, variant string, accuracy double, macro_f1 double")
 def reproduce_study(
     spark: SparkSession,
     data_dir: str,

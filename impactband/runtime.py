@@ -6,8 +6,10 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import accumulate
 from pathlib import Path
 from typing import Any, TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ from impactband.sources import storage
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SPLIT_BYTES = 128 * 2**20
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -27,6 +31,9 @@ _shipped_to: set[str] = set()
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lost partitions are recomputed from lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -46,12 +53,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by a unique ``key`` if their few input files would leave cores idle.
+    """Deal rows out by a unique ``key`` if their input is so small that it would leave cores idle.
 
-    Meant for the step before heavy per-row work. Inputs of many files are left as they are.
+    Meant for the step before heavy per-row work. Input of many files or many splits is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes_so_far = accumulate(storage.file_size(spark, unquote(uri)) for uri in files)
+    fills_cores = len(files) >= cores or any(size >= cores * _SPLIT_BYTES for size in sizes_so_far)
+    return rows if fills_cores else rows.repartition(cores, key)
 
 
 def map_concurrently(

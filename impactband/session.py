@@ -1,9 +1,12 @@
 """A Spark session with the settings that suit these jobs. The jobs also run in any other session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,10 +16,18 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative fits run many short Python tasks, whose hand-overs stall on TCP acknowledgements.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Folds and feature sets repeat the same plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every id that they have seen, which must not live on the heap.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.driver.memory": "4g",
+    # Iterative fits run many short Python tasks, whose hand-overs stall on TCP acknowledgements.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -24,5 +35,6 @@ def build_session(
     name: str = "impactband", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, whatever submitted the application decides."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
+    local = SINGLE_MACHINE_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

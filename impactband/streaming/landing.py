@@ -1,5 +1,10 @@
 """Read a landing folder as a stream, and drive a stream with a checkpoint that lets it resume."""
 
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,19 +23,37 @@ def read_landed(spark: SparkSession, folder: str, table: str, files_per_batch: i
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, out_dir: str, n_batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches.
+    """A stored table as a stream of ``n_batches`` or more batches, each of at most one file per core.
 
     A folder of files is followed in place, so files that land in it later are picked up too. A table
-    that is one file cannot be followed; its rows are first dealt unchanged into files in ``out_dir``.
+    that is one file cannot be followed; its rows are first copied, unchanged, to several files in ``out_dir``.
     """
     folder = locate_input(spark, table_path(data_dir, table))
     if storage.is_file(spark, folder):
         landing = f"{out_dir}/landed/{table}"
         if storage.current_version(spark, landing) is None:
-            storage.publish(read_table(spark, data_dir, table).repartition(n_batches), landing)
+            rows = read_table(spark, data_dir, table)
+            with storage.new_version(spark, landing) as version:
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(version.folder)
         folder = storage.current_folder(spark, landing, "landed table")
     n_files = len(spark.read.schema(schemas.TABLES[table]).parquet(folder).inputFiles())
-    return read_landed(spark, folder, table, max(1, n_files // n_batches))
+    return read_landed(spark, folder, table, max(1, min(n_files // n_batches, spark.sparkContext.defaultParallelism)))
+
+
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row once, however late it is delivered again; the state store remembers all keys.
+
+    A streaming ``dropDuplicates`` shuffles every copy. Thinning copies out in each task first keeps a
+    row that is sent over and over from swamping one partition.
+    """
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(numbered.group_by(keys).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
 
 
 def drive(writer: DataStreamWriter, checkpoint: str, poll_seconds: int | None = None) -> None:

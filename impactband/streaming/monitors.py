@@ -9,7 +9,7 @@ from impactband.operators import metrics, quality, statistics
 from impactband.settings import BAND_LABELS, TARGET
 from impactband.sources.storage import current_version, publish
 from impactband.sources.tables import read_parquet
-from impactband.streaming.landing import drive
+from impactband.streaming.landing import drive, first_deliveries
 from impactband.streaming.merged_table import MergedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,8 +60,7 @@ def monitor_runs(stream: DataFrame, folder: str, poll_seconds: int | None = None
     id without a watermark. Scores come from the small table of confusion counts.
     """
     cell = ["run_id", "y_true", "y_pred"]
-    first_deliveries = stream.dropDuplicates(["run_id", "id"])
-    tallies = first_deliveries.select(*cell, F.lit(1).cast("long").alias("n"), "scored_at")
+    tallies = first_deliveries(stream, ["run_id", "id"]).select(*cell, F.lit(1).cast("long").alias("n"), "scored_at")
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*cell).agg(F.sum("n").alias("n"), F.max("scored_at").alias("scored_at"))

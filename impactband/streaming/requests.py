@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from impactband.models import serving
 from impactband.models.bundle import Bundle
-from impactband.streaming.landing import drive
+from impactband.streaming.landing import drive, first_deliveries
 
 
 def answer_requests(
@@ -17,7 +17,7 @@ def answer_requests(
     Each request is answered exactly once: the state store remembers its id, however late a repeat
     arrives, and the file sink commits each batch once, also across restarts.
     """
-    scored = serving.score_side_by_side(serving.screen(stream.dropDuplicates(["request_id"])), bundles)
+    scored = serving.score_side_by_side(serving.screen(first_deliveries(stream, ["request_id"])), bundles)
     opinions = [f"{name}_{part}" for name in bundles for part in ("label", "confidence")]
     answers = scored.select("request_id", "requested_at", serving.status().alias("status"), *opinions)
     table = f"{folder}/answers"

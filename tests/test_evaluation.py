@@ -28,6 +28,17 @@ def test_the_baseline_is_the_training_majority_if_known(spark):
     assert score(spark, "aaab", "aaab")["baseline_accuracy"] == 0.75
 
 
+def test_results_side_by_side_and_a_readable_confusion_table(spark):
+    def cells(truth: str, guesses: str):
+        return metrics.confusion_cells(local_frame(spark, zip(truth, guesses), "y_true string, y_pred string"), [])
+
+    results = {name: metrics.scores(cells("ab", guesses), [], "ab") for name, guesses in [("right", "ab"), ("wrong", "ba")]}
+    assert {row["model"]: row["accuracy"] for row in rows_of(metrics.side_by_side(results))} == {"right": 1, "wrong": 0}
+    table = metrics.confusion_table(cells("abca", "abba"), [], "abc")
+    assert table.columns == ["true_band", "y_true", "pred_a", "pred_b", "pred_c"]
+    assert sorted(table.collect()) == [(0, "a", 2, 0, 0), (1, "b", 0, 1, 0), (2, "c", 0, 1, 0)]
+
+
 def test_labels_are_required(spark):
     with pytest.raises(ValueError, match="labels"):
         score(spark, "a", "a", labels=())

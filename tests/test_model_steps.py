@@ -15,7 +15,7 @@ from impactband.models.matrix import SparseRows
 from impactband.models.passes import Passes
 from impactband.models.registry import named_learner
 from impactband.models.trees import Grove, LevelColumns, TreeShape, group_sums
-from impactband.runtime import local_frame
+from impactband.runtime import local_frame, ship_package
 
 
 def sparse(matrix: np.ndarray) -> SparseRows:
@@ -132,12 +132,14 @@ def test_a_fit_reports_when_it_runs_out_of_iterations(spark, matrix, classes):
 
 
 def test_passes_rebuild_batches_that_were_lost(spark):
+    ship_package(spark)
     with Passes(spark.sparkContext.parallelize([1, 2, 3], 2)) as passes:
-        for _ in range(2):
-            passes.advance(lambda batch: batch * 10)
+        for _ in range(13):
+            passes.advance(lambda batch: batch * 2)
             passes.total(np.multiply, np.add, 1)
         passes.batches.unpersist(blocking=True)
-        assert passes.total(np.multiply, np.add, 2) == 1200
+        assert passes.total(np.multiply, np.add, 10) == 60 * 2**13
+        assert b"ReliableCheckpointRDD" in passes.batches.toDebugString()
 
 
 def test_overrides_change_only_the_named_settings():

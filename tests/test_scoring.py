@@ -1,5 +1,6 @@
 """Saved models: training, loading, and scoring requests in bulk and as a stream."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -123,6 +124,14 @@ def test_explanations_list_the_strongest_terms(spark, odd_dir, models_dir, exact
         assert [pushes[f"{row['block']}__{row['term']}"] for row in rows] == contributions
 
 
+def test_explanations_in_words(spark, tables, models_dir):
+    data_dir = tables(title_requests=[made_up.request(1, "Benchmark"), made_up.request(2, "qqq")])
+    found = keyed(scoring.describe_title_scores(spark, data_dir, models_dir=models_dir, n_terms=2), "request_id")
+    assert found[1]["label"] == "High"
+    assert re.fullmatch(r"'benchmark' \+\d\.\d{3}, '.+' \+\d\.\d{3}", found[1]["explanation"])
+    assert found[2]["explanation"].startswith("no known terms")
+
+
 def test_rejected_requests_are_set_aside(spark, odd_dir, out_dir, requests):
     scoring.screen_title_requests(spark, odd_dir, out_dir)
     rejected = sorted((row["request_id"], row["reason"]) for row in stored_rows(f"{out_dir}/rejected_requests"))
