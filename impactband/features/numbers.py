@@ -1,6 +1,5 @@
 """A standardised integer column."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, ClassVar

@@ -100,7 +100,8 @@ class FeatureSpace:
             block = _SAVED_BLOCKS[saved["kind"]](**saved["block"])
             return block.restore(saved["state"], keys.filter(F.col("encoder") == number))
 
-        return cls(tuple(map_concurrently(spark, restore, enumerate(storage.read_json(spark, f"{folder}/blocks.json")))))
+        described = storage.read_json(spark, f"{folder}/blocks.json")
+        return cls(tuple(map_concurrently(spark, restore, enumerate(described))))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the space at ``path``, replacing an earlier one."""

@@ -97,6 +97,7 @@ def explain(screened: DataFrame, bundle: Bundle, n_terms: int) -> DataFrame:
 
 def explanations_in_words(explained: DataFrame) -> DataFrame:
     """One line of text per request of :func:`explain`: its terms in order, each with its signed contribution."""
-    phrase = F.when(F.col("place") == 0, NO_KNOWN_TERMS).otherwise(F.format_string("'%s' %+.3f", "term", "contribution"))
+    signed = F.format_string("'%s' %+.3f", "term", "contribution")
+    phrase = F.when(F.col("place") == 0, NO_KNOWN_TERMS).otherwise(signed)
     in_order = F.sort_array(F.collect_list(F.struct("place", phrase.alias("phrase"))))
     return explained.groupBy("request_id", "label").agg(F.array_join(in_order["phrase"], ", ").alias("explanation"))

@@ -152,7 +152,9 @@ def compare_text_modes(
 ) -> DataFrame:
     """Compare term weights, cached sentence vectors and both together as the title's representation."""
     vectors = read_table(spark, data_dir, "title_vectors")
-    trials = {mode: Trial(named_blocks("B1_title_only", vectors, text_mode=mode), BALANCED_LOGREG) for mode in text_modes}
+    trials = {
+        mode: Trial(named_blocks("B1_title_only", vectors, text_mode=mode), BALANCED_LOGREG) for mode in text_modes
+    }
     report = f"{output_folder(spark, out_dir)}/reports/text_modes"
     return _validate_and_report(spark, data_dir, trials, report, "text_mode")
 
@@ -299,7 +301,8 @@ def run_experiment(
     trial = Experiment(feature_set, model, feature_options or {}, model_options or {}).trial(spark, data_dir)
     dataset = read_dataset(spark, data_dir)
     results = compare_on_holdout(dataset.train, dataset.part(eval_split), {model: trial}).results
-    return with_verdict(results).select(F.lit(feature_set).alias("feature_set"), "*").withColumnRenamed("trial", "model")
+    named = results.withColumnRenamed("trial", "model").select(F.lit(feature_set).alias("feature_set"), "*")
+    return with_verdict(named)
 
 
 def run_named_experiments(

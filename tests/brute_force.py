@@ -100,7 +100,7 @@ BLOCKS = {
     "B3_meta_only": METADATA,
     "B4_title_venue": TITLE + VENUE,
     "title": [partial(fit_terms, "title_word", partial(word_terms, strip_accents=False), 3)],
-    "meta": [partial(fit_categories, "categorical", column, 3, "__missing__") for column in ("subfield", "topic", "year")],
+    "meta": [partial(fit_categories, "categorical", name, 3, "__missing__") for name in ("subfield", "topic", "year")],
     "topic": [partial(fit_categories, "categorical", "topic", 3, "__missing__")],
     "refs": REFS,
     "venue": [partial(fit_categories, "venue", "venue", 3, "Unknown")],

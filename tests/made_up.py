@@ -138,7 +138,8 @@ def _odd_work(pick: random.Random, id: str, minute: int) -> dict:
         {"cited_by_count": None},
         {"counts_by_year": pick.choice([None, [None]])},
     ]
-    counts = [(pick.choice([None, 2020, 2021, 2022]), pick.choice([None, -1, 1, 4, 9])) for _ in range(pick.randrange(6))]
+    years = pick.choices([None, 2020, 2021, 2022], k=pick.randrange(6))
+    counts = [(year, pick.choice([None, -1, 1, 4, 9])) for year in years]
     changes = {"publication_year": pick.choice([2019, 2020, 2021])} | (pick.choice(flaws) if minute % 2 else {})
     return work(id, minute, pick.choice(["s/1701", "s/1701", "s/1702", "s/11701"]), counts, **changes)
 
@@ -220,7 +221,8 @@ def _odd_runs(pick: random.Random, split: list[dict]) -> tuple[list[dict], list[
         for run_id, kind in kinds.items()
     ]
     predictions = prediction_rows(4, ["Zebra", "High", "High", "Zebra", "Apple"], ["High"] * 5)
-    predictions += prediction_rows(5, ["Zebra", "Apple"], ["Low", "Apple"]) + prediction_rows(99, ["Low"], ["Low"], fold=2)
+    predictions += prediction_rows(5, ["Zebra", "Apple"], ["Low", "Apple"])
+    predictions += prediction_rows(99, ["Low"], ["Low"], fold=2)
     for number, row in enumerate(split):
         scored = {"id": row["id"], "y_true": BAND_LABELS[row["band"]], "scored_at": START + timedelta(seconds=number)}
         guess = pick.choice([*BAND_LABELS[:3], "Very high", scored["y_true"]])

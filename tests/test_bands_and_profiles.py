@@ -37,7 +37,8 @@ def test_cited_bands_are_named_by_their_number_and_can_be_reloaded(spark, out_di
 
 def test_unworkable_bandings_are_refused(spark):
     few_cited = distribution(spark, [0] * 100 + [1, 2, 3])
-    for strategy, n_bands, message in [("zero_plus_quantile", 4, "not enough"), ("fixed", 1, "at least 2"), ("x", 4, "choose")]:
+    refusals = [("zero_plus_quantile", 4, "not enough"), ("fixed", 1, "at least 2"), ("x", 4, "choose")]
+    for strategy, n_bands, message in refusals:
         with pytest.raises(ValueError, match=message):
             few_cited.fit(strategy, n_bands)
     with pytest.raises(InvalidData, match="negative"):
@@ -66,7 +67,7 @@ def test_a_negative_target_gives_no_rows(spark, tables, caplog, name):
     assert "1 papers have a negative cites_2yr" in caplog.text
 
 
-@pytest.mark.parametrize("targets", [[], [7], [-(10**9), -3, 0, 0, 65_535, 65_536, 10**7, 10**12]], ids=["none", "one", "wide"])
+@pytest.mark.parametrize("targets", [[], [7], [-(10**9), -3, 0, 0, 65_535, 65_536, 10**7, 10**12]], ids=len)
 def test_exact_profiles_of_extreme_tables(spark, tables, targets):
     data_dir = tables(papers=[made_up.paper(f"W{at}", target, year=2019 + at % 3) for at, target in enumerate(targets)])
     assert_matches_sql(profile.profile_target(spark, data_dir), profile_sql.PROFILE_TARGET, data_dir)

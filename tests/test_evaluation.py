@@ -32,7 +32,8 @@ def test_results_side_by_side_and_a_readable_confusion_table(spark):
     def cells(truth: str, guesses: str):
         return metrics.confusion_cells(local_frame(spark, zip(truth, guesses), "y_true string, y_pred string"), [])
 
-    results = {name: metrics.scores(cells("ab", guesses), [], "ab") for name, guesses in [("right", "ab"), ("wrong", "ba")]}
+    runs = {"right": "ab", "wrong": "ba"}
+    results = {name: metrics.scores(cells("ab", guesses), [], "ab") for name, guesses in runs.items()}
     assert {row["model"]: row["accuracy"] for row in rows_of(metrics.side_by_side(results))} == {"right": 1, "wrong": 0}
     table = metrics.confusion_table(cells("abca", "abba"), [], "abc")
     assert table.columns == ["true_band", "y_true", "pred_a", "pred_b", "pred_c"]
@@ -56,7 +57,8 @@ def test_the_working_log_is_copied_once_and_each_run_appended_once(spark, odd_di
     for result in results:
         new = found["new", result["run_id"]]
         assert (new["accuracy"], new["macro_f1"]) == (round(result["accuracy"], 4), round(result["macro_f1"], 4))
-        assert (new["n_test"], new["notes"], new["logged_at"].microsecond) == (result["n_test"], notes[result["run_id"]], 0)
+        assert (new["n_test"], new["notes"]) == (result["n_test"], notes[result["run_id"]])
+        assert new["logged_at"].microsecond == 0
     assert keyed(evaluation.append_run_log(spark, odd_dir, out_dir), "origin", "ref_id").keys() == found.keys()
     assert evaluation.run_leaderboard(spark, odd_dir, logs_dir=out_dir).count() == len(found)
 

@@ -86,7 +86,8 @@ def test_title_models(spark, odd_dir, train, val):
 def test_text_modes(spark, odd_dir, train, val):
     vectors = [partial(brute_force.fit_vectors, odd_dir)]
     found = keyed(experiments.compare_text_modes(spark, odd_dir), "text_mode")
-    for mode, blocks in {"tfidf": brute_force.TITLE, "embeddings": vectors, "both": brute_force.TITLE + vectors}.items():
+    modes = {"tfidf": brute_force.TITLE, "embeddings": vectors, "both": brute_force.TITLE + vectors}
+    for mode, blocks in modes.items():
         assert_exact(found[mode], brute_force.logistic(blocks, train, balanced=True), val)
 
 
@@ -201,6 +202,10 @@ def test_smoke_run_on_a_sound_table(spark, sample_dir, out_dir):
 
 
 def test_smoke_run_names_every_problem(spark, tables):
-    papers = [made_up.paper("W1", -1, year=2018), made_up.paper("W2", 5, cites_total=1), made_up.paper("W3", 9, year=2023)]
+    papers = [
+        made_up.paper("W1", -1, year=2018),
+        made_up.paper("W2", 5, cites_total=1),
+        made_up.paper("W3", 9, year=2023),
+    ]
     with pytest.raises(InvalidData, match="bad_years,negative_counts,impossible_rows,year_trend"):
         experiments.smoke_run.strict(spark, tables(papers=papers))

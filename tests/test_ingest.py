@@ -40,7 +40,7 @@ def test_json_records_give_the_same_table_and_replace_an_earlier_one(spark, odd_
 def test_a_sampled_pull_draws_before_dropping_untitled_works_and_resumes(spark, tables, out_dir):
     works = [made_up.work(f"W{at}", title="" if at % 2 else "titled") for at in range(60)]
     works += [made_up.work("moved", 1, publication_year=2019), made_up.work("moved", 2, publication_year=2021)]
-    works += [made_up.work("late title", minute, publication_year=2019, title=title) for minute, title in enumerate(["", "x"])]
+    works += [made_up.work("late title", at, publication_year=2019, title=title) for at, title in enumerate(["", "x"])]
     data_dir = tables(raw_works=works, subfields=made_up.SUBFIELDS)
 
     ingest.pull_stratified_sample(spark, data_dir, out_dir, sample_size=20, years=[2020])

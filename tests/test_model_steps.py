@@ -20,7 +20,8 @@ from impactband.runtime import local_frame, ship_package
 
 def sparse(matrix: np.ndarray) -> SparseRows:
     rows, columns = np.nonzero(matrix)
-    return SparseRows(np.count_nonzero(matrix, axis=1), columns.astype(np.int32), matrix[rows, columns], matrix.shape[1])
+    lengths = np.count_nonzero(matrix, axis=1)
+    return SparseRows(lengths, columns.astype(np.int32), matrix[rows, columns], matrix.shape[1])
 
 
 @pytest.fixture

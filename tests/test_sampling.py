@@ -72,7 +72,8 @@ def test_draws_are_unrelated_to_id_order_and_to_each_other(spark):
     rows = spark.range(20_000).select(F.format_string("W%06d", "id").alias("id"), (F.col("id") % 2).alias("side"))
     rows = sampling.stratified_split(sampling.mark_sample(rows, ["side"], 5000), ["side"], {"a": 0.5, "b": 0.5})
     found = [row for _, row in sorted(keyed(sampling.stratified_folds(rows, ["side"]), "id").items())]
-    correlations = np.corrcoef([(at, row["sampled"], row["split"] == "a", row["fold"]) for at, row in enumerate(found)], rowvar=False)
+    outcomes = [(at, row["sampled"], row["split"] == "a", row["fold"]) for at, row in enumerate(found)]
+    correlations = np.corrcoef(outcomes, rowvar=False)
     assert np.abs(correlations - np.eye(4)).max() < 0.03
 
 

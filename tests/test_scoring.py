@@ -39,7 +39,7 @@ def exact(odd_dir):
 def requests(odd_dir):
     """The distinct requests by id, with the unknown venue as None."""
     rows = table_rows(odd_dir, "title_requests")
-    return {row["request_id"]: row | {"venue": None if row["venue"] == "Unknown venue" else row["venue"]} for row in rows}
+    return {row["request_id"]: row | ({"venue": None} if row["venue"] == "Unknown venue" else {}) for row in rows}
 
 
 def is_blank(request: dict) -> bool:
@@ -135,7 +135,7 @@ def test_explanations_in_words(spark, tables, models_dir):
 def test_rejected_requests_are_set_aside(spark, odd_dir, out_dir, requests):
     scoring.screen_title_requests(spark, odd_dir, out_dir)
     rejected = sorted((row["request_id"], row["reason"]) for row in stored_rows(f"{out_dir}/rejected_requests"))
-    assert rejected == [(request_id, "blank_title") for request_id in sorted(requests) if is_blank(requests[request_id])]
+    assert rejected == [(number, "blank_title") for number in sorted(requests) if is_blank(requests[number])]
 
 
 def test_a_restarted_stream_answers_each_request_once(spark, tmp_path, out_dir, models_dir, exact):

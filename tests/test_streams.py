@@ -44,7 +44,9 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, odd_dir, out_
 
 def test_folding_parts_into_a_base_keeps_the_table(spark, out_dir):
     batches = [local_frame(spark, [("hot", 1), (f"key {number}", 10)], "key string, n bigint") for number in range(4)]
-    table = MergedTable(spark, out_dir, batches[0].schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
+    table = MergedTable(
+        spark, out_dir, batches[0].schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_parts=2
+    )
     assert table.read().count() == 0
     for number in (0, 1, 2, 2, 3):
         table.merge(batches[number], number)

@@ -28,7 +28,7 @@ def paper_frame(spark, papers):
 
 
 def assert_same_features(spark, space, expected: brute_force.Features, papers):
-    assert [row["feature_name"] for _, row in sorted(keyed(space.names(spark), "feature_index").items())] == expected.names
+    assert {row["feature_name"]: row["feature_index"] for row in rows_of(space.names(spark))} == expected.index
     for row in rows_of(space.transform(papers)):
         found = {expected.names[at]: value for at, value in zip(*row["features"].values())}
         assert found == pytest.approx(expected.of(row))
@@ -92,7 +92,8 @@ def test_feature_set_shapes(spark, odd_dir):
     assert len(found) == 7
     for name, row in found.items():
         widths = Counter(one.split("__")[0] for one in brute_force.Features(name, train).names)
-        blocks = [widths["title_word"], widths["title_char"], widths["categorical"] + widths["numeric"], widths["venue"]]
+        n_meta = widths["categorical"] + widths["numeric"]
+        blocks = [widths["title_word"], widths["title_char"], n_meta, widths["venue"]]
         assert list(row.values())[1:] == [len(train), *blocks, widths.total()]
 
 
@@ -106,7 +107,8 @@ def test_fits_for_all_folds_equal_separate_fits_also_at_the_vocabulary_cut(spark
         expected = brute_force.vocabulary(train, brute_force.char_terms, 5, max_terms=137)
         assert space.encoders[0].table["term"].to_pylist() == list(expected)
         assert space.encoders[0].table["idf"].to_pylist() == pytest.approx([idf for _, _, idf in expected.values()])
-        assert_same_features(spark, space.restricted(sets.METADATA), brute_force.Features("B3_meta_only", train), papers)
+        metadata = brute_force.Features("B3_meta_only", train)
+        assert_same_features(spark, space.restricted(sets.METADATA), metadata, papers)
 
 
 def test_categories_too_many_to_broadcast_give_the_same_features(spark, odd_dir, out_dir, monkeypatch):
@@ -119,7 +121,8 @@ def test_categories_too_many_to_broadcast_give_the_same_features(spark, odd_dir,
 def test_nulls_constant_columns_and_unseen_values_without_a_pool(spark, out_dir):
     train = [made_up.paper(f"W{at}", n_references=count) for at, count in enumerate([1, 2, 4, 9, None, None])]
     FeatureSpace.fit(paper_frame(spark, train), sets.METADATA).save(spark, out_dir)
-    new = paper_frame(spark, [made_up.paper("new", subfield="Unseen", topic=None, year=2023, n_references=None), *train])
+    unseen = made_up.paper("new", subfield="Unseen", topic=None, year=2023, n_references=None)
+    new = paper_frame(spark, [unseen, *train])
     assert_same_features(spark, FeatureSpace.load(spark, out_dir), brute_force.Features("B3_meta_only", train), new)
 
 
