@@ -23,6 +23,9 @@ from impactband.settings import SEED
 # The blocks that one model reads, as rising ranges of feature numbers.
 View = tuple[range, ...]
 
+# This many rows are always worth a task of their own.
+_TASK_ROWS = 20_000
+
 
 def view_columns(view: View) -> np.ndarray:
     """All feature numbers of a view."""
@@ -98,10 +101,10 @@ class TrainingData:
         ship_package(self.rows.sparkSession)
         columns = ("features", self.class_number().alias("class"), random_bits("id", seed, "fit").alias("draw"))
         packed = self.rows.select(*columns).mapInArrow(pack, "batch binary").rdd
-        cores = packed.context.defaultParallelism
-        if self.siblings > 1 and packed.getNumPartitions() <= cores:
-            # Small fits that run side by side share the cores, rather than each starting a task on all.
-            packed = packed.coalesce(math.ceil(cores / self.siblings))
+        # Every task returns a model's worth of sums, so small fits start only enough to keep the cores busy.
+        n_tasks = max(math.ceil(1.5 * packed.context.defaultParallelism / self.siblings), self.n_rows // _TASK_ROWS)
+        if n_tasks < packed.getNumPartitions():
+            packed = packed.coalesce(n_tasks)
         return packed.map(lambda row: pickle.loads(row[0])).mapPartitions(partial(Batch.joined, n_values=n_values))
 
 

@@ -1,41 +1,21 @@
-"""Random forests and gradient boosting, as loops of Spark jobs over the trees' split statistics."""
+"""What random forests and boosting share: levelling the features, and scoring with many trees."""
 
-import logging
-import math
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import Any, ClassVar, NamedTuple
+from typing import Any, ClassVar
 
 import numpy as np
 
 from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData, View, view_columns
 from impactband.models.matrix import SparseRows, softmax
 from impactband.models.passes import Passes
-from impactband.models.trees import Grove, LevelColumns, SplitStatistics, SumRows, TreeShape, group_sums, level_steps
+from impactband.models.trees import Grove, LevelColumns, TreeShape, level_steps
 from impactband.runtime import map_concurrently
-from impactband.settings import SEED
-
-log = logging.getLogger(__name__)
-
-# Ten random bits pick how often a bootstrap sample holds a row: 1024 quantiles of Poisson(1).
-_DRAW_BITS = 10
-_TIMES_DRAWN = np.searchsorted(
-    np.cumsum([1 / (math.e * math.factorial(times)) for times in range(8)]),
-    (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS,
-).astype(np.uint8)
 
 # Large batches leave fewer statistics to merge.
 _BATCH_VALUES = 4_000_000
 
-# Small training sets put several trees in a grove, so that array operations cover about this many rows.
-_ROWS_PER_GROVE = 200_000
-
-# Passes replay the newest splits; after this many, their effect is stored with the cached rows.
-_REPLAYED_DEPTHS = 3
-_REPLAYED_TREES = 8
-
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble(BatchClassifier):
@@ -51,22 +31,9 @@ class TreeEnsemble(BatchClassifier):
         return softmax(total) if self.boosted else total / total.sum(axis=0)
 
 
-class _Rows(NamedTuple):
-    """A batch ready for trees. ``progress`` stores what the first ``n_stored`` depths or trees did to it."""
-
-    data: LevelColumns
-    classes: np.ndarray
-    class_weights: np.ndarray
-    draws: np.ndarray
-    progress: Any = None
-    n_stored: int = 0
-
-    @classmethod
-    def of(cls, batch: Batch, columns: np.ndarray, steps: np.ndarray, class_weights: np.ndarray) -> "_Rows":
-        return cls(LevelColumns.of(batch.features.select(columns), steps), batch.classes, class_weights, batch.draws)
+class TreeLearner(Learner):
+    """Fits one ensemble per view, side by side, from a single read of the training papers."""
 
-
-class _TreeLearner(Learner):
     max_depth: int
     max_leaves: int
     min_leaf_rows: int
@@ -78,195 +45,29 @@ class _TreeLearner(Learner):
     def shape(self) -> TreeShape:
         return TreeShape(self.max_depth, self.max_leaves, self.min_leaf_rows)
 
+    @abstractmethod
+    def prepare(self, batch: Batch, steps: np.ndarray, class_weights: np.ndarray) -> Any:
+        """A batch in the form that :meth:`grow` passes over."""
+
     @abstractmethod
     def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
-        """The finished trees for batches of :class:`_Rows`."""
+        """The finished trees."""
 
     def fit(self, data: TrainingData, views: Sequence[View]) -> list[TreeEnsemble]:
-        class_weights = data.class_weights(self.balanced)
         with Passes(replace(data, siblings=data.siblings * len(views)).batches(_BATCH_VALUES, self.seed)) as source:
-            all_steps = level_steps(source, data.n_rows)
-
-            def fit_view(view: View) -> TreeEnsemble:
-                columns = view_columns(view)
-                prepare = partial(_Rows.of, columns=columns, steps=all_steps[columns], class_weights=class_weights)
-                with Passes(source.batches.map(prepare)) as passes:
-                    groves = self.grow(passes, data, len(columns))
-                return TreeEnsemble(data.bands, columns, data.width, all_steps[columns], tuple(groves), self.boosted)
-
-            return map_concurrently(data.rows.sparkSession, fit_view, views)
-
-
-@dataclass(frozen=True)
-class RandomForest(_TreeLearner):
-    """Trees on bootstrap samples. At each depth a tree may split on the square root of all features.
-
-    All trees grow in the same passes. Their statistics are shuffled by grove, and splits are chosen
-    where those statistics meet, so only the splits travel back.
-    """
-
-    n_trees: int = 300
-    max_depth: int = 32
-    max_leaves: int = 1024
-    min_leaf_rows: int = 2
-    balanced: bool = True
-    seed: int = SEED
-
-    boosted: ClassVar[bool] = False
-
-    def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
-        size = max(1, _ROWS_PER_GROVE // data.n_rows)
-        growing = dict(enumerate(Grove(min(size, self.n_trees - start)) for start in range(0, self.n_trees, size)))
-        finished: dict[int, Grove] = {}
-        for depth in range(self.max_depth + 1):
-            if depth % _REPLAYED_DEPTHS == 0 and 0 < depth < self.max_depth:
-                passes.advance(partial(self._store_leaves, groves=growing, depth=depth))
-            grown = passes.decide_by_key(
-                partial(self._statistics, n_features=n_features),
-                SplitStatistics.merge,
-                partial(self._grown, class_weights=data.class_weights(self.balanced), n_features=n_features),
-                growing,
+            steps = level_steps(source, data.n_rows)
+            return map_concurrently(
+                data.rows.sparkSession,
+                lambda columns: self._fit_columns(source, data, columns, steps[columns]),
+                map(view_columns, views),
             )
-            finished |= {number: grove for number, grove in grown.items() if grove.values is not None}
-            growing = {number: grove for number, grove in grown.items() if grove.values is None}
-            if not growing:
-                break
-        return [finished[number] for number in sorted(finished)]
-
-    @staticmethod
-    def _leaves(rows: _Rows, number: int, grove: Grove) -> np.ndarray:
-        return grove.leaves_of(rows.data, rows.progress[number] if rows.n_stored else None, rows.n_stored)
-
-    def _store_leaves(self, rows: _Rows, groves: Mapping[int, Grove], depth: int) -> _Rows:
-        leaves = {
-            number: self._leaves(rows, number, grove).astype(np.min_scalar_type(grove.n_leaves))
-            for number, grove in groves.items()
-        }
-        return rows._replace(progress=leaves, n_stored=depth)
-
-    def _statistics(
-        self, rows: _Rows, groves: Mapping[int, Grove], n_features: int
-    ) -> Iterator[tuple[int, SplitStatistics]]:
-        for number, grove in groves.items():
-            times_drawn = self._bootstrap(rows, number, grove)
-            leaves, candidates = self._leaves(rows, number, grove), self._candidates(number, grove, n_features)
-            count = self._row_counter(rows, times_drawn)
-            yield number, grove.statistics(rows.data, leaves, candidates, times_drawn > 0, count)
-
-    def _bootstrap(self, rows: _Rows, number: int, grove: Grove) -> np.ndarray:
-        """How often each tree's sample holds each row. It follows from the row's id, so every pass agrees."""
-        multipliers = np.random.SeedSequence([self.seed, number]).generate_state(grove.n_trees, np.uint64) | 1
-        return _TIMES_DRAWN[(np.outer(multipliers, rows.draws).ravel() >> 64 - _DRAW_BITS).view(np.int64)]
-
-    def _candidates(self, number: int, grove: Grove, n_features: int) -> list[np.ndarray]:
-        """The columns that each tree may split on at its current depth; the same in every task."""
-        random = np.random.default_rng([self.seed, number, grove.depth + 1])
-        counts = math.isqrt(n_features) * (grove.room(self.shape) > 0)
-        tried = (random.choice(n_features, count, replace=False) for count in counts)
-        return [np.concatenate([2 * features, 2 * features + 1]) for features in tried]
 
-    @staticmethod
-    def _row_counter(rows: _Rows, times_drawn: np.ndarray) -> SumRows:
-        """Counts distinct rows and then draws per class. Narrow integers keep the shuffle small."""
-        n_classes, classes = len(rows.class_weights), np.tile(rows.classes, len(times_drawn) // len(rows.classes))
-
-        def count(places: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
-            drawn = np.bincount(classes[places] * np.intp(size) + group, times_drawn[places], n_classes * size)
-            counts = np.empty((1 + n_classes, size), dtype=np.min_scalar_type(int(drawn.max(initial=0)) * n_classes))
-            counts[0], counts[1:] = np.bincount(group, minlength=size), drawn.reshape(n_classes, size)
-            return counts
-
-        return count
-
-    def _grown(self, grove: Grove, counted: SplitStatistics, class_weights: np.ndarray, n_features: int) -> Grove:
-        def weighted(counts: np.ndarray) -> np.ndarray:
-            weights = counts[1:] * class_weights[:, None]
-            return np.vstack([counts[0], weights.sum(axis=0), weights])
-
-        found = SplitStatistics(weighted(counted.leaves), counted.keys, weighted(counted.sums))
-        return grove.grown(found, 2 * n_features, self.shape)
-
-
-class _BoostingPass(NamedTuple):
-    """The held-out papers' summed loss and weight, and the statistics of each growing tree."""
-
-    held_out: np.ndarray
-    statistics: list[SplitStatistics]
-
-    def merge(self, other: "_BoostingPass") -> "_BoostingPass":
-        merged = list(map(SplitStatistics.merge, self.statistics, other.statistics))
-        return _BoostingPass(self.held_out + other.held_out, merged)
-
-
-@dataclass(frozen=True)
-class GradientBoosting(_TreeLearner):
-    """Each tree corrects the log loss that the earlier ones leave, for all bands at once.
-
-    Trees are started one pass apart and grow side by side, so a pass finishes one tree however deep it
-    is. A tree's upper splits thus rest on slightly older residuals; its leaf values use current ones.
-
-    Boosting stops once ``patience`` further trees lower the loss of a ``held_out_share`` of the training
-    papers by less than ``min_gain``.
-    """
-
-    max_trees: int = 400
-    learning_rate: float = 0.05
-    max_depth: int = 8
-    max_leaves: int = 31
-    min_leaf_rows: int = 20
-    held_out_share: float = 0.1
-    patience: int = 10
-    min_gain: float = 1e-3
-    balanced: bool = True
-    seed: int = SEED
-
-    boosted: ClassVar[bool] = True
-
-    def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
-        finished: list[Grove] = []
-        growing: list[Grove] = []
-        n_stored, best_loss, n_at_best = 0, math.inf, 0
-        while len(finished) < self.max_trees and len(finished) - n_at_best <= self.patience:
-            if len(finished) - n_stored >= _REPLAYED_TREES:
-                passes.advance(partial(self._store_margins, trees=finished[n_stored:]))
-                n_stored = len(finished)
-            if len(finished) + len(growing) < self.max_trees:
-                growing.append(Grove())
-
-            (loss, weight), found = passes.total(self._measure, _BoostingPass.merge, (finished[n_stored:], growing))
-            if not weight or loss / weight < best_loss - self.min_gain:
-                best_loss, n_at_best = loss / weight if weight else math.inf, len(finished)
-
-            grown = [tree.grown(sums, 2 * n_features, self.shape) for tree, sums in zip(growing, found)]
-            growing = [tree for tree in grown if tree.values is None]
-            finished += [self._as_step(tree) for tree in grown if tree.values is not None]
-        log.info("boosting stopped after %d trees at a held-out loss of %.4f", len(finished), best_loss)
-        return finished
-
-    def _as_step(self, tree: Grove) -> Grove:
-        """Turn mean residuals into a shrunken Newton step. Near even odds the curvature is 1 / classes."""
-        return replace(tree, values=tree.values * len(tree.values) * self.learning_rate)
-
-    @staticmethod
-    def _store_margins(rows: _Rows, trees: Sequence[Grove]) -> _Rows:
-        stored = rows.progress if rows.n_stored else np.zeros((len(rows.class_weights), rows.data.n_rows))
-        margins = sum((tree.predict(rows.data) for tree in trees), start=stored)
-        return rows._replace(progress=margins, n_stored=rows.n_stored + len(trees))
-
-    def _measure(self, rows: _Rows, model: tuple[Sequence[Grove], Sequence[Grove]]) -> _BoostingPass:
-        recent, growing = model
-        probabilities = softmax(self._store_margins(rows, recent).progress)
-        is_true, weights = rows.classes == np.arange(len(probabilities))[:, None], rows.class_weights[rows.classes]
-        is_fitted = rows.draws / 2.0**64 >= self.held_out_share
-        losses = -np.log((probabilities * is_true).sum(axis=0)) * weights
-        amounts = np.vstack([np.ones(rows.data.n_rows), weights, (is_true - probabilities) * weights])
-
-        def sum_rows(places: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
-            return group_sums(group, amounts.take(places, axis=1), size)
+    def _fit_columns(self, source: Passes, data: TrainingData, columns: np.ndarray, steps: np.ndarray) -> TreeEnsemble:
+        class_weights = data.class_weights(self.balanced)
 
-        def statistics(tree: Grove) -> SplitStatistics:
-            candidates = [np.arange(rows.data.n_columns if tree.room(self.shape).any() else 0)]
-            return tree.statistics(rows.data, tree.leaves_of(rows.data), candidates, is_fitted, sum_rows)
+        def prepare(batch: Batch) -> Any:
+            return self.prepare(batch._replace(features=batch.features.select(columns)), steps, class_weights)
 
-        held_out = np.array([losses[~is_fitted].sum(), weights[~is_fitted].sum()])
-        return _BoostingPass(held_out, [statistics(tree) for tree in growing])
+        with Passes(source.batches.map(prepare)) as passes:
+            groves = self.grow(passes, data, len(columns))
+        return TreeEnsemble(data.bands, columns, data.width, steps, tuple(groves), self.boosted)

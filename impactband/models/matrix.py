@@ -48,6 +48,11 @@ class SparseRows:
         narrow = indices[kept].astype(np.min_scalar_type(len(columns)))
         return SparseRows(lengths, narrow, self.values[kept], len(columns))
 
+    def where(self, is_kept: np.ndarray) -> "SparseRows":
+        """Only the rows that ``is_kept`` marks."""
+        stored = np.repeat(is_kept, self.lengths)
+        return SparseRows(self.lengths[is_kept], self.indices[stored], self.values[stored], self.width)
+
     def dense(self) -> np.ndarray:
         """The rows as an ordinary matrix."""
         matrix = np.zeros((len(self), self.width))

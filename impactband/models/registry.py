@@ -10,7 +10,8 @@ from typing import Any
 from impactband.errors import require_choice
 from impactband.models.base import Learner
 from impactband.models.bayes import ComplementBayes, MultinomialBayes
-from impactband.models.ensembles import GradientBoosting, RandomForest
+from impactband.models.boosting import GradientBoosting
+from impactband.models.forest import RandomForest
 from impactband.models.linear import LinearSvm, LogisticRegression
 from impactband.models.network import NeuralNetwork
 

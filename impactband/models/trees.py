@@ -7,11 +7,12 @@ all others, the zeros among them, where they are. Only stored values are ever to
 Each task sums the statistics of its own rows and Spark merges them, so every tree sees all papers.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from impactband.models.base import Batch
 from impactband.models.matrix import SparseRows
@@ -38,8 +39,25 @@ def level_steps(passes: Passes, n_rows: int) -> np.ndarray:
     return np.where(largest > 0, largest, 1) / n_levels
 
 
+def _columns_and_levels(features: SparseRows, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Feature ``f`` has column ``2f`` where it is positive and ``2f + 1`` where negative. Zero has level 0."""
+    levels = np.minimum(np.ceil(np.abs(features.values) / steps[features.indices]), LEVELS)
+    return 2 * features.indices.astype(np.int32) + (features.values < 0), levels.astype(np.uint8)
+
+
+def alike_rows(features: SparseRows, steps: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """One row for each group of rows that no split can tell apart, and every row's group."""
+    columns, levels = _columns_and_levels(features, steps)
+    codes = columns * (LEVELS + 1) + levels
+    starts = np.append(0, np.cumsum(features.lengths)) * codes.itemsize
+    spelt = pa.Array.from_buffers(pa.large_binary(), len(features), [None, pa.py_buffer(starts), pa.py_buffer(codes)])
+    group = spelt.dictionary_encode().indices.to_numpy()
+    is_first = np.diff(np.maximum.accumulate(group), prepend=-1) > 0
+    return features.where(is_first), group
+
+
 class LevelColumns(NamedTuple):
-    """A batch's values as levels, by column. Feature ``f`` has column ``2f`` if positive, else ``2f + 1``."""
+    """The rows and levels, counted from 0, of a batch's non-zero values, column after column."""
 
     n_rows: int
     starts: np.ndarray
@@ -48,12 +66,11 @@ class LevelColumns(NamedTuple):
 
     @classmethod
     def of(cls, features: SparseRows, steps: np.ndarray) -> "LevelColumns":
-        columns = 2 * features.indices.astype(np.int32) + (features.values < 0)
-        levels = np.minimum(np.ceil(np.abs(features.values) / steps[features.indices]), LEVELS)
+        columns, levels = _columns_and_levels(features, steps)
         order = np.flatnonzero(levels)
         order = order[np.argsort(columns[order])]
         starts = np.searchsorted(columns[order], np.arange(2 * features.width + 1)).astype(np.int32)
-        return cls(len(features), starts, features.row_numbers()[order], (levels[order] - 1).astype(np.uint8))
+        return cls(len(features), starts, features.row_numbers()[order], levels[order] - 1)
 
     @property
     def n_columns(self) -> int:
@@ -83,11 +100,13 @@ class SplitStatistics(NamedTuple):
         # Both halves are sorted already, which a stable sort makes use of.
         order = np.argsort(both, kind="stable")
         is_new = np.diff(both[order], prepend=-1) > 0
-        sums = group_sums(np.cumsum(is_new) - 1, np.hstack([self.sums, other.sums]).take(order, axis=1), is_new.sum())
+        group = np.empty_like(order)
+        group[order] = np.cumsum(is_new) - 1
+        sums = group_sums(group, np.hstack([self.sums, other.sums]), is_new.sum())
         return SplitStatistics(self.leaves + other.leaves, both[order[is_new]], sums)
 
 
-def group_sums(group: np.ndarray, amounts: np.ndarray, n_groups: int) -> np.ndarray:
+def group_sums(group: np.ndarray, amounts: Iterable[np.ndarray], n_groups: int) -> np.ndarray:
     """Sum every line of ``amounts`` by ``group``."""
     return np.array([np.bincount(group, line, n_groups) for line in amounts], dtype=np.float64)
 

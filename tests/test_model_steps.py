@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from impactband.models import network
 from impactband.models.base import Batch, TrainingData
+from impactband.models.boosting import GradientBoosting
 from impactband.models.descent import Descent
-from impactband.models.ensembles import GradientBoosting, RandomForest
+from impactband.models.forest import RandomForest
 from impactband.models.linear import LogisticRegression
 from impactband.models.matrix import SparseRows
 from impactband.models.passes import Passes
 from impactband.models.registry import named_learner
-from impactband.models.trees import Grove, LevelColumns, TreeShape, group_sums
+from impactband.models.trees import Grove, LevelColumns, TreeShape, alike_rows, group_sums
 from impactband.runtime import local_frame, ship_package
 
 
@@ -81,6 +82,14 @@ def test_network_gradient_equals_the_slope_of_its_loss(matrix, classes):
     assert -np.log(classifier.scores(batch.features)[classes, np.arange(600)]).sum() == pytest.approx(loss, rel=1e-5)
 
 
+def test_rows_with_equal_levels_are_grouped(matrix):
+    levels = np.sign(matrix) * np.ceil(np.abs(matrix) / 2)
+    distinct, group = alike_rows(sparse(matrix), np.full(6, 2.0))
+    representatives = distinct.dense()[group]
+    assert len(distinct) == len(np.unique(levels, axis=0)) < len(matrix)
+    assert (np.sign(representatives) * np.ceil(np.abs(representatives) / 2) == levels).all()
+
+
 def gini_cost(leaves: np.ndarray, classes: np.ndarray) -> float:
     counts = [np.bincount(classes[leaves == leaf]) for leaf in np.unique(leaves)]
     return sum(count.sum() - (count**2).sum() / count.sum() for count in counts)
@@ -127,6 +136,12 @@ def test_trees_learn_an_interaction_although_each_partition_holds_one_class(spar
     assert max(np.bincount(grove.splits[1]).max() for grove in fitted.groves) < learner.max_leaves
 
 
+def test_the_forest_is_the_same_however_rows_are_partitioned(spark, matrix, classes):
+    forest = RandomForest(n_trees=5, max_depth=4)
+    one, many = (forest.fit(training_data(spark, matrix, classes, n), [(range(6),)])[0] for n in (1, 5))
+    assert (one.scores(sparse(matrix)) == many.scores(sparse(matrix))).all()
+
+
 def test_a_fit_reports_when_it_runs_out_of_iterations(spark, matrix, classes):
     (fitted,) = LogisticRegression(max_iterations=3).fit(training_data(spark, matrix, classes, 40), [(range(6),)])
     assert (fitted.report.iterations, fitted.report.converged) == (3, False)
