@@ -97,11 +97,8 @@ def load_vector_cache(spark: SparkSession, path: str) -> DataFrame:
 
 def cache_report(cache: DataFrame, papers: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     """One row on the shape of a cache's vectors and on how well its ids cover the papers."""
-    length = F.col("length")
-    well_formed = is_well_formed(F.col("vec"), dim, length)
-    checked = cache.withColumn("length", vector_length(F.col("vec"))).select(
-        "id", well_formed.alias("well_formed"), (F.abs(length - 1) > UNIT_LENGTH_TOLERANCE).alias("off_length")
-    )
+    off_length = F.abs(vector_length(F.col("vec")) - 1) > UNIT_LENGTH_TOLERANCE
+    checked = cache.select("id", is_well_formed(F.col("vec"), dim).alias("well_formed"), off_length.alias("off_length"))
     matched = checked.join(papers.select("id", F.lit(True).alias("has_paper")), "id", "full")
     counts = matched.agg(
         F.count("well_formed").alias("n_vectors"),

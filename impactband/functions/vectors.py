@@ -9,11 +9,12 @@ def vector_length(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
 
 
-def is_well_formed(vector: Column, dim: int, length: Column | None = None) -> Column:
-    """Whether the vector is exactly ``dim`` finite numbers. Pass its ``length`` if already known.
+def is_well_formed(vector: Column, dim: int) -> Column:
+    """Whether the vector is exactly ``dim`` finite numbers.
 
-    Squares of floats cannot overflow a double, so the length is finite exactly if every element is.
-    Spark orders NaN above infinity, so one comparison rules out both.
+    Spark orders NaN above infinity, so the maximum rules out both. A search that finds nothing gives
+    null if an element is null, so the search for minus infinity rules out those too.
     """
-    length = vector_length(vector) if length is None else length
-    return F.coalesce((F.size(vector) == dim) & (length < float("inf")), F.lit(False))
+    infinity = F.lit(float("inf")).cast("float")
+    is_finite = (F.array_max(vector) < infinity) & ~F.array_contains(vector, -infinity)
+    return F.coalesce((F.size(vector) == dim) & is_finite, F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from impactband.functions.text import word_terms
 from impactband.operators import profiles, statistics, works
 from impactband.operators.quality import CITATION_COLUMNS
-from impactband.runtime import checkpointed, settled, spread
+from impactband.runtime import checkpointed, settled
 from impactband.settings import TARGET
 from impactband.sources.storage import output_folder, publish_csv
 from impactband.sources.tables import read_table
@@ -120,6 +120,6 @@ def approx_frequent_terms(
     spark: SparkSession, data_dir: str, min_share: float = 0.005, error: float = 0.0005
 ) -> DataFrame:
     """Find the title words and word pairs that ``min_share`` of all works hold, as vocabulary candidates."""
-    titles = spread(works.latest_fetch(read_table(spark, data_dir, "raw_works"), "title"), "id")
+    titles = works.latest_fetch(read_table(spark, data_dir, "raw_works"), "title")
     found = profiles.frequent_terms(titles, word_terms(F.col("title")), min_share, error)
     return found.withColumnRenamed("n_rows", "n_works")

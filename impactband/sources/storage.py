@@ -23,7 +23,7 @@ CSV_OPTIONS = {
 }
 
 _MARKER = "_PUBLISHED"
-_VERSION_NAME = re.compile(r"v(\d{6,})")
+_VERSION_DIGITS = 6
 
 
 class Version(NamedTuple):
@@ -100,16 +100,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _started_versions(spark: SparkSession, path: str) -> list[Version]:
-    file_system, pattern = _locate(spark, f"{path}/v[0-9]*")
-    names = (status.getPath().getName() for status in file_system.globStatus(pattern) or [])
-    matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-    return sorted(Version(int(match[1]), f"{path}/{match[0]}") for match in matches)
+def _started_versions(spark: SparkSession, path: str) -> Iterator[Version]:
+    """All version folders, complete or not, newest first. Hadoop lists them in the order of their names."""
+    file_system, pattern = _locate(spark, f"{path}/v{'[0-9]' * _VERSION_DIGITS}")
+    for status in reversed(file_system.globStatus(pattern) or []):
+        name = status.getPath().getName()
+        yield Version(int(name[1:]), f"{path}/{name}")
 
 
 def published_versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """The completely written versions of an output, newest first."""
-    for version in reversed(_started_versions(spark, path)):
+    for version in _started_versions(spark, path):
         if exists(spark, f"{version.folder}/{_MARKER}"):
             yield version
 
@@ -130,8 +131,8 @@ def current_folder(spark: SparkSession, path: str, what: str) -> str:
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[Version]:
     """Give the next version's folder, and publish it if the block ends without an error."""
-    number = max((version.number for version in _started_versions(spark, path)), default=0) + 1
-    version = Version(number, f"{path}/v{number:06d}")
+    number = next((version.number for version in _started_versions(spark, path)), 0) + 1
+    version = Version(number, f"{path}/v{number:0{_VERSION_DIGITS}d}")
     yield version
     write_bytes(spark, f"{version.folder}/{_MARKER}", b"")
 
