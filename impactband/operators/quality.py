@@ -127,13 +127,18 @@ def table_report(papers: DataFrame) -> DataFrame:
     return invariant_report(papers.withColumn("table", F.explode(F.lit(["papers"]))), "table")
 
 
-def require_passed(report: DataFrame) -> None:
-    """Stop on a :func:`table_report` that has problems, naming them all."""
+def problems_of(report: DataFrame) -> str:
+    """The problems in a :func:`table_report`; empty text if there are none. An empty table is refused."""
     outcome = report.first()
     if outcome is None:
         raise InvalidData("the paper table is empty")
-    if not outcome["passed"]:
-        raise InvalidData(f"the paper table has these problems: {outcome['problems']}")
+    return outcome["problems"]
+
+
+def require_passed(report: DataFrame) -> None:
+    """Stop on a :func:`table_report` that has problems, naming them all."""
+    if problems := problems_of(report):
+        raise InvalidData(f"the paper table has these problems: {problems}")
 
 
 def with_row_faults(rows: DataFrame, by: str, order: Sequence[str]) -> DataFrame:

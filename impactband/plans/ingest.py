@@ -18,7 +18,7 @@ from impactband.schemas import PAPER_COLUMNS
 from impactband.settings import FIELD_ID_SUFFIX, SEED, YEARS
 from impactband.sources.storage import current_version, output_folder, publish, publish_csv
 from impactband.sources.strata import StratumFolders, stratum_folder
-from impactband.sources.tables import read_parquet, read_table, read_works_json, table_path
+from impactband.sources.tables import read_parquet, read_stratum_files, read_table, read_works_json, table_path
 
 PULL_SAMPLE_SIZE = 800
 
@@ -100,11 +100,11 @@ def pull_stratified_sample(
     """Draw the same number of works from every year and subfield and publish them as a paper table.
 
     Equal strata keep the large subfields from drowning the small ones. Untitled works are dropped after
-    the draw, so that they do not bias it. Strata that ``out_dir`` already holds are skipped. Returns
-    how many works each stratum offered, drew and wrote.
+    the draw, so that they do not bias it. Strata that ``out_dir`` already holds for this size and seed
+    are skipped. Returns how many works each stratum offered, drew and wrote.
     """
     out_dir = output_folder(spark, out_dir)
-    folders = StratumFolders(spark, f"{out_dir}/sampled_strata")
+    folders = StratumFolders(spark, f"{out_dir}/sampled_strata/size_{sample_size}_seed_{seed}")
     pending, records = _pending_records(folders, data_dir, years)
     if not pending.isEmpty():
         with cached(works.stratum_members(records)) as members:
@@ -182,10 +182,15 @@ def check_stratum_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.stratum_purity(landed, read_table(spark, data_dir, "subfields"))
 
 
-def consolidate_strata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each pull's stratum files into one table with each id once; the first copy wins whole."""
+def consolidate_strata(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pulls_dir: str | None = None
+) -> DataFrame:
+    """Merge each pull's stratum files into one table with each id once; the first copy wins whole.
+
+    Rows come from the ``stratum_rows`` table, or from ``pulls_dir``, which has a folder of files per pull.
+    """
     out_dir = output_folder(spark, out_dir)
-    rows = read_table(spark, data_dir, "stratum_rows")
+    rows = read_stratum_files(spark, pulls_dir) if pulls_dir else read_table(spark, data_dir, "stratum_rows")
     merged = first_per_key(rows, ["pull_name", "id"], ["file_name", "row_no"], count_as="n_copies")
     # A copy of the name picks the folder, because a folder name cannot tell empty text from null.
     tables = merged.select(

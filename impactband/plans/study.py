@@ -41,19 +41,23 @@ def _run_steps(spark: SparkSession, out_dir: str, **steps: Callable[[], DataFram
     return dict(zip(steps, map_concurrently(spark, run, steps)))
 
 
-@no_rows_if_invalid("step string, eval_split string, variant string, accuracy double, macro_f1 double")
+@no_rows_if_invalid("step string, eval_split string, variant string, accuracy double, macro_f1 double, problems string")
 def reproduce_study(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     sample_size: int = ingest.PULL_SAMPLE_SIZE,
     seed: int = SEED,
+    stop_on_problems: bool = False,
 ) -> DataFrame:
     """Sample, validate, profile, freeze a split, compare models, cross-validate and test.
 
     Every step leaves its result as a table in ``out_dir``, which thereby becomes a data folder for the
-    other jobs. A second run with the same ``out_dir`` does only the steps that are missing. A sample
-    that fails validation stops the study. Returns the headline scores of all modelling steps.
+    other jobs. A second run with the same ``out_dir`` does only the steps that are missing.
+
+    Sampled papers with missing, negative or impossible counts are set aside. Returns the headline scores
+    of all modelling steps, each beside the ``problems`` that validation still found, such as a year
+    trend; with ``stop_on_problems`` those stop the study instead.
     """
     out_dir = output_folder(spark, out_dir)
     run_steps = partial(_run_steps, spark, out_dir)
@@ -71,7 +75,10 @@ def reproduce_study(
         target_histograms=partial(profile.target_histograms, spark, out_dir),
         band_schemes=partial(banding.compare_band_schemes, spark, out_dir),
     )
-    quality.require_passed(checks["validation"])
+    if stop_on_problems:
+        quality.require_passed(checks["validation"])
+    if problems := quality.problems_of(checks["validation"]):
+        log.warning("the sample has problems, so read its scores with care: %s", problems)
     run_steps(frozen_split=lambda: splits.freeze_split(spark, out_dir, out_dir, seed).drop("year"))
 
     results = run_steps(
@@ -85,4 +92,5 @@ def reproduce_study(
     headlines = [
         results[step].selectExpr(f"'{step}'", f"'{split}'", *columns) for step, (split, *columns) in _HEADLINES.items()
     ]
-    return reduce(DataFrame.union, headlines).toDF("step", "eval_split", "variant", "accuracy", "macro_f1")
+    summary = reduce(DataFrame.union, headlines).toDF("step", "eval_split", "variant", "accuracy", "macro_f1")
+    return summary.withColumn("problems", F.lit(problems))

@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from itertools import accumulate
 from pathlib import Path
 from typing import Any, TypeVar
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -57,10 +56,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
     Meant for the step before heavy per-row work. Input of many files or many splits is not shuffled.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    sizes_so_far = accumulate(storage.file_size(spark, unquote(uri)) for uri in files)
-    fills_cores = len(files) >= cores or any(size >= cores * _SPLIT_BYTES for size in sizes_so_far)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes_so_far = accumulate(storage.input_file_sizes(rows))
+    fills_cores = storage.count_input_files(rows) >= cores or any(size >= cores * _SPLIT_BYTES for size in sizes_so_far)
     return rows if fills_cores else rows.repartition(cores, key)
 
 

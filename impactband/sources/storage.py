@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,10 +70,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def count_input_files(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from. Their names, of which there may be millions, stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_file_sizes(rows: DataFrame) -> Iterator[int]:
+    """The lengths of the files that ``rows`` are read from, each looked up only when it is asked for."""
+    for uri in rows._jdf.inputFiles():
+        file_system, location = _locate(rows.sparkSession, unquote(uri))
+        yield file_system.getFileStatus(location).getLen()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

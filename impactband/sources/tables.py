@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from impactband import schemas
@@ -48,6 +49,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = Fals
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], check)
 
 
+def read_stratum_files(spark: SparkSession, pulls_dir: str) -> DataFrame:
+    """Read paper files laid out as ``pulls_dir/PULL/FILE`` as one ``stratum_rows`` table."""
+    papers = spark.read.schema(schemas.PAPERS).parquet(locate_input(spark, pulls_dir), recursiveFileLookup=True)
+
+    def path_part(from_end: int) -> Column:
+        escaped = F.element_at(F.split("_metadata.file_path", "/"), from_end)
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+    origin = {"pull_name": path_part(-2), "file_name": path_part(-1), "row_no": F.col("_metadata.row_index")}
+    return papers.withColumns(origin)
+
+
 def read_works_json(spark: SparkSession, path: str) -> DataFrame:
     """Read catalogue records that were landed as JSON lines; a broken line fails the job."""
     return spark.read.schema(schemas.RAW_WORKS).json(locate_input(spark, path), mode="FAILFAST")

@@ -36,7 +36,7 @@ def replay_table(
             with storage.new_version(spark, landing) as version:
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(version.folder)
         folder = storage.current_folder(spark, landing, "landed table")
-    n_files = len(spark.read.schema(schemas.TABLES[table]).parquet(folder).inputFiles())
+    n_files = storage.count_input_files(spark.read.schema(schemas.TABLES[table]).parquet(folder))
     return read_landed(spark, folder, table, max(1, min(n_files // n_batches, spark.sparkContext.defaultParallelism)))
 
 

@@ -11,7 +11,16 @@ from impactband.plans import ingest, ingest_sql, quality, quality_sql
 from impactband.schemas import PAPER_COLUMNS
 from impactband.sources.tables import read_table
 from tests import made_up
-from tests.helpers import assert_matches_sql, keyed, newest_version, report_rows, rows_of, stored_rows, table_rows
+from tests.helpers import (
+    assert_matches_sql,
+    keyed,
+    newest_version,
+    report_rows,
+    rows_of,
+    stored_rows,
+    table_rows,
+    write_rows,
+)
 
 
 def file_times(folder: str) -> dict[Path, int]:
@@ -78,6 +87,23 @@ def test_unusable_replies_are_quarantined_once_with_a_reason(spark, odd_dir, out
     assert (newest_version(f"{out_dir}/reply_papers") / "stratum=2020_1702").is_dir()
 
 
+def test_stratum_files_are_consolidated_by_file_name_and_row(spark, tmp_path, out_dir):
+    files = {
+        "try 1+/2020_1.parquet": [made_up.paper("W1", 1), made_up.paper("W2", 2)],
+        "try 1+/2019_1.parquet": [made_up.paper("W2", 3, venue=None), made_up.paper("W2", 4)],
+        "other/2023_1.parquet": [made_up.paper("W2", 5)],
+    }
+    for name, rows in files.items():
+        write_rows(tmp_path / "pulls" / name, "papers", rows)
+    found = keyed(ingest.consolidate_strata(spark, "", out_dir, f"{tmp_path}/pulls"), "pull_name", "id")
+    assert {key: (row["cites_2yr"], row["venue"], row["n_copies"]) for key, row in found.items()} == {
+        ("try 1+", "W1"): (1, "Journal A", 1),
+        ("try 1+", "W2"): (3, None, 3),
+        ("other", "W2"): (5, "Journal A", 1),
+    }
+    assert sorted(row["n_rows"] for row in report_rows(f"{out_dir}/reports/rows_per_year")) == ["1", "2"]
+
+
 def test_merging_again_changes_nothing_and_earlier_versions_stay(spark, odd_dir, out_dir):
     first, second = (keyed(ingest.refresh_paper_table(spark, odd_dir, out_dir), "id") for _ in range(2))
     assert {row.pop("action") for row in first.values()} == {"inserted", "updated", "unchanged", "kept"}

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from impactband import cli
+from impactband.errors import InvalidData
 from impactband.plans import experiments, study
 from tests import made_up
 from tests.helpers import keyed, stored_rows
@@ -27,6 +28,16 @@ def test_a_stopped_study_resumes_with_the_missing_steps(spark, sample_dir, out_d
     assert 0.9 * n_written < n_papers == n_split <= n_written
 
 
+def test_a_year_trend_can_stop_the_study_before_any_fit(spark, tables, out_dir):
+    works = [
+        made_up.work(f"W{year}", publication_year=year, counts=[(year + 1, year - 2019)]) for year in range(2019, 2024)
+    ]
+    data_dir = tables(raw_works=[*works, made_up.work("impossible", cited_by_count=1)], subfields=made_up.SUBFIELDS)
+    with pytest.raises(InvalidData, match="problems: year_trend$"):
+        study.reproduce_study.strict(spark, data_dir, out_dir, stop_on_problems=True)
+    assert [row["id"] for row in stored_rows(f"{out_dir}/set_aside.parquet")] == ["impossible"]
+
+
 def test_options_follow_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     options = parse(["run_experiment", "data", "--model", "mlp", "--model-options", '{"max_passes": 5}'])
