@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar, NamedTuple
@@ -38,16 +38,14 @@ class _BoostingRows(NamedTuple):
         return self._replace(margins=sum((tree.predict(self.data) for tree in trees), start=self.margins))
 
 
-class _PassResult(NamedTuple):
-    """The held-out papers' summed loss and weight, and the statistics of each growing tree."""
+class _Measured(NamedTuple):
+    """A growing tree's statistics, and the held-out papers' summed loss and weight."""
 
-    loss: float
-    weight: float
-    statistics: list[SplitStatistics]
+    statistics: SplitStatistics
+    held_out: np.ndarray
 
-    def merge(self, other: "_PassResult") -> "_PassResult":
-        merged = list(map(SplitStatistics.merge, self.statistics, other.statistics))
-        return _PassResult(self.loss + other.loss, self.weight + other.weight, merged)
+    def merge(self, other: "_Measured") -> "_Measured":
+        return _Measured(self.statistics.merge(other.statistics), self.held_out + other.held_out)
 
 
 @dataclass(frozen=True)
@@ -82,7 +80,11 @@ class GradientBoosting(TreeLearner):
         n_fitted = np.bincount(group, is_fitted)
         return _BoostingRows(LevelColumns.of(distinct, steps), n_fitted, fitted, held_out, np.zeros_like(fitted))
 
-    def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
+    def grow(self, passes: Passes, data: TrainingData, n_levels: np.ndarray) -> list[Grove]:
+        def decide(tree: Grove, found: _Measured) -> tuple[Grove, np.ndarray]:
+            return tree.grown(found.statistics, 2 * len(n_levels), self.shape), found.held_out
+
+        n_numbers = self.max_depth * self.shape.most_statistics(n_levels.sum(), len(data.bands))
         finished: list[Grove] = []
         growing: list[Grove] = []
         n_stored, best_loss, n_at_best = 0, math.inf, 0
@@ -93,13 +95,15 @@ class GradientBoosting(TreeLearner):
             if len(finished) + len(growing) < self.max_trees:
                 growing.append(Grove())
 
-            found = passes.total(self._measure, _PassResult.merge, (finished[n_stored:], growing))
-            if not found.weight:
+            measure = partial(self._measure, recent=finished[n_stored:])
+            outcomes = passes.decide_each(measure, _Measured.merge, decide, dict(enumerate(growing)), n_numbers)
+            loss, weight = outcomes[0][1]
+            if not weight:
                 n_at_best = len(finished)
-            elif found.loss / found.weight < best_loss - self.min_gain:
-                best_loss, n_at_best = found.loss / found.weight, len(finished)
+            elif loss / weight < best_loss - self.min_gain:
+                best_loss, n_at_best = loss / weight, len(finished)
 
-            grown = [tree.grown(sums, 2 * n_features, self.shape) for tree, sums in zip(growing, found.statistics)]
+            grown = [outcomes[number][0] for number in range(len(growing))]
             growing = [tree for tree in grown if tree.values is None]
             finished += [self._as_step(tree) for tree in grown if tree.values is not None]
         log.info("boosting stopped after %d trees at a held-out loss of %.4f", len(finished), best_loss)
@@ -109,17 +113,17 @@ class GradientBoosting(TreeLearner):
         """Turn mean residuals into a shrunken Newton step. Near even odds the curvature is 1 / classes."""
         return replace(tree, values=tree.values * len(tree.values) * self.learning_rate)
 
-    def _measure(self, rows: _BoostingRows, model: tuple[Sequence[Grove], Sequence[Grove]]) -> _PassResult:
-        recent, growing = model
+    def _measure(
+        self, rows: _BoostingRows, growing: Mapping[int, Grove], recent: Sequence[Grove]
+    ) -> Iterator[tuple[int, _Measured]]:
         log_probabilities, weights = log_softmax(rows.adding(recent).margins), rows.fitted.sum(axis=0)
         amounts = [rows.n_fitted, weights, *(rows.fitted - np.exp(log_probabilities) * weights)]
+        held_out = np.array([-(rows.held_out * log_probabilities).sum(), rows.held_out.sum()])
 
         def sum_rows(places: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
             return group_sums(group, (line[places] for line in amounts), size)
 
-        def statistics(tree: Grove) -> SplitStatistics:
+        for number, tree in growing.items():
             candidates = [np.arange(rows.data.n_columns if tree.room(self.shape).any() else 0)]
-            return tree.statistics(rows.data, tree.leaves_of(rows.data), candidates, weights > 0, sum_rows)
-
-        loss = -(rows.held_out * log_probabilities).sum()
-        return _PassResult(loss, rows.held_out.sum(), [statistics(tree) for tree in growing])
+            statistics = tree.statistics(rows.data, tree.leaves_of(rows.data), candidates, weights > 0, sum_rows)
+            yield number, _Measured(statistics, held_out)

@@ -3,6 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, ClassVar
 
 import numpy as np
@@ -10,7 +11,7 @@ import numpy as np
 from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData, View, view_columns
 from impactband.models.matrix import SparseRows, softmax
 from impactband.models.passes import Passes
-from impactband.models.trees import Grove, LevelColumns, TreeShape, level_steps
+from impactband.models.trees import Grove, LevelColumns, TreeShape, feature_levels
 from impactband.runtime import map_concurrently
 
 # Large batches leave fewer statistics to merge.
@@ -50,24 +51,20 @@ class TreeLearner(Learner):
         """A batch in the form that :meth:`grow` passes over."""
 
     @abstractmethod
-    def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
-        """The finished trees."""
+    def grow(self, passes: Passes, data: TrainingData, n_levels: np.ndarray) -> list[Grove]:
+        """The finished trees for features that have ``n_levels`` levels each."""
 
     def fit(self, data: TrainingData, views: Sequence[View]) -> list[TreeEnsemble]:
-        with Passes(replace(data, siblings=data.siblings * len(views)).batches(_BATCH_VALUES, self.seed)) as source:
-            steps = level_steps(source, data.n_rows)
-            return map_concurrently(
-                data.rows.sparkSession,
-                lambda columns: self._fit_columns(source, data, columns, steps[columns]),
-                map(view_columns, views),
-            )
-
-    def _fit_columns(self, source: Passes, data: TrainingData, columns: np.ndarray, steps: np.ndarray) -> TreeEnsemble:
         class_weights = data.class_weights(self.balanced)
 
-        def prepare(batch: Batch) -> Any:
-            return self.prepare(batch._replace(features=batch.features.select(columns)), steps, class_weights)
+        def fit_view(view: View) -> TreeEnsemble:
+            columns = view_columns(view)
+            narrowed = source.batches.map(lambda batch: batch._replace(features=batch.features.select(columns)))
+            prepare = partial(self.prepare, steps=steps[columns], class_weights=class_weights)
+            with Passes(narrowed.map(prepare)) as passes:
+                groves = self.grow(passes, data, n_levels[columns])
+            return TreeEnsemble(data.bands, columns, data.width, steps[columns], tuple(groves), self.boosted)
 
-        with Passes(source.batches.map(prepare)) as passes:
-            groves = self.grow(passes, data, len(columns))
-        return TreeEnsemble(data.bands, columns, data.width, steps, tuple(groves), self.boosted)
+        with Passes(replace(data, siblings=data.siblings * len(views)).batches(_BATCH_VALUES, self.seed)) as source:
+            n_levels, steps = feature_levels(source, data)
+            return map_concurrently(data.rows.sparkSession, fit_view, views)

@@ -11,7 +11,7 @@ import numpy as np
 from impactband.models.base import Batch, TrainingData
 from impactband.models.ensembles import TreeLearner
 from impactband.models.passes import Passes
-from impactband.models.trees import Grove, LevelColumns, SplitStatistics, SumRows
+from impactband.models.trees import LEVELS, Grove, LevelColumns, SplitStatistics, SumRows
 from impactband.settings import SEED
 
 # Ten random bits pick how often a bootstrap sample holds a row: 1024 quantiles of Poisson(1).
@@ -82,16 +82,17 @@ class RandomForest(TreeLearner):
     def prepare(self, batch: Batch, steps: np.ndarray, class_weights: np.ndarray) -> _ForestRows:
         return _ForestRows(LevelColumns.of(batch.features, steps), batch.classes, len(class_weights), batch.draws, {})
 
-    def grow(self, passes: Passes, data: TrainingData, n_features: int) -> list[Grove]:
-        size = max(1, _ROWS_PER_GROVE // data.n_rows)
+    def grow(self, passes: Passes, data: TrainingData, n_levels: np.ndarray) -> list[Grove]:
+        n_features, size = len(n_levels), max(1, _ROWS_PER_GROVE // data.n_rows)
         groves = dict(enumerate(Grove(min(size, self.n_trees - start)) for start in range(0, self.n_trees, size)))
         measure = partial(self._statistics, n_features=n_features)
         decide = partial(self._grown, class_weights=data.class_weights(self.balanced), n_features=n_features)
+        n_numbers = self.n_trees * self.shape.most_statistics(math.isqrt(n_features) * LEVELS, len(data.bands))
         depth = 0
         while growing := {number: grove for number, grove in groves.items() if grove.values is None}:
             if depth and depth % _STORE_EVERY == 0:
                 passes.advance(partial(_ForestRows.storing, groves=growing, depth=depth))
-            groves |= passes.decide_by_key(measure, SplitStatistics.merge, decide, growing)
+            groves |= passes.decide_each(measure, SplitStatistics.merge, decide, growing, n_numbers)
             depth += 1
         return list(groves.values())
 

@@ -94,7 +94,7 @@ class _Spread:
 
     @classmethod
     def measure(cls, passes: Passes, data: TrainingData) -> "_Spread":
-        counts, sums, raw_squares = passes.total(_Blocks.moments, np.add, data.width)
+        counts, sums, raw_squares = passes.total(_Blocks.moments, np.add, data.width, n_numbers=3 * data.width)
         means = sums / data.n_rows
         squares = np.maximum(raw_squares - sums * means, 0)
         # Indicators, numbers and vectors qualify for the dense part; small weights of occasional terms do not.
@@ -163,7 +163,8 @@ class _LinearLearner(Learner):
                 proposals = {view: descent.proposal for view, descent in descents.items() if not descent.converged}
                 if not proposals:
                     break
-                losses, *gradients = passes.total(measure, add_each, proposals)
+                n_numbers = sum(1 + point.size for point in proposals.values())
+                losses, *gradients = passes.total(measure, add_each, proposals, n_numbers)
                 for (view, point), loss, gradient in zip(proposals.items(), losses, gradients):
                     gradient[:, :-1] += point[:, :-1]
                     descents[view].observe(loss + np.square(point[:, :-1]).sum() / 2, gradient)

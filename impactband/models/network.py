@@ -94,6 +94,6 @@ class NeuralNetwork(Learner):
         measure = partial(_loss_and_gradient, columns=columns, sizes=sizes)
         while descent.evaluations < self.max_passes and not descent.converged:
             point = descent.proposal
-            loss, gradient = passes.total(measure, add_each, point)
+            loss, gradient = passes.total(measure, add_each, point, n_numbers=len(point))
             descent.observe(loss + (decays * point * point).sum() / 2, gradient + decays * point)
         return NetworkClassifier(data.bands, columns, data.width, tuple(_layers(descent.point, sizes)))

@@ -5,15 +5,16 @@ Tasks receive the current model and send back sums whose size follows the model,
 
 import gc
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
 from pyspark import RDD, Broadcast, StorageLevel
 
-# Partial sums are merged on the executors until no more than this many are left.
-_MERGE_FAN_IN = 32
+# What one pass may fetch from the executors: this many partial results, and this many numbers in them.
+_FETCHED_RESULTS = 32
+_FETCHED_NUMBERS = 64_000_000
 
 # Batches are written to the shared checkpoint folder this often, so that a loss replays few steps.
 _STEPS_PER_CHECKPOINT = 12
@@ -55,24 +56,41 @@ class Passes:
         for batches in (*self._superseded, self.batches):
             batches.unpersist()
 
-    def total(self, measure: Callable[[Any, Any], Any], merge: Merge, model: Any = None) -> Any:
-        """Merge ``measure(batch, model)`` over all batches, in a tree as deep as their number needs."""
-        depth = max(1, math.ceil(math.log(self.batches.getNumPartitions(), _MERGE_FAN_IN)))
+    def total(self, measure: Callable[[Any, Any], Any], merge: Merge, model: Any = None, n_numbers: int = 1) -> Any:
+        """Merge ``measure(batch, model)`` over all batches. One result holds about ``n_numbers`` numbers.
+
+        Executors merge in a tree until the results that are left are few and small enough to fetch.
+        """
+        fan_in = max(2, min(_FETCHED_RESULTS, _FETCHED_NUMBERS // n_numbers))
+        depth = max(1, math.ceil(math.log(self.batches.getNumPartitions(), fan_in)))
         with self._one_pass(model) as shared:
             return self.batches.map(lambda batch: measure(batch, _received(shared))).treeReduce(merge, depth)
 
-    def decide_by_key(
+    def decide_each(
         self,
-        measure: Callable[[Any, Mapping], Iterable[tuple[Hashable, Any]]],
+        measure: Callable[[Any, Mapping], Iterable[tuple[int, Any]]],
         merge: Merge,
         decide: Callable[[Any, Any], Any],
-        models: Mapping[Hashable, Any],
-    ) -> dict[Hashable, Any]:
-        """Merge measurements per model in a shuffle, and return only ``decide(model, merged)`` of each."""
-        n_reducers = min(len(models), self.batches.getNumPartitions())
+        models: Mapping[int, Any],
+        n_numbers: int,
+    ) -> dict[int, Any]:
+        """``decide(model, merged measurements)`` for each of several numbered models.
+
+        The measurements hold at most ``n_numbers`` numbers in all. Unless that is few, they are shuffled
+        by model and decided on where they meet, so that only the decisions are fetched.
+        """
+        n_tasks = self.batches.getNumPartitions()
+        if n_numbers * min(n_tasks, _FETCHED_RESULTS) <= _FETCHED_NUMBERS:
+            totals = self.total(
+                lambda batch, received: dict(measure(batch, received)),
+                lambda one, other: {number: merge(one[number], other[number]) for number in one},
+                models,
+            )
+            return {number: decide(models[number], found) for number, found in totals.items()}
+
         with self._one_pass(models) as shared:
             measured = self.batches.flatMap(lambda batch: measure(batch, _received(shared)))
-            merged = measured.reduceByKey(merge, n_reducers)
+            merged = measured.reduceByKey(merge, min(len(models), n_tasks))
             return merged.map(lambda found: (found[0], decide(_received(shared)[found[0]], found[1]))).collectAsMap()
 
     def advance(self, step: Callable[[Any], Any]) -> None:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from impactband.models.base import Batch
+from impactband.models.base import Batch, TrainingData
 from impactband.models.matrix import SparseRows
 from impactband.models.passes import Passes
 
@@ -26,17 +26,19 @@ _FEWEST_LEVELS = 2
 SumRows = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 
-def level_steps(passes: Passes, n_rows: int) -> np.ndarray:
-    """Each feature's step between levels. Its number of levels follows the share of rows that have it."""
+def feature_levels(passes: Passes, data: TrainingData) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's number of levels, which follows the share of rows that have it, and their step."""
 
     def extent(batch: Batch, _: None) -> tuple[np.ndarray, np.ndarray]:
         largest = np.zeros(batch.features.width)
         np.maximum.at(largest, batch.features.indices, np.abs(batch.features.values))
         return largest, np.bincount(batch.features.indices, minlength=len(largest))
 
-    largest, n_stored = passes.total(extent, lambda one, other: (np.maximum(one[0], other[0]), one[1] + other[1]))
-    n_levels = np.maximum(np.ceil(LEVELS * n_stored / n_rows), _FEWEST_LEVELS)
-    return np.where(largest > 0, largest, 1) / n_levels
+    largest, n_stored = passes.total(
+        extent, lambda one, other: (np.maximum(one[0], other[0]), one[1] + other[1]), n_numbers=2 * data.width
+    )
+    n_levels = np.maximum(np.ceil(LEVELS * n_stored / data.n_rows), _FEWEST_LEVELS)
+    return n_levels.astype(int), np.where(largest > 0, largest, 1) / n_levels
 
 
 def _columns_and_levels(features: SparseRows, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,28 +125,41 @@ class TreeShape(NamedTuple):
     max_leaves: int
     min_leaf_rows: int
 
+    def most_statistics(self, n_levels: int, n_classes: int) -> int:
+        """A bound on the numbers in a tree's :class:`SplitStatistics`, given its candidates' levels in all."""
+        return self.max_leaves * 2 * n_levels * (n_classes + 3)
+
 
 @dataclass(frozen=True, eq=False)
 class Grove:
     """Some trees that grow in step. Their roots are the first leaves, and each split adds the next one.
 
-    The lines of ``splits`` are depth, tree, leaf, column and level. ``values`` has every leaf's mean
-    targets once the trees are finished.
+    The lines of ``splits`` are depth, tree, leaf, column and level. Leaves that are ``closed`` were found
+    pure or too small to split. ``values`` has every leaf's mean targets once the trees are finished.
     """
 
     n_trees: int = 1
     depth: int = 0
     splits: np.ndarray = field(default_factory=lambda: np.zeros((5, 0), dtype=np.int32))
+    closed: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=bool))
     values: np.ndarray | None = None
 
     @property
     def n_leaves(self) -> int:
         return self.n_trees + self.splits.shape[1]
 
+    @property
+    def _tree_of_leaf(self) -> np.ndarray:
+        return np.concatenate([np.arange(self.n_trees), self.splits[1]])
+
+    @property
+    def _is_open(self) -> np.ndarray:
+        return np.concatenate([~self.closed, np.ones(self.n_leaves - len(self.closed), dtype=bool)])
+
     def room(self, shape: TreeShape) -> np.ndarray:
-        """How many leaves each tree may still gain at this depth."""
-        n_splits = np.bincount(self.splits[1], minlength=self.n_trees)
-        return (shape.max_leaves - 1 - n_splits) * (self.depth < shape.max_depth)
+        """How many leaves each tree can gain at this depth."""
+        n_open, n_leaves = (np.bincount(self._tree_of_leaf, weights) for weights in (self._is_open, None))
+        return np.minimum(n_open, shape.max_leaves - n_leaves) * (self.depth < shape.max_depth)
 
     def leaves_of(self, data: LevelColumns, known: np.ndarray | None = None, known_depth: int = 0) -> np.ndarray:
         """The leaf at every place, continuing from the leaves ``known`` at an earlier depth."""
@@ -174,7 +189,7 @@ class Grove:
         """Sum the places ``taking_part`` for every split on each tree's ``candidates`` columns."""
         trees = np.repeat(np.arange(self.n_trees), [len(columns) for columns in candidates])
         places, columns, levels = data.entries(trees, np.concatenate(candidates))
-        used, everyone = np.flatnonzero(taking_part[places]), np.flatnonzero(taking_part)
+        used, everyone = np.flatnonzero((taking_part & self._is_open[leaves])[places]), np.flatnonzero(taking_part)
         places = places[used]
         keys = (leaves[places] * data.n_columns + columns[used]) * LEVELS + levels[used]
         keys, group = np.unique(keys, return_inverse=True)
@@ -198,13 +213,14 @@ class Grove:
         np.maximum.at(best_gains, leaves, gains)
         best = np.flatnonzero(gains == best_gains[leaves])
         best = best[np.unique(leaves[best], return_index=True)[1]]
-        return self._with_splits(found.keys[allowed[best]], gains[best], n_columns, self.room(shape))
+        grown = self._with_splits(found.keys[allowed[best]], gains[best], n_columns, self.room(shape))
+        n_rows, weight, *targets = found.leaves
+        return replace(grown, closed=(n_rows < 2 * shape.min_leaf_rows) | (np.max(targets, axis=0) >= weight))
 
     def _with_splits(self, keys: np.ndarray, gains: np.ndarray, n_columns: int, room: np.ndarray) -> "Grove":
         """Add splits, those of higher gain first, as far as each tree has room."""
-        tree_of_leaf = np.concatenate([np.arange(self.n_trees), self.splits[1]])
         leaves, columns = np.divmod(keys // LEVELS, n_columns)
-        trees = tree_of_leaf[leaves]
+        trees = self._tree_of_leaf[leaves]
         added = np.array([np.full(len(keys), self.depth), trees, leaves, columns, keys % LEVELS], dtype=np.int32)
         added = added[:, np.lexsort((-gains, trees))]
         rank_in_tree = np.arange(len(keys)) - np.searchsorted(added[1], added[1])

@@ -158,6 +158,17 @@ def test_passes_rebuild_batches_that_were_lost(spark):
         assert b"ReliableCheckpointRDD" in passes.batches.toDebugString()
 
 
+@pytest.mark.parametrize("n_numbers", [1, 10**9], ids=["fetched", "merged on executors"])
+def test_passes_give_the_same_sums_whatever_their_size(spark, n_numbers):
+    def measure(batch, models):
+        return [(number, batch * model) for number, model in models.items()]
+
+    ship_package(spark)
+    with Passes(spark.sparkContext.parallelize(range(10), 14)) as passes:
+        assert passes.total(np.multiply, np.add, 2, n_numbers) == 90
+        assert passes.decide_each(measure, np.add, np.subtract, {0: 1, 1: 100}, n_numbers) == {0: -44, 1: -4400}
+
+
 def test_overrides_change_only_the_named_settings():
     forest = named_learner("random_forest", n_trees=7)
     assert (forest.n_trees, forest.min_leaf_rows, forest.balanced) == (7, 2, True)
