@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
+import numpy as np
 from pyspark import RDD, Broadcast, StorageLevel
 
 # What one pass may fetch from the executors: this many partial results, and this many numbers in them.
@@ -29,11 +30,11 @@ def add_each(left: Sequence, right: Sequence) -> list:
 
 @cache
 def _settle_worker() -> None:
-    """Exempt a worker's imported modules from garbage collection, once.
-
-    PySpark collects garbage after every task, and scanning those modules takes longer than a short pass.
-    """
+    """Tune a Python worker, once, for many short tasks over large arrays."""
+    # PySpark collects garbage after every task, and scanning the imported modules outlasts a short pass.
     gc.freeze()
+    # Once a large block has been freed, glibc reuses memory for smaller ones instead of mapping new pages.
+    np.empty(30 * 2**20, dtype=np.uint8)
 
 
 def _received(shared: Broadcast) -> Any:

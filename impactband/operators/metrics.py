@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from impactband.functions.labels import band_named, label_of, per_band_column
 from impactband.functions.reporting import ratio, sum_where
-from impactband.settings import BAND_LABELS
-
-LOGGED_DECIMALS = 4
+from impactband.settings import BAND_LABELS, LOGGED_DECIMALS
 
 # Lifts over the baseline: macro F1 counts as up beyond the first; below the other two a gain is marginal.
 MACRO_UP_LIFT = 0.02

@@ -46,14 +46,14 @@ def parse_split_lines(lines: DataFrame) -> DataFrame:
 
 def split_file_verdicts(parsed: DataFrame) -> DataFrame:
     """One row per file with its faults. A file is ``accepted`` only if it has none."""
+    complete = F.col("missing_columns") == ""
 
-    def offending(name: str, allowed: list[str]) -> Column:
-        return F.when(F.col("is_data") & complete & ~F.col(name).isin(allowed), F.col(name)).alias(name)
+    def offending(name: str, allowed: tuple) -> Column:
+        return F.when(F.col("is_data") & complete & ~F.col(name).isin(*map(str, allowed)), F.col(name)).alias(name)
 
-    complete = F.col("missing_columns") == ""
-    faults = parsed.groupBy(
-        "file_name", "missing_columns", offending("split", list(SPLITS)), offending("band", list(map(str, BANDS)))
-    ).agg(F.count_if("is_data").alias("n"))
+    # Lines are counted by their faults first, so that a file's lists gather only distinct texts.
+    by_fault = parsed.groupBy("file_name", "missing_columns", offending("split", SPLITS), offending("band", BANDS))
+    faults = by_fault.agg(F.count_if("is_data").alias("n"))
     files = faults.groupBy("file_name", "missing_columns").agg(
         F.sum("n").alias("n_rows"),
         sum_where(F.col("split").isNotNull()).alias("n_bad_splits"),

@@ -35,11 +35,8 @@ from impactband.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Comparisons only count right answers, which settle well before the probabilities do.
-COMPARISON_TOLERANCE = 1e-7
-
-PLAIN_LOGREG = named_learner("logreg", balanced=False, tolerance=COMPARISON_TOLERANCE)
-BALANCED_LOGREG = named_learner("logreg", tolerance=COMPARISON_TOLERANCE)
+PLAIN_LOGREG = named_learner("logreg", balanced=False)
+BALANCED_LOGREG = named_learner("logreg")
 
 VENUE_ABLATION = ("title+meta+refs", "title+meta+refs+venue", "venue")
 TITLE_ABLATION = ("title", "title+meta+refs", "meta+refs", "topic", "refs")

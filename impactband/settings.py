@@ -20,3 +20,5 @@ DEV_SPLITS = ("train", "val")
 N_FOLDS = 5
 
 VECTOR_DIM = 384
+
+LOGGED_DECIMALS = 4

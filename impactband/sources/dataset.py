@@ -5,15 +5,15 @@ scores could not be compared.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactband import schemas
 from impactband.errors import InvalidData
 from impactband.functions.labels import label_of
-from impactband.runtime import concurrently
 from impactband.settings import BANDS, DEV_SPLITS, SPLITS
 from impactband.sources import storage
 from impactband.sources.tables import locate_input, read_table, require_columns
@@ -65,12 +65,13 @@ def read_dataset(spark: SparkSession, data_dir: str) -> Dataset:
 
 def require_valid_split(split: DataFrame, source: str) -> None:
     """Refuse a split with an unknown split name or band, naming the offending values."""
-    faults = [
-        F.when(~text.isin(*map(str, allowed)), F.format_string(f"{name} '%s'", text))
-        for name, allowed in (("split", SPLITS), ("band", BANDS))
-        for text in [F.coalesce(F.col(name).cast("string"), F.lit(""))]
-    ]
-    offending = split.select(F.explode(F.array(*faults)).alias("fault")).dropna().distinct()
+
+    def fault(name: str, allowed: Sequence) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        return F.when(~text.isin(*map(str, allowed)), F.format_string(f"{name} '%s'", text))
+
+    faults = F.array(fault("split", SPLITS), fault("band", BANDS))
+    offending = split.select(F.explode(faults).alias("fault")).dropna().distinct()
     if quoted := [row["fault"] for row in offending.orderBy("fault").take(_QUOTED_VALUES)]:
         unquoted = offending.count() - len(quoted)
         rest = f" and {unquoted} more" if unquoted else ""
@@ -97,12 +98,11 @@ def read_split_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_checked_dataset(spark: SparkSession, data_dir: str, split_csv: str | None = None) -> Dataset:
     """Check both inputs, warn of split ids without a paper, and join them."""
     papers = read_table(spark, data_dir, "papers", check=True)
-    split = read_split_csv(spark, split_csv) if split_csv else read_table(spark, data_dir, "frozen_split", check=True)
-    unmatched, _ = concurrently(
-        spark,
-        split.join(papers, "id", "left_anti").count,
-        lambda: split_csv or require_valid_split(split, "frozen_split"),
-    )
-    if unmatched:
+    if split_csv:
+        split = read_split_csv(spark, split_csv)
+    else:
+        split = read_table(spark, data_dir, "frozen_split", check=True)
+        require_valid_split(split, "frozen_split")
+    if unmatched := split.join(papers, "id", "left_anti").count():
         log.warning("%d ids of the split have no paper and are left out", unmatched)
     return Dataset.join(papers, split)

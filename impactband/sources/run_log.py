@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactband.operators.metrics import LOGGED_DECIMALS
 from impactband.schemas import WORKING_LOG
+from impactband.settings import LOGGED_DECIMALS
 from impactband.sources import storage
 
 # The shared log, the tree models' log and the title-and-venue model's log.
