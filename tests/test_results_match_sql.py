@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+from itertools import cycle
 
 import pytest
 
 from impactband.cli import all_jobs
-from tests.helpers import assert_matches_sql
+from tests import made_up
+from tests.helpers import assert_matches_sql, write_tables
 
 JOBS = all_jobs()
 
@@ -21,3 +23,34 @@ def statement_of(name: str) -> str | None:
 def test_job_matches_its_statement(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
+
+
+@pytest.fixture(scope="module")
+def broken_dir(tmp_path_factory):
+    """The odd tables, but with unknown splits and bands, negative targets and years outside the study."""
+    tables = made_up.odd_tables()
+    for row, change in zip(tables["frozen_split"][::5], cycle([{"band": -1}, {"band": 9}, {"split": "Train"}])):
+        row.update(change)
+    for row, change in zip(tables["papers"][::7], cycle([{"cites_2yr": -4}, {"year": 1999}])):
+        row.update(change)
+    tables["papers"].append(made_up.paper("alone in its year", -1, year=2030))
+    return write_tables(tmp_path_factory.mktemp("broken"), **tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "validate_papers",
+        "target_by_year",
+        "compare_band_schemes",
+        "apply_fitted_bands",
+        "split_band_balance",
+        "band_agreement",
+        "balanced_class_weights",
+        "scale_numerics",
+        "evaluate_runs",
+        "align_predictions",
+    ],
+)
+def test_jobs_that_tolerate_broken_rules_match_their_statement(spark, broken_dir, name):
+    assert_matches_sql(JOBS[name](spark, broken_dir), statement_of(name), broken_dir)
