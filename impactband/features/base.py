@@ -37,16 +37,12 @@ class TrainingSets:
 
     def totals(self, items: DataFrame, key: str, **counts: Column) -> DataFrame:
         """Aggregate ``items``, which have a ``fold``, into additive ``counts`` per ``set`` and ``key``."""
-        aggregates = [count.alias(name) for name, count in counts.items()]
+        per_fold = items.groupBy("fold", key).agg(*[count.alias(name) for name, count in counts.items()])
+        member_of = F.array_remove(F.lit(list(self.sizes)), F.col("fold"))
+        parts = per_fold.select(F.explode(member_of).alias("set"), key, *counts)
         if WHOLE in self.sizes:
-            return items.groupBy(key).agg(*aggregates).withColumn("set", F.lit(WHOLE))
-        return (
-            items.groupBy("fold", key)
-            .agg(*aggregates)
-            .withColumn("set", F.explode(F.array_remove(F.lit(list(self.sizes)), F.col("fold"))))
-            .groupBy("set", key)
-            .agg(*[F.sum(name).alias(name) for name in counts])
-        )
+            return parts
+        return parts.groupBy("set", key).agg(*[F.sum(name).alias(name) for name in counts])
 
 
 class Block(ABC):

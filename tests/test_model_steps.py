@@ -1,6 +1,6 @@
 """The numeric steps inside the model fits, and that a fit does not depend on how rows are partitioned."""
 
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pytest
@@ -147,6 +147,28 @@ def test_a_fit_reports_when_it_runs_out_of_iterations(spark, matrix, classes):
     assert (fitted.report.iterations, fitted.report.converged) == (3, False)
 
 
+@pytest.mark.parametrize(
+    "learner",
+    [LogisticRegression(), RandomForest(n_trees=4, max_depth=7), GradientBoosting(max_trees=11, max_depth=2)],
+    ids=["logreg", "forest", "boosting"],
+)
+def test_a_fit_is_unchanged_by_losing_its_cached_blocks(spark, matrix, classes, monkeypatch, learner):
+    data, one_pass, n_passes = training_data(spark, matrix, classes, 3), Passes._one_pass, count(1)
+    (undisturbed,) = learner.fit(data, [(range(6),)])
+
+    def pass_after_a_loss(passes, model):
+        if next(n_passes) % 4 == 0:
+            context = spark.sparkContext._jsc
+            for rdd_id in context.getPersistentRDDs():
+                context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return one_pass(passes, model)
+
+    monkeypatch.setattr(Passes, "_one_pass", pass_after_a_loss)
+    (disturbed,) = learner.fit(data, [(range(6),)])
+    assert next(n_passes) > 8
+    assert disturbed.scores(sparse(matrix)) == pytest.approx(undisturbed.scores(sparse(matrix)))
+
+
 def test_passes_rebuild_batches_that_were_lost(spark):
     ship_package(spark)
     with Passes(spark.sparkContext.parallelize([1, 2, 3], 2)) as passes:
