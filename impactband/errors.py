@@ -7,6 +7,10 @@ class InvalidData(ValueError):
     """The input breaks a rule that the job cannot work without."""
 
 
+class MissingColumns(InvalidData):
+    """An input lacks required columns, so it is not the table that the job expects at all."""
+
+
 class InvalidRequest(ValueError):
     """The caller asked for something that does not exist or cannot work; ``status`` says which."""
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from impactband.errors import InvalidData
+from impactband.errors import InvalidData, MissingColumns
 from impactband.runtime import local_frame
 
 log = logging.getLogger(__name__)
@@ -15,7 +15,7 @@ Job = Callable[..., DataFrame]
 
 
 def no_rows_if_invalid(schema: str) -> Callable[[Job], Job]:
-    """Make a job log invalid input and return no rows of ``schema``.
+    """Make a job log invalid values and return no rows of ``schema``. Missing inputs or columns still raise.
 
     ``job.strict`` is the same job, but raising :class:`InvalidData`. The command line runs that one
     and ends with a failure status.
@@ -26,6 +26,8 @@ def no_rows_if_invalid(schema: str) -> Callable[[Job], Job]:
         def guarded(spark: SparkSession, *args, **options) -> DataFrame:
             try:
                 return job(spark, *args, **options)
+            except MissingColumns:
+                raise
             except InvalidData as problem:
                 log.error("%s refused its input: %s", job.__name__, problem)
                 return local_frame(spark, [], schema)

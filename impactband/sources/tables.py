@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from impactband import schemas
-from impactband.errors import InvalidData
+from impactband.errors import MissingColumns
 from impactband.sources import storage
 
 
@@ -23,7 +23,7 @@ def require_columns(found: Iterable[str], required: Iterable[str], source: str)
     """Refuse ``source`` if it lacks a required column; return the columns it has beyond them."""
     found, required = set(found), set(required)
     if absent := sorted(required - found):
-        raise InvalidData(f"{source} lacks the columns {', '.join(absent)}")
+        raise MissingColumns(f"{source} lacks the columns {', '.join(absent)}")
     return sorted(found - required)
 
 

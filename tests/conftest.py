@@ -4,6 +4,7 @@ The folder that holds the sample tables (``sf0.001``, ``sf0.01``, ``sf0.1``) is
 """
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -42,6 +43,14 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
 
 
+@pytest.fixture(scope="module")
+def pool(spark):
+    """Threads on which a module starts its jobs ahead of their tests. Small jobs mostly wait, so they overlap well."""
+    with ThreadPoolExecutor(4) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Write rows, given as dictionaries per table name, to a new data folder."""

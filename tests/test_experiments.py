@@ -29,6 +29,26 @@ def assert_exact(row: dict, fit: brute_force.LinearFit, scored: list[dict]) -> N
     assert row["n_features"] == len(fit.features.names)
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_dir, pool, tmp_path_factory):
+    """For each job that compares linear models, the future of its table and output folder."""
+
+    def run(job, out_dir: str):
+        return job(spark, odd_dir, out_dir), out_dir
+
+    jobs = [
+        experiments.ablate_venue,
+        experiments.ablate_title,
+        experiments.compare_title_models,
+        experiments.compare_text_modes,
+        experiments.final_test_blocks,
+        experiments.final_test_feature_sets,
+        experiments.cross_validate_blocks,
+        experiments.cross_validate_feature_sets,
+    ]
+    return {job: pool.submit(run, job, str(tmp_path_factory.mktemp(job.__name__))) for job in jobs}
+
+
 @pytest.fixture(scope="module")
 def train(odd_dir):
     return brute_force.labelled(odd_dir, "train")
@@ -55,8 +75,9 @@ def fold_confusions(spark, odd_dir, train, val):
     return lambda blocks: [of_fold(blocks, fold) for fold in range(1, 6)]
 
 
-def test_venue_ablation(spark, odd_dir, out_dir, train, val):
-    found = keyed(experiments.ablate_venue(spark, odd_dir, out_dir), "features")
+def test_venue_ablation(outcomes, train, val):
+    table, out_dir = outcomes[experiments.ablate_venue].result()
+    found = keyed(table, "features")
     assert found.keys() == {"title+meta+refs", "title+meta+refs+venue", "venue"}
     for blocks, row in found.items():
         assert (row["n_train"], row["n_val"]) == (len(train), len(val))
@@ -66,15 +87,17 @@ def test_venue_ablation(spark, odd_dir, out_dir, train, val):
     assert report_rows(f"{out_dir}/reports/training_venues") == [{"n_training_venues": str(n_venues)}]
 
 
-def test_title_ablation(spark, odd_dir, train, val):
-    found = keyed(experiments.ablate_title(spark, odd_dir), "features")
+def test_title_ablation(outcomes, train, val):
+    table, _ = outcomes[experiments.ablate_title].result()
+    found = keyed(table, "features")
     assert found.keys() == {"title", "title+meta+refs", "meta+refs", "topic", "refs"}
     for blocks, row in found.items():
         assert_exact(row, brute_force.logistic(blocks, train), val)
 
 
-def test_title_models(spark, odd_dir, train, val):
-    found = keyed(experiments.compare_title_models(spark, odd_dir), "model")
+def test_title_models(outcomes, train, val):
+    table, _ = outcomes[experiments.compare_title_models].result()
+    found = keyed(table, "model")
     assert_exact(found["logreg"], brute_force.logistic("title", train), val)
     assert_exact(found["linear_svc"], brute_force.squared_hinge("title", train, c=0.3, balanced=False), val)
     features = brute_force.Features("title", train)
@@ -83,16 +106,18 @@ def test_title_models(spark, odd_dir, train, val):
     assert_exact(found["multinomial_nb"], brute_force.LinearFit(features, np.log(sums), 0), val)
 
 
-def test_text_modes(spark, odd_dir, train, val):
+def test_text_modes(outcomes, odd_dir, train, val):
     vectors = [partial(brute_force.fit_vectors, odd_dir)]
-    found = keyed(experiments.compare_text_modes(spark, odd_dir), "text_mode")
+    table, _ = outcomes[experiments.compare_text_modes].result()
+    found = keyed(table, "text_mode")
     modes = {"tfidf": brute_force.TITLE, "embeddings": vectors, "both": brute_force.TITLE + vectors}
     for mode, blocks in modes.items():
         assert_exact(found[mode], brute_force.logistic(blocks, train, balanced=True), val)
 
 
-def test_final_test_of_blocks(spark, odd_dir, out_dir, train, val, held_out):
-    found = keyed(experiments.final_test_blocks(spark, odd_dir, out_dir), "features")
+def test_final_test_of_blocks(outcomes, train, val, held_out):
+    table, out_dir = outcomes[experiments.final_test_blocks].result()
+    found = keyed(table, "features")
     majority = found.pop("majority")
     assert_consistent(majority, held_out)
     assert majority["n_features"] == 0
@@ -104,8 +129,9 @@ def test_final_test_of_blocks(spark, odd_dir, out_dir, train, val, held_out):
     assert (len(shares), sum(shares)) == (32, pytest.approx(8))
 
 
-def test_final_test_of_feature_sets_is_logged(spark, odd_dir, out_dir, train, val, held_out):
-    found = keyed(experiments.final_test_feature_sets(spark, odd_dir, out_dir), "feature_set")
+def test_final_test_of_feature_sets_is_logged(outcomes, spark, train, val, held_out):
+    table, out_dir = outcomes[experiments.final_test_feature_sets].result()
+    found = keyed(table, "feature_set")
     logged = keyed(RunLog(spark, out_dir).read(), "feature_set")
     always_uncited = np.outer(brute_force.indicators(held_out).sum(axis=0), [1, 0, 0, 0])
     assert len(found) == len(logged) == 5
@@ -117,8 +143,9 @@ def test_final_test_of_feature_sets_is_logged(spark, odd_dir, out_dir, train, va
         assert None not in logged[name].values()
 
 
-def test_cross_validation_of_blocks(spark, odd_dir, out_dir, fold_confusions):
-    found = keyed(experiments.cross_validate_blocks(spark, odd_dir, out_dir), "features")
+def test_cross_validation_of_blocks(outcomes, fold_confusions):
+    table, out_dir = outcomes[experiments.cross_validate_blocks].result()
+    found = keyed(table, "features")
     assert len(found) == len(report_rows(f"{out_dir}/reports/block_cross_validation")) == 6
     for blocks, row in found.items():
         scores = [brute_force.macro_f1(confusion) for confusion in fold_confusions(blocks)]
@@ -126,8 +153,9 @@ def test_cross_validation_of_blocks(spark, odd_dir, out_dir, fold_confusions):
         assert (row["macro_f1_mean"], row["macro_f1_std"]) == pytest.approx((np.mean(scores), np.std(scores)))
 
 
-def test_cross_validation_of_feature_sets(spark, odd_dir, out_dir, train, val, fold_confusions):
-    found = keyed(experiments.cross_validate_feature_sets(spark, odd_dir, out_dir), "feature_set")
+def test_cross_validation_of_feature_sets(outcomes, spark, train, val, fold_confusions):
+    table, out_dir = outcomes[experiments.cross_validate_feature_sets].result()
+    found = keyed(table, "feature_set")
     for name, row in found.items():
         assert_consistent(row, train + val)
         assert row["confusion"] == sum(fold_confusions(name)).ravel().tolist()

@@ -12,17 +12,28 @@ from tests.helpers import assert_matches_sql, write_tables
 
 JOBS = all_jobs()
 
+# Jobs that must also cope with tables that break the study's rules.
+TOLERANT_JOBS = [
+    "validate_papers",
+    "target_by_year",
+    "compare_band_schemes",
+    "apply_fitted_bands",
+    "split_band_balance",
+    "band_agreement",
+    "balanced_class_weights",
+    "scale_numerics",
+    "evaluate_runs",
+    "align_predictions",
+]
+
 
 def statement_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
-@pytest.mark.parametrize("name", list(filter(statement_of, JOBS)))
-def test_job_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
+CASES = [(name, folder) for name in JOBS if statement_of(name) for folder in ("odd_dir", "sample_dir")]
+CASES += [(name, "broken_dir") for name in TOLERANT_JOBS]
 
 
 @pytest.fixture(scope="module")
@@ -37,20 +48,17 @@ def broken_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("broken"), **tables)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "validate_papers",
-        "target_by_year",
-        "compare_band_schemes",
-        "apply_fitted_bands",
-        "split_band_balance",
-        "band_agreement",
-        "balanced_class_weights",
-        "scale_numerics",
-        "evaluate_runs",
-        "align_predictions",
-    ],
-)
-def test_jobs_that_tolerate_broken_rules_match_their_statement(spark, broken_dir, name):
-    assert_matches_sql(JOBS[name](spark, broken_dir), statement_of(name), broken_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request, pool):
+    """The running comparison of every case that was selected."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    return {(name, folder): pool.submit(compare, name, request.getfixturevalue(folder)) for name, folder in selected}
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_statement(comparisons, case):
+    comparisons[case].result()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from impactband.errors import InvalidData
+from impactband.errors import InvalidData, MissingColumns
 from impactband.operators import sampling
 from impactband.plans import splits, splits_sql
 from impactband.sources.dataset import read_checked_dataset
@@ -108,6 +108,12 @@ def test_faulty_split_files_are_refused(spark, odd_dir, tmp_path, content, messa
         splits.load_dataset.strict(spark, odd_dir, f"{tmp_path}/split.csv")
 
 
+def test_a_missing_column_fails_the_load(spark, odd_dir, tmp_path):
+    Path(tmp_path, "split.csv").write_text("id,split\nW1,train\n")
+    with pytest.raises(MissingColumns, match="band"):
+        splits.load_dataset(spark, odd_dir, f"{tmp_path}/split.csv")
+
+
 def test_a_missing_input_is_named(spark, tables):
     with pytest.raises(FileNotFoundError, match="frozen_split.parquet does not exist"):
         splits.load_dataset(spark, tables(papers=[]))
