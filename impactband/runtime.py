@@ -87,7 +87,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def settled(report: DataFrame) -> DataFrame:
-    """Compute a report whose row count does not depend on the data, so that reusing it is free."""
+    """Compute a report whose row count does not depend on the data, so that reusing it is free.
+
+    Its few rows form one partition, so they need no shuffle later on and are written as one file.
+    """
     return local_frame(report.sparkSession, report.collect(), report.schema).coalesce(1)
 
 

@@ -1,5 +1,6 @@
 """Terms, vocabularies and feature matrices against their brute-force versions."""
 
+import random
 from collections import Counter
 from dataclasses import replace
 
@@ -36,6 +37,11 @@ def assert_same_features(spark, space, expected: brute_force.Features, papers):
 
 def test_terms_of_odd_titles(spark):
     titles = [*made_up.ODD_TITLES, "Ab  cde", "x" * 5000, "İstanbul ΟΔΟΣ Łódź", "한국어 がぎ", "a\x85b cd"]
+    # Made-up gibberish of letters, marks, compatibility forms, emoji and every kind of white space.
+    alphabet = "aB9_-.éÖßǅİ½²ﬁ㎏™¨가ｶﾞ深\u0301\u0308\u200b\u200d\ufeff\U0001d400\U0001f9ea\0\\$"
+    alphabet += "  \t\r\n\x85\xa0\u2028\u3000"
+    pick = random.Random(5)
+    titles += ["".join(pick.choices(alphabet, k=pick.randrange(25))) for _ in range(2000)]
     title = F.col("title")
     found = local_frame(spark, [[one] for one in titles], "title string").select(
         title, text.word_terms(title), text.word_terms(title, False), text.char_terms(title), text.is_blank(title)
