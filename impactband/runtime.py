@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -40,17 +41,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, scratch: storage.ScratchFolder | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and continue from there.
 
-    Unlike a row checkpoint, the table keeps column pruning and size estimates for later plans.
+    Unlike a row checkpoint, the table keeps column pruning and size estimates for later plans. It lasts
+    as long as ``scratch``, or without one until the application ends.
     """
     spark = rows.sparkSession
-    folder = storage.output_folder(spark)
-    storage.write_parquet(rows, folder)
+    folder = f"{(scratch or storage.ScratchFolder(spark)).path}/{uuid.uuid4().hex}"
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[storage.ScratchFolder]:
+    """A folder for the intermediate tables of a block, removed when the block ends."""
+    scratch = storage.ScratchFolder(spark)
+    try:
+        yield scratch
+    finally:
+        scratch.release()
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out by a unique ``key`` if their input is so small that it would leave cores idle.
 

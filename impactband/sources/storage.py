@@ -58,6 +58,30 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+class ScratchFolder:
+    """A new folder below the shared one for intermediate files.
+
+    It is removed by :meth:`release`, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._file_system, self._location = _locate(spark, output_folder(spark))
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+        self.path = self._location.toString()
+
+    def release(self) -> None:
+        """Remove the folder. Nothing may read from it afterwards."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)
@@ -97,16 +121,21 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a file made by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a file made by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def _started_versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """All version folders, complete or not, newest first. Hadoop lists them in the order of their names."""
     file_system, pattern = _locate(spark, f"{path}/v{'[0-9]' * _VERSION_DIGITS}")
