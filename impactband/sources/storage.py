@@ -180,12 +180,16 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     rows.write.partitionBy(*partition_by).parquet(folder)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the current version of the Parquet table at ``path`` and read them back."""
     spark = rows.sparkSession
     with new_version(spark, path) as version:
         write_parquet(rows, version.folder, partition_by)
-    return spark.read.schema(rows.schema).parquet(version.folder).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(version.folder).select(*map(_quoted, rows.columns))
 
 
 def publish_csv(rows: DataFrame, path: str) -> None:
