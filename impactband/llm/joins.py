@@ -19,7 +19,7 @@ def attach(
 
     A table that measures at most ``BROADCAST_BYTES`` is broadcast, and the rows stay where they are; ``value_bytes``
     tells the size of values that vary in length. A larger table is joined by a shuffle. Then only the entries of the
-    rows' commonest keys are broadcast, as many as fit, and the rows of those keys are dealt out by ``salt``.
+    rows' commonest keys are broadcast, as many as fit, and rows with those keys or none are dealt out by ``salt``.
     """
     entry_bytes = F.lit(_ENTRY_BYTES) + (F.lit(0) if value_bytes is None else value_bytes.cast("long"))
     total, largest = table.agg(F.sum(entry_bytes), F.max(entry_bytes)).first()
@@ -34,9 +34,10 @@ def attach(
     commonest = checkpointed(commonest.select(key_name))
     their_entries = commonest.join(entries.join(F.broadcast(commonest), key_name), key_name, "left")
     their_entries = checkpointed(their_entries.select(key_name, F.struct(found).alias(hot)))
+    must_meet_entry = F.col(hot).isNull() & F.col(key_name).isNotNull()
     joined = (
         keyed.join(F.broadcast(their_entries), key_name, "left")
-        .withColumn(salt_name, F.when(F.col(hot).isNull(), F.xxhash64(key_name)).otherwise(F.xxhash64(salt)))
+        .withColumn(salt_name, F.when(must_meet_entry, F.xxhash64(key_name)).otherwise(F.xxhash64(salt)))
         .join(entries.withColumn(salt_name, F.xxhash64(key_name)), [salt_name, key_name], "left")
     )
     return joined.withColumn(name, F.coalesce(F.col(hot)[found], found)).drop(key_name, salt_name, hot, found)

@@ -54,7 +54,7 @@ def entity_types(key: bytes, given_names: Mapping[tuple[str, str], Sequence[str]
         EntityType("secret", r"""(?=[^\s\d]{0,64}+\d)[^\s"']{6,}+""", lead=_SECRET_LABEL + """: ?["']?""", after=""),
         EntityType("secret", "[A-Z0-9]{16}", lead="AKIA|ASIA", after=""),
         EntityType("secret", "[A-Za-z0-9_-]{20,}+", lead="gh[opsu]_|sk-|sk_live_|xox[abp]-"),
-        EntityType("secret", r"[A-Za-z0-9+/=\s]{32,}+", lead="BEGIN [A-Z ]{0,12}PRIVATE KEY-----", after=""),
+        EntityType("secret", r"[A-Za-z0-9+/=\r\n]{32,}+", lead="BEGIN [A-Z ]{0,12}PRIVATE KEY-----", after=""),
         EntityType(
             "email",
             r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
