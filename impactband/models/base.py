@@ -51,10 +51,15 @@ class Batch(NamedTuple):
     @classmethod
     def joined(cls, batches: Iterable["Batch"], n_values: int) -> Iterator["Batch"]:
         """Join batches of well under ``n_values`` values; each costs a pass the same number of array operations."""
+
+        def is_small(parts: list["Batch"]) -> bool:
+            n_rows = sum(len(part.features) for part in parts)
+            return sum(len(part.features.values) for part in parts) < n_values / 2 and n_rows < _TASK_ROWS
+
         batches = iter(batches)
         for first in batches:
             parts = [first]
-            while sum(len(part.features.values) for part in parts) < n_values / 2 and (more := next(batches, None)):
+            while is_small(parts) and (more := next(batches, None)):
                 parts.append(more)
             features, classes, draws = zip(*parts)
             yield cls(SparseRows.stacked(features), np.concatenate(classes), np.concatenate(draws))

@@ -1,129 +1,232 @@
-"""Gradient-boosted trees at the cost of one Spark job per tree."""
+"""Gradient-boosted trees, one per band and round, at the cost of one Spark pass per round."""
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 
-from impactband.models.base import Batch, TrainingData
-from impactband.models.ensembles import TreeLearner
-from impactband.models.matrix import log_softmax
+from impactband.models.base import Batch, BatchClassifier, TrainingData, View, view_columns
+from impactband.models.ensembles import TreeLearner, find_splits
+from impactband.models.levels import MOST_LEVELS, LevelRows, Levels
+from impactband.models.matrix import SparseRows, log_softmax, softmax
 from impactband.models.passes import Passes
-from impactband.models.trees import Grove, LevelColumns, SplitStatistics, alike_rows, group_sums
+from impactband.models.trees import Splits, SplitStatistics, Trees, group_sums, rank_in_run
 from impactband.settings import SEED
 
 log = logging.getLogger(__name__)
 
-# Passes replay the newest trees; once there are this many, they are added to the cached margins.
-_STORE_EVERY = 8
+# Passes replay the newest rounds; once there are this many, they are added to the cached margins.
+_STORE_EVERY = 6
 
+# A mean loss that is lower by less than this is no new low.
+_LOSS_RESOLUTION = 1e-7
 
-class _BoostingRows(NamedTuple):
-    """A batch's distinct rows, each with its number of fitted papers and their weight per class.
+# Keeps the step of a leaf finite when its papers are all predicted with near certainty.
+_LEAST_CURVATURE = 1e-3
+
+
+class Round(NamedTuple):
+    """One tree per class; their roots are the first nodes. ``steps`` is what each node adds to its class's margin."""
+
+    trees: Trees
+    classes: np.ndarray
+    is_open: np.ndarray
+    steps: np.ndarray | None = None
+
+
+def _leaves(rounds: Sequence[Round], data: LevelRows, n_classes: int) -> np.ndarray:
+    """The leaf of every row in every round and class, with the nodes of all rounds numbered through."""
+    trees, firsts = Trees.side_by_side([one.trees for one in rounds])
+    roots = (firsts[:, None] + np.arange(n_classes)).ravel()
+    leaves = trees.descend(data, np.arange(data.n_rows).repeat(len(roots)), np.tile(roots, data.n_rows))
+    return leaves.reshape(data.n_rows, len(rounds), n_classes)
 
-    Narrow feature sets have few distinct rows, so a pass costs about the same however many papers there are.
-    """
 
-    data: LevelColumns
-    n_fitted: np.ndarray
-    fitted: np.ndarray
-    held_out: np.ndarray
-    margins: np.ndarray
+def _margins(rounds: Sequence[Round], data: LevelRows, margins: np.ndarray) -> np.ndarray:
+    for first in range(0, len(rounds), _STORE_EVERY):
+        some = rounds[first : first + _STORE_EVERY]
+        margins = margins + np.concatenate([one.steps for one in some])[_leaves(some, data, len(margins))].sum(axis=1).T
+    return margins
 
-    def adding(self, trees: Sequence[Grove]) -> "_BoostingRows":
-        return self._replace(margins=sum((tree.predict(self.data) for tree in trees), start=self.margins))
 
+class _Groups(NamedTuple):
+    """Distinct rows. The lines of ``sums`` are: fitted papers, their weight per class, held-out weight per class."""
 
-class _Measured(NamedTuple):
-    """A growing tree's statistics, and the held-out papers' summed loss and weight."""
+    data: LevelRows
+    sums: np.ndarray
+    margins: np.ndarray | None = None
 
-    statistics: SplitStatistics
-    held_out: np.ndarray
+    def merge(self, *others: "_Groups") -> "_Groups":
+        data, sums, _ = zip(self, *others)
+        distinct, group = LevelRows.stacked(data).distinct()
+        return _Groups(distinct, group_sums(group, np.hstack(sums), distinct.n_rows))
 
-    def merge(self, other: "_Measured") -> "_Measured":
-        return _Measured(self.statistics.merge(other.statistics), self.held_out + other.held_out)
+    def parts(self, count: int) -> Iterator[tuple[int, "_Groups"]]:
+        """Deal rows out by a hash of their content."""
+        codes, starts = self.data.codes()
+        mixed = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
+        numbers = np.diff(np.append(0, np.cumsum(mixed.astype(np.int64)))[starts]) % count
+        order = np.argsort(numbers, kind="stable")
+        present, firsts = np.unique(numbers[order], return_index=True)
+        for number, rows in zip(present.tolist(), np.split(order, firsts[1:])):
+            yield number, _Groups(self.data.take(rows), self.sums.take(rows, axis=1))
+
+    def adding(self, rounds: Sequence[Round]) -> "_Groups":
+        return self._replace(margins=_margins(rounds, self.data, self.margins))
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedTrees(BatchClassifier):
+    """Band probabilities as the softmax of the ``prior`` and the steps of all rounds."""
+
+    levels: Levels
+    prior: np.ndarray
+    rounds: tuple[Round, ...]
+
+    def scores(self, features: SparseRows) -> np.ndarray:
+        return softmax(_margins(self.rounds, self.levels.apply(features), self.prior.repeat(len(features), axis=1)))
 
 
 @dataclass(frozen=True)
 class GradientBoosting(TreeLearner):
-    """Each tree corrects the log loss that the earlier ones leave, for all bands at once.
+    """Each round adds, for every band, a tree of Newton steps on the log loss. Trees have no depth limit.
 
-    Trees are started one pass apart and grow side by side, so a pass finishes one tree however deep it
-    is. A tree's upper splits thus rest on slightly older residuals; its leaf values use current ones.
+    Rows that no split can tell apart are merged across the table first, so a pass costs what the distinct rows cost.
+    Rounds are started one pass apart and grow side by side, so a pass finishes one round however deep its trees are.
+    A tree's upper splits thus rest on slightly older residuals; its steps use current ones.
 
-    Boosting stops once ``patience`` further trees lower the loss of a ``held_out_share`` of the training
-    papers by less than ``min_gain``.
+    Boosting stops once ``patience`` rounds bring the loss of a ``held_out_share`` of the training papers to no new
+    low, and keeps the rounds up to the lowest.
     """
 
-    max_trees: int = 400
+    max_rounds: int = 400
     learning_rate: float = 0.05
-    max_depth: int = 8
     max_leaves: int = 31
     min_leaf_rows: int = 20
+    n_levels: int = MOST_LEVELS
     held_out_share: float = 0.1
     patience: int = 10
-    min_gain: float = 1e-3
     balanced: bool = True
     seed: int = SEED
 
-    boosted: ClassVar[bool] = True
+    def fit_view(self, batches: Passes, data: TrainingData, view: View) -> BoostedTrees:
+        columns, class_weights = view_columns(view), data.class_weights(self.balanced)
+        levels = Levels.fit(batches, np.arange(len(columns)), self.n_levels)
+        prior = np.log(class_weights * [data.band_sizes[band] for band in data.bands])[:, None]
+
+        n_parts = batches.batches.getNumPartitions()
+        dealt = batches.batches.flatMap(lambda batch: self._grouped(batch, levels, class_weights).parts(n_parts))
+        groups = dealt.reduceByKey(_Groups.merge, n_parts).values()
+        with Passes(groups.map(lambda rows: rows._replace(margins=prior.repeat(rows.data.n_rows, axis=1)))) as passes:
+            rounds = self._boost(passes, levels, _disjoint_columns(batches, view), len(prior))
+        return BoostedTrees(data.bands, columns, data.width, levels, prior, tuple(rounds))
 
-    def prepare(self, batch: Batch, steps: np.ndarray, class_weights: np.ndarray) -> _BoostingRows:
-        distinct, group = alike_rows(batch.features, steps)
+    def _grouped(self, batch: Batch, levels: Levels, class_weights: np.ndarray) -> _Groups:
         is_fitted = batch.draws / 2.0**64 >= self.held_out_share
         weights = np.diag(class_weights)[:, batch.classes]
-        fitted, held_out = (group_sums(group, weights * part, len(distinct)) for part in (is_fitted, ~is_fitted))
-        n_fitted = np.bincount(group, is_fitted)
-        return _BoostingRows(LevelColumns.of(distinct, steps), n_fitted, fitted, held_out, np.zeros_like(fitted))
+        sums = np.vstack([is_fitted, weights * is_fitted, weights * ~is_fitted])
+        return _Groups(levels.apply(batch.features), sums).merge()
 
-    def grow(self, passes: Passes, data: TrainingData, n_levels: np.ndarray) -> list[Grove]:
-        def decide(tree: Grove, found: _Measured) -> tuple[Grove, np.ndarray]:
-            return tree.grown(found.statistics, 2 * len(n_levels), self.shape), found.held_out
+    def _boost(self, passes: Passes, levels: Levels, families: np.ndarray, n_classes: int) -> list[Round]:
+        def choose(found: SplitStatistics) -> Splits:
+            return found.splits(_gain, self.min_leaf_rows, per_leaf=self.max_leaves)
 
-        n_numbers = self.max_depth * self.shape.most_statistics(n_levels.sum(), len(data.bands))
-        finished: list[Grove] = []
-        growing: list[Grove] = []
+        finished: list[Round] = []
+        growing: list[Round] = []
         n_stored, best_loss, n_at_best = 0, math.inf, 0
-        while len(finished) < self.max_trees and len(finished) - n_at_best <= self.patience:
+        while len(finished) <= min(self.max_rounds, n_at_best + self.patience):
             if len(finished) - n_stored >= _STORE_EVERY:
-                passes.advance(partial(_BoostingRows.adding, trees=finished[n_stored:]))
+                passes.advance(partial(_Groups.adding, rounds=finished[n_stored:]))
                 n_stored = len(finished)
-            if len(finished) + len(growing) < self.max_trees:
-                growing.append(Grove())
-
-            measure = partial(self._measure, recent=finished[n_stored:])
-            outcomes = passes.decide_each(measure, _Measured.merge, decide, dict(enumerate(growing)), n_numbers)
-            loss, weight = outcomes[0][1]
-            if not weight:
-                n_at_best = len(finished)
-            elif loss / weight < best_loss - self.min_gain:
-                best_loss, n_at_best = loss / weight, len(finished)
-
-            grown = [outcomes[number][0] for number in range(len(growing))]
-            growing = [tree for tree in grown if tree.values is None]
-            finished += [self._as_step(tree) for tree in grown if tree.values is not None]
-        log.info("boosting stopped after %d trees at a held-out loss of %.4f", len(finished), best_loss)
-        return finished
-
-    def _as_step(self, tree: Grove) -> Grove:
-        """Turn mean residuals into a shrunken Newton step. Near even odds the curvature is 1 / classes."""
-        return replace(tree, values=tree.values * len(tree.values) * self.learning_rate)
-
-    def _measure(
-        self, rows: _BoostingRows, growing: Mapping[int, Grove], recent: Sequence[Grove]
-    ) -> Iterator[tuple[int, _Measured]]:
-        log_probabilities, weights = log_softmax(rows.adding(recent).margins), rows.fitted.sum(axis=0)
-        amounts = [rows.n_fitted, weights, *(rows.fitted - np.exp(log_probabilities) * weights)]
-        held_out = np.array([-(rows.held_out * log_probabilities).sum(), rows.held_out.sum()])
-
-        def sum_rows(places: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
-            return group_sums(group, (line[places] for line in amounts), size)
-
-        for number, tree in growing.items():
-            candidates = [np.arange(rows.data.n_columns if tree.room(self.shape).any() else 0)]
-            statistics = tree.statistics(rows.data, tree.leaves_of(rows.data), candidates, weights > 0, sum_rows)
-            yield number, _Measured(statistics, held_out)
+            growing.append(Round(Trees.leaves(n_classes), np.arange(n_classes), np.full(n_classes, True)))
+
+            n_numbers = 4 * sum(one.is_open.sum() for one in growing) * (len(levels.places) + len(levels.edges))
+            totals, splits = find_splits(passes, _measure, choose, (finished[n_stored:], growing), n_numbers)
+            _, loss, weight = totals[:, -1]
+            if not weight or loss < best_loss - _LOSS_RESOLUTION * weight:
+                best_loss, n_at_best = loss, len(finished)
+
+            firsts = np.cumsum([0, *(one.trees.n_nodes for one in growing)])
+            if not growing[0].is_open.any():
+                _, residuals, curvatures = totals[:, : firsts[1]]
+                steps = self.learning_rate * residuals / np.maximum(curvatures, _LEAST_CURVATURE)
+                finished.append(growing.pop(0)._replace(steps=steps))
+                firsts = firsts[1:]
+            splits = self._successive(splits.best(self.max_leaves), totals[0], families)
+            growing = [self._grown(one, splits._replace(leaves=splits.leaves - at)) for one, at in zip(growing, firsts)]
+        log.info("boosting keeps %d of %d rounds", n_at_best, len(finished))
+        return finished[:n_at_best]
+
+    def _successive(self, splits: Splits, n_rows: np.ndarray, families: np.ndarray) -> Splits:
+        """Each leaf's best split, and the next best as long as they are on columns that share no row with it.
+
+        Such a split, as on another venue, moves the same rows after the earlier ones as before, so it needs no pass.
+        """
+        first = np.searchsorted(splits.leaves, splits.leaves)
+
+        def so_far(amounts: np.ndarray) -> np.ndarray:
+            running = np.cumsum(amounts)
+            return running - (running - amounts)[first]
+
+        family = families[splits.columns]
+        leaves_enough = n_rows[splits.leaves] - so_far(splits.moved[:, 0]) >= self.min_leaf_rows
+        return splits.take((so_far(family != family[first]) == 0) & leaves_enough)
+
+    def _grown(self, current: Round, splits: Splits) -> Round:
+        """Add the splits of this round's nodes, those of higher gain first, as far as each tree has room."""
+        n_nodes = current.trees.n_nodes
+        splits = splits.take((splits.leaves >= 0) & (splits.leaves < n_nodes))
+        room = self.max_leaves - np.bincount(current.classes[current.trees.columns < 0])
+        order = np.lexsort((-splits.gains, current.classes[splits.leaves]))
+        ordered_classes = current.classes[splits.leaves[order]]
+        splits = splits.take(np.sort(order[rank_in_run(ordered_classes) < room[ordered_classes]]))
+
+        remainders = n_nodes + 2 * (np.arange(len(splits.leaves)) - 1)
+        trees = current.trees.split(np.where(rank_in_run(splits.leaves) == 0, splits.leaves, remainders), splits)
+        classes = np.append(current.classes, current.classes[splits.leaves].repeat(2))
+        has_room = np.bincount(classes[trees.columns < 0]) < self.max_leaves
+        return Round(trees, classes, (np.arange(trees.n_nodes) >= n_nodes) & (trees.columns < 0) & has_room[classes])
+
+
+def _gain(sums: np.ndarray) -> np.ndarray:
+    _, residuals, curvatures = sums
+    return residuals**2 / np.maximum(curvatures, _LEAST_CURVATURE)
+
+
+def _disjoint_columns(batches: Passes, view: View) -> np.ndarray:
+    """A number for every column, shared by those of a block in which no paper has two values."""
+    blocks = np.repeat(np.arange(len(view)), [len(span) for span in view])
+
+    def overlaps(batch: Batch, received: np.ndarray) -> np.ndarray:
+        cells = batch.features.row_numbers() * np.int64(len(view)) + received[batch.features.indices]
+        return (np.bincount(cells, minlength=len(batch.features) * len(view)).reshape(-1, len(view)) > 1).any(axis=0)
+
+    is_overlapping = batches.total(overlaps, np.logical_or, blocks)[blocks].repeat(2)
+    return np.where(is_overlapping, len(view) + np.arange(2 * len(blocks)), blocks.repeat(2))
+
+
+def _measure(rows: _Groups, rounds: tuple[Sequence[Round], Sequence[Round]]) -> SplitStatistics:
+    """Papers, residuals and curvatures in the growing leaves. A last entry has the held-out loss and weight."""
+    recent, growing = rounds
+    n_fitted, (fitted, held_out) = rows.sums[0], np.split(rows.sums[1:], 2)
+    log_probabilities, weights = log_softmax(rows.adding(recent).margins), fitted.sum(axis=0)
+    probabilities = np.exp(log_probabilities)
+    per_class = (n_fitted[None], fitted - probabilities * weights, probabilities * (1 - probabilities) * weights)
+
+    leaves = _leaves(growing, rows.data, len(fitted))
+    amounts = [np.broadcast_to(lines.T[:, None], leaves.shape).ravel() for lines in per_class]
+    is_open = np.concatenate([one.is_open for one in growing])
+    splitting = np.flatnonzero(is_open[leaves])
+    places, columns, levels = rows.data.entries(splitting // leaves[0].size, 0, rows.data.n_columns)
+
+    def sum_rows(picks: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
+        return group_sums(group, [line[picks] for line in amounts], size)
+
+    entries = (splitting[places], columns, levels)
+    found = SplitStatistics.of(rows.data.n_columns, leaves.ravel(), len(is_open) + 1, entries, sum_rows)
+    found.totals[1:, -1] = -(held_out * log_probabilities).sum(), held_out.sum()
+    return found

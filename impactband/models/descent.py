@@ -9,22 +9,27 @@ from collections.abc import Callable
 
 import numpy as np
 
-_MEMORY = 10
 _SUFFICIENT_DECREASE = 1e-4
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    return float(np.einsum("i,i->", left.ravel(), right.ravel()))
+    return float(np.einsum("i,i->", left.ravel(), right.ravel(), dtype=np.float64))
 
 
 class Descent:
     """Minimises a smooth loss until a step promises less than ``tolerance`` of that loss.
 
-    ``precondition`` should roughly apply the inverse Hessian; ``first_step`` scales its first use.
+    ``precondition`` should roughly apply the inverse Hessian; ``first_step`` scales its first use. Each of the
+    ``memory`` steps that are remembered takes two arrays like ``start``.
     """
 
     def __init__(
-        self, start: np.ndarray, precondition: Callable[[np.ndarray], np.ndarray], tolerance: float, first_step: float
+        self,
+        start: np.ndarray,
+        precondition: Callable[[np.ndarray], np.ndarray],
+        tolerance: float,
+        first_step: float,
+        memory: int = 10,
     ):
         self.point = self.proposal = start
         self.loss = np.inf
@@ -32,7 +37,7 @@ class Descent:
         self.evaluations = 0
         self._precondition, self._tolerance, self._scale = precondition, tolerance, first_step
         self._gradient = np.zeros_like(start)
-        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
+        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=memory)
 
     def observe(self, loss: float, gradient: np.ndarray) -> None:
         """Take in the loss and gradient at ``proposal`` and make the next proposal."""

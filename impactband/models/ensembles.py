@@ -1,70 +1,54 @@
-"""What random forests and boosting share: levelling the features, and scoring with many trees."""
+"""What random forests and boosting share: one read of the training papers for all views, and the pass for splits."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import Any, ClassVar
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import Any
 
 import numpy as np
 
-from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData, View, view_columns
-from impactband.models.matrix import SparseRows, softmax
+from impactband.models.base import Classifier, Learner, TrainingData, View, view_columns
 from impactband.models.passes import Passes
-from impactband.models.trees import Grove, LevelColumns, TreeShape, feature_levels
+from impactband.models.trees import Splits, SplitStatistics
 from impactband.runtime import map_concurrently
 
 # Large batches leave fewer statistics to merge.
 _BATCH_VALUES = 4_000_000
 
 
-@dataclass(frozen=True, eq=False)
-class TreeEnsemble(BatchClassifier):
-    """Band probabilities from trees: the softmax of their sum if ``boosted``, else their mean."""
+def find_splits(
+    passes: Passes,
+    measure: Callable[[Any, Any], SplitStatistics],
+    choose: Callable[[SplitStatistics], Splits],
+    model: Any,
+    n_numbers: int,
+) -> tuple[np.ndarray, Splits]:
+    """The leaves' totals over all batches, and the splits that ``choose`` picks from each part of the statistics."""
 
-    steps: np.ndarray
-    groves: tuple[Grove, ...]
-    boosted: bool
+    def decide(part: SplitStatistics) -> tuple[np.ndarray, Splits]:
+        return part.totals, choose(part)
 
-    def scores(self, features: SparseRows) -> np.ndarray:
-        data = LevelColumns.of(features, self.steps)
-        total = sum(grove.predict(data) for grove in self.groves)
-        return softmax(total) if self.boosted else total / total.sum(axis=0)
+    decided = passes.decide_in_parts(measure, SplitStatistics.parts, SplitStatistics.merge, decide, model, n_numbers)
+    return decided[0][0], Splits.joined([splits for _, splits in decided])
 
 
 class TreeLearner(Learner):
-    """Fits one ensemble per view, side by side, from a single read of the training papers."""
+    """Fits one ensemble per view, side by side."""
 
-    max_depth: int
-    max_leaves: int
-    min_leaf_rows: int
-    balanced: bool
     seed: int
-    boosted: ClassVar[bool]
-
-    @property
-    def shape(self) -> TreeShape:
-        return TreeShape(self.max_depth, self.max_leaves, self.min_leaf_rows)
-
-    @abstractmethod
-    def prepare(self, batch: Batch, steps: np.ndarray, class_weights: np.ndarray) -> Any:
-        """A batch in the form that :meth:`grow` passes over."""
 
     @abstractmethod
-    def grow(self, passes: Passes, data: TrainingData, n_levels: np.ndarray) -> list[Grove]:
-        """The finished trees for features that have ``n_levels`` levels each."""
+    def fit_view(self, batches: Passes, data: TrainingData, view: View) -> Classifier:
+        """The ensemble for ``batches``, which hold only the features of ``view``."""
 
-    def fit(self, data: TrainingData, views: Sequence[View]) -> list[TreeEnsemble]:
-        class_weights = data.class_weights(self.balanced)
+    def fit(self, data: TrainingData, views: Sequence[View]) -> list[Classifier]:
+        data = replace(data, siblings=data.siblings * len(views))
 
-        def fit_view(view: View) -> TreeEnsemble:
+        def fit_narrowed(view: View) -> Classifier:
             columns = view_columns(view)
             narrowed = source.batches.map(lambda batch: batch._replace(features=batch.features.select(columns)))
-            prepare = partial(self.prepare, steps=steps[columns], class_weights=class_weights)
-            with Passes(narrowed.map(prepare)) as passes:
-                groves = self.grow(passes, data, n_levels[columns])
-            return TreeEnsemble(data.bands, columns, data.width, steps[columns], tuple(groves), self.boosted)
+            with Passes(narrowed) as batches:
+                return self.fit_view(batches, data, view)
 
-        with Passes(replace(data, siblings=data.siblings * len(views)).batches(_BATCH_VALUES, self.seed)) as source:
-            n_levels, steps = feature_levels(source, data)
-            return map_concurrently(data.rows.sparkSession, fit_view, views)
+        with Passes(data.batches(_BATCH_VALUES, self.seed)) as source:
+            return map_concurrently(data.rows.sparkSession, fit_narrowed, views)

@@ -1,17 +1,32 @@
-"""A random forest whose trees all grow in the same Spark jobs, one job per depth."""
+"""A random forest of fully grown trees, after PLANET (Panda, Herbach, Basu and Bayardo, 2009).
+
+The tops of all trees grow in the same Spark passes, from statistics that many tasks sum and merge. Once a leaf is
+down to a few thousand papers, those papers are sent to a task that grows its whole subtree. Full trees are about
+as large as the data, so the subtrees stay in a table, and rows to be scored travel to them in the same way.
+"""
 
 import math
-from collections.abc import Iterator, Mapping
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar, NamedTuple
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
-
-from impactband.models.base import Batch, TrainingData
-from impactband.models.ensembles import TreeLearner
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from impactband.models.base import Batch, Classifier, TrainingData, View, view_columns
+from impactband.models.ensembles import TreeLearner, find_splits
+from impactband.models.forest_growth import Growth, GrowthRule, OpenLeaves, Sample
+from impactband.models.levels import LevelRows, Levels
+from impactband.models.matrix import SparseRows
 from impactband.models.passes import Passes
-from impactband.models.trees import LEVELS, Grove, LevelColumns, SplitStatistics, SumRows
+from impactband.models.trees import SplitStatistics, Trees, group_sums
+from impactband.runtime import checkpointed
 from impactband.settings import SEED
 
 # Ten random bits pick how often a bootstrap sample holds a row: 1024 quantiles of Poisson(1).
@@ -21,106 +36,189 @@ _TIMES_DRAWN = np.searchsorted(
     (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS,
 ).astype(np.uint8)
 
-# Small training sets put several trees in a grove, so that array operations cover about this many rows.
-_ROWS_PER_GROVE = 300_000
+# Subtrees are grown and stored in bundles of up to about this many rows, so that array operations are long.
+_BUNDLE_ROWS = 150_000
+
+# Passes replay the newest splits; this often, the rows' leaves are stored with the cached batch.
+_STORE_EVERY = 4
+
+# A tree's vote is split among the classes in whole parts, so the order of adding votes does not matter.
+_VOTE_PARTS = 2**24
+
 
-# Passes replay the newest splits; at every such depth the rows' leaves are stored with the cached batch.
-_STORE_EVERY = 3
+class _Parcel(NamedTuple):
+    """Rows with their places in some trees. ``labels`` are classes in training, and row numbers in scoring."""
 
+    data: LevelRows
+    labels: np.ndarray
+    sample: Sample
 
-class _ForestRows(NamedTuple):
-    """A batch with each grove's leaves as of ``stored_depth``."""
+    @classmethod
+    def stacked(cls, parcels: list["_Parcel"]) -> "_Parcel":
+        data, labels, samples = zip(*parcels)
+        firsts = np.cumsum([0, *map(len, labels)])
+        moved = [sample._replace(rows=sample.rows + first) for sample, first in zip(samples, firsts)]
+        return cls(LevelRows.stacked(data), np.concatenate(labels), Sample(*map(np.concatenate, zip(*moved))))
 
-    data: LevelColumns
-    classes: np.ndarray
-    n_classes: int
-    draws: np.ndarray
-    stored_leaves: Mapping[int, np.ndarray]
-    stored_depth: int = 0
+    def descended(self, trees: Trees) -> "_Parcel":
+        return self._replace(sample=self.sample.descended(trees, self.data))
 
-    def leaves(self, number: int, grove: Grove) -> np.ndarray:
-        return grove.leaves_of(self.data, self.stored_leaves.get(number), self.stored_depth)
 
-    def storing(self, groves: Mapping[int, Grove], depth: int) -> "_ForestRows":
-        leaves = {
-            number: self.leaves(number, grove).astype(np.min_scalar_type(grove.n_leaves))
-            for number, grove in groves.items()
-        }
-        return self._replace(stored_leaves=leaves, stored_depth=depth)
+class TreeTops(NamedTuple):
+    """The upper nodes of all trees. Leaf number ``firsts[b]`` and those after it are the roots of bundle ``b``."""
 
-    def counter(self, times_drawn: np.ndarray) -> SumRows:
-        """Counts distinct rows and then draws per class. Narrow integers keep the shuffle small."""
-        classes = np.tile(self.classes, len(times_drawn) // self.data.n_rows)
+    trees: Trees
+    firsts: np.ndarray
 
-        def count(places: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
-            drawn = np.bincount(classes[places] * np.intp(size) + group, times_drawn[places], self.n_classes * size)
-            narrow = np.min_scalar_type(int(drawn.max(initial=0)) * self.n_classes)
-            counts = np.empty((1 + self.n_classes, size), dtype=narrow)
-            counts[0], counts[1:] = np.bincount(group, minlength=size), drawn.reshape(self.n_classes, size)
-            return counts
+    def roots(self, bundle: int) -> np.ndarray:
+        return np.flatnonzero(self.trees.columns < 0)[self.firsts[bundle] : self.firsts[bundle + 1]]
 
-        return count
+    def dispatch(self, parcel: _Parcel) -> Iterator[tuple[int, _Parcel]]:
+        """For every bundle, the rows that reach its roots. A row goes to a bundle once, whatever trees lead there."""
+        rows, times, nodes = parcel.descended(self.trees).sample
+        leaves = (np.cumsum(self.trees.columns < 0) - 1)[nodes]
+        bundles = np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))[leaves]
+        order = np.argsort(bundles.astype(np.min_scalar_type(len(self.firsts))), kind="stable")
+        for bundle, picks in enumerate(np.split(order, np.cumsum(np.bincount(bundles)))):
+            if len(picks):
+                is_used = np.bincount(rows[picks]) > 0
+                used, renumbered = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32) - 1
+                sample = Sample(renumbered[rows[picks]], times[picks], np.int32(leaves[picks] - self.firsts[bundle]))
+                yield bundle, _Parcel(parcel.data.take(used), parcel.labels[used], sample)
+
+
+@dataclass(frozen=True, eq=False)
+class Forest(Classifier):
+    """Band probabilities as the mean of the trees' leaves. ``subtrees`` is the stored table of all bundles."""
+
+    n_trees: int
+    levels: Levels
+    tops: TreeTops
+    subtrees: DataFrame
+
+    def add_scores(self, rows: DataFrame, output: str) -> DataFrame:
+        numbered = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
+        dispatch = partial(_dispatch_rows, self.levels, self.tops, self.n_trees, self.columns, self.width)
+        parcels = numbered.select("_row", "features").mapInArrow(dispatch, self.subtrees.schema)
+        met = self.subtrees.union(parcels).repartitionById(len(self.tops.firsts) - 1, "bundle")
+        names = [f"class{number}" for number in range(len(self.bands))]
+        votes = met.sortWithinPartitions("is_parcel").mapInArrow(
+            partial(_vote, names), ", ".join(f"{name} long" for name in ["_row", *names])
+        )
+        shares = F.array(*(F.try_divide(F.sum(name), sum(map(F.sum, names))) for name in names))
+        return numbered.join(votes.groupBy("_row").agg(shares.alias(output)), "_row").drop("_row")
 
 
 @dataclass(frozen=True)
 class RandomForest(TreeLearner):
-    """Trees on bootstrap samples. At each depth a tree may split on the square root of all features.
+    """Trees on bootstrap samples, in which each leaf may split on the square root of all features.
 
-    Split statistics are shuffled by grove and splits are chosen where they meet, so only the splits
-    travel back. All sums are whole numbers, so the forest does not depend on how rows are partitioned.
+    Without a ``max_depth``, a leaf stays one only if it is pure, too small, or no feature can split it. Leaves of up
+    to ``task_rows`` papers are finished inside a task. Neither that nor the partitioning changes the trees, and a
+    tree's random draws follow from the seed and its number alone.
     """
 
     n_trees: int = 300
-    max_depth: int = 32
-    max_leaves: int = 1024
+    max_depth: int | None = None
     min_leaf_rows: int = 2
+    n_levels: int = 32
     balanced: bool = True
     seed: int = SEED
-
-    boosted: ClassVar[bool] = False
-
-    def prepare(self, batch: Batch, steps: np.ndarray, class_weights: np.ndarray) -> _ForestRows:
-        return _ForestRows(LevelColumns.of(batch.features, steps), batch.classes, len(class_weights), batch.draws, {})
-
-    def grow(self, passes: Passes, data: TrainingData, n_levels: np.ndarray) -> list[Grove]:
-        n_features, size = len(n_levels), max(1, _ROWS_PER_GROVE // data.n_rows)
-        groves = dict(enumerate(Grove(min(size, self.n_trees - start)) for start in range(0, self.n_trees, size)))
-        measure = partial(self._statistics, n_features=n_features)
-        decide = partial(self._grown, class_weights=data.class_weights(self.balanced), n_features=n_features)
-        n_numbers = self.n_trees * self.shape.most_statistics(math.isqrt(n_features) * LEVELS, len(data.bands))
-        depth = 0
-        while growing := {number: grove for number, grove in groves.items() if grove.values is None}:
-            if depth and depth % _STORE_EVERY == 0:
-                passes.advance(partial(_ForestRows.storing, groves=growing, depth=depth))
-            groves |= passes.decide_each(measure, SplitStatistics.merge, decide, growing, n_numbers)
-            depth += 1
-        return list(groves.values())
-
-    def _statistics(
-        self, rows: _ForestRows, groves: Mapping[int, Grove], n_features: int
-    ) -> Iterator[tuple[int, SplitStatistics]]:
-        for number, grove in groves.items():
-            times_drawn = self._bootstrap(rows, number, grove)
-            leaves, candidates = rows.leaves(number, grove), self._candidates(number, grove, n_features)
-            yield number, grove.statistics(rows.data, leaves, candidates, times_drawn > 0, rows.counter(times_drawn))
-
-    def _bootstrap(self, rows: _ForestRows, number: int, grove: Grove) -> np.ndarray:
-        """How often each tree's sample holds each row. It follows from the row's id, so every pass agrees."""
-        multipliers = np.random.SeedSequence([self.seed, number]).generate_state(grove.n_trees, np.uint64) | 1
-        leading_bits = np.outer(multipliers, rows.draws).ravel() >> (64 - _DRAW_BITS)
-        return _TIMES_DRAWN[leading_bits.view(np.int64)]
-
-    def _candidates(self, number: int, grove: Grove, n_features: int) -> list[np.ndarray]:
-        """The columns that each tree may split on at its current depth; the same in every task."""
-        random = np.random.default_rng([self.seed, number, grove.depth + 1])
-        counts = math.isqrt(n_features) * (grove.room(self.shape) > 0)
-        tried = (random.choice(n_features, count, replace=False) for count in counts)
-        return [np.concatenate([2 * features, 2 * features + 1]) for features in tried]
-
-    def _grown(self, grove: Grove, counted: SplitStatistics, class_weights: np.ndarray, n_features: int) -> Grove:
-        def weighted(counts: np.ndarray) -> np.ndarray:
-            weights = counts[1:] * class_weights[:, None]
-            return np.vstack([counts[0], weights.sum(axis=0), weights])
-
-        found = SplitStatistics(weighted(counted.leaves), counted.keys, weighted(counted.sums))
-        return grove.grown(found, 2 * n_features, self.shape)
+    task_rows: int = 6_000
+
+    def fit_view(self, batches: Passes, data: TrainingData, view: View) -> Forest:
+        spark, columns = data.rows.sparkSession, view_columns(view)
+        levels = Levels.fit(batches, np.random.default_rng(self.seed).permutation(len(columns)), self.n_levels)
+        rule = GrowthRule(len(columns), data.class_weights(self.balanced), self.min_leaf_rows, self.max_depth)
+        with Passes(batches.batches.map(partial(self._bootstrapped, levels))) as passes:
+            growth = self._grow_tops(passes, rule)
+            tops = TreeTops(growth.trees, _bundle_firsts(growth, passes.batches.getNumPartitions()))
+            shared = spark.sparkContext.broadcast((tops, growth))
+            parcels = passes.batches.flatMap(lambda parcel: shared.value[0].dispatch(parcel))
+            bundles = parcels.groupByKey(len(tops.firsts) - 1).map(partial(_grow_bundle, rule, shared))
+            subtrees = checkpointed(spark.createDataFrame(bundles, "bundle int, is_parcel boolean, content binary"))
+        return Forest(data.bands, columns, data.width, self.n_trees, levels, tops, subtrees)
+
+    def _tree_seeds(self) -> np.ndarray:
+        """Two random numbers per tree: for its sample, and for its root."""
+        sequences = (np.random.SeedSequence([self.seed, tree]) for tree in range(self.n_trees))
+        return np.array([sequence.generate_state(2, np.uint64) for sequence in sequences]).T
+
+    def _bootstrapped(self, levels: Levels, batch: Batch) -> _Parcel:
+        """How often a tree's sample holds a row follows from the row's id."""
+        leading_bits = np.outer(batch.draws, self._tree_seeds()[0] | 1) >> (64 - _DRAW_BITS)
+        times = _TIMES_DRAWN[leading_bits.view(np.int64)]
+        rows, trees = np.nonzero(times)
+        sample = Sample(rows.astype(np.int32), times[rows, trees], trees.astype(np.int32))
+        return _Parcel(levels.apply(batch.features), batch.classes, sample)
+
+    def _grow_tops(self, passes: Passes, rule: GrowthRule) -> Growth:
+        """Split the roots, and then every leaf that is too large for a task."""
+
+        def measure(parcel: _Parcel, received: Growth) -> SplitStatistics:
+            return rule.statistics(received, *parcel.descended(received.trees))
+
+        zeros = np.zeros(self.n_trees, np.int64)
+        roots = OpenLeaves(np.arange(self.n_trees), self._tree_seeds()[1], zeros, zeros)
+        growth = Growth(Trees.leaves(self.n_trees), np.zeros((self.n_trees, 1 + len(rule.class_weights))), roots)
+        small = []
+        for step in count(1):
+            n_numbers = len(growth.open.nodes) * math.isqrt(rule.n_features) * self.n_levels * growth.counts.shape[1]
+            totals, splits = find_splits(passes, measure, rule.best_splits, growth, n_numbers)
+            growth = rule.grown(growth, totals, splits.best(1))
+            is_large = growth.counts[growth.open.nodes, 0] > self.task_rows
+            small.append(growth.open.take(~is_large))
+            if not is_large.any():
+                return growth._replace(open=OpenLeaves.joined(small))
+            growth = growth._replace(open=growth.open.take(is_large))
+            if step % _STORE_EVERY == 0:
+                passes.advance(partial(_Parcel.descended, trees=growth.trees))
+
+
+def _bundle_firsts(growth: Growth, n_tasks: int) -> np.ndarray:
+    """Cut the leaves into runs of about equally many rows: at least one run per task."""
+    sizes = growth.counts[growth.trees.columns < 0, 0]
+    n_bundles = max(n_tasks, math.ceil(sizes.sum() / _BUNDLE_ROWS))
+    cuts = np.searchsorted(np.cumsum(sizes), np.arange(1, n_bundles) * sizes.sum() / n_bundles, side="right")
+    return np.unique([0, *cuts, len(sizes)])
+
+
+def _grow_bundle(rule: GrowthRule, shared: Broadcast, delivery: tuple[int, Iterable[_Parcel]]) -> tuple:
+    (bundle, parcels), (tops, above) = delivery, shared.value
+    roots = tops.roots(bundle)
+    leaves = above.open.take(np.isin(above.open.nodes, roots))
+    leaves = leaves._replace(nodes=np.searchsorted(roots, leaves.nodes))
+    growth = Growth(Trees.leaves(len(roots)), above.counts[roots], leaves)
+    data, classes, sample = _Parcel.stacked(list(parcels))
+    while len(growth.open.nodes):
+        sample = sample.take(growth.open_numbers(sample) >= 0)
+        found = rule.statistics(growth, data, classes, sample)
+        growth = rule.grown(growth, found.totals, rule.best_splits(found))
+        sample = sample.descended(growth.trees, data)
+    votes = np.rint(rule.shares(growth) * _VOTE_PARTS).astype(np.int32)
+    return bundle, False, pickle.dumps((growth.trees, votes))
+
+
+def _dispatch_rows(
+    levels: Levels, tops: TreeTops, n_trees: int, columns: np.ndarray, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data = levels.apply(SparseRows.from_arrow(batch["features"], width).select(columns))
+        rows, trees = np.divmod(np.arange(batch.num_rows * n_trees, dtype=np.int32), n_trees)
+        everywhere = _Parcel(data, batch["_row"].to_numpy(), Sample(rows, np.ones(len(rows), np.uint8), trees))
+        for bundle, parcel in tops.dispatch(everywhere):
+            content = pickle.dumps(parcel)
+            yield pa.record_batch({"bundle": np.int32([bundle]), "is_parcel": [True], "content": [content]})
+
+
+def _vote(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads one bundle and then the parcels for it. No bundle is stored for trees that drew no paper."""
+    trees = None
+    for batch in batches:
+        for is_parcel, content in zip(batch["is_parcel"].to_pylist(), batch["content"]):
+            if not is_parcel:
+                trees, votes = pickle.loads(content.as_buffer())
+            elif trees is not None:
+                _, row_numbers, sample = pickle.loads(content.as_buffer()).descended(trees)
+                sums = group_sums(sample.rows, votes.take(sample.nodes, axis=1), len(row_numbers))
+                yield pa.record_batch([row_numbers, *sums.astype(np.int64)], ["_row", *names])

@@ -8,17 +8,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData, View, view_columns
 from impactband.models.descent import Descent
 from impactband.models.matrix import SparseRows, log_softmax, softmax
-from impactband.models.passes import Passes, add_each
+from impactband.models.passes import Passes
 from impactband.settings import SEED
 
 _BATCH_VALUES = 1_000_000
 
+# The first layer grows with the categories, so weights are in single precision and few steps are remembered.
+_REMEMBERED_STEPS = 4
+
 
 def _layers(point: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     """Views of a flat array as one matrix per layer: a line per input, and a last line of biases."""
@@ -27,11 +31,35 @@ def _layers(point: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
 
-def _loss_and_gradient(batch: Batch, point: np.ndarray, columns: np.ndarray, sizes: Sequence[int]) -> list:
-    """The batch's summed log loss, and its gradient by backpropagation."""
-    loss, gradient = 0.0, np.zeros(len(point))
-    layers, layer_gradients = _layers(point.astype(np.float32), sizes), _layers(gradient, sizes)
-    for rows, used, inputs in batch.features.select(columns).dense_pieces():
+class _Slope(NamedTuple):
+    """A summed log loss and its gradient: ``lines`` for the first-layer ``inputs`` that occur, and all the ``rest``."""
+
+    loss: float
+    inputs: np.ndarray
+    lines: np.ndarray
+    rest: np.ndarray
+
+    def merge(self, other: "_Slope") -> "_Slope":
+        inputs = np.union1d(self.inputs, other.inputs)
+        lines = np.zeros((len(inputs), self.lines.shape[1]), np.float32)
+        for part in (self, other):
+            lines[np.searchsorted(inputs, part.inputs)] += part.lines
+        return _Slope(self.loss + other.loss, inputs, lines, self.rest + other.rest)
+
+    def add_to(self, gradient: np.ndarray) -> None:
+        gradient[: -len(self.rest)].reshape(-1, self.lines.shape[1])[self.inputs] += self.lines
+        gradient[-len(self.rest) :] += self.rest
+
+
+def _slope(batch: Batch, point: np.ndarray, view: View, sizes: Sequence[int]) -> _Slope:
+    """Backpropagation through a network that has only the inputs which the batch uses."""
+    features = batch.features.select(view_columns(view))
+    occurring = np.unique(features.indices).astype(np.intp)
+    first, *later = _layers(point, sizes)
+    layers = [first[np.append(occurring, -1)], *later]
+    loss, gradient = 0.0, np.zeros(sum(layer.size for layer in layers))
+    layer_gradients = _layers(gradient, (len(occurring), *sizes[1:]))
+    for rows, used, inputs in features.select(occurring).dense_pieces():
         lines = [used] + [slice(-1)] * (len(layers) - 1)
         signals = [inputs]
         for layer, read in zip(layers, lines):
@@ -39,7 +67,7 @@ def _loss_and_gradient(batch: Batch, point: np.ndarray, columns: np.ndarray, siz
             signals.append(np.maximum(sums, 0))
         is_true = batch.classes[rows, None] == np.arange(sizes[-1])
         log_probabilities = log_softmax(sums.T).T
-        loss -= log_probabilities[is_true].sum(dtype=np.float64)
+        loss -= float(log_probabilities[is_true].sum(dtype=np.float64))
 
         slopes = np.exp(log_probabilities) - is_true
         for depth in reversed(range(len(layers))):
@@ -47,7 +75,8 @@ def _loss_and_gradient(batch: Batch, point: np.ndarray, columns: np.ndarray, siz
             layer_gradients[depth][-1] += slopes.sum(axis=0)
             if depth:
                 slopes = (slopes @ layers[depth][:-1].T) * (signals[depth] > 0)
-    return [loss, gradient]
+    input_lines = layer_gradients[0][:-1]
+    return _Slope(loss, occurring, input_lines.astype(np.float32), gradient[input_lines.size :])
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,20 +109,27 @@ class NeuralNetwork(Learner):
 
     def fit(self, data: TrainingData, views: Sequence[View]) -> list[NetworkClassifier]:
         with Passes(data.batches(_BATCH_VALUES)) as passes:
-            return [self._fit_columns(passes, data, view_columns(view)) for view in views]
+            return [self._fit_view(passes, data, view) for view in views]
 
-    def _fit_columns(self, passes: Passes, data: TrainingData, columns: np.ndarray) -> NetworkClassifier:
+    def _fit_view(self, passes: Passes, data: TrainingData, view: View) -> NetworkClassifier:
+        columns = view_columns(view)
         sizes = (len(columns), *self.hidden_layers, len(data.bands))
-        start, decays = np.zeros((2, sum((inputs + 1) * outputs for inputs, outputs in pairwise(sizes))))
-        random = np.random.default_rng(self.seed)
-        for layer, layer_decays in zip(_layers(start, sizes), _layers(decays, sizes)):
-            layer[:-1] = random.uniform(-1, 1, layer[:-1].shape) * np.sqrt(6 / sum(layer.shape))
-            layer_decays[:-1] = self.decay
-
-        descent = Descent(start, np.asarray, self.tolerance, first_step=1 / data.n_rows)
-        measure = partial(_loss_and_gradient, columns=columns, sizes=sizes)
+        descent = Descent(self._start(sizes), np.asarray, self.tolerance, 1 / data.n_rows, _REMEMBERED_STEPS)
+        measure = partial(_slope, view=view, sizes=sizes)
         while descent.evaluations < self.max_passes and not descent.converged:
             point = descent.proposal
-            loss, gradient = passes.total(measure, add_each, point, n_numbers=len(point))
-            descent.observe(loss + (decays * point * point).sum() / 2, gradient + decays * point)
+            gradient = point * self.decay
+            for layer in _layers(gradient, sizes):
+                layer[-1] = 0
+            penalty = float(np.einsum("i,i->", gradient, point, dtype=np.float64)) / 2
+            slope = passes.total(measure, _Slope.merge, point, n_numbers=len(point))
+            slope.add_to(gradient)
+            descent.observe(slope.loss + penalty, gradient)
         return NetworkClassifier(data.bands, columns, data.width, tuple(_layers(descent.point, sizes)))
+
+    def _start(self, sizes: Sequence[int]) -> np.ndarray:
+        start = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in pairwise(sizes)), np.float32)
+        random = np.random.default_rng(self.seed)
+        for layer in _layers(start, sizes):
+            layer[:-1] = random.uniform(-1, 1, layer[:-1].shape) * np.sqrt(6 / sum(layer.shape))
+        return start

@@ -3,20 +3,20 @@
 Tasks receive the current model and send back sums whose size follows the model, never the rows.
 """
 
-import gc
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
 from typing import Any
 
-import numpy as np
 from pyspark import RDD, Broadcast, StorageLevel
 
 # What one pass may fetch from the executors: this many partial results, and this many numbers in them.
 _FETCHED_RESULTS = 32
 _FETCHED_NUMBERS = 64_000_000
 
+# A measurement of more numbers than this is merged and decided on in parts.
+_PART_NUMBERS = 1_000_000
+
 # Batches are written to the shared checkpoint folder this often, so that a loss replays few steps.
 _STEPS_PER_CHECKPOINT = 12
 
@@ -28,20 +28,6 @@ def add_each(left: Sequence, right: Sequence) -> list:
     return [one + other for one, other in zip(left, right, strict=True)]
 
 
-@cache
-def _settle_worker() -> None:
-    """Tune a Python worker, once, for many short tasks over large arrays."""
-    # PySpark collects garbage after every task, and scanning the imported modules outlasts a short pass.
-    gc.freeze()
-    # Once a large block has been freed, glibc reuses memory for smaller ones instead of mapping new pages.
-    np.empty(30 * 2**20, dtype=np.uint8)
-
-
-def _received(shared: Broadcast) -> Any:
-    _settle_worker()
-    return shared.value
-
-
 class Passes:
     """Keeps ``batches`` on the executors while in use. Lost ones are rebuilt from their lineage."""
 
@@ -65,34 +51,37 @@ class Passes:
         fan_in = max(2, min(_FETCHED_RESULTS, _FETCHED_NUMBERS // n_numbers))
         depth = max(1, math.ceil(math.log(self.batches.getNumPartitions(), fan_in)))
         with self._one_pass(model) as shared:
-            return self.batches.map(lambda batch: measure(batch, _received(shared))).treeReduce(merge, depth)
+            return self.batches.map(lambda batch: measure(batch, shared.value)).treeReduce(merge, depth)
 
-    def decide_each(
+    def decide_in_parts(
         self,
-        measure: Callable[[Any, Mapping], Iterable[tuple[int, Any]]],
+        measure: Callable[[Any, Any], Any],
+        cut: Callable[[Any, int], Iterable],
         merge: Merge,
-        decide: Callable[[Any, Any], Any],
-        models: Mapping[int, Any],
+        decide: Callable[[Any], Any],
+        model: Any,
         n_numbers: int,
-    ) -> dict[int, Any]:
-        """``decide(model, merged measurements)`` for each of several numbered models.
+    ) -> list:
+        """``decide`` on each part of the merged measurements, which hold about ``n_numbers`` numbers.
 
-        The measurements hold at most ``n_numbers`` numbers in all. Unless that is few, they are shuffled
-        by model and decided on where they meet, so that only the decisions are fetched.
+        A small measurement is one part. A larger one is ``cut`` into parts that different tasks merge and decide on,
+        and only the decisions are fetched. With many batches, merging takes two steps, so no task hears from all.
         """
+        if n_numbers <= _PART_NUMBERS:
+            return [decide(self.total(measure, merge, model, max(1, n_numbers)))]
         n_tasks = self.batches.getNumPartitions()
-        if n_numbers * min(n_tasks, _FETCHED_RESULTS) <= _FETCHED_NUMBERS:
-            totals = self.total(
-                lambda batch, received: dict(measure(batch, received)),
-                lambda one, other: {number: merge(one[number], other[number]) for number in one},
-                models,
-            )
-            return {number: decide(models[number], found) for number, found in totals.items()}
-
-        with self._one_pass(models) as shared:
-            measured = self.batches.flatMap(lambda batch: measure(batch, _received(shared)))
-            merged = measured.reduceByKey(merge, min(len(models), n_tasks))
-            return merged.map(lambda found: (found[0], decide(_received(shared)[found[0]], found[1]))).collectAsMap()
+        n_parts = min(n_tasks, math.ceil(n_numbers / _PART_NUMBERS))
+        n_groups = math.isqrt(n_tasks) if n_tasks > _FETCHED_RESULTS else 1
+
+        def measure_parts(task: int, batches: Iterable) -> Iterator[tuple[int, Any]]:
+            for batch in batches:
+                yield from enumerate(cut(measure(batch, shared.value), n_parts), task % n_groups * n_parts)
+
+        with self._one_pass(model) as shared:
+            merged = self.batches.mapPartitionsWithIndex(measure_parts).reduceByKey(merge, n_groups * n_parts)
+            if n_groups > 1:
+                merged = merged.map(lambda found: (found[0] % n_parts, found[1])).reduceByKey(merge, n_parts)
+            return merged.values().map(decide).collect()
 
     def advance(self, step: Callable[[Any], Any]) -> None:
         """Replace every batch by ``step(batch)`` from the next pass on, so that work is done only once."""

@@ -1,232 +1,138 @@
-"""Decision trees on sparse features, grown one depth per pass from summed statistics.
+"""Decision trees over levelled sparse rows, and the summed statistics from which their splits are chosen.
 
-Spark ML's trees store a bin for every feature of every row, which for titles is 100,000 numbers where
-200 are not zero. Here a split moves the rows whose value reaches some level to a new leaf and leaves
-all others, the zeros among them, where they are. Only stored values are ever touched.
-
-Each task sums the statistics of its own rows and Spark merges them, so every tree sees all papers.
+A split moves the rows that reach some level of one column to its second child and leaves all others, the zeros
+among them, in its first. So only stored values are ever summed.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from impactband.models.base import Batch, TrainingData
-from impactband.models.matrix import SparseRows
-from impactband.models.passes import Passes
+from impactband.models.levels import MOST_LEVELS, LevelRows
 
-# The size of a value is rounded up to one of at most this many equal levels per feature.
-LEVELS = 32
-_FEWEST_LEVELS = 2
+_LEAST_GAIN = 1e-9
 
-# Sums what the rows at some places (tree * n_rows + row) contribute, into a given number of groups.
+# Sums what some of the rows at hand contribute, into a given number of groups. The first line counts rows.
 SumRows = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 
-def feature_levels(passes: Passes, data: TrainingData) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature's number of levels, which follows the share of rows that have it, and their step."""
+class Trees(NamedTuple):
+    """The nodes of several trees. A leaf has the column -1; any other node's two children follow each other."""
 
-    def extent(batch: Batch, _: None) -> tuple[np.ndarray, np.ndarray]:
-        largest = np.zeros(batch.features.width)
-        np.maximum.at(largest, batch.features.indices, np.abs(batch.features.values))
-        return largest, np.bincount(batch.features.indices, minlength=len(largest))
+    columns: np.ndarray
+    levels: np.ndarray
+    children: np.ndarray
 
-    largest, n_stored = passes.total(
-        extent, lambda one, other: (np.maximum(one[0], other[0]), one[1] + other[1]), n_numbers=2 * data.width
-    )
-    n_levels = np.maximum(np.ceil(LEVELS * n_stored / data.n_rows), _FEWEST_LEVELS)
-    return n_levels.astype(int), np.where(largest > 0, largest, 1) / n_levels
+    @classmethod
+    def leaves(cls, count: int) -> "Trees":
+        return cls(np.full(count, -1), np.zeros(count, np.uint8), np.zeros(count, np.int32))
 
+    @classmethod
+    def side_by_side(cls, parts: Sequence["Trees"]) -> tuple["Trees", np.ndarray]:
+        """All nodes of ``parts``, and the number that each part's first node has among them."""
+        firsts = np.cumsum([0, *(part.n_nodes for part in parts[:-1])])
+        moved = [part._replace(children=part.children + first) for part, first in zip(parts, firsts)]
+        return cls(*map(np.concatenate, zip(*moved))), firsts
 
-def _columns_and_levels(features: SparseRows, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature ``f`` has column ``2f`` where it is positive and ``2f + 1`` where negative. Zero has level 0."""
-    levels = np.minimum(np.ceil(np.abs(features.values) / steps[features.indices]), LEVELS)
-    return 2 * features.indices.astype(np.int32) + (features.values < 0), levels.astype(np.uint8)
+    @property
+    def n_nodes(self) -> int:
+        return len(self.columns)
 
+    def split(self, nodes: np.ndarray, splits: "Splits") -> "Trees":
+        """Add two children for each of ``nodes`` in turn. A node may be a child that an earlier one adds."""
+        grown = Trees(*map(np.concatenate, zip(self, Trees.leaves(2 * len(nodes)))))
+        grown.columns[nodes], grown.levels[nodes] = splits.columns, splits.levels
+        grown.children[nodes] = np.arange(self.n_nodes, grown.n_nodes, 2)
+        return grown
 
-def alike_rows(features: SparseRows, steps: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """One row for each group of rows that no split can tell apart, and every row's group."""
-    columns, levels = _columns_and_levels(features, steps)
-    codes = columns * (LEVELS + 1) + levels
-    starts = np.append(0, np.cumsum(features.lengths)) * codes.itemsize
-    spelt = pa.Array.from_buffers(pa.large_binary(), len(features), [None, pa.py_buffer(starts), pa.py_buffer(codes)])
-    group = spelt.dictionary_encode().indices.to_numpy()
-    is_first = np.diff(np.maximum.accumulate(group), prepend=-1) > 0
-    return features.where(is_first), group
+    def descend(self, data: LevelRows, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaves that ``rows`` reach from ``nodes``."""
+        nodes, moving = nodes.copy(), np.flatnonzero(self.columns[nodes] >= 0)
+        while len(moving):
+            at = nodes[moving]
+            nodes[moving] = at = self.children[at] + (data.level_at(rows[moving], self.columns[at]) >= self.levels[at])
+            moving = moving[self.columns[at] >= 0]
+        return nodes
 
 
-class LevelColumns(NamedTuple):
-    """The rows and levels, counted from 0, of a batch's non-zero values, column after column."""
+class Splits(NamedTuple):
+    """Possible splits of numbered leaves. ``moved`` has a line per split: the sums of the rows that it moves."""
 
-    n_rows: int
-    starts: np.ndarray
-    rows: np.ndarray
+    leaves: np.ndarray
+    columns: np.ndarray
     levels: np.ndarray
+    gains: np.ndarray
+    moved: np.ndarray
 
     @classmethod
-    def of(cls, features: SparseRows, steps: np.ndarray) -> "LevelColumns":
-        columns, levels = _columns_and_levels(features, steps)
-        order = np.flatnonzero(levels)
-        order = order[np.argsort(columns[order])]
-        starts = np.searchsorted(columns[order], np.arange(2 * features.width + 1)).astype(np.int32)
-        return cls(len(features), starts, features.row_numbers()[order], levels[order] - 1)
+    def joined(cls, parts: Sequence["Splits"]) -> "Splits":
+        return cls(*map(np.concatenate, zip(*parts)))
 
-    @property
-    def n_columns(self) -> int:
-        return len(self.starts) - 1
+    def take(self, picks: np.ndarray) -> "Splits":
+        return Splits(*(part[picks] for part in self))
 
-    def entries(self, trees: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For pairs of a tree and a column: the place, column and level of every stored value."""
-        ends = self.starts[columns + 1]
-        sizes = ends - self.starts[columns]
-        stored = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
-        places = np.repeat(trees * self.n_rows, sizes) + self.rows[stored]
-        return places, np.repeat(columns, sizes), self.levels[stored]
+    def best(self, count: int) -> "Splits":
+        """Leaf by leaf, the ``count`` splits of highest gain. Ties go to the lower column."""
+        ordered = self.take(np.lexsort((self.columns, -self.gains, self.leaves)))
+        return ordered.take(rank_in_run(ordered.leaves) < count)
 
 
-class SplitStatistics(NamedTuple):
-    """Sums over rows: ``leaves`` per leaf, and ``sums`` per leaf, column and level, which ``keys`` encode.
+def rank_in_run(ordered: np.ndarray) -> np.ndarray:
+    """How many equal values stand before each one of a sorted array."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
 
-    To choose splits from them, the lines of both must be: rows, weight, and a weighted target per class.
-    """
 
-    leaves: np.ndarray
+class SplitStatistics(NamedTuple):
+    """Sums over rows: ``totals`` per leaf, and ``sums`` per leaf, column and level, which sorted ``keys`` encode."""
+
+    n_columns: int
+    totals: np.ndarray
     keys: np.ndarray
     sums: np.ndarray
 
-    def merge(self, other: "SplitStatistics") -> "SplitStatistics":
-        both = np.concatenate([self.keys, other.keys])
-        # Both halves are sorted already, which a stable sort makes use of.
-        order = np.argsort(both, kind="stable")
-        is_new = np.diff(both[order], prepend=-1) > 0
-        group = np.empty_like(order)
-        group[order] = np.cumsum(is_new) - 1
-        sums = group_sums(group, np.hstack([self.sums, other.sums]), is_new.sum())
-        return SplitStatistics(self.leaves + other.leaves, both[order[is_new]], sums)
+    @classmethod
+    def of(
+        cls, n_columns: int, leaves: np.ndarray, n_leaves: int, entries: Sequence[np.ndarray], sum_rows: SumRows
+    ) -> "SplitStatistics":
+        """Sum rows that lie in ``leaves``, for the splits on the ``entries`` that :class:`LevelRows` gave for them."""
+        places, columns, levels = entries
+        keys = (leaves[places] * np.int64(n_columns) + columns) * (MOST_LEVELS + 1) + levels
+        keys, group = np.unique(keys, return_inverse=True)
+        totals = sum_rows(np.arange(len(leaves)), leaves, n_leaves)
+        return cls(n_columns, totals, keys, sum_rows(places, group, len(keys)))
+
+    def merge(self, *others: "SplitStatistics") -> "SplitStatistics":
+        _, totals, keys, sums = zip(self, *others)
+        keys, group = np.unique(np.concatenate(keys), return_inverse=True)
+        return SplitStatistics(self.n_columns, sum(totals), keys, group_sums(group, np.hstack(sums), len(keys)))
+
+    def parts(self, count: int) -> Iterator["SplitStatistics"]:
+        """Deal the pairs of leaf and column out evenly. Each part has all that is needed to judge its splits."""
+        pairs = (self.keys // (MOST_LEVELS + 1)).astype(np.uint64)
+        numbers = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(count)
+        order = np.argsort(numbers, kind="stable")
+        for picks in np.split(order, np.searchsorted(numbers[order], np.arange(1, count))):
+            yield self._replace(keys=self.keys[picks], sums=self.sums.take(picks, axis=1))
+
+    def splits(self, merit: Callable[[np.ndarray], np.ndarray], min_leaf_rows: int, per_leaf: int = 1) -> Splits:
+        """Each leaf's best splits on ``per_leaf`` different columns. A split gains the merit that it adds."""
+        pairs, levels = np.divmod(self.keys, MOST_LEVELS + 1)
+        running = np.cumsum(self.sums, axis=1)
+        moved = running.take(np.searchsorted(pairs, pairs, side="right") - 1, axis=1) - running + self.sums
+        leaves, columns = np.divmod(pairs, self.n_columns)
+
+        allowed = np.flatnonzero(np.minimum(moved[0], self.totals[0][leaves] - moved[0]) >= min_leaf_rows)
+        leaves, moved = leaves[allowed], moved.take(allowed, axis=1)
+        gains = merit(moved) + merit(self.totals.take(leaves, axis=1) - moved) - merit(self.totals)[leaves]
+        rivals = np.cumsum(np.diff(leaves if per_leaf == 1 else pairs[allowed], prepend=-1) != 0)
+        highest = np.full(len(rivals) + 1, _LEAST_GAIN)
+        np.maximum.at(highest, rivals, gains)
+        winners = np.flatnonzero(gains == highest[rivals])
+        winners = winners[np.diff(rivals[winners], prepend=-1) != 0]
+        return Splits(leaves, columns[allowed], levels[allowed], gains, moved.T).take(winners).best(per_leaf)
 
 
-def group_sums(group: np.ndarray, amounts: Iterable[np.ndarray], n_groups: int) -> np.ndarray:
+def group_sums(group: np.ndarray, amounts: Sequence[np.ndarray], n_groups: int) -> np.ndarray:
     """Sum every line of ``amounts`` by ``group``."""
     return np.array([np.bincount(group, line, n_groups) for line in amounts], dtype=np.float64)
-
-
-def _purity(sums: np.ndarray) -> np.ndarray:
-    """Rises as the targets' weighted variance falls. For class indicators this is the Gini criterion."""
-    return np.einsum("ij,ij->j", sums[2:], sums[2:]) / np.maximum(sums[1], 1e-12)
-
-
-class TreeShape(NamedTuple):
-    """Limits on one tree. ``max_leaves`` also bounds the size of the model that tasks receive."""
-
-    max_depth: int
-    max_leaves: int
-    min_leaf_rows: int
-
-    def most_statistics(self, n_levels: int, n_classes: int) -> int:
-        """A bound on the numbers in a tree's :class:`SplitStatistics`, given its candidates' levels in all."""
-        return self.max_leaves * 2 * n_levels * (n_classes + 3)
-
-
-@dataclass(frozen=True, eq=False)
-class Grove:
-    """Some trees that grow in step. Their roots are the first leaves, and each split adds the next one.
-
-    The lines of ``splits`` are depth, tree, leaf, column and level. Leaves that are ``closed`` were found
-    pure or too small to split. ``values`` has every leaf's mean targets once the trees are finished.
-    """
-
-    n_trees: int = 1
-    depth: int = 0
-    splits: np.ndarray = field(default_factory=lambda: np.zeros((5, 0), dtype=np.int32))
-    closed: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=bool))
-    values: np.ndarray | None = None
-
-    @property
-    def n_leaves(self) -> int:
-        return self.n_trees + self.splits.shape[1]
-
-    @property
-    def _tree_of_leaf(self) -> np.ndarray:
-        return np.concatenate([np.arange(self.n_trees), self.splits[1]])
-
-    @property
-    def _is_open(self) -> np.ndarray:
-        return np.concatenate([~self.closed, np.ones(self.n_leaves - len(self.closed), dtype=bool)])
-
-    def room(self, shape: TreeShape) -> np.ndarray:
-        """How many leaves each tree can gain at this depth."""
-        n_open, n_leaves = (np.bincount(self._tree_of_leaf, weights) for weights in (self._is_open, None))
-        return np.minimum(n_open, shape.max_leaves - n_leaves) * (self.depth < shape.max_depth)
-
-    def leaves_of(self, data: LevelColumns, known: np.ndarray | None = None, known_depth: int = 0) -> np.ndarray:
-        """The leaf at every place, continuing from the leaves ``known`` at an earlier depth."""
-        leaves = np.repeat(np.arange(self.n_trees), data.n_rows) if known is None else known.astype(np.intp)
-        bounds = np.searchsorted(self.splits[0], np.arange(known_depth, self.depth + 1))
-        for first, end in zip(bounds, bounds[1:]):
-            _, trees, split_leaves, split_columns, split_levels = self.splits[:, first:end].astype(np.intp)
-            column_of_leaf, split_of_leaf = np.full((2, self.n_leaves), -1)
-            column_of_leaf[split_leaves], split_of_leaf[split_leaves] = split_columns, np.arange(end - first)
-            pairs = np.unique(trees * data.n_columns + split_columns)
-            places, columns, levels = data.entries(*np.divmod(pairs, data.n_columns))
-            tested = np.flatnonzero(column_of_leaf[leaves[places]] == columns)
-            places = places[tested]
-            split = split_of_leaf[leaves[places]]
-            moves = levels[tested] >= split_levels[split]
-            leaves[places[moves]] = self.n_trees + first + split[moves]
-        return leaves
-
-    def statistics(
-        self,
-        data: LevelColumns,
-        leaves: np.ndarray,
-        candidates: Sequence[np.ndarray],
-        taking_part: np.ndarray,
-        sum_rows: SumRows,
-    ) -> SplitStatistics:
-        """Sum the places ``taking_part`` for every split on each tree's ``candidates`` columns."""
-        trees = np.repeat(np.arange(self.n_trees), [len(columns) for columns in candidates])
-        places, columns, levels = data.entries(trees, np.concatenate(candidates))
-        used, everyone = np.flatnonzero((taking_part & self._is_open[leaves])[places]), np.flatnonzero(taking_part)
-        places = places[used]
-        keys = (leaves[places] * data.n_columns + columns[used]) * LEVELS + levels[used]
-        keys, group = np.unique(keys, return_inverse=True)
-        totals = sum_rows(everyone, leaves[everyone], self.n_leaves).astype(np.float64)
-        return SplitStatistics(totals, keys, sum_rows(places, group, len(keys)))
-
-    def grown(self, found: SplitStatistics, n_columns: int, shape: TreeShape) -> "Grove":
-        """One depth deeper, with every leaf's best split; or finished, if the trees may not grow."""
-        if not self.room(shape).any():
-            return replace(self, values=found.leaves[2:] / np.maximum(found.leaves[1], 1e-12))
-        cells = found.keys // LEVELS
-        leaves = cells // n_columns
-        running = np.cumsum(found.sums, axis=1)
-        moved = running.take(np.searchsorted(cells, cells, side="right") - 1, axis=1) - running + found.sums
-        enough = np.minimum(moved[0], found.leaves[0][leaves] - moved[0]) >= shape.min_leaf_rows
-
-        allowed = np.flatnonzero(enough)
-        leaves, moved = leaves[allowed], moved.take(allowed, axis=1)
-        gains = _purity(moved) + _purity(found.leaves.take(leaves, axis=1) - moved) - _purity(found.leaves)[leaves]
-        best_gains = np.full(self.n_leaves, 1e-9)
-        np.maximum.at(best_gains, leaves, gains)
-        best = np.flatnonzero(gains == best_gains[leaves])
-        best = best[np.unique(leaves[best], return_index=True)[1]]
-        grown = self._with_splits(found.keys[allowed[best]], gains[best], n_columns, self.room(shape))
-        n_rows, weight, *targets = found.leaves
-        return replace(grown, closed=(n_rows < 2 * shape.min_leaf_rows) | (np.max(targets, axis=0) >= weight))
-
-    def _with_splits(self, keys: np.ndarray, gains: np.ndarray, n_columns: int, room: np.ndarray) -> "Grove":
-        """Add splits, those of higher gain first, as far as each tree has room."""
-        leaves, columns = np.divmod(keys // LEVELS, n_columns)
-        trees = self._tree_of_leaf[leaves]
-        added = np.array([np.full(len(keys), self.depth), trees, leaves, columns, keys % LEVELS], dtype=np.int32)
-        added = added[:, np.lexsort((-gains, trees))]
-        rank_in_tree = np.arange(len(keys)) - np.searchsorted(added[1], added[1])
-        has_room = rank_in_tree < room[added[1]]
-        return replace(self, depth=self.depth + 1, splits=np.hstack([self.splits, added[:, has_room]]))
-
-    def predict(self, data: LevelColumns) -> np.ndarray:
-        """Every row's leaf values summed over the trees, one line per class."""
-        return self.values.take(self.leaves_of(data).reshape(self.n_trees, data.n_rows), axis=1).sum(axis=1)

@@ -6,6 +6,7 @@ The folder that holds the sample tables (``sf0.001``, ``sf0.01``, ``sf0.1``) is
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
 
 from impactband.session import build_session
@@ -25,16 +26,28 @@ def spark():
     return session
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Tables of 20,000 papers."""
+    return _sample_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables of 2,000 papers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """Tables of 200 papers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +70,21 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("data"), **rows)
 
 
+@pytest.fixture
+def matrix():
+    """Small whole numbers of both signs, mostly zero, with empty rows at both ends."""
+    random = np.random.default_rng(3)
+    values = random.integers(-4, 5, (600, 6)) * (random.random((600, 6)) < 0.5)
+    values[[0, -1]] = 0
+    return values.astype(float)
+
+
+@pytest.fixture
+def classes(matrix):
+    """Three classes that only an interaction of two features separates."""
+    return np.where(matrix[:, 0] <= -2, 2, (matrix[:, 1] > 0) ^ (matrix[:, 2] > 0))
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

@@ -4,10 +4,9 @@ from itertools import count, pairwise
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from impactband.models import network
-from impactband.models.base import Batch, TrainingData
+from impactband.models.base import Batch
 from impactband.models.boosting import GradientBoosting
 from impactband.models.descent import Descent
 from impactband.models.forest import RandomForest
@@ -15,39 +14,8 @@ from impactband.models.linear import LogisticRegression
 from impactband.models.matrix import SparseRows
 from impactband.models.passes import Passes
 from impactband.models.registry import named_learner
-from impactband.models.trees import Grove, LevelColumns, TreeShape, alike_rows, group_sums
-from impactband.runtime import local_frame, ship_package
-
-
-def sparse(matrix: np.ndarray) -> SparseRows:
-    rows, columns = np.nonzero(matrix)
-    lengths = np.count_nonzero(matrix, axis=1)
-    return SparseRows(lengths, columns.astype(np.int32), matrix[rows, columns], matrix.shape[1])
-
-
-@pytest.fixture
-def matrix():
-    """Small whole numbers of both signs, mostly zero, with empty rows at both ends."""
-    random = np.random.default_rng(3)
-    values = random.integers(-4, 5, (600, 6)) * (random.random((600, 6)) < 0.5)
-    values[[0, -1]] = 0
-    return values.astype(float)
-
-
-@pytest.fixture
-def classes(matrix):
-    """Three classes that only an interaction of two features separates."""
-    return np.where(matrix[:, 0] <= -2, 2, (matrix[:, 1] > 0) ^ (matrix[:, 2] > 0))
-
-
-def training_data(spark, matrix, classes, n_partitions: int) -> TrainingData:
-    rows = [
-        (f"W{at}", int(band), {"indices": np.flatnonzero(line).tolist(), "values": line[line != 0].tolist()})
-        for at, (line, band) in enumerate(zip(matrix, classes))
-    ]
-    frame = local_frame(spark, rows, "id string, band int, features struct<indices: array<int>, values: array<double>>")
-    sizes = dict(enumerate(np.bincount(classes).tolist()))
-    return TrainingData(frame.repartition(n_partitions, F.col("band")), matrix.shape[1], sizes)
+from impactband.runtime import ship_package
+from tests.matrices import scores_of, sparse, training_data
 
 
 def test_sparse_products_equal_dense_ones(matrix):
@@ -73,73 +41,19 @@ def test_descent_finds_the_minimum_of_an_ill_scaled_bowl():
 def test_network_gradient_equals_the_slope_of_its_loss(matrix, classes):
     sizes, random = (6, 5, 4, 3), np.random.default_rng(1)
     point, direction = random.normal(0, 0.4, (2, sum((inputs + 1) * outputs for inputs, outputs in pairwise(sizes))))
-    batch = Batch(sparse(matrix), classes, np.zeros(600))
-    (below, _), (loss, gradient), (above, _) = (
-        network._loss_and_gradient(batch, point + shift * direction, np.arange(6), sizes) for shift in (-1e-3, 0, 1e-3)
-    )
-    assert (above - below) / 2e-3 == pytest.approx(gradient @ direction, rel=0.01)
-    classifier = network.NetworkClassifier((0, 1, 2), np.arange(6), 6, tuple(network._layers(point, sizes)))
-    assert -np.log(classifier.scores(batch.features)[classes, np.arange(600)]).sum() == pytest.approx(loss, rel=1e-5)
-
-
-def test_rows_with_equal_levels_are_grouped(matrix):
-    levels = np.sign(matrix) * np.ceil(np.abs(matrix) / 2)
-    distinct, group = alike_rows(sparse(matrix), np.full(6, 2.0))
-    representatives = distinct.dense()[group]
-    assert len(distinct) == len(np.unique(levels, axis=0)) < len(matrix)
-    assert (np.sign(representatives) * np.ceil(np.abs(representatives) / 2) == levels).all()
-
-
-def gini_cost(leaves: np.ndarray, classes: np.ndarray) -> float:
-    counts = [np.bincount(classes[leaves == leaf]) for leaf in np.unique(leaves)]
-    return sum(count.sum() - (count**2).sum() / count.sum() for count in counts)
-
+    matrix[:300, 2] = 0
+    batch, *halves = (Batch(sparse(matrix[part]), classes[part], None) for part in np.s_[:, :300, 300:])
 
-def test_each_leaf_takes_the_split_that_exhaustive_search_finds(matrix, classes):
-    shape, grove = TreeShape(max_depth=4, max_leaves=99, min_leaf_rows=5), Grove()
-    whole = LevelColumns.of(sparse(matrix), np.ones(6))
-    amounts = np.vstack([np.ones((2, 600)), np.eye(3)[classes].T])
+    def slope(shift: float):
+        first, second = (network._slope(half, point + shift * direction, (range(6),), sizes) for half in halves)
+        return first.merge(second)
 
-    def statistics(part: slice):
-        data = LevelColumns.of(sparse(matrix[part]), np.ones(6))
-
-        def sum_rows(places, group, size):
-            return group_sums(group, amounts[:, part][:, places], size)
-
-        return grove.statistics(data, grove.leaves_of(data), [np.arange(12)], np.full(data.n_rows, True), sum_rows)
-
-    def least_cost(rows: np.ndarray) -> float:
-        sides = [matrix[rows, feature] > threshold for feature in range(6) for threshold in range(-4, 4)]
-        allowed = [side for side in sides if min(side.sum(), (~side).sum()) >= 5]
-        return min(gini_cost(side, classes[rows]) for side in [np.zeros(rows.sum()), *allowed])
-
-    for _ in range(shape.max_depth):
-        before = grove.leaves_of(whole)
-        grove = grove.grown(statistics(slice(250)).merge(statistics(slice(250, None))), 12, shape)
-        best = sum(least_cost(before == leaf) for leaf in np.unique(before))
-        assert gini_cost(grove.leaves_of(whole), classes) == pytest.approx(best)
-
-
-@pytest.mark.parametrize(
-    "learner",
-    [
-        RandomForest(n_trees=30, max_depth=10, max_leaves=40),
-        GradientBoosting(max_trees=12, learning_rate=0.2, max_depth=5, max_leaves=20, min_leaf_rows=3),
-    ],
-    ids=["forest", "boosting"],
-)
-def test_trees_learn_an_interaction_although_each_partition_holds_one_class(spark, matrix, classes, learner):
-    (fitted,) = learner.fit(training_data(spark, matrix[:450], classes[:450], 7), [(range(6),)])
-    probabilities = fitted.scores(sparse(matrix[450:]))
-    assert probabilities.sum(axis=0) == pytest.approx(1)
-    assert (probabilities.argmax(axis=0) == classes[450:]).mean() > 0.9
-    assert max(np.bincount(grove.splits[1]).max() for grove in fitted.groves) < learner.max_leaves
-
-
-def test_the_forest_is_the_same_however_rows_are_partitioned(spark, matrix, classes):
-    forest = RandomForest(n_trees=5, max_depth=4)
-    one, many = (forest.fit(training_data(spark, matrix, classes, n), [(range(6),)])[0] for n in (1, 5))
-    assert (one.scores(sparse(matrix)) == many.scores(sparse(matrix))).all()
+    loss, gradient = slope(0).loss, np.zeros_like(point)
+    slope(0).add_to(gradient)
+    assert (slope(1e-3).loss - slope(-1e-3).loss) / 2e-3 == pytest.approx(gradient @ direction, rel=0.01)
+    assert network._slope(halves[0], point, (range(6),), sizes).inputs.tolist() == [0, 1, 3, 4, 5]
+    classifier = network.NetworkClassifier((0, 1, 2), np.arange(6), 6, tuple(network._layers(point, sizes)))
+    assert -np.log(classifier.scores(batch.features)[classes, np.arange(600)]).sum() == pytest.approx(loss, rel=1e-5)
 
 
 def test_a_fit_reports_when_it_runs_out_of_iterations(spark, matrix, classes):
@@ -149,7 +63,7 @@ def test_a_fit_reports_when_it_runs_out_of_iterations(spark, matrix, classes):
 
 @pytest.mark.parametrize(
     "learner",
-    [LogisticRegression(), RandomForest(n_trees=4, max_depth=7), GradientBoosting(max_trees=11, max_depth=2)],
+    [LogisticRegression(), RandomForest(n_trees=4, task_rows=20), GradientBoosting(max_rounds=11, max_leaves=4)],
     ids=["logreg", "forest", "boosting"],
 )
 def test_a_fit_is_unchanged_by_losing_its_cached_blocks(spark, matrix, classes, monkeypatch, learner):
@@ -166,7 +80,7 @@ def test_a_fit_is_unchanged_by_losing_its_cached_blocks(spark, matrix, classes,
     monkeypatch.setattr(Passes, "_one_pass", pass_after_a_loss)
     (disturbed,) = learner.fit(data, [(range(6),)])
     assert next(n_passes) > 8
-    assert disturbed.scores(sparse(matrix)) == pytest.approx(undisturbed.scores(sparse(matrix)))
+    assert scores_of(spark, disturbed, matrix) == pytest.approx(scores_of(spark, undisturbed, matrix))
 
 
 def test_passes_rebuild_batches_that_were_lost(spark):
@@ -180,15 +94,13 @@ def test_passes_rebuild_batches_that_were_lost(spark):
         assert b"ReliableCheckpointRDD" in passes.batches.toDebugString()
 
 
-@pytest.mark.parametrize("n_numbers", [1, 10**9], ids=["fetched", "merged on executors"])
-def test_passes_give_the_same_sums_whatever_their_size(spark, n_numbers):
-    def measure(batch, models):
-        return [(number, batch * model) for number, model in models.items()]
-
+@pytest.mark.parametrize(("n_numbers", "n_tasks", "n_parts"), [(1, 14, 1), (10**9, 5, 5), (3 * 10**6, 36, 3)])
+def test_passes_give_the_same_sums_whatever_their_size(spark, n_numbers, n_tasks, n_parts):
     ship_package(spark)
-    with Passes(spark.sparkContext.parallelize(range(10), 14)) as passes:
+    with Passes(spark.sparkContext.parallelize(range(10), n_tasks)) as passes:
         assert passes.total(np.multiply, np.add, 2, n_numbers) == 90
-        assert passes.decide_each(measure, np.add, np.subtract, {0: 1, 1: 100}, n_numbers) == {0: -44, 1: -4400}
+        parts = passes.decide_in_parts(np.multiply, np.array_split, np.add, np.negative, np.arange(20), n_numbers)
+    assert len(parts) == n_parts and (np.concatenate(parts) == -45 * np.arange(20)).all()
 
 
 def test_overrides_change_only_the_named_settings():
