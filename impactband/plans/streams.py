@@ -1,7 +1,8 @@
 """Jobs that read a table as a stream and return the state it leaves.
 
 Run again with the same ``out_dir``, a job resumes where it stopped and reads only new files. With
-``poll_seconds`` it keeps watching the table's folder instead of returning.
+``poll_seconds`` it keeps watching the table's folder instead of returning. ``files_per_batch``
+bounds how many files one batch takes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,38 +16,55 @@ from impactband.streaming.landing import replay_table
 
 
 def stream_ingest_replies(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    poll_seconds: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ingest reply pages as they land into one paper table, the first copy of each work winning."""
     out_dir = output_folder(spark, out_dir)
-    stream, subfields = replay_table(spark, data_dir, "api_replies", out_dir), read_table(spark, data_dir, "subfields")
+    stream = replay_table(spark, data_dir, "api_replies", out_dir, files_per_batch)
+    subfields = read_table(spark, data_dir, "subfields")
     return papers.ingest_replies(stream, subfields, f"{out_dir}/streams/replies", poll_seconds)
 
 
 def stream_upsert_works(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    poll_seconds: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each work's target and band current as new and repeated fetches arrive."""
     out_dir = output_folder(spark, out_dir)
-    stream = replay_table(spark, data_dir, "raw_works", out_dir)
+    stream = replay_table(spark, data_dir, "raw_works", out_dir, files_per_batch)
     return papers.upsert_works(stream, f"{out_dir}/streams/works", poll_seconds)
 
 
 def stream_year_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    poll_seconds: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch the target per pull and year while pulls are landing, to catch a broken target early."""
     out_dir = output_folder(spark, out_dir)
-    stream = replay_table(spark, data_dir, "stratum_rows", out_dir)
+    stream = replay_table(spark, data_dir, "stratum_rows", out_dir, files_per_batch)
     return monitors.monitor_years(stream, f"{out_dir}/streams/years", poll_seconds)
 
 
 def stream_run_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    poll_seconds: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each run's accuracy and macro F1 current while its predictions arrive."""
     out_dir = output_folder(spark, out_dir)
-    stream = replay_table(spark, data_dir, "predictions", out_dir)
+    stream = replay_table(spark, data_dir, "predictions", out_dir, files_per_batch)
     return monitors.monitor_runs(stream, f"{out_dir}/streams/runs", poll_seconds)
 
 
@@ -56,10 +74,11 @@ def stream_score_requests(
     out_dir: str | None = None,
     models_dir: str | None = None,
     poll_seconds: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Answer each title request exactly once with both saved models, which are loaded before the start."""
     out_dir = output_folder(spark, out_dir)
     models_dir = ready_models(spark, data_dir, BOTH_MODELS, out_dir, models_dir)
     bundles = map_concurrently(spark, lambda model: (model.name, model.load(spark, models_dir)), BOTH_MODELS)
-    stream = replay_table(spark, data_dir, "title_requests", out_dir)
+    stream = replay_table(spark, data_dir, "title_requests", out_dir, files_per_batch)
     return requests.answer_requests(stream, dict(bundles), f"{out_dir}/streams/requests", poll_seconds)

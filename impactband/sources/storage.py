@@ -9,7 +9,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -24,7 +24,9 @@ CSV_OPTIONS = {
 }
 
 _MARKER = "_PUBLISHED"
-_VERSION_DIGITS = 6
+# Numbers that outgrow the short names get long ones. These sort later, as "_" comes after the digits.
+_SHORT_DIGITS, _LONG_DIGITS = 6, 18
+_VERSION_NAMES = f"v{{{'[0-9]' * _SHORT_DIGITS},_{'[0-9]' * _LONG_DIGITS}}}"
 
 
 class Version(NamedTuple):
@@ -94,6 +96,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders in ``path``; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in listed if status.isDirectory())
+
+
 def count_input_files(rows: DataFrame) -> int:
     """How many files ``rows`` are read from. Their names, of which there may be millions, stay in the JVM."""
     return len(rows._jdf.inputFiles())
@@ -138,10 +147,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def _started_versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """All version folders, complete or not, newest first. Hadoop lists them in the order of their names."""
-    file_system, pattern = _locate(spark, f"{path}/v{'[0-9]' * _VERSION_DIGITS}")
+    file_system, pattern = _locate(spark, f"{path}/{_VERSION_NAMES}")
     for status in reversed(file_system.globStatus(pattern) or []):
         name = status.getPath().getName()
-        yield Version(int(name[1:]), f"{path}/{name}")
+        yield Version(int(name.lstrip("v_")), f"{path}/{name}")
 
 
 def published_versions(spark: SparkSession, path: str) -> Iterator[Version]:
@@ -168,11 +177,34 @@ def current_folder(spark: SparkSession, path: str, what: str) -> str:
 def new_version(spark: SparkSession, path: str) -> Iterator[Version]:
     """Give the next version's folder, and publish it if the block ends without an error."""
     number = next((version.number for version in _started_versions(spark, path)), 0) + 1
-    version = Version(number, f"{path}/v{number:0{_VERSION_DIGITS}d}")
+    name = f"v{number:0{_SHORT_DIGITS}d}" if number < 10**_SHORT_DIGITS else f"v_{number:0{_LONG_DIGITS}d}"
+    version = Version(number, f"{path}/{name}")
     yield version
     write_bytes(spark, f"{version.folder}/{_MARKER}", b"")
 
 
+class OwnVersions:
+    """Publishes versions of an output, and can remove those again that it has itself written."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._written: list[Version] = []
+
+    @contextmanager
+    def new(self) -> Iterator[Version]:
+        """Like :func:`new_version`."""
+        with new_version(self._spark, self._path) as version:
+            yield version
+        self._written.append(version)
+
+    def release_except(self, numbers: Collection[int]) -> None:
+        """Remove the versions written through this object, apart from those with these numbers."""
+        for version in [version for version in self._written if version.number not in numbers]:
+            file_system, location = _locate(self._spark, version.folder)
+            file_system.delete(location, True)
+            self._written.remove(version)
+
+
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write to a new folder. Rebalancing splits a large partition over tasks and merges small ones."""
     if partition_by:

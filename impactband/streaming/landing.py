@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from impactband import schemas
+from impactband.runtime import checkpointed
 from impactband.sources import storage
 from impactband.sources.tables import locate_input, read_table, table_path
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
@@ -21,23 +23,24 @@ def read_landed(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, out_dir: str, n_batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, table: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stored table as a stream of ``n_batches`` or more batches, each of at most one file per core.
+    """A stored table as a stream whose batches have at most ``files_per_batch`` files.
 
-    A folder of files is followed in place, so files that land in it later are picked up too. A table
-    that is one file cannot be followed; its rows are first copied, unchanged, to several files in ``out_dir``.
+    A folder of files is followed in place, by default ``FILES_PER_BATCH`` at a time, so files that land in it later
+    are picked up too. A table that is one file cannot be followed. At each start, those of its rows that are new are
+    copied to a few files in ``out_dir``, and these are read one at a time by default.
     """
-    folder = locate_input(spark, table_path(data_dir, table))
-    if storage.is_file(spark, folder):
-        landing = f"{out_dir}/landed/{table}"
-        if storage.current_version(spark, landing) is None:
-            rows = read_table(spark, data_dir, table)
-            with storage.new_version(spark, landing) as version:
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(version.folder)
-        folder = storage.current_folder(spark, landing, "landed table")
-    n_files = storage.count_input_files(spark.read.schema(schemas.TABLES[table]).parquet(folder))
-    return read_landed(spark, folder, table, max(1, min(n_files // n_batches, spark.sparkContext.defaultParallelism)))
+    source = locate_input(spark, table_path(data_dir, table))
+    if not storage.is_file(spark, source):
+        return read_landed(spark, source, table, files_per_batch or FILES_PER_BATCH)
+
+    landing, fresh = f"{out_dir}/landed/{table}", read_table(spark, data_dir, table)
+    if is_resumed := storage.exists(spark, landing):
+        fresh = checkpointed(fresh.exceptAll(spark.read.schema(fresh.schema).parquet(landing)))
+    if (n_fresh := fresh.count()) or not is_resumed:
+        fresh.write.mode("append").option("maxRecordsPerFile", math.ceil(n_fresh / REPLAY_BATCHES)).parquet(landing)
+    return read_landed(spark, landing, table, files_per_batch or 1)
 
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """A stored table that stream batches are merged into."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,51 +9,71 @@ from pyspark.sql.types import StructType
 from impactband.runtime import local_frame
 from impactband.sources import storage
 
+_STATE = "_parts.json"
+
+
+class _Part(NamedTuple):
+    """A version's number and folder name, and the number of batches that it holds."""
+
+    number: int
+    name: str
+    n_batches: int
+
 
-@dataclass(frozen=True)
 class MergedTable:
     """The table that ``combine`` makes of all batches; how rows are grouped into batches must not matter.
 
     Rewriting the whole table for every batch would cost more and more as it grows. A batch is instead
-    combined on its own and published as one more part, and reading combines the parts. When there are
-    ``max_parts``, the next merge folds them all into a new base.
+    combined on its own and published as one more part, and reading combines the parts. Whenever there
+    would be ``fan_in`` parts of equally many batches, they become one. So a row is written, and a read
+    opens parts, only in proportion to the logarithm of the number of batches.
+
+    Parts that this object wrote are removed one merge after they were superseded.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    combine: Callable[[DataFrame], DataFrame]
-    max_parts: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
+    ):
+        self._spark, self._path, self._schema, self._combine, self._fan_in = spark, path, schema, combine, fan_in
+        self._versions = storage.OwnVersions(spark, path)
 
     def merge(self, batch: DataFrame, batch_no: int) -> None:
         """Merge a batch, unless it was already merged before a stop."""
-        folders, last_batch_no = self._parts()
+        parts, last_batch_no = self._state()
         if batch_no <= last_batch_no:
             # The rows are still read, because stateful steps before this one commit only as rows flow.
             batch.write.format("noop").mode("append").save()
             return
-        is_base = len(folders) >= self.max_parts
-        rows = batch.unionByName(self._rows(folders)) if is_base else batch
-        with storage.new_version(self.spark, self.path) as version:
-            storage.write_parquet(self.combine(rows), version.folder)
-            storage.write_json(self.spark, f"{version.folder}/_part.json", {"batch_no": batch_no, "is_base": is_base})
+        n_batches = 1
+        while (n_equal := sum(part.n_batches == n_batches for part in parts)) >= max(1, self._fan_in - 1):
+            n_batches *= n_equal + 1
+        folded = [part for part in parts if part.n_batches < n_batches]
+        rows = batch.unionByName(self._rows(folded)) if folded else batch
+        with self._versions.new() as version:
+            storage.write_parquet(self._combine(rows), version.folder)
+            newest = _Part(version.number, version.folder.rpartition("/")[2], n_batches)
+            state = {"batch_no": batch_no, "parts": [*(part for part in parts if part not in folded), newest]}
+            storage.write_json(self._spark, f"{version.folder}/{_STATE}", state)
+        self._versions.release_except({part.number for part in (*parts, newest)})
 
     def read(self) -> DataFrame:
         """The table as of the last merged batch."""
-        return self.combine(self._rows(self._parts()[0]))
-
-    def _parts(self) -> tuple[list[str], int]:
-        """The folders back to the newest base, and the number of the last batch in them."""
-        folders, last_batch_no = [], -1
-        for version in storage.published_versions(self.spark, self.path):
-            part = storage.read_json(self.spark, f"{version.folder}/_part.json")
-            folders.append(version.folder)
-            last_batch_no = max(last_batch_no, part["batch_no"])
-            if part["is_base"]:
-                break
-        return folders, last_batch_no
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._combine(self._rows(self._state()[0]))
+
+    def _state(self) -> tuple[list[_Part], int]:
+        """The parts that make up the table, and the number of the last batch in them."""
+        version = storage.current_version(self._spark, self._path)
+        if version is None:
+            return [], -1
+        state = storage.read_json(self._spark, f"{version.folder}/{_STATE}")
+        return [_Part(*part) for part in state["parts"]], state["batch_no"]
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return local_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{part.name}" for part in parts))

@@ -4,14 +4,16 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from impactband.plans import streams, streams_sql
 from impactband.runtime import local_frame
 from impactband.sources import storage
 from impactband.streaming import monitors
+from impactband.streaming.landing import drive, replay_table
 from impactband.streaming.merged_table import MergedTable
 from tests import made_up
-from tests.helpers import assert_matches_sql, table_rows, write_rows
+from tests.helpers import assert_matches_sql, stored_rows, table_rows, write_rows
 
 STREAMS = {
     "api_replies": (streams.stream_ingest_replies, streams_sql.STREAM_INGEST_REPLIES),
@@ -42,13 +44,52 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, odd_dir, out_
     assert len(list(storage.published_versions(spark, f"{out_dir}/streams/runs/figures"))) == 3
 
 
-def test_folding_parts_into_a_base_keeps_the_table(spark, out_dir):
-    batches = [local_frame(spark, [("hot", 1), (f"key {number}", 10)], "key string, n bigint") for number in range(4)]
-    table = MergedTable(
-        spark, out_dir, batches[0].schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_parts=2
-    )
+def test_merging_many_batches_rewrites_each_row_a_logarithmic_number_of_times(spark, out_dir):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def open_table():
+        return MergedTable(spark, out_dir, schema, add_up, fan_in=2)
+
+    schema, n_written = StructType.fromDDL("key string, n bigint"), 0
+    table = open_table()
     assert table.read().count() == 0
-    for number in (0, 1, 2, 2, 3):
-        table.merge(batches[number], number)
-    assert dict(table.read().collect()) == {"hot": 4} | {f"key {number}": 10 for number in range(4)}
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+    for number in range(17):
+        batch = local_frame(spark, [("hot", 1), (f"key {number}", 10)], schema)
+        table.merge(batch, number)
+        n_written += sum(row["key"] != "hot" for row in stored_rows(out_dir))
+        if number == 2:
+            table = open_table()
+            table.merge(batch, number)
+    assert dict(table.read().collect()) == {"hot": 17} | {f"key {number}": 10 for number in range(17)}
+    assert n_written == 17 + 4 * 8
+    # What the first object left behind is not the second one's to remove.
+    assert [version.number for version in storage.published_versions(spark, out_dir)] == [17, 16, 3, 2]
+
+
+def test_a_watcher_started_on_one_file_takes_a_later_burst_in_one_batch(spark, tmp_path):
+    def land(number: int) -> None:
+        write_rows(f"{tmp_path}/raw_works.parquet/{number}.parquet", "raw_works", [made_up.work(f"W{number}")])
+
+    land(0)
+    stream, sizes = replay_table(spark, str(tmp_path), "raw_works", f"{tmp_path}/out"), []
+    for burst in ([], range(1, 21)):
+        for number in burst:
+            land(number)
+        drive(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), f"{tmp_path}/checkpoint")
+    assert sizes == [1, 20]
+
+
+def test_a_resumed_stream_sees_the_rows_added_to_a_single_file(spark, tables, out_dir):
+    works, data_dir = [made_up.work(f"W{number}") for number in range(2)], tables()
+    for n_works in (0, 1, 1, 2):
+        write_rows(f"{data_dir}/raw_works.parquet", "raw_works", works[:n_works])
+        assert streams.stream_upsert_works(spark, data_dir, out_dir).count() == n_works
+
+
+def test_versions_stay_visible_beyond_a_million(spark, tmp_path):
+    (tmp_path / "v999999").mkdir()
+    for _ in range(2):
+        with storage.new_version(spark, str(tmp_path)):
+            pass
+    assert [version.number for version in storage.published_versions(spark, str(tmp_path))] == [1_000_001, 1_000_000]
