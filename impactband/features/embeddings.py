@@ -3,8 +3,6 @@
 An encoder sees no labels, so one cache can cover all papers without leaking anything between splits.
 """
 
-import re
-import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,19 +26,39 @@ TextEncoder = Callable[[Sequence[str]], np.ndarray]
 UNIT_LENGTH_TOLERANCE = 0.001
 
 
-@dataclass(frozen=True)
-class HashedWords:
-    """An encoder that needs no model files: each word adds 1 or -1 at a place that its hash picks."""
+def hashed_words(title: Column, dim: int) -> Column:
+    """A unit vector that needs no model files: each word adds 1 or -1 at a place that its hash picks.
 
-    dim: int = VECTOR_DIM
+    Only the few places that are hit are computed, and the gaps between them are filled with zeros.
+    """
 
-    def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        words = [re.findall(r"\w+", text.lower()) for text in texts]
-        hashes = np.array([zlib.crc32(word.encode()) for title in words for word in title], dtype=np.int64)
-        rows = np.repeat(np.arange(len(texts)), [len(title) for title in words])
-        vectors = np.zeros((len(texts), self.dim))
-        np.add.at(vectors, (rows, (hashes >> 1) % self.dim), 1 - 2 * (hashes & 1))
-        return vectors
+    def place(bits: Column) -> Column:
+        return (F.shiftright(bits, 1) % dim).cast("int")
+
+    def zeros(count: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), count)
+
+    def entries(hashes: Column) -> Column:
+        def entry(at: Column) -> Column:
+            here = F.filter(hashes, lambda bits: place(bits) == at)
+            total = F.aggregate(here, F.lit(0.0), lambda so_far, bits: so_far + 1 - 2 * (bits % 2))
+            return F.struct(at.alias("at"), total.alias("value"))
+
+        hit = F.transform(F.sort_array(F.array_distinct(F.transform(hashes, place))), entry)
+        return F.filter(hit, lambda found: found["value"] != 0)
+
+    def filled(found: Column) -> Column:
+        def with_gap(entry: Column, number: Column) -> Column:
+            gap = entry["at"] - F.coalesce(F.get(found, number - 1)["at"] + 1, F.lit(0))
+            return F.array_append(zeros(gap), entry["value"] / vector_length(found["value"]))
+
+        vector = F.concat(F.flatten(F.transform(found, with_gap)), zeros(dim - 1 - F.element_at(found, -1)["at"]))
+        return F.when(F.size(found) > 0, vector).otherwise(F.array_prepend(zeros(F.lit(dim - 1)), 1.0))
+
+    words = F.regexp_extract_all(F.lower(title), F.lit(r"(?U)\w+"), 0)
+    hashes = F.array(F.transform(words, lambda word: F.crc32(word.cast("binary"))))
+    # Passing each step through a one-element array computes it once.
+    return F.transform(F.transform(hashes, entries), filled)[0].cast("array<float>")
 
 
 @dataclass
@@ -61,21 +79,24 @@ class PretrainedEncoder:
         return self._model.encode(list(texts), batch_size=len(texts))
 
 
-def embed(papers: DataFrame, encoder: TextEncoder, batch_size: int) -> DataFrame:
-    """Each paper's ``id`` and ``vec``: its encoded title, scaled to length 1.
+def embed(papers: DataFrame, encoder: TextEncoder | None, batch_size: int, dim: int = VECTOR_DIM) -> DataFrame:
+    """Each paper's ``id`` and ``vec``: its encoded title as ``dim`` numbers, scaled to length 1.
 
-    An all-zero output has no direction and becomes the first axis.
+    Without an ``encoder``, words are hashed. An all-zero output has no direction and becomes the first axis.
     """
     if batch_size < 1:
         raise ValueError(f"the batch size must be at least 1, not {batch_size}")
+    titles = papers.select("id", "title").fillna("", ["title"])
+    if encoder is None:
+        return titles.select("id", hashed_words(F.col("title"), dim).alias("vec"))
 
     def encode_titles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, batch_size):
                 part = batch.slice(start, batch_size)
                 vectors = np.array(encoder(part["title"].to_pylist()), dtype=np.float64)
-                if vectors.ndim != 2 or len(vectors) != part.num_rows or not np.isfinite(vectors).all():
-                    raise ValueError("the encoder must return one row of finite numbers per text")
+                if vectors.shape != (part.num_rows, dim) or not np.isfinite(vectors).all():
+                    raise ValueError(f"the encoder must return one row of {dim} finite numbers per text")
                 vectors[~vectors.any(axis=1), 0] = 1
                 vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
                 starts = pa.array(np.arange(0, vectors.size + 1, vectors.shape[1]), pa.int32())
@@ -83,7 +104,7 @@ def embed(papers: DataFrame, encoder: TextEncoder, batch_size: int) -> DataFrame
                 yield pa.record_batch({"id": part["id"], "vec": lists})
 
     ship_package(papers.sparkSession)
-    return papers.select("id", "title").fillna("", ["title"]).mapInArrow(encode_titles, schemas.TITLE_VECTORS)
+    return titles.mapInArrow(encode_titles, schemas.TITLE_VECTORS)
 
 
 def load_vector_cache(spark: SparkSession, path: str) -> DataFrame:

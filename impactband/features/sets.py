@@ -11,6 +11,7 @@ from impactband.features.categories import CategoryBlock
 from impactband.features.embeddings import VectorBlock
 from impactband.features.numbers import NumberBlock
 from impactband.features.terms import TermBlock
+from impactband.settings import VECTOR_DIM
 
 WORDS = TermBlock("word", min_df=3, strip_accents=True)
 CHARS = TermBlock("char", min_df=5)
@@ -27,13 +28,19 @@ TEXT_MODES = ("tfidf", "embeddings", "both")
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Which parts of a paper a model sees, and how its title is represented."""
+    """Which parts of a paper a model sees, and how its title is represented.
+
+    Categories of fewer than ``min_count`` training papers are pooled; raising it narrows a model of many venues.
+    ``vector_dim`` is the width of the cached title vectors.
+    """
 
     title: bool = False
     metadata: bool = False
     venue: bool = False
     text_mode: str = "tfidf"
     char_terms: bool = True
+    min_count: int = VENUE.min_count
+    vector_dim: int = VECTOR_DIM
 
     def blocks(self, vectors: DataFrame | None = None) -> tuple[Block, ...]:
         """The blocks in feature order. The vector text modes need the ``vectors`` cache."""
@@ -44,13 +51,17 @@ class FeatureSet:
         wanted = {
             WORDS: weighs_terms,
             CHARS: weighs_terms and self.char_terms,
-            VectorBlock(vectors): self.title and self.text_mode != "tfidf",
+            VectorBlock(vectors, self.vector_dim): self.title and self.text_mode != "tfidf",
             **dict.fromkeys(METADATA, self.metadata),
             VENUE: self.venue,
         }
         if not any(wanted.values()):
             raise InvalidRequest("no_blocks", "a feature set needs at least one of title, metadata and venue")
-        return tuple(block for block, is_wanted in wanted.items() if is_wanted)
+        return tuple(
+            replace(block, min_count=self.min_count) if isinstance(block, CategoryBlock) else block
+            for block, is_wanted in wanted.items()
+            if is_wanted
+        )
 
 
 # The A sets ask what the venue adds, the B sets what the title adds.

@@ -1,6 +1,8 @@
 """Jobs that fit features on the training split and apply them to all papers."""
 
+from collections.abc import Mapping
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from impactband.features.space import FeatureSpace, as_ml_vector
 from impactband.operators import works
 from impactband.operators.keyed import lookup
 from impactband.plans.refusal import no_rows_if_invalid
-from impactband.runtime import cached, local_frame, spread
+from impactband.runtime import cached, concurrently, local_frame, spread
+from impactband.settings import VECTOR_DIM
 from impactband.sources.dataset import read_dataset
 from impactband.sources.storage import output_folder, publish
 from impactband.sources.tables import read_table, table_path
@@ -86,64 +89,86 @@ def embed_titles(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    encoder: embeddings.TextEncoder | str = embeddings.HashedWords(),
+    encoder: embeddings.TextEncoder | str | None = None,
     batch_size: int = 256,
+    dim: int = VECTOR_DIM,
 ) -> DataFrame:
     """Encode every title once and cache the unit-length vectors by paper id.
 
-    ``encoder`` maps a list of texts to a matrix, or names a sentence-transformers model.
+    ``encoder`` maps a list of texts to a matrix, or names a sentence-transformers model. Its vectors
+    must be ``dim`` wide. Without one, words are hashed.
     """
     if isinstance(encoder, str):
         encoder = embeddings.PretrainedEncoder(encoder)
-    vectors = embeddings.embed(_all_papers(spark, data_dir), encoder, batch_size)
+    vectors = embeddings.embed(_all_papers(spark, data_dir), encoder, batch_size, dim)
     cache = publish(vectors, table_path(output_folder(spark, out_dir), "title_vectors"))
     return cache.select("id", F.size("vec").alias("dim"), "vec")
 
 
-def store_title_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def store_title_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dim: int = VECTOR_DIM
+) -> DataFrame:
     """Write the title vectors to a cache, load it again, and report its shape and coverage."""
     path = table_path(output_folder(spark, out_dir), "title_vectors")
     publish(read_table(spark, data_dir, "title_vectors"), path)
-    return embeddings.cache_report(embeddings.load_vector_cache(spark, path), read_table(spark, data_dir, "papers"))
+    cache = embeddings.load_vector_cache(spark, path)
+    return embeddings.cache_report(cache, read_table(spark, data_dir, "papers"), dim)
 
 
-def lookup_title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_title_vectors(spark: SparkSession, data_dir: str, dim: int = VECTOR_DIM) -> DataFrame:
     """Give every paper its cached title vector, or zeros, so that new papers can still be scored."""
     ids = read_table(spark, data_dir, "papers").select("id")
-    return embeddings.attach_vectors(ids, read_table(spark, data_dir, "title_vectors"))
+    return embeddings.attach_vectors(ids, read_table(spark, data_dir, "title_vectors"), dim)
+
+
+def _publish_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None, feature_set: str, options: Mapping[str, Any] | None
+) -> tuple[DataFrame, DataFrame, int]:
+    """Fit a feature set, and publish its names and every paper's vector. Returns both as stored, and the width."""
+    folder = f"{output_folder(spark, out_dir)}/features/{feature_set}"
+    uses_vectors = (options or {}).get("text_mode", "tfidf") != "tfidf"
+    cache = read_table(spark, data_dir, "title_vectors") if uses_vectors else None
+    space = _fit_on_train(spark, data_dir, *sets.named_blocks(feature_set, cache, **options or {}))
+    vector = as_ml_vector(F.col("features"), space.width).alias("features")
+    names, vectors = concurrently(
+        spark,
+        lambda: publish(space.names(spark).hint("rebalance"), f"{folder}/names"),
+        lambda: publish(space.transform(_all_papers(spark, data_dir)).select("id", vector), f"{folder}/vectors"),
+    )
+    return names, vectors.select("id", F.unwrap_udt("features").alias("features")), space.width
 
 
 def assemble_features(
-    spark: SparkSession, data_dir: str, feature_set: str = "A1_all", char_terms: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feature_set: str = "A1_all",
+    feature_options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """List every paper's features of a named set, one row each, with their numbers and names.
 
-    :func:`export_feature_vectors` delivers the same matrix as one vector per paper.
+    The rows are read from what the job publishes: one sparse vector per paper, and the list of feature names.
     """
-    space = _fit_on_train(spark, data_dir, *sets.named_blocks(feature_set, char_terms=char_terms))
-    entries = (
-        space.transform(_all_papers(spark, data_dir))
-        .selectExpr("id", "features.indices AS feature_index", "features.values AS value")
-        .select("id", F.inline(F.arrays_zip("feature_index", "value")))
-    )
-    named = lookup(entries, space.names(spark), ["feature_index"], space.width, salt_by=["id"])
+    names, vectors, width = _publish_features(spark, data_dir, out_dir, feature_set, feature_options)
+    lists = vectors.selectExpr("id", "features.indices AS feature_index", "features.values AS value")
+    entries = lists.select("id", F.inline(F.arrays_zip("feature_index", "value")))
+    named = lookup(entries, names, ["feature_index"], width, salt_by=["id"])
     return named.select("id", "feature_index", "feature_name", "value")
 
 
 def export_feature_vectors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feature_set: str = "A1_all", char_terms: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feature_set: str = "A1_all",
+    feature_options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Publish one sparse Spark ML vector per paper, all-zero ones too, and the list of feature names.
 
     Returns the ``width`` of each stored vector and the number of entries it holds.
     """
-    folder = f"{output_folder(spark, out_dir)}/features/{feature_set}"
-    space = _fit_on_train(spark, data_dir, *sets.named_blocks(feature_set, char_terms=char_terms))
-    publish(space.names(spark).hint("rebalance"), f"{folder}/names")
-    vector = as_ml_vector(F.col("features"), space.width).alias("features")
-    stored = publish(space.transform(_all_papers(spark, data_dir)).select("id", vector), f"{folder}/vectors")
-    parts = F.unwrap_udt("features")
-    return stored.select("id", parts["size"].alias("width"), F.size(parts["indices"]).alias("n_entries"))
+    _, vectors, _ = _publish_features(spark, data_dir, out_dir, feature_set, feature_options)
+    return vectors.selectExpr("id", "features.size AS width", "size(features.indices) AS n_entries")
 
 
 def feature_set_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

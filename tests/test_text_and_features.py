@@ -1,6 +1,8 @@
 """Terms, vocabularies and feature matrices against their brute-force versions."""
 
 import random
+import re
+import zlib
 from collections import Counter
 from dataclasses import replace
 
@@ -70,20 +72,25 @@ def test_word_vocabulary_and_weights(spark, request, out_dir, folder):
     assert {(row["id"], f"title_word__{row['term']}"): row["weight"] for row in found} == pytest.approx(weights)
 
 
-def test_assembled_features_have_the_expected_numbers_names_and_values(spark, odd_dir):
+def test_assembled_features_have_the_expected_numbers_names_and_values(spark, odd_dir, out_dir):
     expected = brute_force.Features("A1_all", brute_force.labelled(odd_dir, "train"))
     cells = {
         (row["id"], expected.index[name], name): value
         for row in table_rows(odd_dir, "papers")
         for name, value in expected.of(row).items()
     }
-    found = keyed(features.assemble_features(spark, odd_dir), "id", "feature_index", "feature_name")
+    found = keyed(features.assemble_features(spark, odd_dir, out_dir), "id", "feature_index", "feature_name")
     assert {key: row["value"] for key, row in found.items()} == pytest.approx(cells)
 
+    names, vectors = (stored_rows(f"{out_dir}/features/A1_all/{table}") for table in ("names", "vectors"))
+    assert {row["feature_name"]: row["feature_index"] for row in names} == expected.index
+    assert sorted(row["id"] for row in vectors) == sorted(row["id"] for row in table_rows(odd_dir, "papers"))
+
 
 def test_exported_vectors_keep_papers_without_features(spark, odd_dir, out_dir):
     expected = brute_force.Features(brute_force.TITLE[:1], brute_force.labelled(odd_dir, "train"))
-    sizes = keyed(features.export_feature_vectors(spark, odd_dir, out_dir, "B1_title_only", char_terms=False), "id")
+    words_only = {"char_terms": False}
+    sizes = keyed(features.export_feature_vectors(spark, odd_dir, out_dir, "B1_title_only", words_only), "id")
     folder = f"{out_dir}/features/B1_title_only"
     vectors = dict(spark.read.parquet(str(newest_version(f"{folder}/vectors"))).collect())
     for row in table_rows(odd_dir, "papers"):
@@ -175,7 +182,7 @@ def test_a_supplied_encoder_gets_whole_titles_in_small_batches(spark, tables):
         return np.array([[len(one), 1.0] for one in texts])
 
     papers = [made_up.paper(f"W{at}", title=title) for at, title in enumerate(made_up.ODD_TITLES * 3)]
-    found = keyed(features.embed_titles(spark, tables(papers=papers), encoder=encoder, batch_size=3), "id")
+    found = keyed(features.embed_titles(spark, tables(papers=papers), encoder=encoder, batch_size=3, dim=2), "id")
     for row in papers:
         length, one = found[row["id"]]["vec"]
         assert length / one == pytest.approx(len(row["title"] or ""), rel=1e-5)
@@ -185,3 +192,32 @@ def test_a_cache_with_more_ids_than_vectors_is_refused(spark, tables):
     data_dir = tables(title_vectors=[{"id": "W1", "vec": [1.0]}, {"id": "W2", "vec": None}])
     with pytest.raises(InvalidData, match="2 ids but 1 vectors"):
         load_vector_cache(spark, f"{data_dir}/title_vectors.parquet")
+
+
+def test_hashed_vectors_are_the_signed_counts_of_their_words(spark, tables):
+    titles = [None, "?!", "Graph graph GRAPH naïve", "Сети и графы"]
+    titles += [f"w{n} w{n + 1} w{n * n} x_1" for n in range(40)]
+    papers = [made_up.paper(str(number), title=title) for number, title in enumerate(titles)]
+    for id, row in keyed(features.embed_titles(spark, tables(papers=papers), dim=5), "id").items():
+        expected = np.zeros(5)
+        for bits in (zlib.crc32(word.encode()) for word in re.findall(r"\w+", (titles[int(id)] or "").lower())):
+            expected[bits // 2 % 5] += (-1) ** bits
+        expected[0] += not expected.any()
+        assert row["vec"] == pytest.approx(expected / np.linalg.norm(expected))
+
+
+def test_an_encoder_of_another_width_is_refused_unless_that_width_is_named(spark, tables):
+    def encoder(texts):
+        return np.ones((len(texts), 768))
+
+    data_dir = tables(papers=[made_up.paper("W1")])
+    with pytest.raises(Exception, match="one row of 384 finite numbers"):
+        features.embed_titles(spark, data_dir, encoder=encoder)
+    features.embed_titles(spark, data_dir, data_dir, encoder, dim=768)
+    assert features.lookup_title_vectors(spark, data_dir, dim=768).first()["found"]
+
+
+def test_a_higher_min_count_pools_more_categories(spark):
+    papers = paper_frame(spark, [made_up.paper(f"W{n}", venue="AAAAAABBBBBC"[n]) for n in range(12)])
+    spaces = (FeatureSpace.fit(papers, sets.named_blocks("A3_venue_only", min_count=n)) for n in (5, 6, 7))
+    assert [space.width for space in spaces] == [3, 2, 1]
