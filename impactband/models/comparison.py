@@ -94,7 +94,9 @@ def with_folds(dev: DataFrame, trials: Mapping[str, Trial], n_folds: int = N_FOL
     return spread(stratified_folds(needed_columns(dev, trials, "year"), n_folds=n_folds, seed=seed), "id")
 
 
-def cross_validate(dev: DataFrame, trials: Mapping[str, Trial], n_folds: int = N_FOLDS, seed: int = SEED) -> Comparison:
+def cross_validate(
+    dev: DataFrame, trials: Mapping[str, Trial], n_folds: int = N_FOLDS, seed: int = SEED, at_once: int | None = None
+) -> Comparison:
     """Score the pooled out-of-fold predictions of each trial. Features are refitted in every fold.
 
     Adds ``fold_macro_f1``, in fold order, with its ``fold_f1_mean`` and ``fold_f1_std``.
@@ -102,7 +104,7 @@ def cross_validate(dev: DataFrame, trials: Mapping[str, Trial], n_folds: int = N
     with cached(with_folds(dev, trials, n_folds, seed)) as papers:
         predictions = [
             fitted.predictions(papers.filter(F.col("fold") == fold)).withColumn("fold", F.lit(fold))
-            for fold, fitted in fit_folds(papers, trials).items()
+            for fold, fitted in fit_folds(papers, trials, at_once).items()
         ]
         cells = settled(metrics.confusion_cells(reduce(DataFrame.union, predictions), ["trial", "fold"]))
     folds = metrics.fold_scores(cells, ["trial"]).groupBy("trial").agg(

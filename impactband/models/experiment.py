@@ -23,9 +23,6 @@ from impactband.operators.balance import band_sizes
 from impactband.runtime import cached, map_concurrently
 from impactband.settings import BAND_LABELS
 
-# Every task holds the whole model. Vocabularies are bounded, so only categories can come near this.
-MAX_FEATURES = 5_000_000
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -97,8 +94,6 @@ def needed_columns(papers: DataFrame, trials: Mapping[str, Trial], *extra: str)
 def _fit_classifiers(
     train: DataFrame, trials: Mapping[str, Trial], space: FeatureSpace, sizes: Mapping[int, int], siblings: int
 ) -> FittedTrials:
-    if space.width > MAX_FEATURES:
-        raise InvalidData(f"{space.width} features are too many for one model; raise the categories' min_count")
     learners = list(dict.fromkeys(trial.learner for trial in trials.values()))
     rows = space.transform(train).select("id", "band", "features")
     data = TrainingData(rows, space.width, sizes, siblings * len(learners))
@@ -129,8 +124,8 @@ def fit_model(train: DataFrame, blocks: Sequence[Block], learner: Learner) -> Mo
     return fit_trials(train, {"model": Trial(tuple(blocks), learner)}).model("model")
 
 
-def fit_folds(papers: DataFrame, trials: Mapping[str, Trial]) -> dict[int, FittedTrials]:
-    """For each ``fold`` of ``papers``, fit features and trials on all other folds, all at the same time.
+def fit_folds(papers: DataFrame, trials: Mapping[str, Trial], at_once: int | None = None) -> dict[int, FittedTrials]:
+    """For each ``fold`` of ``papers``, fit features and trials on all other folds, ``at_once`` or all at a time.
 
     The papers are read several times, so they should be cached or checkpointed.
     """
@@ -144,8 +139,9 @@ def fit_folds(papers: DataFrame, trials: Mapping[str, Trial]) -> dict[int, Fitte
 
     training = TrainingSets(papers, {fold: sum(bands.values()) for fold, bands in sizes.items()})
     spaces = FeatureSpace.fit_sets(training, _all_blocks(trials))
+    at_once = min(at_once or len(sizes), len(sizes))
 
     def fit_without(fold: int) -> FittedTrials:
-        return _fit_classifiers(papers.filter(F.col("fold") != fold), trials, spaces[fold], sizes[fold], len(sizes))
+        return _fit_classifiers(papers.filter(F.col("fold") != fold), trials, spaces[fold], sizes[fold], at_once)
 
-    return dict(zip(sizes, map_concurrently(papers.sparkSession, fit_without, sizes)))
+    return dict(zip(sizes, map_concurrently(papers.sparkSession, fit_without, sizes, at_once)))

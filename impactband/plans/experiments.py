@@ -189,7 +189,9 @@ def cross_validate_blocks(
         "fold_f1_mean AS macro_f1_mean",
         "fold_f1_std AS macro_f1_std",
     )
-    publish_csv(table.drop("fold_macro_f1"), f"{output_folder(spark, out_dir)}/reports/block_cross_validation")
+    per_fold = {f"fold_{fold}_macro_f1": F.get("fold_macro_f1", fold) for fold in range(n_folds)}
+    report = table.withColumns(per_fold).drop("fold_macro_f1")
+    publish_csv(report, f"{output_folder(spark, out_dir)}/reports/block_cross_validation")
     return table
 
 
@@ -212,10 +214,14 @@ def cross_validate_feature_sets(
     feature_sets: Sequence[str] = tuple(COMPARED_SETS),
     n_folds: int = N_FOLDS,
     seed: int = SEED,
+    folds_at_once: int | None = None,
 ) -> DataFrame:
-    """Cross-validate named feature sets on the same folds, score the pooled predictions and log them."""
+    """Cross-validate named feature sets on the same folds, score the pooled predictions and log them.
+
+    Each fold that is being fitted caches its own feature matrix; ``folds_at_once`` limits how many are.
+    """
     trials = _set_trials(feature_sets, PLAIN_LOGREG)
-    compared = cross_validate(read_dataset(spark, data_dir).dev, trials, n_folds, seed)
+    compared = cross_validate(read_dataset(spark, data_dir).dev, trials, n_folds, seed, folds_at_once)
     notes = F.format_string(
         f"out-of-fold predictions, seed {seed}; macro F1 per fold %.4f +/- %.4f", "fold_f1_mean", "fold_f1_std"
     )

@@ -75,13 +75,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
 ) -> list[Result]:
-    """Run ``action`` for each of a few items at the same time, so that their Spark jobs overlap."""
+    """Run ``action`` for a few items, all or ``at_once`` at the same time, so that their Spark jobs overlap."""
     items = list(items)
     if len(items) <= 1:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(at_once or len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 

@@ -13,7 +13,7 @@ from impactband.sources.run_log import RunLog
 from tests import brute_force, made_up
 from tests.helpers import keyed, report_rows, rows_of, table_rows
 
-SMALL_FOREST = {"n_trees": 40, "max_depth": 7}
+SMALL_FOREST = {"n_trees": 40}
 
 
 def assert_consistent(row: dict, scored: list[dict]) -> None:
@@ -146,9 +146,11 @@ def test_final_test_of_feature_sets_is_logged(outcomes, spark, train, val, held_
 def test_cross_validation_of_blocks(outcomes, fold_confusions):
     table, out_dir = outcomes[experiments.cross_validate_blocks].result()
     found = keyed(table, "features")
-    assert len(found) == len(report_rows(f"{out_dir}/reports/block_cross_validation")) == 6
+    report = {row["features"]: row for row in report_rows(f"{out_dir}/reports/block_cross_validation")}
+    assert len(found) == len(report) == 6
     for blocks, row in found.items():
         scores = [brute_force.macro_f1(confusion) for confusion in fold_confusions(blocks)]
+        assert [float(report[blocks][f"fold_{fold}_macro_f1"]) for fold in range(len(scores))] == pytest.approx(scores)
         assert row["fold_macro_f1"] == pytest.approx(scores)
         assert (row["macro_f1_mean"], row["macro_f1_std"]) == pytest.approx((np.mean(scores), np.std(scores)))
 
@@ -165,7 +167,7 @@ def test_cross_validation_of_feature_sets(outcomes, spark, train, val, fold_conf
 
 def test_tree_sweeps_beat_the_baseline_and_use_their_own_log(spark, odd_dir, out_dir, val):
     forests = rows_of(experiments.sweep_random_forest(spark, odd_dir, out_dir, model_options=SMALL_FOREST))
-    boosted = rows_of(experiments.sweep_gradient_boosting(spark, odd_dir, out_dir, model_options={"max_trees": 20}))
+    boosted = rows_of(experiments.sweep_gradient_boosting(spark, odd_dir, out_dir, model_options={"max_rounds": 20}))
     assert (len(forests), len(boosted)) == (5, 2)
     for row in forests + boosted:
         assert_consistent(row, val)
