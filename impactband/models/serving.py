@@ -32,8 +32,7 @@ def status() -> Column:
 def score_requests(screened: DataFrame, bundle: Bundle) -> DataFrame:
     """Add the likeliest band's ``label``, ``description`` and ``confidence``, and every band's probability.
 
-    Probabilities come as one column per band and as the map ``probabilities``. All are null for a
-    request that was not accepted.
+    Probabilities come as one column per band. All are null for a request that was not accepted.
     """
     model, labels = bundle.model, bundle.banding.labels
     scored = model.predict(screened).withColumns(
@@ -41,13 +40,11 @@ def score_requests(screened: DataFrame, bundle: Bundle) -> DataFrame:
     )
     descriptions = [f"{counts} citations in the first two years" for counts in count_ranges(bundle.banding.edges)]
     probabilities = model.score_columns("p", absent=F.when(F.col("accepted"), 0.0))
-    by_name = F.map_from_arrays(F.lit(list(labels)), F.array(*probabilities))
     return scored.select(
         *screened.columns,
         F.col("y_pred").alias("label"),
         label_of(band_named(F.col("y_pred"), labels), descriptions).alias("description"),
         F.array_max("scores").alias("confidence"),
-        F.when(F.col("accepted"), by_name).alias("probabilities"),
         *probabilities,
     )
 

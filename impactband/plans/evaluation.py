@@ -10,14 +10,20 @@ from pyspark.sql.types import StructType
 from impactband import schemas
 from impactband.operators import metrics, runs
 from impactband.settings import BAND_LABELS
-from impactband.sources.run_log import APPEND_ORDER, LOG_NAMES, RunLog
-from impactband.sources.storage import exists, output_folder, publish
+from impactband.sources.run_log import APPEND_ORDER, RunLog, logs_in, read_csv_log
+from impactband.sources.storage import exists, output_folder, publish, publish_csv
 from impactband.sources.tables import read_parquet, read_table, stored_columns, table_path
 
 
-def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's confusion matrix in band order, as counts and as shares of the true band."""
-    return metrics.confusion_matrix(runs.prediction_cells(read_table(spark, data_dir, "predictions")), ["run_id"])
+def confusion_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each run's confusion matrix in band order, as counts and as shares of the true band.
+
+    With ``out_dir``, the matrices are also written as a CSV report with a column per predicted band.
+    """
+    cells = runs.prediction_cells(read_table(spark, data_dir, "predictions"))
+    if out_dir:
+        publish_csv(metrics.confusion_table(cells, ["run_id"]), f"{out_dir}/reports/confusion_matrices")
+    return metrics.confusion_matrix(cells, ["run_id"])
 
 
 def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +98,9 @@ def _logged_entries(spark: SparkSession, data_dir: str, logs_dir: str | None) ->
         stored = stored_columns(spark, path)
         schema = StructType([field for field in schemas.RUN_LOG if field.name in stored])
         return read_parquet(spark, path, schema), ("entry_id",)
-    logs = [log for name in LOG_NAMES if (log := RunLog(spark, logs_dir, name)).exists()]
+    if logs_dir.endswith(".csv"):
+        return read_csv_log(spark, logs_dir), ("entry_id",)
+    logs = logs_in(spark, logs_dir)
     if not logs:
         raise FileNotFoundError(f"no run has been logged in {logs_dir}")
     return reduce(DataFrame.unionByName, (log.read() for log in logs)), APPEND_ORDER
@@ -103,7 +111,8 @@ def run_leaderboard(
 ) -> DataFrame:
     """Rank the entries of each run log, best ``metric`` first.
 
-    ``logs_dir`` reads the logs that jobs wrote to that output folder instead of the shared table.
+    ``logs_dir`` reads the logs that jobs wrote to that output folder instead of the shared table. It may
+    also name a log that is kept as a ``.csv`` file.
     """
     entries, order = _logged_entries(spark, data_dir, logs_dir)
     return runs.leaderboard(entries, metric, order)

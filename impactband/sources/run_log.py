@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactband.schemas import WORKING_LOG
+from impactband.runtime import checkpointed
+from impactband.schemas import RUN_RESULT, WORKING_LOG
 from impactband.settings import LOGGED_DECIMALS
 from impactband.sources import storage
-
-# The shared log, the tree models' log and the title-and-venue model's log.
-LOG_NAMES = ("main", "trees", "title_venue")
+from impactband.sources.tables import locate_input
 
 # The columns that give a log's entries in the order they were added.
 APPEND_ORDER = ("append_no", "ref_id")
@@ -60,3 +59,20 @@ class RunLog:
             known |= {"append_no": F.lit(version.number), "origin": F.lit(origin)}
             fixed = [known.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in WORKING_LOG]
             storage.write_parquet(entries.select(*fixed), version.folder)
+
+
+def logs_in(spark: SparkSession, out_dir: str) -> list[RunLog]:
+    """Every log that jobs have written to in ``out_dir``."""
+    logs = (RunLog(spark, out_dir, name) for name in storage.subfolders(spark, f"{out_dir}/logs"))
+    return [log for log in logs if log.exists()]
+
+
+def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read a log that is kept as one CSV file with a header, as the log ``main``.
+
+    Known columns get their types, and others are dropped. ``entry_id`` rises from 1 with the lines.
+    """
+    lines = spark.read.options(**storage.CSV_OPTIONS, multiLine=True).csv(locate_input(spark, path))
+    known = [F.col(field.name).try_cast(field.dataType) for field in RUN_RESULT if field.name in lines.columns]
+    entry_id = (F.monotonically_increasing_id() + 1).alias("entry_id")
+    return checkpointed(lines.select(entry_id, F.lit("main").alias("log_name"), *known))

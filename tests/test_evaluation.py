@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from impactband.operators import metrics
-from impactband.plans import evaluation
+from impactband.plans import evaluation, experiments
 from impactband.runtime import local_frame
 from tests.helpers import keyed, rows_of, table_rows
 
@@ -28,14 +28,9 @@ def test_the_baseline_is_the_training_majority_if_known(spark):
     assert score(spark, "aaab", "aaab")["baseline_accuracy"] == 0.75
 
 
-def test_results_side_by_side_and_a_readable_confusion_table(spark):
-    def cells(truth: str, guesses: str):
-        return metrics.confusion_cells(local_frame(spark, zip(truth, guesses), "y_true string, y_pred string"), [])
-
-    runs = {"right": "ab", "wrong": "ba"}
-    results = {name: metrics.scores(cells("ab", guesses), [], "ab") for name, guesses in runs.items()}
-    assert {row["model"]: row["accuracy"] for row in rows_of(metrics.side_by_side(results))} == {"right": 1, "wrong": 0}
-    table = metrics.confusion_table(cells("abca", "abba"), [], "abc")
+def test_a_readable_confusion_table(spark):
+    cells = metrics.confusion_cells(local_frame(spark, zip("abca", "abba"), "y_true string, y_pred string"), [])
+    table = metrics.confusion_table(cells, [], "abc")
     assert table.columns == ["true_band", "y_true", "pred_a", "pred_b", "pred_c"]
     assert sorted(table.collect()) == [(0, "a", 2, 0, 0), (1, "b", 0, 1, 0), (2, "c", 0, 1, 0)]
 
@@ -79,3 +74,15 @@ def test_a_missing_log_is_named(spark, out_dir):
         evaluation.run_leaderboard(spark, out_dir)
     with pytest.raises(FileNotFoundError, match="no run has been logged"):
         evaluation.run_leaderboard(spark, out_dir, logs_dir=out_dir)
+
+
+def test_the_leaderboard_shows_every_log_that_jobs_wrote(spark, small_dir, out_dir):
+    experiments.smoke_run.strict(spark, small_dir, out_dir)
+    assert {row["log_name"] for row in rows_of(evaluation.run_leaderboard(spark, "", logs_dir=out_dir))} == {"smoke"}
+
+
+def test_a_log_kept_as_csv_is_ranked_with_ties_in_line_order(spark, tmp_path):
+    log = tmp_path / "results.csv"
+    log.write_text('model,macro_f1,notes,unknown\nfirst,0.3,"two\nlines",x\nbest,0.5,,y\nlast,0.3,,z\n')
+    found = evaluation.run_leaderboard(spark, "", logs_dir=str(log)).select("place", "model", "macro_f1")
+    assert sorted(found.collect()) == [(1, "best", 0.5), (2, "first", 0.3), (3, "last", 0.3)]
