@@ -7,12 +7,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from impactband.errors import InvalidRequest
 from impactband.operators import quality
 from impactband.plans import banding, experiments, ingest, profile, splits
 from impactband.plans.refusal import no_rows_if_invalid
 from impactband.runtime import map_concurrently
 from impactband.settings import SEED
-from impactband.sources.storage import current_version, output_folder, publish
+from impactband.sources.storage import current_version, new_version, output_folder, publish, read_json, write_json
 from impactband.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,17 @@ def _run_steps(spark: SparkSession, out_dir: str, **steps: Callable[[], DataFram
     return dict(zip(steps, map_concurrently(spark, run, steps)))
 
 
+def _require_same_settings(spark: SparkSession, out_dir: str, **settings: str | int) -> None:
+    """Store the settings of a new study; refuse to continue one that was begun with others."""
+    path = f"{out_dir}/study_settings"
+    if version := current_version(spark, path):
+        if (stored := read_json(spark, f"{version.folder}/settings.json")) != settings:
+            raise InvalidRequest("changed_settings", f"{out_dir} holds a study with other settings: {stored}")
+    else:
+        with new_version(spark, path) as version:
+            write_json(spark, f"{version.folder}/settings.json", settings)
+
+
 @no_rows_if_invalid("step string, eval_split string, variant string, accuracy double, macro_f1 double, problems string")
 def reproduce_study(
     spark: SparkSession,
@@ -53,13 +65,15 @@ def reproduce_study(
     """Sample, validate, profile, freeze a split, compare models, cross-validate and test.
 
     Every step leaves its result as a table in ``out_dir``, which thereby becomes a data folder for the
-    other jobs. A second run with the same ``out_dir`` does only the steps that are missing.
+    other jobs. A second run with the same ``out_dir`` does only the steps that are missing, and is
+    refused if its data folder, sample size or seed differ.
 
     Sampled papers with missing, negative or impossible counts are set aside. Returns the headline scores
     of all modelling steps, each beside the ``problems`` that validation still found, such as a year
     trend; with ``stop_on_problems`` those stop the study instead.
     """
     out_dir = output_folder(spark, out_dir)
+    _require_same_settings(spark, out_dir, data_dir=data_dir, sample_size=sample_size, seed=seed)
     run_steps = partial(_run_steps, spark, out_dir)
 
     run_steps(sample=partial(ingest.pull_stratified_sample, spark, data_dir, f"{out_dir}/pull", sample_size, seed))

@@ -20,7 +20,7 @@ from impactband.sources.tables import locate_input, read_table, require_columns
 
 log = logging.getLogger(__name__)
 
-# An error message quotes this many offending values and says how many more there are.
+# An error message quotes this many offending values. If there are more, it points to a report of all.
 _QUOTED_VALUES = 50
 
 
@@ -64,7 +64,7 @@ def read_dataset(spark: SparkSession, data_dir: str) -> Dataset:
 
 
 def require_valid_split(split: DataFrame, source: str) -> None:
-    """Refuse a split with an unknown split name or band, naming the offending values."""
+    """Refuse a split with an unknown split name or band, naming all offending values."""
 
     def fault(name: str, allowed: Sequence) -> Column:
         text = F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -73,9 +73,12 @@ def require_valid_split(split: DataFrame, source: str) -> None:
     faults = F.array(fault("split", SPLITS), fault("band", BANDS))
     offending = split.select(F.explode(faults).alias("fault")).dropna().distinct()
     if quoted := [row["fault"] for row in offending.orderBy("fault").take(_QUOTED_VALUES)]:
-        unquoted = offending.count() - len(quoted)
-        rest = f" and {unquoted} more" if unquoted else ""
-        raise InvalidData(f"{source} holds values that are not allowed: {', '.join(quoted)}{rest}")
+        message = f"{source} holds values that are not allowed: {', '.join(quoted)}"
+        if unquoted := offending.count() - len(quoted):
+            report = f"{storage.output_folder(split.sparkSession)}/reports/disallowed_split_values"
+            storage.publish_csv(offending, report)
+            message += f" and {unquoted} more; all are listed in {report}"
+        raise InvalidData(message)
 
 
 def read_published_split(spark: SparkSession, path: str) -> DataFrame:

@@ -117,3 +117,11 @@ def test_a_missing_column_fails_the_load(spark, odd_dir, tmp_path):
 def test_a_missing_input_is_named(spark, tables):
     with pytest.raises(FileNotFoundError, match="frozen_split.parquet does not exist"):
         splits.load_dataset(spark, tables(papers=[]))
+
+
+def test_all_offending_values_of_a_split_are_reported(spark, tables):
+    split = [{"id": f"W{number}", "band": 0, "split": f"part {number}"} for number in range(60)]
+    with pytest.raises(InvalidData, match="and 10 more; all are listed in") as refusal:
+        read_checked_dataset(spark, tables(papers=[], frozen_split=split))
+    listed = report_rows(str(refusal.value).split()[-1].removeprefix("file:"))
+    assert {row["fault"] for row in listed} == {f"split 'part {number}'" for number in range(60)}

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from impactband import cli
-from impactband.errors import InvalidData
+from impactband.errors import InvalidData, InvalidRequest
 from impactband.plans import experiments, study
 from tests import made_up
 from tests.helpers import keyed, stored_rows
@@ -27,6 +27,10 @@ def test_a_stopped_study_resumes_with_the_missing_steps(spark, sample_dir, out_d
     n_papers, n_split = (len(stored_rows(f"{out_dir}/{name}.parquet")) for name in ("papers", "frozen_split"))
     assert 0.9 * n_written < n_papers == n_split <= n_written
 
+    for changed in ({"sample_size": 41}, {"sample_size": 40, "seed": 1}):
+        with pytest.raises(InvalidRequest, match="other settings"):
+            study.reproduce_study(spark, sample_dir, out_dir, **changed)
+
 
 def test_a_year_trend_can_stop_the_study_before_any_fit(spark, tables, out_dir):
     works = [
