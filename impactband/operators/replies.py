@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from impactband import schemas
 from impactband.operators.works import STRATUM, has_title, paper_fields, subfield_names
@@ -17,10 +17,21 @@ PULL_ORDER = ("requested_year", "subfield_id", "page", "reply_id", "result_no")
 def _is_one_json_object(body: Column) -> Column:
     """``from_json`` salvages cut-off text and ignores trailing text, so completeness needs its own test.
 
-    A body is one complete value exactly if it makes a two-element array with one more value.
+    A body is one complete value exactly if it makes an array of two with one more value, and of three with
+    two more. One that closes the array by itself has the same length both times.
     """
-    as_array = F.concat(F.lit("["), body, F.lit(",0]"))
-    return F.coalesce(body.rlike(r"^\s*\{") & (F.json_array_length(as_array) == 2), F.lit(False))
+    two, three = (F.json_array_length(F.concat(F.lit("["), body, F.lit(more))) for more in (",0]", ",0,0]"))
+    return F.coalesce(body.rlike(r"^\s*\{") & (two == 2) & (three == 3), F.lit(False))
+
+
+def _results(body: Column, work: StructType) -> Column:
+    """The works of a page. An element that is no object spoils the quick parse; then each is parsed by itself."""
+
+    def parsed_as(element: DataType) -> Column:
+        return F.from_json(body, StructType().add("results", ArrayType(element)), _STRICT_JSON)["results"]
+
+    one_by_one = F.transform(parsed_as(StringType()), lambda text: F.from_json(text, work, _STRICT_JSON))
+    return F.coalesce(parsed_as(work), one_by_one)
 
 
 def parse_replies(replies: DataFrame, *work_fields: str) -> DataFrame:
@@ -30,7 +41,7 @@ def parse_replies(replies: DataFrame, *work_fields: str) -> DataFrame:
     """
     work = StructType([schemas.WORK[name] for name in work_fields or schemas.WORK.names])
     body, delivered = F.col("body"), F.col("status") == _HTTP_OK
-    page = F.from_json(body, StructType().add("results", ArrayType(work)), _STRICT_JSON)
+    page = F.struct(_results(body, work).alias("results"))
     reason = (
         F.when(F.col("results").isNotNull(), F.lit(None))
         .when(~delivered, F.concat(F.lit("status_"), "status"))
