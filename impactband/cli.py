@@ -49,10 +49,10 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[types.ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that turns a session and a data folder into a DataFrame."""
     jobs = {}
-    for module in _JOB_MODULES:
+    for module in modules:
         for name, job in vars(module).items():
             if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(job)
@@ -75,11 +75,11 @@ def _option_syntax(annotation: Any) -> dict[str, Any] | None:
     return None
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="impactband", description="Citation-impact bands on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -93,14 +93,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, store its result and print the first rows. Returns 1 if it refuses its input."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = _JOB_MODULES) -> int:
+    """Run one job of ``modules``, store its result and print the first rows. Returns 1 if it refuses its input."""
+    options = vars(build_parser(modules).parse_args(arguments))
     name, n_shown = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job = all_jobs()[name]
+    job = all_jobs(modules)[name]
     spark = build_session(f"impactband {name}", options.pop("master"))
     out_dir = output_folder(spark, options.pop("out_dir"))
     if "out_dir" in inspect.signature(job).parameters:
