@@ -23,6 +23,8 @@ _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
 _SURNAME = rf"(?:Mac|Mc|O')?{_CAPITALISED}(?:-{_CAPITALISED})?"
 _SURNAME_ENDING = f"(?<=..)(?:{'|'.join(SURNAME_ENDINGS)})$"
 _SECRET_LABEL = """(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?"""
+_UNQUOTED = r"""[^\s"']{6,}+"""
+_HAS_DIGIT = r"""(?=[^\s"'\d]{0,64}+\d)"""
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,9 @@ def entity_types(key: bytes, given_names: Mapping[tuple[str, str], Sequence[str]
     cased = {"canonical": F.lower, "written_like": _cased_like}
     given = "|".join(rf"\Q{name}\E" for names in given_names.values() for name in names) or "(?!)"
     return [
-        EntityType("secret", r"""[^\s"']{6,}+""", lead=_SECRET_LABEL + """= ?["']?""", after=""),
-        EntityType("secret", r"""(?=[^\s\d]{0,64}+\d)[^\s"']{6,}+""", lead=_SECRET_LABEL + """: ?["']?""", after=""),
+        EntityType("secret", _UNQUOTED, lead=_SECRET_LABEL + """= ?["']?""", after=""),
+        # Prose has colons too, so there a secret must have a digit.
+        EntityType("secret", _HAS_DIGIT + _UNQUOTED, lead=_SECRET_LABEL + """: ?["']?""", after=""),
         EntityType("secret", "[A-Z0-9]{16}", lead="AKIA|ASIA", after=""),
         EntityType("secret", "[A-Za-z0-9_-]{20,}+", lead="gh[opsu]_|sk-|sk_live_|xox[abp]-"),
         EntityType("secret", r"[A-Za-z0-9+/=\r\n]{32,}+", lead="BEGIN [A-Z ]{0,12}PRIVATE KEY-----", after=""),
