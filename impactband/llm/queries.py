@@ -14,11 +14,11 @@ from impactband.llm.columns import text_or_empty
 from impactband.llm.decontamination import flag_contamination
 from impactband.llm.pii import replace_personal_data
 from impactband.llm.quality import apply_quality_rules
+from impactband.llm.tables import read_corpus_table
 from impactband.llm.text_signals import SIGNALS
 from impactband.llm.token_counts import with_token_counts
 from impactband.llm.tokenizer import Tokenizer
 from impactband.sources.storage import output_folder
-from impactband.sources.tables import locate_input, table_path
 
 CONTEXT_TOKENS = 2048
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -28,11 +28,6 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 SURROGATE_KEY_SETTING = "spark.impactband.surrogates.secret"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the corpus tables, with whatever further columns it has."""
-    return spark.read.parquet(locate_input(spark, table_path(data_dir, name)))
-
-
 def token_ids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer: str = WORD_TOKENIZER, end_id: int = 2
 ) -> DataFrame:

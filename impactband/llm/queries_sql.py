@@ -53,3 +53,16 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
     NOT base_failed AND NOT depleted AS kept, n_lines_removed, n_words_removed, depleted
 FROM docs JOIN verdicts ON docs.text = verdicts.text AND docs.source IS NOT DISTINCT FROM verdicts.source
 """
+
+# Ten hexadecimal digits of a digest make eight base32 characters.
+WARC_ROUND_TRIP = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload, sha1(coalesce(html, '')) AS digest FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(list_transform(range(32), lambda i: substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
+        1 + ((('0x' || substr(digest, 1 + 10 * (i // 8), 10))::BIGINT >> (35 - 5 * (i % 8))) & 31), 1)), '')
+        AS payload_digest,
+    CASE WHEN row_number() OVER copies = 1 THEN 'response' ELSE 'revisit' END AS record_type,
+    CASE WHEN row_number() OVER copies > 1 THEN first_value(page_id) OVER copies END AS refers_to
+FROM payloads
+WINDOW copies AS (PARTITION BY payload ORDER BY page_id DESC NULLS LAST)
+"""

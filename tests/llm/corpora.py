@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts, ids and hosts here are made up."""
 
 import random
+from pathlib import Path
 
 import duckdb
 
@@ -61,7 +62,8 @@ def documents(spark, rows, n_partitions: int = 3):
 
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    for path in (Path(data_dir, f"{name}.parquet") for name in ("documents", "pages")):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection.sql(statement).fetchall()
 
 

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from impactband.llm import files, queries, warc_records
+from impactband.llm.queries_sql import WARC_ROUND_TRIP
 from impactband.llm.warc import WarcLayout, read_archives, write_archives
 from impactband.runtime import local_frame
 from tests.helpers import newest_version
-from tests.llm.corpora import in_order, odd_rows, prose
+from tests.llm.corpora import in_order, odd_rows, prose, sql_rows
 
 PAGES = "page_id long, url string, html string"
 SMALL_FILES = WarcLayout(shard_bytes=40_000, file_bytes=6_000)
@@ -35,6 +36,7 @@ def test_the_largest_id_of_equal_payloads_is_the_response(spark, corpus_dir):
         for number, (page_id, payload) in enumerate(pages)
     ]
     assert in_order(queries.warc_round_trip(spark, corpus_dir).collect()) == in_order(expected)
+    assert in_order(sql_rows(WARC_ROUND_TRIP, corpus_dir)) == in_order(expected)
 
 
 def test_files_roll_in_order_and_do_not_depend_on_partitioning(spark, out_dir):
