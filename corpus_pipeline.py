@@ -11,9 +11,10 @@ from impactband.llm.decontamination import flag_contamination
 from impactband.llm.packing import cut_pieces, place_pieces
 from impactband.llm.pii import replace_personal_data
 from impactband.llm.quality import apply_quality_rules
-from impactband.llm.queries import BYTE_TOKENIZER, CONTEXT_TOKENS, SURROGATE_KEY_SETTING, read_corpus_table
+from impactband.llm.queries import BYTE_TOKENIZER, CONTEXT_TOKENS, SURROGATE_KEY_SETTING
 from impactband.llm.simhash import drop_near_duplicates
 from impactband.llm.stages import keeping_columns
+from impactband.llm.tables import read_corpus_table
 from impactband.llm.tokenizer import Tokenizer
 from impactband.sources.storage import output_folder, publish
 
