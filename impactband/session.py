@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Folds and feature sets repeat the same plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Numpy tasks make and drop large arrays. Let glibc reuse their memory instead of mapping new pages each time.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 * 2**20),
     # Streams remember every id that they have seen, which must not live on the heap.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
