@@ -1,37 +1,32 @@
 """Find the documents that contain a benchmark item, also when some of its words were changed.
 
 An item that occurs with at most ``k`` word edits has one of any ``k + 1`` pieces intact. So the pieces of all items
-are searched for exactly, in one scan, and only the surroundings of a hit are verified with the bit-parallel edit
-distance of Myers (1999). Items travel to the documents in blocks of bounded size; no text is shuffled to be matched.
+are searched for exactly, by the hashes of word windows, and only the surroundings of a hit are verified with the
+bit-parallel edit distance of Myers (1999). Items travel to the documents in blocks of bounded size, and no document
+is ever shuffled.
 """
 
-import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from impactband.llm.arrays import Lists, small_batches, split_words
-from impactband.llm.columns import content_key, spare_name, text_or_empty
-from impactband.llm.joins import attach
-from impactband.runtime import checkpointed, scratch_folder, ship_package
+from impactband.llm.arrays import BATCH_BYTES, Lists, byte_balanced, chain_hash, ranges, split_words
+from impactband.llm.columns import text_or_empty
+from impactband.runtime import checkpointed, ship_package
+from impactband.sources.storage import ScratchFolder
 
-# A block's distinct words are numbered as code points, of which there are 1.1 million.
-BLOCK_BYTES = 2 * 2**20
+BLOCK_BYTES = 32 * 2**20
 
-_MATCHES = pa.schema(
-    {"doc_id": pa.int64(), "key": pa.binary(), "item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64()}
-)
+# A longer piece is found by this many words at its start. Verification sees to the rest.
+_KEY_WORDS = 8
+_MATCHES = "array<struct<item_id long, distance int, end_word long>>"
 
 
 @dataclass(frozen=True)
@@ -68,87 +63,97 @@ def edit_distance_within(pattern: Sequence, text: Sequence) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """A block of items as strings of one symbol per word, with an automaton of their pieces."""
+    """A block of items as word numbers, with the sorted hashes of their pieces."""
 
     def __init__(self, texts: pa.Array, rule: MatchRule):
         words, spellings = _plain_words(texts)
         self._vocabulary = spellings.unique()
-        if len(self._vocabulary) >= sys.maxunicode:
-            raise ValueError("a benchmark item has over a million distinct words")
-        self._items = list(self._as_symbols(words, spellings))
-        self._budgets = [len(item) * rule.error_percent // 100 for item in self._items]
-        pieces = defaultdict(list)
-        for number, (item, budget) in enumerate(zip(self._items, self._budgets)):
-            if len(item) >= max(rule.min_words, 1):
-                for start, end in pairwise(len(item) * cut // (budget + 1) for cut in range(budget + 2)):
-                    pieces[item[start:end]].append((number, end))
-        self._automaton = ahocorasick.Automaton()
-        for piece, owners in pieces.items():
-            self._automaton.add_word(piece, owners)
-        self._automaton.make_automaton()
-
-    def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """The number of a text, that of an item in it, and the distance and end of the closest occurrence."""
-        if not len(self._automaton):
-            return
-        for row, text in enumerate(self._as_symbols(*_plain_words(texts))):
-            starts = defaultdict(set)
-            for last, owners in self._automaton.iter(text):
-                for number, piece_end in owners:
-                    starts[number].add(last + 1 - piece_end)
-            for number, hits in starts.items():
-                distance, end = min(self._verify(number, text, sorted(hits)))
-                if distance <= self._budgets[number]:
-                    yield row, number, distance, end
-
-    def _verify(self, number: int, text: str, starts: list[int]) -> Iterator[tuple[int, int]]:
-        """Overlapping surroundings are merged, so an item is compared with each word of a text at most once."""
-        item, budget = self._items[number], self._budgets[number]
-        windows = []
-        for start in starts:
-            first, end = max(0, start - budget), start + len(item) + budget
-            windows.append((windows.pop()[0] if windows and first <= windows[-1][1] else first, end))
-        for first, end in windows:
-            distance, length = edit_distance_within(item, text[first:end])
-            yield distance, first + length
-
-    def _as_symbols(self, words: Lists, spellings: pa.Array) -> Iterator[str]:
-        symbols = pc.index_in(spellings, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy() + 1
-        joined = symbols.astype("<u4")[words.values].tobytes().decode("utf-32-le", "surrogatepass")
-        return (joined[start:end] for start, end in pairwise(words.offsets.tolist()))
-
-
-def find_matches(docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """One row for each row of ``docs`` and each distinct row of ``items`` (``item_id``, ``text``) that occurs in it.
-
-    Words are compared by their letters and digits alone, in lower case. ``distance`` counts the word edits of the
-    closest occurrence, ``end_word`` the words up to its end, and ``key`` stands for the document's text. Null or empty
-    texts and items match nothing.
+        self._items = self._numbered(words, spellings)
+        lengths = self._lengths = self._items.lengths
+        self._budgets = lengths * rule.error_percent // 100
+
+        n_pieces = (self._budgets + 1) * (lengths >= max(rule.min_words, 1))
+        item, piece = np.repeat(np.arange(len(lengths)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
+        start, end = (lengths[item] * cut // n_pieces[item] for cut in (piece, piece + 1))
+        key_words, keys = np.minimum(end - start, _KEY_WORDS), np.zeros(len(item), np.uint64)
+        for place in range(_KEY_WORDS):
+            word = self._items.values.take(self._items.offsets[item] + start + place, mode="clip")
+            keys = np.where(place < key_words, chain_hash(keys, word), keys)
+        order = np.argsort(keys)
+        self._keys, self._piece_items, self._piece_starts = keys[order], item[order], start[order]
+        self._key_lengths = set(key_words.tolist())
+        # Rules out nearly all windows by the leading bits of their hash, before the sorted keys are searched.
+        self._shift = np.uint64(64 - (16 * len(keys) + 1).bit_length())
+        self._may_be_key = np.zeros(2 ** (64 - int(self._shift)), bool)
+        self._may_be_key[keys >> self._shift] = True
+
+    def matches(self, texts: pa.Array) -> dict[tuple[int, int], tuple[int, int]]:
+        """For the numbers of a text and of an item in it, the distance and the end of the closest occurrence."""
+        words, found = self._numbered(*_plain_words(texts)), {}
+        for row, item, first, end in self._surroundings(words):
+            pattern = self._items.values[self._items.offsets[item] : self._items.offsets[item + 1]]
+            distance, length = edit_distance_within(pattern.tolist(), words.values[first:end].tolist())
+            if distance <= self._budgets[item]:
+                match = (distance, first + length - int(words.offsets[row]))
+                found[row, item] = min(match, found.get((row, item), match))
+        return found
+
+    def _hits(self, words: np.ndarray) -> np.ndarray:
+        """The places at which pieces occur, and below them the numbers of those pieces."""
+        hits, hashes = [np.zeros((2, 0), np.int64)], np.zeros(len(words) + 1, np.uint64)
+        for length in range(1, max(self._key_lengths, default=0) + 1):
+            hashes = chain_hash(hashes[:-1], words[length - 1 :])
+            if length in self._key_lengths:
+                places = np.flatnonzero(self._may_be_key[hashes >> self._shift])
+                first, end = (np.searchsorted(self._keys, hashes[places], side) for side in ("left", "right"))
+                hits.append([places.repeat(end - first), ranges(first, end - first)])
+        return np.hstack(hits)
+
+    def _surroundings(self, words: Lists) -> list[list[int]]:
+        """Text, item, first and end word around the hits. Overlaps are merged, so no word meets an item twice."""
+        places, pieces = self._hits(words.values)
+        rows, items = np.searchsorted(words.offsets, places, "right") - 1, self._piece_items[pieces]
+        starts = places - self._piece_starts[pieces]
+        firsts = np.maximum(starts - self._budgets[items], words.offsets[rows])
+        ends = np.minimum(starts + self._lengths[items] + self._budgets[items], words.offsets[rows + 1])
+        rows, items, firsts, ends = np.array([rows, items, firsts, ends])[:, np.lexsort((starts, items, rows))]
+        is_break = np.ones(len(rows) + 1, bool)
+        is_break[1:-1] = (rows[1:] != rows[:-1]) | (items[1:] != items[:-1]) | (firsts[1:] > ends[:-1])
+        opens, closes = is_break[:-1], is_break[1:]
+        return np.column_stack([rows[opens], items[opens], firsts[opens], ends[closes]]).tolist()
+
+    def _numbered(self, words: Lists, spellings: pa.Array) -> Lists:
+        numbers = pc.index_in(spellings, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
+        return Lists(numbers[words.values], words.offsets)
+
+
+def flag_contamination(docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+    """Add to every row its ``matches`` with the distinct rows of ``items`` (``item_id``, ``text``), and a summary.
+
+    A match has the ``item_id``, the ``distance`` of the closest occurrence in word edits, and its ``end_word``. The
+    summary is ``contaminated``, the sorted ``item_ids`` that are not null, and ``min_distance`` (null if clean).
+    Words are compared by their letters and digits alone, in lower case. Null or empty texts and items match nothing.
+
+    A benchmark of several blocks takes one pass each, with the documents stored in between.
     """
     if not 0 <= rule.error_percent < 100:
         raise ValueError(f"the share of edited words must be from 0 to 99 percent, not {rule.error_percent}")
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col("doc_id").cast("long"), content_key().alias("key"), text_or_empty().alias("text"))
-    scans = (partial(_scan, spark.sparkContext.broadcast(block), rule) for block in _item_blocks(items))
-    return reduce(DataFrame.union, (texts.mapInArrow(scan, from_arrow_schema(_MATCHES)) for scan in scans))
-
-
-def flag_contamination(docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` found, and their ``min_distance`` (null if none) to every row."""
-    with scratch_folder(docs.sparkSession) as scratch:
-        matches = checkpointed(find_matches(docs, items, rule), scratch)
-        item_ids = F.array_sort(F.collect_set("item_id")).alias("item_ids")
-        summary = F.struct(item_ids, F.min("distance").alias("distance")).alias("value")
-        leaks = checkpointed(matches.groupBy("key").agg(summary))
-    leak = spare_name(docs, "leak")
-    flags = {
-        "contaminated": F.col(leak).isNotNull(),
-        "item_ids": F.coalesce(F.col(leak)["item_ids"], F.array().cast("array<long>")),
-        "min_distance": F.col(leak)["distance"],
+    per_block = (_matches_in(spark.sparkContext.broadcast(block), rule) for block in _item_blocks(items))
+    rows, scratch = docs.withColumn("matches", next(per_block)), None
+    for more in per_block:
+        superseded, scratch = scratch, ScratchFolder(spark)
+        rows = checkpointed(rows, scratch).withColumn("matches", F.concat("matches", more))
+        if superseded:
+            superseded.release()
+    summary = {
+        "matches": F.sort_array("matches"),
+        "contaminated": F.size("matches") > 0,
+        "item_ids": F.sort_array(F.array_except("matches.item_id", F.array(F.lit(None).cast("long")))),
+        "min_distance": F.array_min("matches.distance"),
     }
-    marked = attach(docs, leak, content_key(), leaks, F.col("doc_id"), value_bytes=8 * F.size("value.item_ids"))
-    return marked.withColumns(flags).drop(leak)
+    return rows.withColumns(summary)
 
 
 def _plain_words(texts: pa.Array) -> tuple[Lists, pa.Array]:
@@ -172,9 +177,18 @@ def _item_blocks(items: DataFrame) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(block, schema)
 
 
-def _scan(block: Broadcast, rule: MatchRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = ItemIndex(block.value["text"], rule)
-    for batch in small_batches(batches, "text"):
-        rows, items, distances, ends = np.array(list(index.matches(batch["text"])), np.int64).reshape(-1, 4).T
-        found = [batch["doc_id"].take(rows), batch["key"].take(rows), block.value["item_id"].take(items)]
-        yield pa.record_batch([*found, pa.array(distances, pa.int32()), pa.array(ends)], _MATCHES)
+def _matches_in(block: Broadcast, rule: MatchRule) -> Column:
+    """The matches of a row's text with one block of items. Each task indexes the block once."""
+    match_type = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64()})
+
+    @F.arrow_udf(_MATCHES)
+    def find_matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, item_ids = ItemIndex(block.value["text"], rule), block.value["item_id"]
+        for texts in batches:
+            found = [[] for _ in range(len(texts))]
+            for run in byte_balanced(Lists.from_bytes(texts).lengths, BATCH_BYTES):
+                for (row, item), match in index.matches(texts[run]).items():
+                    found[run.start + row].append((item_ids[item].as_py(), *match))
+            yield pa.array(found, pa.list_(match_type))
+
+    return find_matches(text_or_empty())

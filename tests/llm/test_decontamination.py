@@ -38,13 +38,13 @@ def test_pieces_miss_no_occurrence_within_the_budget(items, texts, percent):
     def joined(lists):
         return pa.array([" ".join(words) for words in lists], pa.string())
 
-    expected = [
-        (row, number, *table_distance(item, text))
+    expected = {
+        (row, number): table_distance(item, text)
         for row, text in enumerate(texts)
         for number, item in enumerate(items)
         if len(item) >= 5 and table_distance(item, text)[0] <= len(item) * percent // 100
-    ]
-    assert sorted(ItemIndex(joined(items), MatchRule(percent)).matches(joined(texts))) == expected
+    }
+    assert ItemIndex(joined(items), MatchRule(percent)).matches(joined(texts)) == expected
 
 
 @pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 200])
