@@ -18,7 +18,8 @@ MANIFEST = "manifest.parquet"
 def committed_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name of this attempt's own, and rename the file to ``uri`` once it is whole.
 
-    A task that dies leaves nothing under the final name, and a retry replaces the file in one step.
+    A task that dies leaves nothing half-written under the final name. All attempts of a task must write the same
+    bytes: one that finds the file in place drops its own copy, as some stores refuse to rename onto a file.
     """
     file_system, path = fs.FileSystem.from_uri(uri)
     folder, _, name = path.rpartition("/")
@@ -26,7 +27,11 @@ def committed_file(uri: str) -> Iterator[pa.NativeFile]:
     file_system.create_dir(folder)
     with file_system.open_output_stream(temporary, compression=None, buffer_size=2**20) as stream:
         yield stream
-    file_system.move(temporary, path)
+    own, in_place = file_system.get_file_info([temporary, path])
+    if own.size == in_place.size:
+        file_system.delete_file(temporary)
+    else:
+        file_system.move(temporary, path)
 
 
 def open_file(uri: str) -> pa.NativeFile:

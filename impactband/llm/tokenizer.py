@@ -29,8 +29,8 @@ MEMO_BYTES = 48 * 2**20
 
 # Boundaries count as safe for a tokenizer only if it encodes every pair of these edges, joined by every one of
 # these gaps, in the same way whether cut or whole.
-_PROBE_EDGES = ("of", "The", "it's", "'s", "7", "2024", ".", "?!", "é", "́", "Σ", "中", "😀", "▁", "<|endoftext|>")
-_PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n", "\n ", "\t ", "\r\n", "  ", " 　")
+_PROBE_EDGES = ("of", "The", "it's", "'s", "7", "2024", ".", "?!", "é", "\u0301", "Σ", "中", "😀", "▁", "<|endoftext|>")
+_PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n", "\n ", "\t ", "\r\n", "\u00a0 ", " \u3000")
 
 
 class Boundaries(NamedTuple):

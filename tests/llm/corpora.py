@@ -18,9 +18,9 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "\n\n  spaced   out\ttext \n\n",
-    "ÀÉÎ İstanbul ΟΔΟΣ Straße é ́x",
-    "no break and　wide  spaces \x85 here \x1c",
-    "日本語のテキスト 中文文本 😀 👩‍👩‍👧",
+    "ÀÉÎ İstanbul ΟΔΟΣ Straße é \u0301x",
+    "no break and\u3000wide  spaces \x85 here \x1c",
+    "日本語のテキスト 中文文本 😀 👩\u200d👩\u200d👧",
     "before <|endoftext|> after<|startoftext|> <s> </s>",
     "it's we'll 3.14 #tag *bold* $5 100% a&b a|b <i>",
     "nul\x00byte",

@@ -21,7 +21,7 @@ from tests.helpers import newest_version
 from tests.llm.corpora import as_rows, documents, in_order, odd_rows, prose
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*"aB7.'s  \n\n\t\r\x85\xa0 　́▁Σ中😀", "the", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"aB7.'s  \n\n\t\r\x85\xa0 \u3000\u0301▁Σ中😀", "the", "<|endoftext|>", "<s>"]
 
 
 def as_lists(ids) -> list[list[int]]:
