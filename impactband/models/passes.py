@@ -4,8 +4,10 @@ Tasks receive the current model and send back sums whose size follows the model,
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from types import SimpleNamespace
 from typing import Any
 
 from pyspark import RDD, Broadcast, StorageLevel
@@ -14,6 +16,8 @@ from pyspark import RDD, Broadcast, StorageLevel
 _FETCHED_RESULTS = 32
 _FETCHED_NUMBERS = 64_000_000
 
+_INLINE_BYTES = 500_000
+
 # A measurement of more numbers than this is merged and decided on in parts.
 _PART_NUMBERS = 1_000_000
 
@@ -92,11 +96,21 @@ class Passes:
             self.batches.checkpoint()
 
     @contextmanager
-    def _one_pass(self, model: Any) -> Iterator[Broadcast]:
-        shared = self.batches.context.broadcast(model)
-        try:
-            yield shared
-        finally:
-            shared.destroy()
+    def _one_pass(self, model: Any) -> Iterator[Broadcast | SimpleNamespace]:
+        """Share ``model`` as the ``value`` of the result. A small one travels with the tasks, which is quicker."""
+        if _n_bytes(model) <= _INLINE_BYTES:
+            yield SimpleNamespace(value=model)
+        else:
+            shared = self.batches.context.broadcast(model)
+            try:
+                yield shared
+            finally:
+                shared.destroy()
         while self._superseded:
             self._superseded.pop().unpersist()
+
+
+def _n_bytes(model: Any) -> int:
+    """The pickled size, measured without copying arrays."""
+    arrays = []
+    return len(pickle.dumps(model, 5, buffer_callback=arrays.append)) + sum(array.raw().nbytes for array in arrays)
