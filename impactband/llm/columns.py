@@ -36,6 +36,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def costly_udf(result_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Declare an Arrow function that runs once per row. Spark would copy a deterministic one into later filters."""
+    return lambda function: F.arrow_udf(function, result_type).asNondeterministic()
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a helper column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

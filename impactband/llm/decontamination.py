@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactband.llm.arrays import BATCH_BYTES, Lists, byte_balanced, chain_hash, ranges, split_words
-from impactband.llm.columns import text_or_empty
+from impactband.llm.columns import costly_udf, text_or_empty
 from impactband.runtime import checkpointed, ship_package
 from impactband.sources.storage import ScratchFolder
 
@@ -181,7 +181,7 @@ def _matches_in(block: Broadcast, rule: MatchRule) -> Column:
     """The matches of a row's text with one block of items. Each task indexes the block once."""
     match_type = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64()})
 
-    @F.arrow_udf(_MATCHES)
+    @costly_udf(_MATCHES)
     def find_matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index, item_ids = ItemIndex(block.value["text"], rule), block.value["item_id"]
         for texts in batches:

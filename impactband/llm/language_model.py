@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from impactband.llm import files
 from impactband.llm.arrays import BATCH_BYTES, Lists, byte_balanced, chain_hash, small_batches, split_words
-from impactband.llm.columns import spare_name, text_or_empty
+from impactband.llm.columns import costly_udf, spare_name, text_or_empty
 from impactband.llm.hash_arrays import HashArrays, narrowed, write_shard
 from impactband.llm.tallies import Tally
 from impactband.runtime import ship_package
@@ -137,7 +137,7 @@ def with_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     for part in ("words", "grams"):
         _make_mappable(spark, f"{model.arrays}-{part}")
 
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _SCORES.items()))
+    @costly_udf(", ".join(f"{name} {kind}" for name, kind in _SCORES.items()))
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, grams = model.word_arrays(), model.gram_arrays()
         for texts in batches:

@@ -44,8 +44,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     ship_package(docs.sparkSession)
     removed, signals = spare_name(docs, "removed"), spare_name(docs, "signals")
     boilerplate = _boilerplate_per_document(docs, host, rules)
-    rows = attach(docs, removed, content_key(host), boilerplate, F.col("doc_id"), value_bytes=4 * F.size("value.lines"))
-    rows = rows.withColumn(signals, text_signals(F.col("text")))
+    # Texts are measured before the lookup, so that they need not pass it unless the caller wants them.
+    rows = docs.withColumn(signals, text_signals(F.col("text")))
+    rows = attach(rows, removed, content_key(host), boilerplate, F.col("doc_id"), value_bytes=4 * F.size("value.lines"))
 
     counts = {name: F.col(signals)[name] for name in SIGNALS}
     n_words, lines = counts["n_words"], F.col(removed)["lines"]

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from impactband.llm.arrays import BATCH_BYTES, Lists, byte_balanced, chain_hash, is_white_space, split_words
+from impactband.llm.columns import costly_udf
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -21,7 +22,7 @@ def text_signals(text: Column) -> Column:
     of ``WINDOW_WORDS`` words which the text has more than once, the first occurrence included.
     """
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in SIGNALS))
+    @costly_udf(", ".join(f"{name} long" for name in SIGNALS))
     def measure(texts: pa.Array) -> pa.Array:
         counts = np.zeros((len(SIGNALS), len(texts)), np.int64)
         for run in byte_balanced(Lists.from_bytes(texts).lengths, BATCH_BYTES):

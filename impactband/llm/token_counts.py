@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactband.llm.arrays import BATCH_BYTES, Lists, byte_balanced
-from impactband.llm.columns import text_or_empty
+from impactband.llm.columns import costly_udf, text_or_empty
 from impactband.llm.tokenizer import Tokenizer
 
 
 def token_count(text: Column, tokenizer: Tokenizer) -> Column:
     """The number of tokens of a whole text, as the tokenizer's library counts them; 0 for null."""
 
-    @F.arrow_udf("long")
+    @costly_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:
         encoder = tokenizer.encoder()
         lengths = np.zeros(len(texts), np.int64)

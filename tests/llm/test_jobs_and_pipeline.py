@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from impactband.llm import joins, queries
+from impactband.llm.tables import read_corpus_table
 from impactband.runtime import local_frame
 from impactband.sources import storage
 from tests.helpers import stored_rows
@@ -71,10 +72,18 @@ def test_stages_pass_all_columns_on(results, stage):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
 def test_later_stages_take_unfiltered_odd_rows(spark, corpus_dir, stage):
-    kept = {row.doc_id for row in stage(spark, queries.read_corpus_table(spark, corpus_dir), corpus_dir).collect()}
+    kept = {row.doc_id for row in stage(spark, read_corpus_table(spark, corpus_dir), corpus_dir).collect()}
     assert None in kept and len(kept) > 60 and kept <= {doc_id for doc_id, *_ in odd_rows()}
 
 
+@pytest.mark.parametrize(("stage", "n_python_steps"), list(zip(dict(corpus_pipeline.STAGES).values(), [1, 0, 1, 0])))
+def test_texts_are_scanned_once_and_not_shuffled_to_apply_few_decisions(spark, small_dir, stage, n_python_steps):
+    result = stage(spark, spark.read.parquet(f"{small_dir}/documents.parquet"), small_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("text:string"), plan.count("ArrowEvalPython")) == (1, n_python_steps)
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_every_stages_decisions_reach_the_packed_ids(spark, tmp_path, library_ids, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
