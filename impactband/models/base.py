@@ -94,6 +94,11 @@ class TrainingData:
         weights = balanced_weights(self.band_sizes)
         return np.array([weights[band] if balanced else 1.0 for band in self.bands])
 
+    def tasks_for(self, n_rows: int) -> int:
+        """Every task returns a model's worth of sums, so few rows get only enough tasks to keep the cores busy."""
+        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(1.5 * n_cores / self.siblings), n_rows // _TASK_ROWS)
+
     def batches(self, n_values: int, seed: int = SEED) -> RDD:
         """The rows in batches of about ``n_values`` values, which fits can pass over without decoding rows."""
         width = self.width
@@ -106,8 +111,7 @@ class TrainingData:
         ship_package(self.rows.sparkSession)
         columns = ("features", self.class_number().alias("class"), random_bits("id", seed, "fit").alias("draw"))
         packed = self.rows.select(*columns).mapInArrow(pack, "batch binary").rdd
-        # Every task returns a model's worth of sums, so small fits start only enough to keep the cores busy.
-        n_tasks = max(math.ceil(1.5 * packed.context.defaultParallelism / self.siblings), self.n_rows // _TASK_ROWS)
+        n_tasks = self.tasks_for(self.n_rows)
         if n_tasks < packed.getNumPartitions():
             packed = packed.coalesce(n_tasks)
         return packed.map(lambda row: pickle.loads(row[0])).mapPartitions(partial(Batch.joined, n_values=n_values))

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from impactband.models.ensembles import TreeLearner, find_splits
 from impactband.models.levels import MOST_LEVELS, LevelRows, Levels
 from impactband.models.matrix import SparseRows, log_softmax, softmax
 from impactband.models.passes import Passes
+from impactband.models.row_groups import RowGroups, merged_across
 from impactband.models.trees import Splits, SplitStatistics, Trees, group_sums, rank_in_run
 from impactband.settings import SEED
 
@@ -53,29 +54,18 @@ def _margins(rounds: Sequence[Round], data: LevelRows, margins: np.ndarray) -> n
     return margins
 
 
-class _Groups(NamedTuple):
+class _Rows(NamedTuple):
     """Distinct rows. The lines of ``sums`` are: fitted papers, their weight per class, held-out weight per class."""
 
     data: LevelRows
     sums: np.ndarray
-    margins: np.ndarray | None = None
-
-    def merge(self, *others: "_Groups") -> "_Groups":
-        data, sums, _ = zip(self, *others)
-        distinct, group = LevelRows.stacked(data).distinct()
-        return _Groups(distinct, group_sums(group, np.hstack(sums), distinct.n_rows))
-
-    def parts(self, count: int) -> Iterator[tuple[int, "_Groups"]]:
-        """Deal rows out by a hash of their content."""
-        codes, starts = self.data.codes()
-        mixed = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
-        numbers = np.diff(np.append(0, np.cumsum(mixed.astype(np.int64)))[starts]) % count
-        order = np.argsort(numbers, kind="stable")
-        present, firsts = np.unique(numbers[order], return_index=True)
-        for number, rows in zip(present.tolist(), np.split(order, firsts[1:])):
-            yield number, _Groups(self.data.take(rows), self.sums.take(rows, axis=1))
-
-    def adding(self, rounds: Sequence[Round]) -> "_Groups":
+    margins: np.ndarray
+
+    @classmethod
+    def starting_at(cls, prior: np.ndarray, groups: RowGroups) -> "_Rows":
+        return cls(groups.data, np.ascontiguousarray(groups.sums.T), prior.repeat(groups.data.n_rows, axis=1))
+
+    def adding(self, rounds: Sequence[Round]) -> "_Rows":
         return self._replace(margins=_margins(rounds, self.data, self.margins))
 
 
@@ -118,18 +108,16 @@ class GradientBoosting(TreeLearner):
         levels = Levels.fit(batches, np.arange(len(columns)), self.n_levels)
         prior = np.log(class_weights * [data.band_sizes[band] for band in data.bands])[:, None]
 
-        n_parts = batches.batches.getNumPartitions()
-        dealt = batches.batches.flatMap(lambda batch: self._grouped(batch, levels, class_weights).parts(n_parts))
-        groups = dealt.reduceByKey(_Groups.merge, n_parts).values()
-        with Passes(groups.map(lambda rows: rows._replace(margins=prior.repeat(rows.data.n_rows, axis=1)))) as passes:
+        groups = merged_across(batches.batches.map(partial(self._weighed, levels, class_weights)), data)
+        with Passes(groups.map(partial(_Rows.starting_at, prior))) as passes:
             rounds = self._boost(passes, levels, _disjoint_columns(batches, view), len(prior))
         return BoostedTrees(data.bands, columns, data.width, levels, prior, tuple(rounds))
 
-    def _grouped(self, batch: Batch, levels: Levels, class_weights: np.ndarray) -> _Groups:
+    def _weighed(self, levels: Levels, class_weights: np.ndarray, batch: Batch) -> RowGroups:
         is_fitted = batch.draws / 2.0**64 >= self.held_out_share
         weights = np.diag(class_weights)[:, batch.classes]
         sums = np.vstack([is_fitted, weights * is_fitted, weights * ~is_fitted])
-        return _Groups(levels.apply(batch.features), sums).merge()
+        return RowGroups(levels.apply(batch.features), np.zeros_like(batch.classes), sums.T)
 
     def _boost(self, passes: Passes, levels: Levels, families: np.ndarray, n_classes: int) -> list[Round]:
         def choose(found: SplitStatistics) -> Splits:
@@ -140,7 +128,7 @@ class GradientBoosting(TreeLearner):
         n_stored, best_loss, n_at_best = 0, math.inf, 0
         while len(finished) <= min(self.max_rounds, n_at_best + self.patience):
             if len(finished) - n_stored >= _STORE_EVERY:
-                passes.advance(partial(_Groups.adding, rounds=finished[n_stored:]))
+                passes.advance(partial(_Rows.adding, rounds=finished[n_stored:]))
                 n_stored = len(finished)
             growing.append(Round(Trees.leaves(n_classes), np.arange(n_classes), np.full(n_classes, True)))
 
@@ -209,7 +197,7 @@ def _disjoint_columns(batches: Passes, view: View) -> np.ndarray:
     return np.where(is_overlapping, len(view) + np.arange(2 * len(blocks)), blocks.repeat(2))
 
 
-def _measure(rows: _Groups, rounds: tuple[Sequence[Round], Sequence[Round]]) -> SplitStatistics:
+def _measure(rows: _Rows, rounds: tuple[Sequence[Round], Sequence[Round]]) -> SplitStatistics:
     """Papers, residuals and curvatures in the growing leaves. A last entry has the held-out loss and weight."""
     recent, growing = rounds
     n_fitted, (fitted, held_out) = rows.sums[0], np.split(rows.sums[1:], 2)

@@ -1,7 +1,7 @@
 """A random forest of fully grown trees, after PLANET (Panda, Herbach, Basu and Bayardo, 2009).
 
 The tops of all trees grow in the same Spark passes, from statistics that many tasks sum and merge. Once a leaf is
-down to a few thousand papers, those papers are sent to a task that grows its whole subtree. Full trees are about
+down to a few thousand distinct rows, those are sent to a task that grows its whole subtree. Full trees are about
 as large as the data, so the subtrees stay in a table, and rows to be scored travel to them in the same way.
 """
 
@@ -25,6 +25,7 @@ from impactband.models.forest_growth import Growth, GrowthRule, OpenLeaves, Samp
 from impactband.models.levels import LevelRows, Levels
 from impactband.models.matrix import SparseRows
 from impactband.models.passes import Passes
+from impactband.models.row_groups import RowGroups, merged_across
 from impactband.models.trees import SplitStatistics, Trees, group_sums
 from impactband.runtime import checkpointed
 from impactband.settings import SEED
@@ -53,6 +54,13 @@ class _Parcel(NamedTuple):
     labels: np.ndarray
     sample: Sample
 
+    @classmethod
+    def at_roots(cls, groups: RowGroups) -> "_Parcel":
+        """Bootstrapped rows in the roots of the trees that have drawn them."""
+        papers, times = np.hsplit(groups.sums, 2)
+        rows, trees = np.array(np.nonzero(papers), np.int32)
+        return cls(groups.data, groups.labels, Sample(rows, papers[rows, trees], times[rows, trees], trees))
+
     @classmethod
     def stacked(cls, parcels: list["_Parcel"]) -> "_Parcel":
         data, labels, samples = zip(*parcels)
@@ -75,15 +83,16 @@ class TreeTops(NamedTuple):
 
     def dispatch(self, parcel: _Parcel) -> Iterator[tuple[int, _Parcel]]:
         """For every bundle, the rows that reach its roots. A row goes to a bundle once, whatever trees lead there."""
-        rows, times, nodes = parcel.descended(self.trees).sample
-        leaves = (np.cumsum(self.trees.columns < 0) - 1)[nodes]
+        leaves = (np.cumsum(self.trees.columns < 0) - 1)[parcel.descended(self.trees).sample.nodes]
         bundles = np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))[leaves]
+        roots = leaves - self.firsts[bundles]
         order = np.argsort(bundles.astype(np.min_scalar_type(len(self.firsts))), kind="stable")
         for bundle, picks in enumerate(np.split(order, np.cumsum(np.bincount(bundles)))):
             if len(picks):
-                is_used = np.bincount(rows[picks]) > 0
+                sample = parcel.sample.take(picks)
+                is_used = np.bincount(sample.rows) > 0
                 used, renumbered = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32) - 1
-                sample = Sample(renumbered[rows[picks]], times[picks], np.int32(leaves[picks] - self.firsts[bundle]))
+                sample = sample._replace(rows=renumbered[sample.rows], nodes=np.int32(roots[picks]))
                 yield bundle, _Parcel(parcel.data.take(used), parcel.labels[used], sample)
 
 
@@ -114,8 +123,8 @@ class RandomForest(TreeLearner):
     """Trees on bootstrap samples, in which each leaf may split on the square root of all features.
 
     Without a ``max_depth``, a leaf stays one only if it is pure, too small, or no feature can split it. Leaves of up
-    to ``task_rows`` papers are finished inside a task. Neither that nor the partitioning changes the trees, and a
-    tree's random draws follow from the seed and its number alone.
+    to ``task_rows`` distinct rows are finished inside a task. Neither that nor the partitioning changes the trees,
+    and a tree's random draws follow from the seed and its number alone.
     """
 
     n_trees: int = 300
@@ -130,7 +139,8 @@ class RandomForest(TreeLearner):
         spark, columns = data.rows.sparkSession, view_columns(view)
         levels = Levels.fit(batches, np.random.default_rng(self.seed).permutation(len(columns)), self.n_levels)
         rule = GrowthRule(len(columns), data.class_weights(self.balanced), self.min_leaf_rows, self.max_depth)
-        with Passes(batches.batches.map(partial(self._bootstrapped, levels))) as passes:
+        groups = merged_across(batches.batches.map(partial(self._bootstrapped, levels)), data)
+        with Passes(groups.map(_Parcel.at_roots)) as passes:
             growth = self._grow_tops(passes, rule)
             tops = TreeTops(growth.trees, _bundle_firsts(growth, passes.batches.getNumPartitions()))
             shared = spark.sparkContext.broadcast((tops, growth))
@@ -144,13 +154,11 @@ class RandomForest(TreeLearner):
         sequences = (np.random.SeedSequence([self.seed, tree]) for tree in range(self.n_trees))
         return np.array([sequence.generate_state(2, np.uint64) for sequence in sequences]).T
 
-    def _bootstrapped(self, levels: Levels, batch: Batch) -> _Parcel:
-        """How often a tree's sample holds a row follows from the row's id."""
+    def _bootstrapped(self, levels: Levels, batch: Batch) -> RowGroups:
+        """Whether, and then how often, each tree's sample holds a paper. That follows from the paper's id."""
         leading_bits = np.outer(batch.draws, self._tree_seeds()[0] | 1) >> (64 - _DRAW_BITS)
         times = _TIMES_DRAWN[leading_bits.view(np.int64)]
-        rows, trees = np.nonzero(times)
-        sample = Sample(rows.astype(np.int32), times[rows, trees], trees.astype(np.int32))
-        return _Parcel(levels.apply(batch.features), batch.classes, sample)
+        return RowGroups(levels.apply(batch.features), batch.classes, np.hstack([times > 0, times]))
 
     def _grow_tops(self, passes: Passes, rule: GrowthRule) -> Growth:
         """Split the roots, and then every leaf that is too large for a task."""
@@ -160,13 +168,13 @@ class RandomForest(TreeLearner):
 
         zeros = np.zeros(self.n_trees, np.int64)
         roots = OpenLeaves(np.arange(self.n_trees), self._tree_seeds()[1], zeros, zeros)
-        growth = Growth(Trees.leaves(self.n_trees), np.zeros((self.n_trees, 1 + len(rule.class_weights))), roots)
+        growth = Growth(Trees.leaves(self.n_trees), np.zeros((self.n_trees, 2 + len(rule.class_weights))), roots)
         small = []
         for step in count(1):
             n_numbers = len(growth.open.nodes) * math.isqrt(rule.n_features) * self.n_levels * growth.counts.shape[1]
             totals, splits = find_splits(passes, measure, rule.best_splits, growth, n_numbers)
             growth = rule.grown(growth, totals, splits.best(1))
-            is_large = growth.counts[growth.open.nodes, 0] > self.task_rows
+            is_large = growth.n_rows[growth.open.nodes] > self.task_rows
             small.append(growth.open.take(~is_large))
             if not is_large.any():
                 return growth._replace(open=OpenLeaves.joined(small))
@@ -177,7 +185,7 @@ class RandomForest(TreeLearner):
 
 def _bundle_firsts(growth: Growth, n_tasks: int) -> np.ndarray:
     """Cut the leaves into runs of about equally many rows: at least one run per task."""
-    sizes = growth.counts[growth.trees.columns < 0, 0]
+    sizes = growth.n_rows[growth.trees.columns < 0]
     n_bundles = max(n_tasks, math.ceil(sizes.sum() / _BUNDLE_ROWS))
     cuts = np.searchsorted(np.cumsum(sizes), np.arange(1, n_bundles) * sizes.sum() / n_bundles, side="right")
     return np.unique([0, *cuts, len(sizes)])
@@ -205,7 +213,8 @@ def _dispatch_rows(
     for batch in batches:
         data = levels.apply(SparseRows.from_arrow(batch["features"], width).select(columns))
         rows, trees = np.divmod(np.arange(batch.num_rows * n_trees, dtype=np.int32), n_trees)
-        everywhere = _Parcel(data, batch["_row"].to_numpy(), Sample(rows, np.ones(len(rows), np.uint8), trees))
+        once = np.ones(len(rows), np.uint8)
+        everywhere = _Parcel(data, batch["_row"].to_numpy(), Sample(rows, once, once, trees))
         for bundle, parcel in tops.dispatch(everywhere):
             content = pickle.dumps(parcel)
             yield pa.record_batch({"bundle": np.int32([bundle]), "is_parcel": [True], "content": [content]})

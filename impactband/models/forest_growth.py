@@ -18,9 +18,10 @@ _DRAWS_AT_ONCE = 100_000
 
 
 class Sample(NamedTuple):
-    """Rows as the trees' bootstrap samples hold them: how many ``times``, and in which of a tree's ``nodes``."""
+    """Rows in the ``nodes`` of trees, each standing for some ``papers`` that the tree has drawn so many ``times``."""
 
     rows: np.ndarray
+    papers: np.ndarray
     times: np.ndarray
     nodes: np.ndarray
 
@@ -48,12 +49,16 @@ class OpenLeaves(NamedTuple):
 
 
 class Growth(NamedTuple):
-    """Growing trees. ``counts`` has a line per node: its distinct rows, and then its draws per class."""
+    """Growing trees. ``counts`` has a line per node: its papers, the rows that they make, and draws per class."""
 
     trees: Trees
     counts: np.ndarray
     open: OpenLeaves
 
+    @property
+    def n_rows(self) -> np.ndarray:
+        return self.counts[:, 1]
+
     def open_numbers(self, sample: Sample) -> np.ndarray:
         """For each row of a sample, the place of its leaf among the open ones, or -1."""
         numbers = np.full(self.trees.n_nodes, -1)
@@ -101,14 +106,14 @@ class GrowthRule:
         missed = OpenLeaves(*(np.delete(part, splits.leaves) for part in growth.open))
         leaves = OpenLeaves.joined([missed._replace(misses=missed.misses + 1), children])
 
-        n_rows, n_classes = counts[leaves.nodes, 0], np.count_nonzero(counts[leaves.nodes, 1:], axis=1)
-        may_split = (n_rows >= 2 * self.min_leaf_rows) & (n_classes > 1)
+        n_papers, n_classes = counts[leaves.nodes, 0], np.count_nonzero(counts[leaves.nodes, 2:], axis=1)
+        may_split = (n_papers >= 2 * self.min_leaf_rows) & (n_classes > 1)
         may_draw = (self._n_tried(leaves.misses) < self.n_features) & (leaves.depths < (self.max_depth or math.inf))
         return Growth(trees, counts, leaves.take(may_split & may_draw))
 
     def shares(self, growth: Growth) -> np.ndarray:
         """Each node's weighted share of every class, one line per class."""
-        weights = growth.counts[:, 1:].T * self.class_weights[:, None]
+        weights = growth.counts[:, 2:].T * self.class_weights[:, None]
         return weights / np.maximum(weights.sum(axis=0), 1e-12)
 
     def _n_tried(self, misses: np.ndarray) -> np.ndarray:
@@ -123,7 +128,7 @@ class GrowthRule:
     def _sum(
         self, data: LevelRows, classes: np.ndarray, sample: Sample, first: np.ndarray, end: np.ndarray
     ) -> SplitStatistics:
-        rows, times, leaves = sample
+        rows, papers, times, leaves = sample
         ends, row_classes, n_classes = end[leaves], classes[rows].astype(np.intp), len(self.class_weights)
         straight = data.entries(rows, first[leaves], np.minimum(ends, data.n_columns))
         around = np.flatnonzero(ends > data.n_columns)
@@ -132,10 +137,11 @@ class GrowthRule:
 
         def count(picks: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
             drawn = np.bincount(row_classes[picks] * size + group, times[picks], n_classes * size)
-            return np.vstack([np.bincount(group, minlength=size), drawn.reshape(n_classes, size)], dtype=np.float64)
+            sizes = np.bincount(group, papers[picks], size), np.bincount(group, minlength=size)
+            return np.vstack([*sizes, drawn.reshape(n_classes, size)], dtype=np.float64)
 
         return SplitStatistics.of(data.n_columns, leaves, len(first), entries, count)
 
     def _purity(self, counts: np.ndarray) -> np.ndarray:
-        weights = counts[1:] * self.class_weights[:, None]
+        weights = counts[2:] * self.class_weights[:, None]
         return sum(weights * weights) / np.maximum(sum(weights), 1e-12)

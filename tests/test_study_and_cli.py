@@ -60,3 +60,11 @@ def test_a_job_stores_and_prints_its_result(spark, small_dir, out_dir, capsys):
 def test_refused_input_ends_with_a_failure_status(spark, tables, out_dir):
     assert cli.main(["smoke_run", tables(papers=[made_up.paper("W1", year=1999)]), "--out-dir", out_dir]) == 1
     assert cli.main(["profile_columns", out_dir]) == 1
+
+
+def test_long_text_is_shortened_in_print_and_stored_whole(spark, tables, out_dir, capsys):
+    title = "0123456789" * 20
+    data_dir = tables(raw_works=[made_up.work("W1", title=title)], subfields=made_up.SUBFIELDS)
+    assert cli.main(["build_paper_table", data_dir, "--out-dir", out_dir]) == 0
+    assert f"|{title[:57]}...|" in capsys.readouterr().out
+    assert [row["title"] for row in stored_rows(f"{out_dir}/results/build_paper_table")] == [title]

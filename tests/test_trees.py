@@ -5,11 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from impactband.models import base
 from impactband.models import passes as passes_module
 from impactband.models.boosting import GradientBoosting
 from impactband.models.forest import RandomForest
 from impactband.models.levels import Levels
 from impactband.models.passes import Passes
+from impactband.models.row_groups import RowGroups, merged_across
 from impactband.models.trees import Splits, SplitStatistics, Trees, group_sums
 from tests.matrices import scores_of, sparse, training_data
 
@@ -45,6 +47,19 @@ def test_rows_with_equal_levels_are_grouped(spark, matrix):
     assert distinct.n_rows == len(np.unique(signs, axis=0)) == len(np.unique(np.column_stack([signs, group]), axis=0))
 
 
+def test_equal_rows_are_merged_across_the_table_into_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(base, "_TASK_ROWS", 20)
+    matrix, classes = np.eye(3)[np.arange(240) // 80], np.arange(240) % 4
+    levels, data = fitted_levels(spark, matrix, 4), training_data(spark, matrix, classes, 3)
+
+    def one_paper_each(batch):
+        return RowGroups(levels.apply(batch.features), batch.classes % 2, np.full((len(batch.classes), 1), 9, np.uint8))
+
+    merged = merged_across(data.batches(10).map(one_paper_each), data)
+    assert merged.getNumPartitions() < data.tasks_for(240)
+    assert [total for groups in merged.collect() for (total,) in groups.sums] == [9 * 40] * 6
+
+
 def gini_cost(leaves: np.ndarray, classes: np.ndarray) -> float:
     counts = [np.bincount(classes[leaves == leaf]) for leaf in np.unique(leaves)]
     return sum(count.sum() - (count**2).sum() / count.sum() for count in counts)
