@@ -56,6 +56,10 @@ class Block(ABC):
     def fit(self, training: TrainingSets) -> dict[int, "Encoder"]:
         """One encoder per training set."""
 
+    def shared_columns(self) -> dict[str, Column]:
+        """What every fit of the block computes alike. Where rows already have these columns, they are read instead."""
+        return {}
+
     def restore(self, state: Mapping[str, Any], keys: DataFrame) -> "Encoder":
         """Rebuild an encoder from its saved :meth:`Encoder.state` and :meth:`Encoder.keys`."""
         raise NotImplementedError(f"{type(self).__name__} is not saved with a model")

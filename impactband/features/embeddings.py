@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from impactband import schemas
 from impactband.errors import InvalidData
 from impactband.features.base import Block, Encoder, TrainingSets, sparse_entries
+from impactband.functions.binding import bind
 from impactband.functions.vectors import is_well_formed, vector_length
 from impactband.runtime import ship_package
 from impactband.settings import VECTOR_DIM
@@ -56,9 +57,8 @@ def hashed_words(title: Column, dim: int) -> Column:
         return F.when(F.size(found) > 0, vector).otherwise(F.array_prepend(zeros(F.lit(dim - 1)), 1.0))
 
     words = F.regexp_extract_all(F.lower(title), F.lit(r"(?U)\w+"), 0)
-    hashes = F.array(F.transform(words, lambda word: F.crc32(word.cast("binary"))))
-    # Passing each step through a one-element array computes it once.
-    return F.transform(F.transform(hashes, entries), filled)[0].cast("array<float>")
+    hashes = F.transform(words, lambda word: F.crc32(word.cast("binary")))
+    return bind(bind(hashes, entries), filled).cast("array<float>")
 
 
 @dataclass

@@ -43,6 +43,14 @@ class TermBlock(Block):
         title = F.col(self.column)
         return word_terms(title, self.strip_accents) if self.unit == "word" else char_terms(title)
 
+    def shared_columns(self) -> dict[str, Column]:
+        return {f"_{self.group}_{'plain' if self.strip_accents else 'accented'}_terms": self.terms()}
+
+    def terms_in(self, rows: DataFrame) -> Column:
+        """:meth:`terms`, from the shared column if ``rows`` have it."""
+        ((name, terms),) = self.shared_columns().items()
+        return F.col(name) if name in rows.columns else terms
+
     def fit(self, training: TrainingSets) -> dict[int, "Vocabulary"]:
         with cached(self._frequencies(training).filter(F.col("df") >= self.min_df)) as candidates:
             tables = self._most_frequent(candidates, list(training.sizes))
@@ -64,8 +72,8 @@ class TermBlock(Block):
         A title lists its distinct terms and then all its terms, so one aggregation by term counts both
         and no row per title and term is ever shuffled.
         """
-        titles = training.rows.select("fold", self.terms().alias("all")).withColumn("once", F.array_distinct("all"))
-        listed = titles.select(
+        titles = training.rows.select("fold", self.terms_in(training.rows).alias("all"))
+        listed = titles.withColumn("once", F.array_distinct("all")).select(
             "fold", F.size("once").alias("n_once"), F.posexplode(F.concat("once", "all")).alias("at", "term")
         )
         is_once = F.col("at") < F.col("n_once")
@@ -102,7 +110,7 @@ class Vocabulary(Encoder):
         return self.table.num_rows
 
     def prepare(self, rows: DataFrame, source: str) -> DataFrame:
-        return rows.withColumn(source, self.block.terms())
+        return rows.withColumn(source, self.block.terms_in(rows))
 
     def entries(self, source: Column, offset: int) -> Column:
         """Weights ``(1 + ln tf) * idf`` scaled to unit length, and the ``counts`` they come from.

@@ -1,10 +1,10 @@
 """Title text to terms, entirely in built-in expressions and always over the whole title."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from impactband.functions.binding import bind
+
 CHAR_TERM_LENGTHS = (3, 4, 5)
 
 _TOKEN = r"[\p{L}\p{N}_]{2,}"
@@ -13,11 +13,6 @@ _TOKEN = r"[\p{L}\p{N}_]{2,}"
 _NEXT_PAIR = r"\G(?=([^ ]++ [^ ]++))[^ ]++ "
 
 
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated a single time however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only Unicode white space."""
     return text.isNull() | ~text.rlike(r"\P{IsWhite_Space}")
@@ -48,7 +43,7 @@ def word_terms(text: Column, strip_accents: bool = True) -> Column:
     """Every token of two or more letters, digits or underscores, then every pair of neighbours."""
     lowered = lower_text(text)
     tokens = F.regexp_extract_all(without_accents(lowered) if strip_accents else lowered, F.lit(_TOKEN), 0)
-    return _computed_once(
+    return bind(
         tokens, lambda words: F.concat(words, F.regexp_extract_all(F.array_join(words, " "), F.lit(_NEXT_PAIR), 1))
     )
 
@@ -61,7 +56,7 @@ def char_terms(text: Column) -> Column:
     """
     spaced = F.regexp_replace(lower_text(text), r"\p{IsWhite_Space}+", " ")
     patterns = [F.lit(f"(?s)(?=(.{'[^ ]' * (length - 2)}.)).") for length in CHAR_TERM_LENGTHS]
-    return _computed_once(
+    return bind(
         F.concat(F.lit(" "), spaced, F.lit(" ")),
         lambda padded: F.concat(*[F.regexp_extract_all(padded, pattern, 1) for pattern in patterns]),
     )

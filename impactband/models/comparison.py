@@ -90,8 +90,13 @@ def compare_on_holdout(
 
 
 def with_folds(dev: DataFrame, trials: Mapping[str, Trial], n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
-    """The columns of ``dev`` that the trials need, and a ``fold`` stratified by band and year."""
-    return spread(stratified_folds(needed_columns(dev, trials, "year"), n_folds=n_folds, seed=seed), "id")
+    """The columns of ``dev`` that the trials need, and a ``fold`` stratified by band and year.
+
+    What the blocks compute alike in all folds, such as a title's terms, is added here and so computed once.
+    """
+    papers = spread(stratified_folds(needed_columns(dev, trials, "year"), n_folds=n_folds, seed=seed), "id")
+    blocks = dict.fromkeys(block for trial in trials.values() for block in trial.blocks)
+    return papers.withColumns({name: column for block in blocks for name, column in block.shared_columns().items()})
 
 
 def cross_validate(
