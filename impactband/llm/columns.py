@@ -31,11 +31,6 @@ def content_key(*qualifiers: str) -> Column:
     return F.unhex(F.md5(F.concat(*values, text_or_empty())))
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row. Spark shares no work between the bodies of lambdas."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def costly_udf(result_type: str) -> Callable[[Callable], Callable[..., Column]]:
     """Declare an Arrow function that runs once per row. Spark would copy a deterministic one into later filters."""
     return lambda function: F.arrow_udf(function, result_type).asNondeterministic()

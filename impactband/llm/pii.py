@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from impactband.llm.columns import bind, content_key, spare_name
+from impactband.functions.binding import bind
+from impactband.llm.columns import content_key, spare_name
 from impactband.llm.joins import attach
 from impactband.llm.pii_entities import WORD_END, WORD_START, EntityType, entity_types, keyed_seed, scramble
 from impactband.llm.pii_words import GIVEN_NAMES

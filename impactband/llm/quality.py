@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from impactband.llm.columns import WHITE_SPACE, WORD, bind, content_key, spare_name, text_or_empty
+from impactband.functions.binding import bind
+from impactband.llm.columns import WHITE_SPACE, WORD, content_key, spare_name, text_or_empty
 from impactband.llm.joins import attach
 from impactband.llm.text_signals import SIGNALS, text_signals
 from impactband.runtime import checkpointed, scratch_folder, ship_package

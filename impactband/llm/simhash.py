@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from impactband.functions.binding import bind
 from impactband.llm.arrays import Lists, byte_balanced
-from impactband.llm.columns import WORD, ascii_lower, bind, content_key, spare_name, text_or_empty
+from impactband.llm.columns import WORD, ascii_lower, content_key, spare_name, text_or_empty
 from impactband.llm.components import LINKS, component_roots, star_links
 from impactband.llm.joins import attach
 from impactband.runtime import checkpointed, scratch_folder, ship_package
