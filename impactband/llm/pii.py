@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from impactband.functions.binding import bind
 from impactband.llm.columns import content_key, spare_name
 from impactband.llm.joins import attach
-from impactband.llm.pii_entities import WORD_END, WORD_START, EntityType, entity_types, keyed_seed, scramble
+from impactband.llm.pii_entities import NAME, WORD_END, WORD_START, EntityType, entity_types, keyed_seed, scramble
 from impactband.llm.pii_words import GIVEN_NAMES
 from impactband.runtime import checkpointed, scratch_folder
 from impactband.sources.storage import ScratchFolder
@@ -65,7 +65,7 @@ class Surrogates:
             return bind(self.mentions(text, pattern), assemble)
 
         def with_bare_names(found: Column) -> Column:
-            names = F.array_distinct(F.filter(found, lambda mention: mention.rlike(f"^{self._types[-1].value}$")))
+            names = F.array_distinct(F.filter(found, lambda mention: mention.rlike(f"^{NAME}$")))
             bare = F.concat(F.lit(f"|{WORD_START}(?:"), F.array_join(names, "|"), F.lit(f"){WORD_END}"))
             pattern = F.concat_ws("", F.lit(self._pattern), F.when(F.size(names) > 0, bare))
             return F.when(F.size(found) > 0, bind(pattern, replace_matches))
@@ -109,7 +109,9 @@ def replace_personal_data(
     surrogate is a keyed tag such as ``[ipv4-...]``.
 
     Give a ``key`` for surrogates that agree between corpora. Without one, it is derived from all original texts that
-    hold an entity. Null, empty and clean texts stay as they are, and equal texts stay equal.
+    hold an entity. The key is part of the query plan, so guard event logs like the key itself.
+
+    Null, empty and clean texts stay as they are, and equal texts stay equal.
     """
     with scratch_folder(docs.sparkSession) as scratch:
         # An outer explode, since Spark would guard a plain one with a second search of every text.

@@ -20,10 +20,10 @@ WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
-_SURNAME = rf"(?:Mac|Mc|O')?{_CAPITALISED}(?:-{_CAPITALISED})?"
+NAME = rf"(?:Mac|Mc|O')?{_CAPITALISED}(?:-{_CAPITALISED})?"
 _SURNAME_ENDING = f"(?<=..)(?:{'|'.join(SURNAME_ENDINGS)})$"
 _SECRET_LABEL = """(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?"""
-_UNQUOTED = r"""[^\s"']{6,}+"""
+_UNQUOTED = r"""(?=[^\s"'\p{L}\p{N}]{0,64}+[\p{L}\p{N}])[^\s"']{6,}+"""
 _HAS_DIGIT = r"""(?=[^\s"'\d]{0,64}+\d)"""
 
 
@@ -85,12 +85,12 @@ def entity_types(key: bytes, given_names: Mapping[tuple[str, str], Sequence[str]
         EntityType(
             "given_name",
             given,
-            before=f"(?={_CAPITALISED} {_SURNAME}{WORD_END})",
+            before=f"(?={_CAPITALISED} {NAME}{WORD_END})",
             surrogate=_other_given_name(key, given_names),
         ),
         EntityType(
             "surname",
-            _SURNAME,
+            NAME,
             before=rf"(?=\p{{Lu}})(?:{_follows('|'.join(TITLES), '[.]? ')}|(?<=\p{{Ll}} ){_follows(given, ' ')})",
             canonical=lambda value: F.regexp_replace(value, _SURNAME_ENDING, ""),
             written_like=lambda value, stem: F.concat(stem, F.regexp_extract(value, _SURNAME_ENDING, 0)),
