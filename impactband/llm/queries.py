@@ -18,7 +18,7 @@ from impactband.llm.tables import read_corpus_table
 from impactband.llm.text_signals import SIGNALS
 from impactband.llm.token_counts import with_token_counts
 from impactband.llm.tokenizer import Tokenizer
-from impactband.sources.storage import output_folder
+from impactband.sources.storage import output_folder, publish
 
 CONTEXT_TOKENS = 2048
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -121,8 +121,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER, capacity: int = CONTEXT_TOKENS, end_id: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tokenizer: str = BYTE_TOKENIZER,
+    capacity: int = CONTEXT_TOKENS,
+    end_id: int = 0,
 ) -> DataFrame:
-    """The sequence and offset of every piece of every document, with the checksum of its ids."""
+    """The sequence and offset of every piece of every document, with the checksum of its ids.
+
+    The sequences themselves are written only if there is an ``out_dir``.
+    """
     pieces = packing.cut_pieces(read_corpus_table(spark, data_dir), Tokenizer.load(spark, tokenizer), capacity, end_id)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    placed = packing.place_pieces(pieces if out_dir else pieces.drop("ids"), capacity)
+    if out_dir:
+        publish(packing.assemble_sequences(placed), f"{out_dir}/sequences")
+    return placed.drop("ids")

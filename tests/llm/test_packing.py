@@ -10,11 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from impactband import cli
 from impactband.llm import queries
 from impactband.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from impactband.llm.packing_plan import Pattern, SumIndex, plan_sequences
 from impactband.llm.tokenizer import Tokenizer
 from impactband.runtime import local_frame
+from tests.helpers import stored_rows
 from tests.llm.corpora import as_rows, documents, in_order, odd_rows, prose
 
 PIECES = "doc_id long, piece int, length long"
@@ -96,6 +98,14 @@ def test_sequences_hold_their_pieces_ids(spark, library_ids):
     assert rebuilt == {doc_id: library_ids["byte_bpe_50k.json"](text) + [0] for doc_id, text, *_ in rows}
 
 
+def test_the_command_line_writes_the_sequences(spark, corpus_dir, out_dir):
+    assert cli.main(["packed_pieces", corpus_dir, "--out-dir", out_dir, "--capacity", "512"], [queries]) == 0
+    n_bytes = Counter()
+    for piece in stored_rows(f"{out_dir}/results/packed_pieces"):
+        n_bytes[piece["sequence_id"]] += 4 * piece["length"]
+    assert {row["sequence_id"]: len(row["ids"]) for row in stored_rows(f"{out_dir}/sequences")} == n_bytes
+
+
 def test_one_length_may_hold_most_pieces(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
