@@ -52,7 +52,7 @@ def write_shard(prefix: str, shard: int, shard_bits: int, hashes: np.ndarray, co
         directory=narrowed(offsets_of(np.bincount(buckets, minlength=2**bucket_bits))),
         tails=leading_bits(hashes, 32, shard_bits + bucket_bits).astype(np.uint32),
         row_numbers=narrowed(row_numbers),
-        rows=np.concatenate([column[examples].astype(np.int64) for column in counts]),
+        rows=narrowed(np.concatenate([column[examples].astype(np.int64) for column in counts])),
     )
     lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
     batch = pa.record_batch(lists, names=_Shard._fields)
@@ -68,25 +68,23 @@ class HashArrays:
     """A worker's view of a table whose shards have ``sizes`` entries. A shard is mapped when it is first needed."""
 
     def __init__(self, prefix: str, sizes: Sequence[int], n_columns: int):
-        self._prefix, self._n_columns = prefix, n_columns
-        self._starts = offsets_of(np.array(sizes))
+        self._prefix, self._sizes, self._n_columns = prefix, sizes, n_columns
         self._shard_bits = len(sizes).bit_length() - 1
         self._mapped: dict[int, _Shard] = {}
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's place in the whole table (-1 if absent) and its counts (0 if absent), column by column.
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The counts of each hash, 0 if it is absent, with one line per column.
 
         Hashes are looked up in sorted order, so the pages of a file are visited from front to back.
         """
         distinct, inverse = np.unique(hashes, return_inverse=True)
-        places, counts = np.full(len(distinct), -1), np.zeros((self._n_columns, len(distinct)), np.int64)
+        counts = np.zeros((self._n_columns, len(distinct)), np.int64)
         for number, run in shard_runs(distinct, self._shard_bits):
-            if self._starts[number + 1] > self._starts[number]:
+            if self._sizes[number]:
                 shard = self._shard(number)
                 entries, present = self._search(shard, distinct[run])
-                places[run] = np.where(present, self._starts[number] + entries, -1)
                 counts[:, run] = shard.rows.reshape(self._n_columns, -1).take(shard.row_numbers[entries], 1) * present
-        return places[inverse], counts.take(inverse, 1)
+        return counts.take(inverse, 1)
 
     def _search(self, shard: _Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A binary search of all hashes at once, each within its bucket."""

@@ -40,7 +40,8 @@ TALLY_TEXT_BYTES = 12 * 2**20
 # The discounts of counts 1, 2 and 3 or more where a corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_START, _UNSEEN = 0, 1
+# Unseen words have the number 0, and known ones follow the start symbol.
+_START = 1
 _END_HASH = xxhash.xxh3_64_intdigest(b"")
 # An n-gram's own count, then as a context: the sum of its followers' counts, and how many have 1, 2 and 3 or more.
 _N_COLUMNS = 5
@@ -86,9 +87,11 @@ class LanguageModel:
         return cls(arrays, Table(*stored["words"]), [Table(*table) for table in stored["grams"]])
 
     def word_arrays(self) -> HashArrays:
-        return HashArrays(f"{_mappable_folder(f'{self.arrays}-words')}/words", self.words.sizes, 1)
+        """Each word's count and number."""
+        return HashArrays(f"{_mappable_folder(f'{self.arrays}-words')}/words", self.words.sizes, 2)
 
     def gram_arrays(self) -> list[HashArrays]:
+        """The counts of each order's n-grams. Those of the highest order are no contexts."""
         folder = _mappable_folder(f"{self.arrays}-grams")
         return [
             HashArrays(f"{folder}/order{order}", table.sizes, _N_COLUMNS if order < len(self.grams) else 1)
@@ -171,8 +174,8 @@ def _tokens(texts: pa.Array) -> tuple[Lists, np.ndarray]:
 def _numbered(texts: pa.Array, words: HashArrays, order: int) -> tuple[Lists, Lists]:
     """The model's numbers for the tokens of each text, after its start symbols, and the tokens' training counts."""
     tokens, hashes = _tokens(texts)
-    places, (counts,) = words.find(chain_hash(0, hashes))
-    numbers = Lists(narrowed(places + 1 + _UNSEEN)[tokens.values], tokens.offsets)
+    counts, word_numbers = words.find(chain_hash(0, hashes))
+    numbers = Lists(narrowed(word_numbers)[tokens.values], tokens.offsets)
     for _ in range(order - 1):
         numbers = numbers.prepended(_START)
     return numbers, Lists(counts[tokens.values], tokens.offsets)
@@ -201,7 +204,7 @@ def _tally_grams(
 
 
 def _summed_into(mail: DataFrame, folder: str, table: str, shard_bits: int, lower_bits: int | None) -> DataFrame:
-    """Sum the parcels into the shards of ``table``. The result has their totals and parcels for the next lower order."""
+    """Sum the parcels into the shards of ``table``. The result has their totals and the next lower order's parcels."""
     delivered = mail.repartitionById(2**shard_bits, "shard")
     return delivered.mapInArrow(partial(_sum_shard, folder, table, shard_bits, lower_bits), mail.schema)
 
@@ -222,14 +225,21 @@ def _sum_shard(
         return
     tally = Tally.concatenate(tallies).summed()
     tallies.clear()
-    write_shard(f"{folder}/{table}", shard, shard_bits, tally.hashes(), tally.counts)
     own = tally.counts[0]
+    numbers = [_numbers_by_frequency(own, shard, shard_bits)] if table == "words" else []
+    write_shard(f"{folder}/{table}", shard, shard_bits, tally.hashes(), tally.counts + numbers)
     totals = [tally.size, int(own.sum()), *np.bincount(np.minimum(own, 5).astype(np.uint8), minlength=6)[1:].tolist()]
     yield pa.RecordBatch.from_pylist([{"shard": shard, "table": table, "totals": totals}], _MAIL)
     if lower_bits is not None:
         yield _mail_of(_lower_order(tally), lower_bits)
 
 
+def _numbers_by_frequency(counts: np.ndarray, shard: int, shard_bits: int) -> np.ndarray:
+    """Numbers that no other shard gives out. Frequent words get small ones, which take less room in parcels."""
+    ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
+    return _START + 1 + (ranks << shard_bits | shard)
+
+
 def _lower_order(tally: Tally) -> Tally:
     """Each n-gram that occurs adds 1 to the count of its last words, and is a follower of its first words."""
     occurs = tally.counts[0] > 0
@@ -257,7 +267,7 @@ def _score(model: LanguageModel, words: HashArrays, grams: Sequence[HashArrays],
     hashes, context = 0, np.array([[model.grams[0].total], [once], [twice], [sum(oftener)]])
     for table, arrays in zip(model.grams, grams):
         hashes = chain_hash(hashes, numbers.values)
-        _, counts = arrays.find(hashes)
+        counts = arrays.find(hashes)
         discounts = table.discounts()
         set_aside = sum(discount * followers for discount, followers in zip(discounts[1:], context[1:]))
         mass = counts[0] - discounts[np.minimum(counts[0], 3)] + set_aside * probabilities
