@@ -1,11 +1,24 @@
-"""Use an operator as a pipeline stage, whose result has exactly the columns of its input."""
+"""Use operators as the stages of a pipeline."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from impactband.llm.arrays import BATCH_BYTES
+
 _READ_BY_OPERATORS = ("doc_id", "text", "source")
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand tasks batches of the size that they work on, unless the session names a size.
+
+    Executors keep the buffers of Spark's much larger default, outside their heap, from one stage to the next.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        # Spark closes a batch only after the row that passes the limit.
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES * 7 // 8)
 
 
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:

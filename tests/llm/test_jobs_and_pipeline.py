@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from impactband.llm import joins, queries
+from impactband.llm.stages import limit_arrow_batches
 from impactband.llm.tables import read_corpus_table
 from impactband.runtime import local_frame
 from impactband.sources import storage
@@ -112,6 +113,15 @@ def test_every_stages_decisions_reach_the_packed_ids(spark, tmp_path, library_id
     assert np.frombuffer(b"".join(row.ids for row in pieces), "<u4").tolist() == expected
 
 
+def test_a_batch_size_that_the_session_names_is_kept(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    limit_arrow_batches(session)
+    assert int(session.conf.get(setting)) < 4 * 2**20
+    session.conf.set(setting, "9m")
+    limit_arrow_batches(session)
+    assert session.conf.get(setting) == "9m"
+
+
 def test_only_the_output_is_left_in_the_shared_folder(spark, corpus_dir, results):
     for future in results[0].values():
         future.result()
