@@ -13,7 +13,7 @@ from impactband.llm.pii import replace_personal_data
 from impactband.llm.quality import apply_quality_rules
 from impactband.llm.queries import BYTE_TOKENIZER, CONTEXT_TOKENS, SURROGATE_KEY_SETTING
 from impactband.llm.simhash import drop_near_duplicates
-from impactband.llm.stages import keeping_columns
+from impactband.llm.stages import keeping_columns, limit_arrow_batches
 from impactband.llm.tables import read_corpus_table
 from impactband.llm.tokenizer import Tokenizer
 from impactband.sources.storage import output_folder, publish
@@ -21,6 +21,7 @@ from impactband.sources.storage import output_folder, publish
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the boilerplate lines of the others."""
+    limit_arrow_batches(spark)
     return keeping_columns(
         docs, lambda rows: apply_quality_rules(rows).filter("kept").withColumn("text", F.col("clean_text"))
     )
@@ -28,11 +29,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the benchmark."""
+    limit_arrow_batches(spark)
     items = read_corpus_table(spark, sf_dir, "benchmark")
     return keeping_columns(docs, lambda rows: flag_contamination(rows, items).filter("NOT contaminated"))
 
@@ -45,6 +48,7 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence."""
+    limit_arrow_batches(spark)
     pieces = cut_pieces(docs, Tokenizer.load(spark, BYTE_TOKENIZER), CONTEXT_TOKENS, end_id=0)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), CONTEXT_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
