@@ -19,6 +19,7 @@ from impactband.runtime import checkpointed, local_frame, scratch_folder
 from impactband.sources import storage
 
 TARGET_BYTES = 2**30
+FILE_BYTES = 256 * 2**20
 
 _CUT = "node int, dimension int, last_left struct<at double, copies binary, member long>, right int"
 _TREE = "_tree.json"
@@ -94,8 +95,7 @@ def write_shards(
 
         point = spare_name(docs, "point")
         routed = tree.route(_with_point(docs, point, content_key(), own, copies), point, "shard")
-        order = ["shard", "doc_id", f"{point}.copies"]
-        ordered = routed.repartitionByRange(*order).sortWithinPartitions(*order).drop(point, "slot")
+        ordered = _dealt_into_files(routed, F.col(point)["copies"], n_shards, total).drop(point, "slot")
         ordered.write.partitionBy("shard").parquet(version.folder, compression="zstd")
         cuts = [
             {"node": cut.node, "right": cut.right, "dimension": dimensions[cut.dimension], "at": cut.last_left["at"]}
@@ -107,7 +107,7 @@ def write_shards(
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The sharded documents with their ``shard`` and their ``slot`` in it, which counts from 0 in the order of ids."""
+    """The sharded documents with their ``shard`` and their ``slot`` in it, from 0 in a fixed random order."""
     folder = storage.current_folder(spark, path, "shard")
     schema = StructType.fromJson(storage.read_json(spark, f"{folder}/{_TREE}")["schema"])
     stored = spark.read.schema(schema).parquet(folder)
@@ -123,6 +123,15 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return placed.withColumn("slot", F.col(start) + F.col("slot")).drop(file, start)
 
 
+def _dealt_into_files(routed: DataFrame, content: Column, n_shards: int, total: int) -> DataFrame:
+    """Order each shard by a hash and cut it into equal ranges of that hash, which need no sample to be even."""
+    n_tasks = max(total // FILE_BYTES, int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_files = -(-n_tasks // n_shards)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", content), 32)
+    task = F.col("shard") * n_files + F.shiftright(draw * n_files, 32).cast("int")
+    return routed.repartitionById(n_shards * n_files, task).sortWithinPartitions("shard", draw, "doc_id", content)
+
+
 def _coordinate(docs: DataFrame, name: str) -> Column:
     if isinstance(docs.schema[name].dataType, NumericType):
         number = F.nanvl(F.coalesce(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0))

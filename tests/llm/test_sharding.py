@@ -46,14 +46,13 @@ def test_cuts_are_weighted_medians_of_the_widest_dimension(spark, out_dir):
 
 
 def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark, out_dir):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    source = random.Random(5)
+    session, source = spark.newSession(), random.Random(5)
     texts = ["hot copy" * 5] * 1000 + [f"{number // 2} ".ljust(10 + number // 2 % 60) for number in range(2000)]
     rows = [(doc_id, text, "en", source.choice("aaab"), size) for doc_id, text, _, _, size in as_rows(texts)]
     results = []
     for n_partitions in (2, 5):
         source.shuffle(rows)
+        session.conf.set("spark.sql.shuffle.partitions", 3 * n_partitions)
         write_shards(documents(session, rows, n_partitions), out_dir, ["source", "n_chars"], n_shards=5)
         results.append(sorted(read_shards(session, out_dir).collect()))
     assert results[0] == results[1]
@@ -62,7 +61,7 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark, out_dir)
     assert sorted(sizes) == list(range(5)) and max(sizes.values()) - min(sizes.values()) <= 2 * 140
     assert len({(row.text, row.shard) for row in results[0][1000:]}) == 1000
     for shard in sizes:
-        slots = [row.slot for row in results[0] if row.shard == shard]
+        slots = sorted(row.slot for row in results[0] if row.shard == shard)
         assert slots == list(range(len(slots)))
 
 
