@@ -27,6 +27,7 @@ from impactband.plans import (
     splits,
     streams,
     study,
+    trees,
 )
 from impactband.session import build_session
 from impactband.sources.storage import output_folder, publish
@@ -42,6 +43,7 @@ _JOB_MODULES = (
     features,
     predictions,
     experiments,
+    trees,
     evaluation,
     scoring,
     streams,

@@ -69,13 +69,15 @@ class Batch(NamedTuple):
 class TrainingData:
     """Papers with ``id``, ``band`` and ``features``. Classes number the bands that occur, from 0.
 
-    ``siblings`` is the number of fits that run at the same time as this one, itself included.
+    ``siblings`` is the number of fits that run at the same time as this one, itself included. Boosting tells
+    when to stop from the ``validation`` papers, if there are any; nothing is fitted on them.
     """
 
     rows: DataFrame
     width: int
     band_sizes: Mapping[int, int]
     siblings: int = 1
+    validation: DataFrame | None = None
 
     @property
     def bands(self) -> tuple[int, ...]:

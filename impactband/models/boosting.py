@@ -3,16 +3,22 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from impactband.errors import InvalidRequest
 from impactband.models.base import Batch, BatchClassifier, TrainingData, View, view_columns
-from impactband.models.ensembles import TreeLearner, find_splits
+from impactband.models.ensembles import BATCH_VALUES, TreeLearner, find_splits, narrowed
 from impactband.models.levels import MOST_LEVELS, LevelRows, Levels
 from impactband.models.matrix import SparseRows, log_softmax, softmax
+from impactband.models.node_table import node_columns
 from impactband.models.passes import Passes
 from impactband.models.row_groups import RowGroups, merged_across
 from impactband.models.trees import Splits, SplitStatistics, Trees, group_sums, rank_in_run
@@ -29,14 +35,48 @@ _LOSS_RESOLUTION = 1e-7
 # Keeps the step of a leaf finite when its papers are all predicted with near certainty.
 _LEAST_CURVATURE = 1e-3
 
+# Each class puts this many times as many columns on the shortlist as a round draws from it.
+_SHORTLIST_FACTOR = 4
+
 
 class Round(NamedTuple):
-    """One tree per class; their roots are the first nodes. ``steps`` is what each node adds to its class's margin."""
+    """One tree per class; their roots are the first nodes. ``steps`` is what each leaf adds to its class's margin.
+
+    Open leaves search the round's ``candidates``, or all columns if it has none. ``is_stuck`` marks the leaves of a
+    tree that has room but found no split; they search all columns. ``sizes`` counts the papers in each leaf.
+    """
 
     trees: Trees
     classes: np.ndarray
     is_open: np.ndarray
+    is_stuck: np.ndarray
+    candidates: np.ndarray | None
     steps: np.ndarray | None = None
+    sizes: np.ndarray | None = None
+
+    @classmethod
+    def roots(cls, n_classes: int, candidates: np.ndarray | None = None) -> "Round":
+        is_open = np.full(n_classes, True)
+        return cls(Trees.leaves(n_classes), np.arange(n_classes), is_open, ~is_open, candidates)
+
+    @property
+    def searches_all(self) -> np.ndarray:
+        return self.is_open if self.candidates is None else self.is_stuck
+
+    def n_numbers(self, levels: Levels) -> int:
+        """About how many numbers the statistics of the open leaves hold."""
+        of_candidates = 0 if self.candidates is None else (np.diff(levels.starts)[self.candidates] + 1).sum()
+        of_all = len(levels.places) + len(levels.edges)
+        return 4 * (self.searches_all.sum() * of_all + self.is_open.sum() * of_candidates)
+
+    def described(self, levels: Levels) -> dict[str, pa.Array]:
+        """The columns of a finished round in a node table. Each tree numbers its own nodes."""
+        is_leaf, sizes = self.trees.columns < 0, self.sizes.copy()
+        for node in np.flatnonzero(~is_leaf)[::-1]:
+            sizes[node] = sizes[self.trees.children[node]] + sizes[self.trees.children[node] + 1]
+        by_class = np.argsort(self.classes, kind="stable")
+        numbers = rank_in_run(self.classes[by_class])[np.argsort(by_class)]
+        return {**node_columns(self.trees, levels, numbers, sizes), "value": pa.array(self.steps, mask=~is_leaf)}
 
 
 def _leaves(rounds: Sequence[Round], data: LevelRows, n_classes: int) -> np.ndarray:
@@ -80,6 +120,20 @@ class BoostedTrees(BatchClassifier):
     def scores(self, features: SparseRows) -> np.ndarray:
         return softmax(_margins(self.rounds, self.levels.apply(features), self.prior.repeat(len(features), axis=1)))
 
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """All trees as a node table by ``round``, from 1, and ``band``. Round 1's ``value`` includes the prior."""
+        if not self.rounds:
+            raise InvalidRequest("not_savable", "boosting has kept no tree")
+        first, *later = self.rounds
+        first = first._replace(steps=first.steps + (self.prior - self.prior.max())[first.classes, 0])
+
+        def table(number: int, one: Round) -> pa.Table:
+            bands = np.int32(self.bands)[one.classes]
+            return pa.table({"round": np.full_like(bands, number), "band": bands, **one.described(self.levels)})
+
+        tables = [table(number, one) for number, one in enumerate([first, *later], 1)]
+        return spark.createDataFrame(pa.concat_tables(tables).combine_chunks())
+
 
 @dataclass(frozen=True)
 class GradientBoosting(TreeLearner):
@@ -89,8 +143,13 @@ class GradientBoosting(TreeLearner):
     Rounds are started one pass apart and grow side by side, so a pass finishes one round however deep its trees are.
     A tree's upper splits thus rest on slightly older residuals; its steps use current ones.
 
-    Boosting stops once ``patience`` rounds bring the loss of a ``held_out_share`` of the training papers to no new
-    low, and keeps the rounds up to the lowest.
+    Titles give too many columns to search in every leaf. With ``n_candidates``, a pass every few rounds ranks all
+    columns by what they gain on the current residuals, and each round draws that many of the best, in proportion to
+    their gain. A tree that these cannot complete searches all columns, so none ends while any split gains.
+
+    Boosting stops once ``patience`` rounds bring the held-out loss to no new low, and if it ``rewinds`` keeps only the
+    rounds up to the lowest. That loss is the plain log loss of the validation papers, or without them the weighted one
+    of a ``held_out_share`` of the training papers.
     """
 
     max_rounds: int = 400
@@ -100,6 +159,9 @@ class GradientBoosting(TreeLearner):
     n_levels: int = MOST_LEVELS
     held_out_share: float = 0.1
     patience: int = 10
+    rewinds: bool = True
+    n_candidates: int | None = None
+    least_curvature: float = _LEAST_CURVATURE
     balanced: bool = True
     seed: int = SEED
 
@@ -108,16 +170,39 @@ class GradientBoosting(TreeLearner):
         levels = Levels.fit(batches, np.arange(len(columns)), self.n_levels)
         prior = np.log(class_weights * [data.band_sizes[band] for band in data.bands])[:, None]
 
-        groups = merged_across(batches.batches.map(partial(self._weighed, levels, class_weights)), data)
+        groups = merged_across(self._weighed_rows(batches, data, columns, levels), data)
         with Passes(groups.map(partial(_Rows.starting_at, prior))) as passes:
             rounds = self._boost(passes, levels, _disjoint_columns(batches, view), len(prior))
         return BoostedTrees(data.bands, columns, data.width, levels, prior, tuple(rounds))
 
-    def _weighed(self, levels: Levels, class_weights: np.ndarray, batch: Batch) -> RowGroups:
-        is_fitted = batch.draws / 2.0**64 >= self.held_out_share
-        weights = np.diag(class_weights)[:, batch.classes]
-        sums = np.vstack([is_fitted, weights * is_fitted, weights * ~is_fitted])
-        return RowGroups(levels.apply(batch.features), np.zeros_like(batch.classes), sums.T)
+    def _weighed_rows(self, batches: Passes, data: TrainingData, columns: np.ndarray, levels: Levels) -> RDD:
+        weigh = partial(_weighed, levels, data.class_weights(self.balanced))
+        if data.validation is None:
+            return batches.batches.map(partial(weigh, self.held_out_share))
+        known = replace(data, rows=data.validation.filter(F.col("band").isin(*data.bands)))
+        held_out = known.batches(BATCH_VALUES).map(partial(narrowed, columns))
+        return batches.batches.map(partial(weigh, 0)).union(
+            held_out.map(partial(_weighed, levels, data.class_weights(balanced=False), math.inf))
+        )
+
+    def _shortlist(self, passes: Passes, levels: Levels, n_classes: int) -> Splits | None:
+        """Each class's best splits of all papers, on the residuals of the cached margins."""
+        if self.n_candidates is None:
+            return None
+
+        def choose(found: SplitStatistics) -> Splits:
+            return found.splits(_gain, self.min_leaf_rows, per_leaf=size)
+
+        size, roots = _SHORTLIST_FACTOR * self.n_candidates, Round.roots(n_classes)
+        return find_splits(passes, _measure, choose, ([], [roots]), roots.n_numbers(levels))[1].best(size)
+
+    def _candidates(self, shortlist: Splits | None, round_number: int) -> np.ndarray | None:
+        """A weighted draw without replacement: the columns that win a race at speeds equal to their gains."""
+        if shortlist is None:
+            return None
+        columns, group = np.unique(shortlist.columns, return_inverse=True)
+        distances = np.random.default_rng([self.seed, round_number]).exponential(size=len(columns))
+        return columns[np.argsort(distances / np.bincount(group, shortlist.gains))[: self.n_candidates]]
 
     def _boost(self, passes: Passes, levels: Levels, families: np.ndarray, n_classes: int) -> list[Round]:
         def choose(found: SplitStatistics) -> Splits:
@@ -126,28 +211,30 @@ class GradientBoosting(TreeLearner):
         finished: list[Round] = []
         growing: list[Round] = []
         n_stored, best_loss, n_at_best = 0, math.inf, 0
+        shortlist = self._shortlist(passes, levels, n_classes)
         while len(finished) <= min(self.max_rounds, n_at_best + self.patience):
             if len(finished) - n_stored >= _STORE_EVERY:
                 passes.advance(partial(_Rows.adding, rounds=finished[n_stored:]))
-                n_stored = len(finished)
-            growing.append(Round(Trees.leaves(n_classes), np.arange(n_classes), np.full(n_classes, True)))
+                n_stored, shortlist = len(finished), self._shortlist(passes, levels, n_classes)
+            growing.append(Round.roots(n_classes, self._candidates(shortlist, len(finished) + len(growing))))
 
-            n_numbers = 4 * sum(one.is_open.sum() for one in growing) * (len(levels.places) + len(levels.edges))
+            n_numbers = sum(one.n_numbers(levels) for one in growing)
             totals, splits = find_splits(passes, _measure, choose, (finished[n_stored:], growing), n_numbers)
             _, loss, weight = totals[:, -1]
             if not weight or loss < best_loss - _LOSS_RESOLUTION * weight:
                 best_loss, n_at_best = loss, len(finished)
 
             firsts = np.cumsum([0, *(one.trees.n_nodes for one in growing)])
-            if not growing[0].is_open.any():
-                _, residuals, curvatures = totals[:, : firsts[1]]
-                steps = self.learning_rate * residuals / np.maximum(curvatures, _LEAST_CURVATURE)
-                finished.append(growing.pop(0)._replace(steps=steps))
+            if (growing[0].is_open == growing[0].is_stuck).all() and (splits.leaves >= firsts[1]).all():
+                sizes, residuals, curvatures = totals[:, : firsts[1]].copy()
+                steps = self.learning_rate * residuals / np.maximum(curvatures, self.least_curvature)
+                finished.append(growing.pop(0)._replace(steps=steps, sizes=sizes))
                 firsts = firsts[1:]
             splits = self._successive(splits.best(self.max_leaves), totals[0], families)
             growing = [self._grown(one, splits._replace(leaves=splits.leaves - at)) for one, at in zip(growing, firsts)]
-        log.info("boosting keeps %d of %d rounds", n_at_best, len(finished))
-        return finished[:n_at_best]
+        n_kept = n_at_best if self.rewinds else len(finished) - 1
+        log.info("boosting keeps %d rounds; the held-out loss is lowest after %d", n_kept, n_at_best)
+        return finished[:n_kept]
 
     def _successive(self, splits: Splits, n_rows: np.ndarray, families: np.ndarray) -> Splits:
         """Each leaf's best split, and the next best as long as they are on columns that share no row with it.
@@ -177,7 +264,16 @@ class GradientBoosting(TreeLearner):
         trees = current.trees.split(np.where(rank_in_run(splits.leaves) == 0, splits.leaves, remainders), splits)
         classes = np.append(current.classes, current.classes[splits.leaves].repeat(2))
         has_room = np.bincount(classes[trees.columns < 0]) < self.max_leaves
-        return Round(trees, classes, (np.arange(trees.n_nodes) >= n_nodes) & (trees.columns < 0) & has_room[classes])
+        may_split, is_new = (trees.columns < 0) & has_room[classes], np.arange(trees.n_nodes) >= n_nodes
+        is_stuck = may_split & ~np.isin(classes, classes[is_new])
+        return Round(trees, classes, may_split & is_new | is_stuck, is_stuck, current.candidates)
+
+
+def _weighed(levels: Levels, class_weights: np.ndarray, held_out_share: float, batch: Batch) -> RowGroups:
+    is_fitted = batch.draws / 2.0**64 >= held_out_share
+    weights = np.diag(class_weights)[:, batch.classes]
+    sums = np.vstack([is_fitted, weights * is_fitted, weights * ~is_fitted])
+    return RowGroups(levels.apply(batch.features), np.zeros_like(batch.classes), sums.T)
 
 
 def _gain(sums: np.ndarray) -> np.ndarray:
@@ -197,6 +293,23 @@ def _disjoint_columns(batches: Passes, view: View) -> np.ndarray:
     return np.where(is_overlapping, len(view) + np.arange(2 * len(blocks)), blocks.repeat(2))
 
 
+def _searched_entries(data: LevelRows, growing: Sequence[Round], leaves: np.ndarray, rows: np.ndarray) -> list:
+    """What ``rows`` hold in the columns that their open leaves search: places in ``leaves``, columns and levels."""
+    drawn = [one.candidates for one in growing if one.candidates is not None]
+    shortlisted = data.only(np.concatenate(drawn)) if drawn else data
+    cells, found, first = np.arange(leaves.size).reshape(leaves.shape), [], 0
+    for number, one in enumerate(growing):
+        searches = [(data, one.searches_all)]
+        if one.candidates is not None:
+            searches.append((shortlisted.only(one.candidates), one.is_open & ~one.is_stuck))
+        for source, is_searching in searches:
+            searching = cells[rows, number][is_searching[leaves[rows, number] - first]]
+            places, columns, levels = source.entries(searching // leaves[0].size, 0, data.n_columns)
+            found.append((searching[places], columns, levels))
+        first += one.trees.n_nodes
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
 def _measure(rows: _Rows, rounds: tuple[Sequence[Round], Sequence[Round]]) -> SplitStatistics:
     """Papers, residuals and curvatures in the growing leaves. A last entry has the held-out loss and weight."""
     recent, growing = rounds
@@ -207,14 +320,12 @@ def _measure(rows: _Rows, rounds: tuple[Sequence[Round], Sequence[Round]]) -> Sp
 
     leaves = _leaves(growing, rows.data, len(fitted))
     amounts = [np.broadcast_to(lines.T[:, None], leaves.shape).ravel() for lines in per_class]
-    is_open = np.concatenate([one.is_open for one in growing])
-    splitting = np.flatnonzero(is_open[leaves])
-    places, columns, levels = rows.data.entries(splitting // leaves[0].size, 0, rows.data.n_columns)
+    n_nodes = sum(one.trees.n_nodes for one in growing)
 
     def sum_rows(picks: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
         return group_sums(group, [line[picks] for line in amounts], size)
 
-    entries = (splitting[places], columns, levels)
-    found = SplitStatistics.of(rows.data.n_columns, leaves.ravel(), len(is_open) + 1, entries, sum_rows)
+    entries = _searched_entries(rows.data, growing, leaves, np.flatnonzero(n_fitted))
+    found = SplitStatistics.of(rows.data.n_columns, leaves.ravel(), n_nodes + 1, entries, sum_rows)
     found.totals[1:, -1] = -(held_out * log_probabilities).sum(), held_out.sum()
     return found

@@ -3,17 +3,23 @@
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 import numpy as np
 
-from impactband.models.base import Classifier, Learner, TrainingData, View, view_columns
+from impactband.models.base import Batch, Classifier, Learner, TrainingData, View, view_columns
 from impactband.models.passes import Passes
 from impactband.models.trees import Splits, SplitStatistics
 from impactband.runtime import map_concurrently
 
 # Large batches leave fewer statistics to merge.
-_BATCH_VALUES = 4_000_000
+BATCH_VALUES = 4_000_000
+
+
+def narrowed(columns: np.ndarray, batch: Batch) -> Batch:
+    """The batch with only some feature ``columns``."""
+    return batch._replace(features=batch.features.select(columns))
 
 
 def find_splits(
@@ -45,10 +51,8 @@ class TreeLearner(Learner):
         data = replace(data, siblings=data.siblings * len(views))
 
         def fit_narrowed(view: View) -> Classifier:
-            columns = view_columns(view)
-            narrowed = source.batches.map(lambda batch: batch._replace(features=batch.features.select(columns)))
-            with Passes(narrowed) as batches:
+            with Passes(source.batches.map(partial(narrowed, view_columns(view)))) as batches:
                 return self.fit_view(batches, data, view)
 
-        with Passes(data.batches(_BATCH_VALUES, self.seed)) as source:
+        with Passes(data.batches(BATCH_VALUES, self.seed)) as source:
             return map_concurrently(data.rows.sparkSession, fit_narrowed, views)

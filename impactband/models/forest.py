@@ -16,26 +16,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactband.models.base import Batch, Classifier, TrainingData, View, view_columns
+from impactband.models.base import Classifier, TrainingData, View, view_columns
+from impactband.models.bootstrap import bootstrapped
 from impactband.models.ensembles import TreeLearner, find_splits
 from impactband.models.forest_growth import Growth, GrowthRule, OpenLeaves, Sample
 from impactband.models.levels import LevelRows, Levels
 from impactband.models.matrix import SparseRows
+from impactband.models.node_table import NODE_COLUMNS, PART_BITS, node_columns
 from impactband.models.passes import Passes
 from impactband.models.row_groups import RowGroups, merged_across
 from impactband.models.trees import SplitStatistics, Trees, group_sums
 from impactband.runtime import checkpointed
-from impactband.settings import SEED
-
-# Ten random bits pick how often a bootstrap sample holds a row: 1024 quantiles of Poisson(1).
-_DRAW_BITS = 10
-_TIMES_DRAWN = np.searchsorted(
-    np.cumsum([1 / (math.e * math.factorial(times)) for times in range(8)]),
-    (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS,
-).astype(np.uint8)
+from impactband.settings import BANDS, SEED
 
 # Subtrees are grown and stored in bundles of up to about this many rows, so that array operations are long.
 _BUNDLE_ROWS = 150_000
@@ -81,10 +76,20 @@ class TreeTops(NamedTuple):
     def roots(self, bundle: int) -> np.ndarray:
         return np.flatnonzero(self.trees.columns < 0)[self.firsts[bundle] : self.firsts[bundle + 1]]
 
+    def node_numbers(self, n_trees: int) -> np.ndarray:
+        """The numbers that these nodes have in a node table, where bundle ``b`` is part ``b + 1``."""
+        numbers, bundles = np.arange(self.trees.n_nodes), self._leaf_bundles()
+        numbers[self.trees.columns < 0] = ((bundles + 1) << PART_BITS) + np.arange(len(bundles)) - self.firsts[bundles]
+        numbers[:n_trees] = 0
+        return numbers
+
+    def _leaf_bundles(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
+
     def dispatch(self, parcel: _Parcel) -> Iterator[tuple[int, _Parcel]]:
         """For every bundle, the rows that reach its roots. A row goes to a bundle once, whatever trees lead there."""
         leaves = (np.cumsum(self.trees.columns < 0) - 1)[parcel.descended(self.trees).sample.nodes]
-        bundles = np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))[leaves]
+        bundles = self._leaf_bundles()[leaves]
         roots = leaves - self.firsts[bundles]
         order = np.argsort(bundles.astype(np.min_scalar_type(len(self.firsts))), kind="stable")
         for bundle, picks in enumerate(np.split(order, np.cumsum(np.bincount(bundles)))):
@@ -104,6 +109,25 @@ class Forest(Classifier):
     levels: Levels
     tops: TreeTops
     subtrees: DataFrame
+    rule: GrowthRule
+    top_growth: Growth
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """All trees as a node table, with the ``tree`` from 1 and each node's weighted ``shares`` of all bands."""
+        describe = partial(_describe, self.rule, self.levels, self.bands)
+        tops, top_numbers = self.tops, self.tops.node_numbers(self.n_trees)
+
+        def describe_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for bundle, content in zip(batch["bundle"].to_pylist(), batch["content"]):
+                    growth, roots = pickle.loads(content.as_buffer()), tops.roots(bundle)
+                    numbers = ((bundle + 1) << PART_BITS) + np.arange(growth.trees.n_nodes)
+                    numbers[: len(roots)] = top_numbers[roots]
+                    yield describe(growth, numbers)
+
+        lower = self.subtrees.mapInArrow(describe_bundles, f"tree int, {NODE_COLUMNS}, shares array<double>")
+        upper = pa.Table.from_batches([describe(self.top_growth, top_numbers)]).filter(tops.trees.columns >= 0)
+        return spark.createDataFrame(upper, lower.schema).union(lower)
 
     def add_scores(self, rows: DataFrame, output: str) -> DataFrame:
         numbered = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
@@ -112,7 +136,7 @@ class Forest(Classifier):
         met = self.subtrees.union(parcels).repartitionById(len(self.tops.firsts) - 1, "bundle")
         names = [f"class{number}" for number in range(len(self.bands))]
         votes = met.sortWithinPartitions("is_parcel").mapInArrow(
-            partial(_vote, names), ", ".join(f"{name} long" for name in ["_row", *names])
+            partial(_vote, self.rule, names), ", ".join(f"{name} long" for name in ["_row", *names])
         )
         shares = F.array(*(F.try_divide(F.sum(name), sum(map(F.sum, names))) for name in names))
         return numbered.join(votes.groupBy("_row").agg(shares.alias(output)), "_row").drop("_row")
@@ -124,7 +148,8 @@ class RandomForest(TreeLearner):
 
     Without a ``max_depth``, a leaf stays one only if it is pure, too small, or no feature can split it. Leaves of up
     to ``task_rows`` distinct rows are finished inside a task. Neither that nor the partitioning changes the trees,
-    and a tree's random draws follow from the seed and its number alone.
+    and a tree's random draws follow from the seed and its number. If ``balanced``, each tree weights the bands
+    inversely to their sizes in its own sample.
     """
 
     n_trees: int = 300
@@ -138,27 +163,35 @@ class RandomForest(TreeLearner):
     def fit_view(self, batches: Passes, data: TrainingData, view: View) -> Forest:
         spark, columns = data.rows.sparkSession, view_columns(view)
         levels = Levels.fit(batches, np.random.default_rng(self.seed).permutation(len(columns)), self.n_levels)
-        rule = GrowthRule(len(columns), data.class_weights(self.balanced), self.min_leaf_rows, self.max_depth)
-        groups = merged_across(batches.batches.map(partial(self._bootstrapped, levels)), data)
+        groups = merged_across(bootstrapped(batches, data, levels, self._tree_seeds()[0]), data)
         with Passes(groups.map(_Parcel.at_roots)) as passes:
+            class_weights = self._class_weights(passes, len(data.bands))
+            rule = GrowthRule(len(columns), class_weights, self.min_leaf_rows, self.max_depth)
             growth = self._grow_tops(passes, rule)
             tops = TreeTops(growth.trees, _bundle_firsts(growth, passes.batches.getNumPartitions()))
             shared = spark.sparkContext.broadcast((tops, growth))
             parcels = passes.batches.flatMap(lambda parcel: shared.value[0].dispatch(parcel))
             bundles = parcels.groupByKey(len(tops.firsts) - 1).map(partial(_grow_bundle, rule, shared))
             subtrees = checkpointed(spark.createDataFrame(bundles, "bundle int, is_parcel boolean, content binary"))
-        return Forest(data.bands, columns, data.width, self.n_trees, levels, tops, subtrees)
+        return Forest(data.bands, columns, data.width, self.n_trees, levels, tops, subtrees, rule, growth)
 
     def _tree_seeds(self) -> np.ndarray:
         """Two random numbers per tree: for its sample, and for its root."""
         sequences = (np.random.SeedSequence([self.seed, tree]) for tree in range(self.n_trees))
         return np.array([sequence.generate_state(2, np.uint64) for sequence in sequences]).T
 
-    def _bootstrapped(self, levels: Levels, batch: Batch) -> RowGroups:
-        """Whether, and then how often, each tree's sample holds a paper. That follows from the paper's id."""
-        leading_bits = np.outer(batch.draws, self._tree_seeds()[0] | 1) >> (64 - _DRAW_BITS)
-        times = _TIMES_DRAWN[leading_bits.view(np.int64)]
-        return RowGroups(levels.apply(batch.features), batch.classes, np.hstack([times > 0, times]))
+    def _class_weights(self, passes: Passes, n_classes: int) -> np.ndarray:
+        """The weight of one draw, for every tree and class."""
+        n_cells = self.n_trees * n_classes
+        if not self.balanced:
+            return np.ones((self.n_trees, n_classes))
+
+        def count_draws(parcel: _Parcel, _: None) -> np.ndarray:
+            rows, _, times, trees = parcel.sample
+            return np.bincount(trees * n_classes + parcel.labels[rows], times, n_cells)
+
+        drawn = passes.total(count_draws, np.add, n_numbers=n_cells).reshape(self.n_trees, n_classes)
+        return drawn.mean(axis=1, keepdims=True) / np.maximum(drawn, 1)
 
     def _grow_tops(self, passes: Passes, rule: GrowthRule) -> Growth:
         """Split the roots, and then every leaf that is too large for a task."""
@@ -168,11 +201,13 @@ class RandomForest(TreeLearner):
 
         zeros = np.zeros(self.n_trees, np.int64)
         roots = OpenLeaves(np.arange(self.n_trees), self._tree_seeds()[1], zeros, zeros)
-        growth = Growth(Trees.leaves(self.n_trees), np.zeros((self.n_trees, 2 + len(rule.class_weights))), roots)
+        counts = np.zeros((self.n_trees, 2 + rule.class_weights.shape[1]))
+        growth = Growth(Trees.leaves(self.n_trees), counts, np.arange(self.n_trees, dtype=np.int32), roots)
         small = []
         for step in count(1):
             n_numbers = len(growth.open.nodes) * math.isqrt(rule.n_features) * self.n_levels * growth.counts.shape[1]
-            totals, splits = find_splits(passes, measure, rule.best_splits, growth, n_numbers)
+            choose = partial(rule.best_splits, growth.owners[growth.open.nodes])
+            totals, splits = find_splits(passes, measure, choose, growth, n_numbers)
             growth = rule.grown(growth, totals, splits.best(1))
             is_large = growth.n_rows[growth.open.nodes] > self.task_rows
             small.append(growth.open.take(~is_large))
@@ -196,15 +231,15 @@ def _grow_bundle(rule: GrowthRule, shared: Broadcast, delivery: tuple[int, Itera
     roots = tops.roots(bundle)
     leaves = above.open.take(np.isin(above.open.nodes, roots))
     leaves = leaves._replace(nodes=np.searchsorted(roots, leaves.nodes))
-    growth = Growth(Trees.leaves(len(roots)), above.counts[roots], leaves)
+    growth = Growth(Trees.leaves(len(roots)), above.counts[roots], above.owners[roots], leaves)
     data, classes, sample = _Parcel.stacked(list(parcels))
     while len(growth.open.nodes):
         sample = sample.take(growth.open_numbers(sample) >= 0)
         found = rule.statistics(growth, data, classes, sample)
-        growth = rule.grown(growth, found.totals, rule.best_splits(found))
+        growth = rule.grown(growth, found.totals, rule.best_splits(growth.owners[growth.open.nodes], found))
         sample = sample.descended(growth.trees, data)
-    votes = np.rint(rule.shares(growth) * _VOTE_PARTS).astype(np.int32)
-    return bundle, False, pickle.dumps((growth.trees, votes))
+    narrow = growth.counts.astype(np.min_scalar_type(int(growth.counts.max())))
+    return bundle, False, pickle.dumps(growth._replace(counts=narrow))
 
 
 def _dispatch_rows(
@@ -220,14 +255,24 @@ def _dispatch_rows(
             yield pa.record_batch({"bundle": np.int32([bundle]), "is_parcel": [True], "content": [content]})
 
 
-def _vote(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task reads one bundle and then the parcels for it. No bundle is stored for trees that drew no paper."""
-    trees = None
+def _describe(
+    rule: GrowthRule, levels: Levels, bands: tuple[int, ...], growth: Growth, numbers: np.ndarray
+) -> pa.RecordBatch:
+    shares = np.zeros((len(numbers), len(BANDS)))
+    shares[:, bands] = rule.shares(growth).T
+    lists = pa.ListArray.from_arrays(np.arange(0, shares.size + 1, len(BANDS), dtype=np.int32), shares.ravel())
+    columns = node_columns(growth.trees, levels, numbers, growth.counts[:, 0])
+    return pa.record_batch({"tree": growth.owners + 1, **columns, "shares": lists})
+
+
+def _vote(rule: GrowthRule, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads one bundle and then the parcels for it."""
     for batch in batches:
         for is_parcel, content in zip(batch["is_parcel"].to_pylist(), batch["content"]):
             if not is_parcel:
-                trees, votes = pickle.loads(content.as_buffer())
-            elif trees is not None:
+                growth = pickle.loads(content.as_buffer())
+                trees, votes = growth.trees, np.rint(rule.shares(growth) * _VOTE_PARTS)
+            else:
                 _, row_numbers, sample = pickle.loads(content.as_buffer()).descended(trees)
                 sums = group_sums(sample.rows, votes.take(sample.nodes, axis=1), len(row_numbers))
                 yield pa.record_batch([row_numbers, *sums.astype(np.int64)], ["_row", *names])

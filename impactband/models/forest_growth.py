@@ -49,10 +49,14 @@ class OpenLeaves(NamedTuple):
 
 
 class Growth(NamedTuple):
-    """Growing trees. ``counts`` has a line per node: its papers, the rows that they make, and draws per class."""
+    """Growing trees. ``counts`` has a line per node: its papers, the rows that they make, and draws per class.
+
+    ``owners`` has the number of each node's tree.
+    """
 
     trees: Trees
     counts: np.ndarray
+    owners: np.ndarray
     open: OpenLeaves
 
     @property
@@ -71,7 +75,7 @@ class GrowthRule:
     """Splits by weighted Gini impurity. Features stand in a random circle, of which a leaf draws a stretch.
 
     The first stretch has the square root of all features. After a miss the leaf goes on with one twice as long, so
-    it is given up only when no feature at all can split it.
+    it is given up only when no feature at all can split it. ``class_weights`` has a line per tree.
     """
 
     n_features: int
@@ -88,8 +92,10 @@ class GrowthRule:
         found = [self._sum(data, classes, sample.take(slice(at, at + _DRAWS_AT_ONCE)), first, end) for at in starts]
         return SplitStatistics.merge(*found) if len(found) > 1 else found[0]
 
-    def best_splits(self, found: SplitStatistics) -> Splits:
-        return found.splits(self._purity, self.min_leaf_rows)
+    def best_splits(self, owners: np.ndarray, found: SplitStatistics) -> Splits:
+        """The best split of each open leaf; ``owners`` are those leaves' trees."""
+        weights = np.vstack([np.ones((2, len(owners))), self.class_weights[owners].T])
+        return found.splits(_purity, self.min_leaf_rows, weights=weights)
 
     def grown(self, growth: Growth, totals: np.ndarray, splits: Splits) -> Growth:
         """The trees after the open leaves, whose sums are ``totals``, have taken their ``splits``."""
@@ -109,11 +115,12 @@ class GrowthRule:
         n_papers, n_classes = counts[leaves.nodes, 0], np.count_nonzero(counts[leaves.nodes, 2:], axis=1)
         may_split = (n_papers >= 2 * self.min_leaf_rows) & (n_classes > 1)
         may_draw = (self._n_tried(leaves.misses) < self.n_features) & (leaves.depths < (self.max_depth or math.inf))
-        return Growth(trees, counts, leaves.take(may_split & may_draw))
+        owners = np.append(growth.owners, growth.owners[parents.nodes])
+        return Growth(trees, counts, owners, leaves.take(may_split & may_draw))
 
     def shares(self, growth: Growth) -> np.ndarray:
         """Each node's weighted share of every class, one line per class."""
-        weights = growth.counts[:, 2:].T * self.class_weights[:, None]
+        weights = (growth.counts[:, 2:] * self.class_weights[growth.owners]).T
         return weights / np.maximum(weights.sum(axis=0), 1e-12)
 
     def _n_tried(self, misses: np.ndarray) -> np.ndarray:
@@ -129,7 +136,7 @@ class GrowthRule:
         self, data: LevelRows, classes: np.ndarray, sample: Sample, first: np.ndarray, end: np.ndarray
     ) -> SplitStatistics:
         rows, papers, times, leaves = sample
-        ends, row_classes, n_classes = end[leaves], classes[rows].astype(np.intp), len(self.class_weights)
+        ends, row_classes, n_classes = end[leaves], classes[rows].astype(np.intp), self.class_weights.shape[1]
         straight = data.entries(rows, first[leaves], np.minimum(ends, data.n_columns))
         around = np.flatnonzero(ends > data.n_columns)
         places, *wrapped = data.entries(rows[around], 0, ends[around] - data.n_columns)
@@ -142,6 +149,7 @@ class GrowthRule:
 
         return SplitStatistics.of(data.n_columns, leaves, len(first), entries, count)
 
-    def _purity(self, counts: np.ndarray) -> np.ndarray:
-        weights = counts[2:] * self.class_weights[:, None]
-        return sum(weights * weights) / np.maximum(sum(weights), 1e-12)
+
+def _purity(sums: np.ndarray) -> np.ndarray:
+    weights = sums[2:]
+    return sum(weights * weights) / np.maximum(sum(weights), 1e-12)

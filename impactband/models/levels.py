@@ -20,6 +20,9 @@ from impactband.models.passes import Passes
 
 MOST_LEVELS = 255
 
+# An edge lies below its level's first value by a share of it in this range, so that rounding moves no row across.
+_EDGE_MARGINS = (1e-9, 1e-3)
+
 
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of the ranges that begin at ``starts``, one range after the other."""
@@ -86,6 +89,11 @@ class LevelRows:
         places, columns, levels = self.entries(rows, 0, self.n_columns)
         return LevelRows(len(rows), self.n_columns, places * self.n_columns + columns, levels)
 
+    def only(self, columns: np.ndarray) -> "LevelRows":
+        """The same rows with level 0 in all other columns."""
+        kept = np.isin(self.keys % self.n_columns, columns)
+        return LevelRows(self.n_rows, self.n_columns, self.keys[kept], self.levels[kept])
+
     def codes(self) -> tuple[np.ndarray, np.ndarray]:
         """One number for each pair of column and level, and where each row's numbers start."""
         starts = np.searchsorted(self.keys, np.arange(self.n_rows + 1) * self.n_columns)
@@ -147,12 +155,21 @@ class Levels(NamedTuple):
         merged = passes.total(sketch, partial(_Sketch.merge, size=size), places, n_numbers=len(places) * size)
         columns, values, _ = merged.thinned(n_levels)
         is_edge = np.diff(columns, prepend=-1) == 0
-        return cls(places, np.searchsorted(columns[is_edge], np.arange(2 * len(places) + 1)), values[is_edge])
+        edges = values - np.clip(np.diff(values, prepend=0) / 2, *np.outer(_EDGE_MARGINS, values))
+        return cls(places, np.searchsorted(columns[is_edge], np.arange(2 * len(places) + 1)), edges[is_edge])
 
     @property
     def n_columns(self) -> int:
         return 2 * len(self.places)
 
+    def thresholds(self, columns: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Splits as features and thresholds, and whether the rows that they move are those up to the threshold."""
+        is_negative, has_edge = columns % 2 == 1, levels > 1
+        least = np.full(len(columns), np.finfo(float).tiny)
+        least[has_edge] = self.edges[(self.starts[columns] + levels)[has_edge] - 2]
+        thresholds = np.where(is_negative, -least, np.nextafter(least, 0) * has_edge)
+        return np.argsort(self.places)[columns // 2], thresholds, is_negative
+
     def apply(self, features: SparseRows) -> LevelRows:
         """Search every stored value in the edges of its own column, all at once."""
         rows, columns, values = _stored(features, self.places)

@@ -11,6 +11,7 @@ from pyspark import RDD
 
 from impactband.models.base import TrainingData
 from impactband.models.levels import LevelRows
+from impactband.models.trees import places_by_value
 
 
 class RowGroups(NamedTuple):
@@ -35,9 +36,7 @@ class RowGroups(NamedTuple):
         codes, starts = self.data.codes()
         mixed = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
         numbers = np.diff(np.append(0, np.cumsum(mixed.astype(np.int64)))[starts]) % count
-        order = np.argsort(numbers, kind="stable")
-        present, firsts = np.unique(numbers[order], return_index=True)
-        for number, rows in zip(present.tolist(), np.split(order, firsts[1:])):
+        for number, rows in places_by_value(numbers):
             yield number, RowGroups(self.data.take(rows), self.labels[rows], self.sums[rows])
 
 

@@ -83,6 +83,13 @@ def rank_in_run(ordered: np.ndarray) -> np.ndarray:
     return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
 
 
+def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the places that hold it."""
+    order = np.argsort(values, kind="stable")
+    present, firsts = np.unique(values[order], return_index=True)
+    return zip(present.tolist(), np.split(order, firsts[1:]))
+
+
 class SplitStatistics(NamedTuple):
     """Sums over rows: ``totals`` per leaf, and ``sums`` per leaf, column and level, which sorted ``keys`` encode."""
 
@@ -115,8 +122,17 @@ class SplitStatistics(NamedTuple):
         for picks in np.split(order, np.searchsorted(numbers[order], np.arange(1, count))):
             yield self._replace(keys=self.keys[picks], sums=self.sums.take(picks, axis=1))
 
-    def splits(self, merit: Callable[[np.ndarray], np.ndarray], min_leaf_rows: int, per_leaf: int = 1) -> Splits:
-        """Each leaf's best splits on ``per_leaf`` different columns. A split gains the merit that it adds."""
+    def splits(
+        self,
+        merit: Callable[[np.ndarray], np.ndarray],
+        min_leaf_rows: int,
+        per_leaf: int = 1,
+        weights: np.ndarray | None = None,
+    ) -> Splits:
+        """Each leaf's best splits on ``per_leaf`` different columns. A split gains the merit that it adds.
+
+        ``weights``, shaped like the totals, scale each leaf's sums before their merit is taken.
+        """
         pairs, levels = np.divmod(self.keys, MOST_LEVELS + 1)
         running = np.cumsum(self.sums, axis=1)
         moved = running.take(np.searchsorted(pairs, pairs, side="right") - 1, axis=1) - running + self.sums
@@ -124,7 +140,8 @@ class SplitStatistics(NamedTuple):
 
         allowed = np.flatnonzero(np.minimum(moved[0], self.totals[0][leaves] - moved[0]) >= min_leaf_rows)
         leaves, moved = leaves[allowed], moved.take(allowed, axis=1)
-        gains = merit(moved) + merit(self.totals.take(leaves, axis=1) - moved) - merit(self.totals)[leaves]
+        whole, gone = (self.totals, moved) if weights is None else (self.totals * weights, moved * weights[:, leaves])
+        gains = merit(gone) + merit(whole.take(leaves, axis=1) - gone) - merit(whole)[leaves]
         rivals = np.cumsum(np.diff(leaves if per_leaf == 1 else pairs[allowed], prepend=-1) != 0)
         highest = np.full(len(rivals) + 1, _LEAST_GAIN)
         np.maximum.at(highest, rivals, gains)
