@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from impactband import schemas
 from impactband.operators import metrics, runs
 from impactband.settings import BAND_LABELS
+from impactband.sources.csv_logs import read_csv_logs
 from impactband.sources.run_log import APPEND_ORDER, RunLog, logs_in, read_csv_log
 from impactband.sources.storage import exists, output_folder, publish, publish_csv
 from impactband.sources.tables import read_parquet, read_table, stored_columns, table_path
@@ -91,6 +92,18 @@ def append_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def import_csv_run_logs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, required_logs: Sequence[str] = ()
+) -> DataFrame:
+    """Import the CSV logs in the data folder into one typed run log that keeps the order of their entries.
+
+    It is stored as the table ``run_log`` of ``out_dir``, which can then serve as the data folder of the reports. The
+    job fails if one of the ``required_logs`` is missing.
+    """
+    entries = read_csv_logs(spark, data_dir, required_logs)
+    return publish(entries, table_path(output_folder(spark, out_dir), "run_log")).drop("entry_id")
+
+
 def _logged_entries(spark: SparkSession, data_dir: str, logs_dir: str | None) -> tuple[DataFrame, Sequence[str]]:
     """The shared ``run_log`` table or the logs that jobs wrote to ``logs_dir``, and their append order."""
     if logs_dir is None:
