@@ -17,6 +17,7 @@ from impactband import schemas
 from impactband.errors import InvalidData
 from impactband.features.base import Block, Encoder, TrainingSets, sparse_entries
 from impactband.functions.binding import bind
+from impactband.functions.text import tokens
 from impactband.functions.vectors import is_well_formed, vector_length
 from impactband.runtime import ship_package
 from impactband.settings import VECTOR_DIM
@@ -27,25 +28,28 @@ TextEncoder = Callable[[Sequence[str]], np.ndarray]
 UNIT_LENGTH_TOLERANCE = 0.001
 
 
-def hashed_words(title: Column, dim: int) -> Column:
-    """A unit vector that needs no model files: each word adds 1 or -1 at a place that its hash picks.
+def _hashed(
+    words: Column, dim: int, place: Callable[[Column], Column], amount: Callable[[Column], Column], if_zero: float
+) -> Column:
+    """A unit vector to which each word adds an ``amount`` at a ``place``, both of which follow from its CRC-32.
 
-    Only the few places that are hit are computed, and the gaps between them are filled with zeros.
+    Only the few places that are hit are computed, and the gaps between them are filled with zeros. A sum of zero has
+    no direction; it becomes ``if_zero`` on the first axis.
     """
 
-    def place(bits: Column) -> Column:
-        return (F.shiftright(bits, 1) % dim).cast("int")
+    def slot(bits: Column) -> Column:
+        return (place(bits) % dim).cast("int")
 
     def zeros(count: Column) -> Column:
         return F.array_repeat(F.lit(0.0), count)
 
     def entries(hashes: Column) -> Column:
         def entry(at: Column) -> Column:
-            here = F.filter(hashes, lambda bits: place(bits) == at)
-            total = F.aggregate(here, F.lit(0.0), lambda so_far, bits: so_far + 1 - 2 * (bits % 2))
+            here = F.filter(hashes, lambda bits: slot(bits) == at)
+            total = F.aggregate(here, F.lit(0.0), lambda so_far, bits: so_far + amount(bits))
             return F.struct(at.alias("at"), total.alias("value"))
 
-        hit = F.transform(F.sort_array(F.array_distinct(F.transform(hashes, place))), entry)
+        hit = F.transform(F.sort_array(F.array_distinct(F.transform(hashes, slot))), entry)
         return F.filter(hit, lambda found: found["value"] != 0)
 
     def filled(found: Column) -> Column:
@@ -54,13 +58,23 @@ def hashed_words(title: Column, dim: int) -> Column:
             return F.array_append(zeros(gap), entry["value"] / vector_length(found["value"]))
 
         vector = F.concat(F.flatten(F.transform(found, with_gap)), zeros(dim - 1 - F.element_at(found, -1)["at"]))
-        return F.when(F.size(found) > 0, vector).otherwise(F.array_prepend(zeros(F.lit(dim - 1)), 1.0))
+        return F.when(F.size(found) > 0, vector).otherwise(F.array_prepend(zeros(F.lit(dim - 1)), if_zero))
 
-    words = F.regexp_extract_all(F.lower(title), F.lit(r"(?U)\w+"), 0)
     hashes = F.transform(words, lambda word: F.crc32(word.cast("binary")))
     return bind(bind(hashes, entries), filled).cast("array<float>")
 
 
+def hashed_words(title: Column, dim: int) -> Column:
+    """A unit vector that needs no model files: each word adds 1 or -1 at a place that its hash picks."""
+    words = F.regexp_extract_all(F.lower(title), F.lit(r"(?U)\w+"), 0)
+    return _hashed(words, dim, lambda bits: F.shiftright(bits, 1), lambda bits: 1 - 2 * (bits % 2), if_zero=1.0)
+
+
+def counted_tokens(title: Column, dim: int) -> Column:
+    """The title's tokens counted in the places that their hashes pick, at length 1; zeros if it has no token."""
+    return _hashed(tokens(title), dim, lambda bits: bits, lambda _: F.lit(1), if_zero=0.0)
+
+
 @dataclass
 class PretrainedEncoder:
     """A model of the optional ``sentence-transformers`` package, loaded in each task on first use."""
@@ -79,16 +93,20 @@ class PretrainedEncoder:
         return self._model.encode(list(texts), batch_size=len(texts))
 
 
-def embed(papers: DataFrame, encoder: TextEncoder | None, batch_size: int, dim: int = VECTOR_DIM) -> DataFrame:
+def embed(
+    papers: DataFrame, encoder: TextEncoder | None, batch_size: int, dim: int = VECTOR_DIM, keep_zeros: bool = False
+) -> DataFrame:
     """Each paper's ``id`` and ``vec``: its encoded title as ``dim`` numbers, scaled to length 1.
 
-    Without an ``encoder``, words are hashed. An all-zero output has no direction and becomes the first axis.
+    An all-zero output has no direction. It becomes the first axis, or with ``keep_zeros`` stays as it is. Without an
+    ``encoder``, :func:`hashed_words` stands in, or with ``keep_zeros`` :func:`counted_tokens`.
     """
     if batch_size < 1:
         raise ValueError(f"the batch size must be at least 1, not {batch_size}")
     titles = papers.select("id", "title").fillna("", ["title"])
     if encoder is None:
-        return titles.select("id", hashed_words(F.col("title"), dim).alias("vec"))
+        stand_in = counted_tokens if keep_zeros else hashed_words
+        return titles.select("id", stand_in(F.col("title"), dim).alias("vec"))
 
     def encode_titles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,8 +115,9 @@ def embed(papers: DataFrame, encoder: TextEncoder | None, batch_size: int, dim:
                 vectors = np.array(encoder(part["title"].to_pylist()), dtype=np.float64)
                 if vectors.shape != (part.num_rows, dim) or not np.isfinite(vectors).all():
                     raise ValueError(f"the encoder must return one row of {dim} finite numbers per text")
-                vectors[~vectors.any(axis=1), 0] = 1
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                is_zero = ~vectors.any(axis=1)
+                vectors[~is_zero] /= np.linalg.norm(vectors[~is_zero], axis=1, keepdims=True)
+                vectors[is_zero, 0] = 0 if keep_zeros else 1
                 starts = pa.array(np.arange(0, vectors.size + 1, vectors.shape[1]), pa.int32())
                 lists = pa.ListArray.from_arrays(starts, vectors.astype(np.float32).ravel())
                 yield pa.record_batch({"id": part["id"], "vec": lists})

@@ -39,12 +39,17 @@ def without_accents(text: Column) -> Column:
     return F.when(is_ascii, text).otherwise(F.regexp_replace(decomposed, r"\p{M}+", ""))
 
 
-def word_terms(text: Column, strip_accents: bool = True) -> Column:
-    """Every token of two or more letters, digits or underscores, then every pair of neighbours."""
+def tokens(text: Column, strip_accents: bool = True) -> Column:
+    """Every run of two or more letters, digits or underscores, in lower case."""
     lowered = lower_text(text)
-    tokens = F.regexp_extract_all(without_accents(lowered) if strip_accents else lowered, F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(without_accents(lowered) if strip_accents else lowered, F.lit(_TOKEN), 0)
+
+
+def word_terms(text: Column, strip_accents: bool = True) -> Column:
+    """Every token, then every pair of neighbours."""
     return bind(
-        tokens, lambda words: F.concat(words, F.regexp_extract_all(F.array_join(words, " "), F.lit(_NEXT_PAIR), 1))
+        tokens(text, strip_accents),
+        lambda words: F.concat(words, F.regexp_extract_all(F.array_join(words, " "), F.lit(_NEXT_PAIR), 1)),
     )
 
 

@@ -44,6 +44,10 @@ class Comparison:
         results = _results(anchored).withColumn("n_fit", F.lit(sum(band_sizes.values())).cast("long"))
         return cls(cells, settled(results))
 
+    def union(self, other: "Comparison") -> "Comparison":
+        """The trials of both comparisons."""
+        return Comparison(self.cells.unionByName(other.cells), self.results.unionByName(other.results))
+
     def table(self, name_as: str, *columns: str) -> DataFrame:
         """The trial's name, some ``columns`` given as SQL, and then confusion, accuracy and macro F1."""
         return self.results.selectExpr(f"trial AS {name_as}", *columns, "confusion", "accuracy", "macro_f1")

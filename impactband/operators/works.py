@@ -95,12 +95,24 @@ def paper_table(works: DataFrame, subfields: DataFrame) -> DataFrame:
     return first_per_key(titled, ["id"], [*STRATUM, "fetched_at"]).select(*PAPER_COLUMNS)
 
 
+def newest_papers(works: DataFrame, subfields: DataFrame, is_fit: Column, columns: Sequence[str]) -> DataFrame:
+    """As papers, the works whose newest record is fit and in the study's subfields. Older records never stand in."""
+    own = [name for name in columns if name not in ("id", "subfield")]
+    paper = F.when(is_fit, F.struct(*flat_fields(*own, "subfield_id")))
+    newest = latest_fetch(works, paper.alias("paper")).select("id", "paper.*")
+    return newest.join(subfield_names(study_subfields(subfields)), "subfield_id").select(*columns)
+
+
 def incoming_papers(works: DataFrame, subfields: DataFrame) -> DataFrame:
-    """The works whose newest record is fit for the published table. Older records never stand in."""
+    """The works whose newest record is fit for the published table."""
     is_fit = is_eligible() & has_title() & F.col("cited_by_count").isNotNull()
-    paper = F.when(is_fit, F.struct(*paper_fields(), *flat_fields("subfield_id")).dropFields("id"))
-    newest = latest_fetch(works, paper.alias("paper")).select("id", "paper.*")
-    return newest.join(subfield_names(study_subfields(subfields)), "subfield_id").select(*PAPER_COLUMNS)
+    return newest_papers(works, subfields, is_fit, PAPER_COLUMNS)
+
+
+def articles_to_forecast(works: DataFrame, subfields: DataFrame) -> DataFrame:
+    """The field's English articles of any year, as newest fetched. Their citation counts are not even read."""
+    known_early = [name for name in PAPER_COLUMNS if name not in ("cites_total", "cites_2yr")]
+    return newest_papers(works, subfields, is_english_article(), known_early)
 
 
 def upsert_papers(stored: DataFrame, incoming: DataFrame) -> DataFrame:

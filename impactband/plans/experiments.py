@@ -6,12 +6,14 @@ Macro F1 is the headline score: the bands differ in size, so accuracy alone rewa
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactband.errors import InvalidRequest, require_choice
+from impactband.features import embeddings
 from impactband.features.numbers import NumberBlock
 from impactband.features.sets import TEXT_MODES, ablation_blocks, named_blocks
 from impactband.models.base import Learner
@@ -26,12 +28,12 @@ from impactband.operators.metrics import with_verdict
 from impactband.operators.runs import COMPARED_SETS, LEADERBOARD_COLUMNS
 from impactband.operators.sampling import stratified_split
 from impactband.plans.refusal import no_rows_if_invalid
-from impactband.runtime import checkpointed, concurrently, local_frame
+from impactband.runtime import checkpointed, concurrently, local_frame, map_concurrently, spread
 from impactband.settings import BANDS, N_FOLDS, SEED
 from impactband.sources.dataset import Dataset, read_dataset
 from impactband.sources.run_log import APPEND_ORDER, RunLog
-from impactband.sources.storage import output_folder, publish_csv
-from impactband.sources.tables import read_table
+from impactband.sources.storage import output_folder, publish, publish_csv
+from impactband.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -156,6 +158,43 @@ def compare_text_modes(
     return _validate_and_report(spark, data_dir, trials, report, "text_mode")
 
 
+def evaluate_title_encoders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dims: Sequence[int] = (128, 768),
+    encoders: Sequence[embeddings.TextEncoder | str | None] | None = None,
+    batch_size: int = 256,
+) -> DataFrame:
+    """Try title encoders end to end: cache the vectors of all titles, fit on each cache alone, and validate.
+
+    Each of the ``encoders`` maps a list of texts to a matrix or names a sentence-transformers model; ``dims`` are their
+    widths, and vectors of another width are refused. Where there is none, hashed token counts stand in. The caches are
+    ``encoders/NUMBER/title_vectors.parquet``, and a report gives the scores beside the majority baseline.
+    """
+    encoders = [None] * len(dims) if encoders is None else encoders
+    if len(encoders) != len(dims) or min(dims, default=0) < 1:
+        raise InvalidRequest("bad_widths", "give at least one encoder, and a positive width for each")
+    out_dir, dataset = output_folder(spark, out_dir), read_dataset(spark, data_dir)
+    papers = spread(read_table(spark, data_dir, "papers"), "id")
+
+    def evaluate(number: int) -> Comparison:
+        encoder, dim = encoders[number], dims[number]
+        if isinstance(encoder, str):
+            encoder = embeddings.PretrainedEncoder(encoder)
+        path = table_path(f"{out_dir}/encoders/{number}", "title_vectors")
+        publish(embeddings.embed(papers, encoder, batch_size, dim, keep_zeros=True), path)
+        cache = embeddings.load_vector_cache(spark, path)
+        trials = {f"{number} ({dim} wide)": Trial((embeddings.VectorBlock(cache, dim),), BALANCED_LOGREG)}
+        scored = compare_on_holdout(dataset.train, dataset.val, trials)
+        described = {"dim": F.lit(dim), "n_vectors": F.lit(cache.count()).cast("long")}
+        return Comparison(scored.cells, scored.results.withColumns(described))
+
+    compared = reduce(Comparison.union, map_concurrently(spark, evaluate, range(len(dims))))
+    compared.write_report(f"{out_dir}/reports/title_encoders", "encoder")
+    return compared.table("encoder", "dim", "n_vectors", *_TRAIN_AND_VAL).drop("encoder")
+
+
 def ablate_venue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure what the venue adds to title and metadata, and what it achieves alone."""
     reports = f"{output_folder(spark, out_dir)}/reports"

@@ -1,6 +1,7 @@
 """Jobs that train the two user-facing models and answer submitted titles with them.
 
 One model reads only the title, which an author has before submitting; the other also reads the venue.
+A third, which reads everything but citations, forecasts the bands of the whole catalogue.
 Scoring jobs load the bundles in ``models_dir``. Without it they first train the models they need.
 """
 
@@ -18,6 +19,7 @@ from impactband.models.bundle import Bundle
 from impactband.models.comparison import Comparison
 from impactband.models.experiment import FittedTrials, Trial, fit_trials
 from impactband.models.registry import named_learner
+from impactband.operators.works import articles_to_forecast
 from impactband.plans.predictions import paper_predictions
 from impactband.runtime import checkpointed, map_concurrently, spread
 from impactband.settings import BAND_LABELS
@@ -56,6 +58,7 @@ class ServedModel(NamedTuple):
 TITLE_MODEL = ServedModel("title", "B1_title_only", "main")
 VENUE_MODEL = ServedModel("venue", "B4_title_venue", "title_venue")
 BOTH_MODELS = (TITLE_MODEL, VENUE_MODEL)
+CATALOGUE_MODEL = ServedModel("catalogue", "A1_all", "main")
 
 
 def top_venues(spark: SparkSession, data_dir: str, n_venues: int = N_LISTED_VENUES) -> DataFrame:
@@ -171,6 +174,24 @@ def score_both_models(
     return score("both", venue).union(score("title_only", None))
 
 
+def score_catalogue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Forecast and store the band of every landed article of the field, including those too recent to have one.
+
+    ``in_fit`` marks the development papers. The model has seen their bands, so their forecasts flatter it.
+    """
+    out_dir = output_folder(spark, out_dir)
+    model = CATALOGUE_MODEL.load(spark, ready_models(spark, data_dir, [CATALOGUE_MODEL], out_dir, models_dir)).model
+    articles = articles_to_forecast(read_table(spark, data_dir, "raw_works"), read_table(spark, data_dir, "subfields"))
+    fitted = read_dataset(spark, data_dir).dev.select("id", F.lit(True).alias("in_fit"))
+    marked = spread(articles, "id").join(fitted, "id", "left").fillna(False, ["in_fit"])
+    forecasts = model.predict(marked).select(
+        "id", "year", "in_fit", F.col("y_pred").alias("label"), *model.score_columns("p", absent=0.0)
+    )
+    return publish(forecasts, f"{out_dir}/catalogue_scores")
+
+
 def explain_title_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None, n_terms: int = 8
 ) -> DataFrame:
