@@ -1,7 +1,6 @@
-"""Bootstrap samples of exactly as many draws as there are papers, for many trees at once.
+"""Bootstrap samples for many trees at once.
 
-Papers fall into buckets by a hash of their id. A tree's draws are first shared out among the buckets and then, in
-the buckets' tasks, among their papers. Together that is one multinomial draw, whatever the partitioning.
+They are batches of :class:`RowGroups` whose sums tell whether, and then how often, each tree has drawn a paper.
 """
 
 import math
@@ -18,9 +17,27 @@ from impactband.models.trees import places_by_value
 
 _BUCKET_PAPERS = 2_000
 
+# Ten random bits pick how often a sample holds a paper: 1024 quantiles of Poisson(1).
+_DRAW_BITS = 10
+_TIMES_DRAWN = np.searchsorted(
+    np.cumsum([1 / (math.e * math.factorial(times)) for times in range(8)]),
+    (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS,
+).astype(np.uint8)
+
+
+def poisson_sampled(levels: Levels, tree_seeds: np.ndarray, batch: Batch) -> RowGroups:
+    """About as many draws as there are papers. A paper's draws follow from its id, so they need no shuffle."""
+    leading_bits = np.outer(batch.draws, tree_seeds | 1) >> (64 - _DRAW_BITS)
+    times = _TIMES_DRAWN[leading_bits.view(np.int64)]
+    return RowGroups(levels.apply(batch.features), batch.classes, np.hstack([times > 0, times]))
+
 
 def bootstrapped(batches: Passes, data: TrainingData, levels: Levels, tree_seeds: np.ndarray) -> RDD:
-    """Batches of :class:`RowGroups` whose sums tell whether, and then how often, each tree has drawn a paper."""
+    """Exactly as many draws as there are papers.
+
+    Papers fall into buckets by a hash of their id. A tree's draws are first shared out among the buckets and then, in
+    the buckets' tasks, among their papers. Together that is one multinomial draw, whatever the partitioning.
+    """
     n_buckets, seeds = math.ceil(data.n_rows / _BUCKET_PAPERS), tree_seeds.tolist()
 
     def buckets(batch: Batch) -> np.ndarray:

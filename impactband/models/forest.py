@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactband.models.base import Classifier, TrainingData, View, view_columns
-from impactband.models.bootstrap import bootstrapped
+from impactband.models.bootstrap import bootstrapped, poisson_sampled
 from impactband.models.ensembles import TreeLearner, find_splits
 from impactband.models.forest_growth import Growth, GrowthRule, OpenLeaves, Sample
 from impactband.models.levels import LevelRows, Levels
@@ -148,8 +148,10 @@ class RandomForest(TreeLearner):
 
     Without a ``max_depth``, a leaf stays one only if it is pure, too small, or no feature can split it. Leaves of up
     to ``task_rows`` distinct rows are finished inside a task. Neither that nor the partitioning changes the trees,
-    and a tree's random draws follow from the seed and its number. If ``balanced``, each tree weights the bands
-    inversely to their sizes in its own sample.
+    and a tree's random draws follow from the seed and its number.
+
+    With ``exact_samples``, which cost one more shuffle, each tree draws exactly as many papers as there are and
+    balances the bands by their sizes in its own sample instead of in all papers.
     """
 
     n_trees: int = 300
@@ -157,15 +159,19 @@ class RandomForest(TreeLearner):
     min_leaf_rows: int = 2
     n_levels: int = 32
     balanced: bool = True
+    exact_samples: bool = False
     seed: int = SEED
     task_rows: int = 6_000
 
     def fit_view(self, batches: Passes, data: TrainingData, view: View) -> Forest:
         spark, columns = data.rows.sparkSession, view_columns(view)
         levels = Levels.fit(batches, np.random.default_rng(self.seed).permutation(len(columns)), self.n_levels)
-        groups = merged_across(bootstrapped(batches, data, levels, self._tree_seeds()[0]), data)
-        with Passes(groups.map(_Parcel.at_roots)) as passes:
-            class_weights = self._class_weights(passes, len(data.bands))
+        if self.exact_samples:
+            samples = bootstrapped(batches, data, levels, self._tree_seeds()[0])
+        else:
+            samples = batches.batches.map(partial(poisson_sampled, levels, self._tree_seeds()[0]))
+        with Passes(merged_across(samples, data).map(_Parcel.at_roots)) as passes:
+            class_weights = self._class_weights(passes, data)
             rule = GrowthRule(len(columns), class_weights, self.min_leaf_rows, self.max_depth)
             growth = self._grow_tops(passes, rule)
             tops = TreeTops(growth.trees, _bundle_firsts(growth, passes.batches.getNumPartitions()))
@@ -180,11 +186,11 @@ class RandomForest(TreeLearner):
         sequences = (np.random.SeedSequence([self.seed, tree]) for tree in range(self.n_trees))
         return np.array([sequence.generate_state(2, np.uint64) for sequence in sequences]).T
 
-    def _class_weights(self, passes: Passes, n_classes: int) -> np.ndarray:
+    def _class_weights(self, passes: Passes, data: TrainingData) -> np.ndarray:
         """The weight of one draw, for every tree and class."""
-        n_cells = self.n_trees * n_classes
-        if not self.balanced:
-            return np.ones((self.n_trees, n_classes))
+        n_classes, n_cells = len(data.bands), self.n_trees * len(data.bands)
+        if not (self.balanced and self.exact_samples):
+            return np.tile(data.class_weights(self.balanced), (self.n_trees, 1))
 
         def count_draws(parcel: _Parcel, _: None) -> np.ndarray:
             rows, _, times, trees = parcel.sample
