@@ -10,8 +10,9 @@ preconditioner built from two cheap passes gets there in a few dozen.
 
 import logging
 from abc import abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar, NamedTuple
 
@@ -22,6 +23,7 @@ from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData
 from impactband.models.descent import Descent
 from impactband.models.matrix import SparseRows, log_softmax, softmax
 from impactband.models.passes import Passes, add_each
+from impactband.models.products import DenseRows, PatternRows, as_table, laid_out
 from impactband.models.search import Minimum, minimise
 
 log = logging.getLogger(__name__)
@@ -29,8 +31,9 @@ log = logging.getLogger(__name__)
 # The preconditioner models the correlations between at most this many features.
 _DENSE_FEATURES = 512
 
-# Batches of this many values keep the arrays of a pass within the processor's cache.
+# Rows travel in batches of the first size and are cached in larger ones, as each batch costs a walk over all features.
 _BATCH_VALUES = 400_000
+_CACHED_VALUES = 4_000_000
 
 
 class FitReport(NamedTuple):
@@ -56,28 +59,40 @@ class LinearClassifier(BatchClassifier):
 
 
 class _Blocks(NamedTuple):
-    """A batch cut into its feature blocks, so that each model touches only those of its view."""
+    """A batch cut into its feature blocks, so that each model touches only those of its view.
 
-    matrices: dict[range, SparseRows]
+    Values are divided by their features' units. The ``full`` blocks came with a value in every cell.
+    """
+
+    matrices: dict[range, DenseRows | PatternRows]
+    full: View
     classes: np.ndarray
 
     @classmethod
-    def cut(cls, batch: Batch, spans: View) -> "_Blocks":
-        return cls({span: batch.features.select(view_columns((span,))) for span in spans}, batch.classes)
-
-    def moments(self, width: int) -> np.ndarray:
+    def cut(cls, batch: Batch, spans: View, units: Broadcast) -> "_Blocks":
+        matrices, full = {}, ()
+        for span in spans:
+            rows = batch.features.select(view_columns((span,)))
+            values = rows.values / units.value[span.start : span.stop][rows.indices]
+            matrices[span] = laid_out(replace(rows, values=values))
+            full += (span,) * (len(values) == len(rows) * len(span))
+        return cls(matrices, full, batch.classes)
+
+    def moments(self, units: np.ndarray) -> np.ndarray:
         """Every feature's number of stored values, their sum and their sum of squares."""
-        sums = np.zeros((3, width))
+        sums = np.zeros((3, len(units)))
         for span, matrix in self.matrices.items():
-            for power, line in enumerate(sums):
-                line[span.start : span.stop] = np.bincount(matrix.indices, matrix.values**power, len(span))
+            sums[:, span.start : span.stop] = matrix.power_sums()
+        for span in self.full:
+            sums[0, span.start : span.stop] = len(self.classes)
+        sums[1:] *= [units, units**2]
         return sums
 
     def products(self, features: np.ndarray) -> np.ndarray:
-        """``X.T @ X`` of some rising ``features``."""
+        """``X.T @ X`` of some rising ``features``, without their units."""
         dense = np.hstack(
             [
-                matrix.select(features[(features >= span.start) & (features < span.stop)] - span.start).dense()
+                matrix.dense(features[(features >= span.start) & (features < span.stop)] - span.start)
                 for span, matrix in self.matrices.items()
             ]
         )
@@ -95,14 +110,15 @@ class _Spread:
     products: np.ndarray
 
     @classmethod
-    def measure(cls, passes: Passes, data: TrainingData) -> "_Spread":
-        counts, sums, raw_squares = passes.total(_Blocks.moments, np.add, data.width, n_numbers=3 * data.width)
+    def measure(cls, passes: Passes, data: TrainingData, units: np.ndarray) -> "_Spread":
+        counts, sums, raw_squares = passes.total(_Blocks.moments, np.add, units, n_numbers=3 * data.width)
         means = sums / data.n_rows
         squares = np.maximum(raw_squares - sums * means, 0)
         # Indicators, numbers and vectors qualify for the dense part; small weights of occasional terms do not.
         claims = squares * ((raw_squares > counts / 2) | (counts > data.n_rows / 2))
         dense = np.sort(np.argsort(-claims, kind="stable")[: min(_DENSE_FEATURES, np.count_nonzero(claims))])
-        products = passes.total(_Blocks.products, np.add, dense) if len(dense) else 0
+        products = passes.total(_Blocks.products, np.add, dense, len(dense) ** 2) if len(dense) else 0
+        products = products * np.outer(units[dense], units[dense])
         return cls(data.n_rows, means, squares, dense, products - np.outer(sums[dense], means[dense]))
 
 
@@ -159,10 +175,13 @@ class _LinearLearner(Learner):
         spans = tuple(sorted({span for view in views for span in view}, key=lambda span: span.start))
         basis, weights = self.basis(len(data.bands)), self.c * data.class_weights(self.balanced)
         sizes = [basis.shape[1] * (sum(map(len, view)) + 1) for view in views]
+        context = data.rows.sparkSession.sparkContext
+        units = context.broadcast(np.ones(data.width) if data.units is None else data.units)
         batches = data.batches(_BATCH_VALUES, n_tasks=data.gradient_tasks)
-        with Passes(batches.map(partial(_Blocks.cut, spans=spans))) as passes:
-            spread = passes.batches.context.broadcast(_Spread.measure(passes, data))
-            losses = _Losses(self, tuple(views), basis, weights, spread)
+        joined = batches.mapPartitions(partial(Batch.joined, n_values=_CACHED_VALUES))
+        with Passes(joined.map(partial(_Blocks.cut, spans=spans, units=units))) as passes:
+            spread = context.broadcast(_Spread.measure(passes, data, units.value))
+            losses = _Losses(self, tuple(views), basis, weights, spread, units)
             minima = minimise(data.rows.sparkSession, passes, losses, sizes, self.max_iterations)
             spread.destroy()
         return [self._classifier(data, view, minimum, basis) for view, minimum in zip(views, minima)]
@@ -186,6 +205,7 @@ class _Losses:
     basis: np.ndarray
     weights: np.ndarray
     spread: Broadcast
+    units: Broadcast
 
     merge = staticmethod(add_each)
 
@@ -197,16 +217,38 @@ class _Losses:
         return Descent(origin, precondition, learner.tolerance, precondition.trust)
 
     def measure(self, batches: Iterable[_Blocks], points: Mapping[int, np.ndarray]) -> Iterator[tuple[int, tuple]]:
+        """Each model's loss and gradient. A block is walked once for all the models that read it."""
+        n_lines, parts = self.basis.shape[1], defaultdict(dict)
+        for model, point in points.items():
+            view = self.views[model]
+            for span, part in zip(view, np.split(point, np.cumsum([len(span) for span in view]), axis=1)):
+                parts[span][model] = part * self.units.value[span.start : span.stop]
+        tables = {span: as_table([*of_models.values()]) for span, of_models in parts.items()}
+        by_feature = {span: np.zeros_like(table) for span, table in tables.items()}
+        losses, by_intercept = dict.fromkeys(points, 0.0), {model: np.zeros((n_lines, 1)) for model in points}
+
+        def per_model(span: range, table: np.ndarray) -> dict[int, np.ndarray]:
+            return {model: table.T[at * n_lines : (at + 1) * n_lines] for at, model in enumerate(parts[span])}
+
         for batch in batches:
             is_true, row_weights = batch.classes == np.arange(len(self.basis))[:, None], self.weights[batch.classes]
-            for model, point in points.items():
-                matrices = [batch.matrices[span] for span in self.views[model]]
-                *parts, intercepts = np.split(point, np.cumsum([len(span) for span in self.views[model]]), axis=1)
-                sums = intercepts + sum(matrix.row_sums(part) for matrix, part in zip(matrices, parts))
-                row_losses, slopes = self.learner.row_losses(self.basis @ sums, is_true)
-                slopes = self.basis.T @ (slopes * row_weights)
-                by_feature = [matrix.column_sums(slopes) for matrix in matrices]
-                yield model, (row_losses @ row_weights, np.hstack([*by_feature, slopes.sum(axis=1, keepdims=True)]))
+            sums = {model: point[:, -1:].repeat(len(row_weights), axis=1) for model, point in points.items()}
+            for span, table in tables.items():
+                for model, found in per_model(span, batch.matrices[span].row_sums(table)).items():
+                    sums[model] += found
+            slopes = {}
+            for model in points:
+                row_losses, by_margin = self.learner.row_losses(self.basis @ sums[model], is_true)
+                slopes[model] = self.basis.T @ (by_margin * row_weights)
+                losses[model] += row_losses @ row_weights
+                by_intercept[model] += slopes[model].sum(axis=1, keepdims=True)
+            for span, totals in by_feature.items():
+                batch.matrices[span].add_column_sums(as_table([slopes[model] for model in parts[span]]), totals)
+        for span, totals in by_feature.items():
+            totals[:-1] *= self.units.value[span.start : span.stop, None]
+        for model in points:
+            gradients = [per_model(span, by_feature[span][:-1])[model] for span in self.views[model]]
+            yield model, (losses[model], np.ascontiguousarray(np.hstack([*gradients, by_intercept[model]])))
 
     def outcome(self, model: int, point: np.ndarray, measured: Sequence) -> tuple[float, np.ndarray]:
         loss, gradient = measured

@@ -2,6 +2,7 @@
 
 import pickle
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark import RDD
 from impactband.models import search
 from impactband.models.base import TrainingData
 from impactband.models.linear import LinearSvm, LogisticRegression
-from tests.matrices import training_data
+from impactband.models.products import as_table, laid_out
+from tests.matrices import sparse, training_data
 
 WIDTH = 100_000
 
@@ -62,3 +64,40 @@ def test_a_search_takes_the_same_steps_on_the_driver_and_in_tasks(spark, matrix,
     for expected, found in zip(on_driver, LogisticRegression(tolerance=1e-5).fit(data, views), strict=True):
         assert found.report == expected.report
         assert (found.coefficients == expected.coefficients).all()
+
+
+def term_counts(n_rows: int, width: int) -> np.ndarray:
+    """Counts of frequent and rare terms, mostly 0 or 1, with a scale for each row. Some rows are empty."""
+    random = np.random.default_rng(4)
+    counts = random.poisson(np.geomspace(0.3, 0.001, width), (n_rows, width))
+    counts[::9] = 0
+    return counts * random.random((n_rows, 1))
+
+
+@pytest.mark.parametrize(
+    "values",
+    [term_counts(700, 900), -term_counts(50, 300), np.zeros((3, 5)), np.random.default_rng(0).normal(size=(900, 90))],
+    ids=["terms", "negative", "empty", "dense"],
+)
+def test_laid_out_rows_multiply_like_ordinary_matrices(values):
+    rows, random = laid_out(sparse(values)), np.random.default_rng(0)
+    by_row, by_column = (random.random((5, size)) for size in values.shape)
+    totals = as_table([by_column])
+    rows.add_column_sums(as_table([by_row]), totals)
+    assert totals[:-1].T == pytest.approx(by_column + by_row @ values, abs=1e-11)
+    assert rows.row_sums(as_table([by_column])) == pytest.approx(values @ by_column.T, abs=1e-11)
+    assert rows.power_sums() == pytest.approx(np.array([values != 0, values, values**2]).sum(axis=1))
+    assert (rows.dense(np.array([0, 3])) == values[:, [0, 3]]).all()
+
+
+def test_laid_out_terms_take_under_half_the_bytes():
+    rows = sparse(term_counts(3000, 900))
+    assert len(pickle.dumps(laid_out(rows))) < len(pickle.dumps(rows)) / 2
+
+
+def test_units_change_no_fit(spark):
+    units = np.linspace(1, 9, 60)
+    data = training_data(spark, term_counts(300, 60) * units, np.arange(300) % 3, 3)
+    learner, views = LogisticRegression(max_iterations=6), [(range(20), range(20, 60))]
+    (plain,), (scaled,) = learner.fit(data, views), learner.fit(replace(data, units=units), views)
+    assert scaled.coefficients == pytest.approx(plain.coefficients, abs=1e-10)
