@@ -28,7 +28,7 @@ from impactband.operators.metrics import with_verdict
 from impactband.operators.runs import COMPARED_SETS, LEADERBOARD_COLUMNS
 from impactband.operators.sampling import stratified_split
 from impactband.plans.refusal import no_rows_if_invalid
-from impactband.runtime import checkpointed, concurrently, local_frame, map_concurrently, spread
+from impactband.runtime import checkpointed, concurrently, local_frame, map_concurrently, small_arrow_batches, spread
 from impactband.settings import BANDS, N_FOLDS, SEED
 from impactband.sources.dataset import Dataset, read_dataset
 from impactband.sources.run_log import APPEND_ORDER, RunLog
@@ -190,7 +190,8 @@ def evaluate_title_encoders(
         described = {"dim": F.lit(dim), "n_vectors": F.lit(cache.count()).cast("long")}
         return Comparison(scored.cells, scored.results.withColumns(described))
 
-    compared = reduce(Comparison.union, map_concurrently(spark, evaluate, range(len(dims))))
+    with small_arrow_batches(spark):
+        compared = reduce(Comparison.union, map_concurrently(spark, evaluate, range(len(dims))))
     compared.write_report(f"{out_dir}/reports/title_encoders", "encoder")
     return compared.table("encoder", "dim", "n_vectors", *_TRAIN_AND_VAL).drop("encoder")
 

@@ -5,6 +5,7 @@ import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 
@@ -12,6 +13,7 @@ from impactband.models import search
 from impactband.models.base import TrainingData
 from impactband.models.linear import LinearSvm, LogisticRegression
 from impactband.models.products import as_table, laid_out
+from impactband.plans import experiments
 from tests.matrices import sparse, training_data
 
 WIDTH = 100_000
@@ -101,3 +103,20 @@ def test_units_change_no_fit(spark):
     learner, views = LogisticRegression(max_iterations=6), [(range(20), range(20, 60))]
     (plain,), (scaled,) = learner.fit(data, views), learner.fit(replace(data, units=units), views)
     assert scaled.coefficients == pytest.approx(plain.coefficients, abs=1e-10)
+
+
+def test_wide_title_vectors_reach_tasks_in_small_batches(spark, odd_dir, out_dir, monkeypatch):
+    session, compare, largest = spark.newSession(), experiments.compare_on_holdout, []
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def measure_and_compare(*arguments):
+        vectors = session.range(0, 5000, 1, 1).selectExpr("array_repeat(double(id), 768)")
+        largest.extend(max(vectors.mapInArrow(sizes, "size long").collect()))
+        return compare(*arguments)
+
+    monkeypatch.setattr(experiments, "compare_on_holdout", measure_and_compare)
+    assert experiments.evaluate_title_encoders(session, odd_dir, out_dir, dims=(8,)).count() == 1
+    assert largest[0] < 5 * 2**20
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
