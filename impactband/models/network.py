@@ -4,9 +4,8 @@ Spark ML's perceptron offers only sigmoid layers, makes every input dense, and c
 than passes, of which its line search takes about twice as many.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +15,7 @@ from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData
 from impactband.models.descent import Descent
 from impactband.models.matrix import SparseRows, log_softmax, softmax
 from impactband.models.passes import Passes
+from impactband.models.search import minimise
 from impactband.settings import SEED
 
 _BATCH_VALUES = 1_000_000
@@ -108,28 +108,45 @@ class NeuralNetwork(Learner):
     seed: int = SEED
 
     def fit(self, data: TrainingData, views: Sequence[View]) -> list[NetworkClassifier]:
-        with Passes(data.batches(_BATCH_VALUES)) as passes:
+        with Passes(data.batches(_BATCH_VALUES, n_tasks=data.gradient_tasks)) as passes:
             return [self._fit_view(passes, data, view) for view in views]
 
     def _fit_view(self, passes: Passes, data: TrainingData, view: View) -> NetworkClassifier:
         columns = view_columns(view)
         sizes = (len(columns), *self.hidden_layers, len(data.bands))
-        descent = Descent(self._start(sizes), np.asarray, self.tolerance, 1 / data.n_rows, _REMEMBERED_STEPS)
-        measure = partial(_slope, view=view, sizes=sizes)
-        while descent.evaluations < self.max_passes and not descent.converged:
-            point = descent.proposal
-            gradient = point * self.decay
-            for layer in _layers(gradient, sizes):
-                layer[-1] = 0
-            penalty = float(np.einsum("i,i->", gradient, point, dtype=np.float64)) / 2
-            slope = passes.total(measure, _Slope.merge, point, n_numbers=len(point))
-            slope.add_to(gradient)
-            descent.observe(slope.loss + penalty, gradient)
-        return NetworkClassifier(data.bands, columns, data.width, tuple(_layers(descent.point, sizes)))
-
-    def _start(self, sizes: Sequence[int]) -> np.ndarray:
-        start = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in pairwise(sizes)), np.float32)
-        random = np.random.default_rng(self.seed)
-        for layer in _layers(start, sizes):
+        loss = _Loss(self, view, sizes, data.n_rows)
+        (minimum,) = minimise(data.rows.sparkSession, passes, loss, [loss.n_weights], self.max_passes)
+        return NetworkClassifier(data.bands, columns, data.width, tuple(_layers(minimum.point, sizes)))
+
+
+@dataclass(frozen=True)
+class _Loss:
+    """What one network with layers of ``sizes`` units minimises."""
+
+    learner: NeuralNetwork
+    view: View
+    sizes: tuple[int, ...]
+    n_rows: int
+
+    merge = staticmethod(_Slope.merge)
+
+    @property
+    def n_weights(self) -> int:
+        return sum((inputs + 1) * outputs for inputs, outputs in pairwise(self.sizes))
+
+    def start(self, model: int) -> Descent:
+        start, random = np.zeros(self.n_weights, np.float32), np.random.default_rng(self.learner.seed)
+        for layer in _layers(start, self.sizes):
             layer[:-1] = random.uniform(-1, 1, layer[:-1].shape) * np.sqrt(6 / sum(layer.shape))
-        return start
+        return Descent(start, np.asarray, self.learner.tolerance, 1 / self.n_rows, _REMEMBERED_STEPS)
+
+    def measure(self, batches: Iterable[Batch], points: Mapping[int, np.ndarray]) -> Iterator[tuple[int, _Slope]]:
+        return ((0, _slope(batch, points[0], self.view, self.sizes)) for batch in batches)
+
+    def outcome(self, model: int, point: np.ndarray, measured: _Slope) -> tuple[float, np.ndarray]:
+        gradient = point * self.learner.decay
+        for layer in _layers(gradient, self.sizes):
+            layer[-1] = 0
+        penalty = float(np.einsum("i,i->", gradient, point, dtype=np.float64)) / 2
+        measured.add_to(gradient)
+        return measured.loss + penalty, gradient

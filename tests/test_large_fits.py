@@ -12,6 +12,7 @@ from pyspark import RDD
 from impactband.models import search
 from impactband.models.base import TrainingData
 from impactband.models.linear import LinearSvm, LogisticRegression
+from impactband.models.network import NeuralNetwork
 from impactband.models.products import as_table, laid_out
 from impactband.plans import experiments
 from tests.matrices import sparse, training_data
@@ -120,3 +121,8 @@ def test_wide_title_vectors_reach_tasks_in_small_batches(spark, odd_dir, out_dir
     assert experiments.evaluate_title_encoders(session, odd_dir, out_dir, dims=(8,)).count() == 1
     assert largest[0] < 5 * 2**20
     assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_gradients_of_a_wide_network_do_not_reach_the_driver(wide, fetched):
+    (fitted,) = NeuralNetwork(hidden_layers=(16, 256), max_passes=3).fit(wide, [(range(WIDTH),)])
+    assert sum(fetched) - sum(layer.nbytes for layer in fitted.layers) in range(10_000)
