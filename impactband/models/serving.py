@@ -2,13 +2,18 @@
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from impactband.functions.labels import band_named, count_ranges, label_of
 from impactband.functions.text import is_blank
 from impactband.models.bundle import Bundle, coefficient_table
+from impactband.models.linear import LinearClassifier
+from impactband.models.matrix import SparseRows
 from impactband.operators.keyed import lookup
+from impactband.runtime import ship_package
 
 # What users pick when they do not know the venue.
 UNKNOWN_VENUE = "Unknown venue"
@@ -61,19 +66,41 @@ def score_side_by_side(screened: DataFrame, bundles: Mapping[str, Bundle | None]
     return screened
 
 
+def _strongest_features(classifier: LinearClassifier, features: Column, n_terms: int) -> Column:
+    """A row's predicted ``band``, its number of features, and those that are or tie with the ``n_terms`` strongest."""
+
+    @F.arrow_udf("struct<band: int, n_known: int, feature_index: array<int>, weight: array<double>>")
+    def pick(batch: pa.Array) -> pa.Array:
+        rows = SparseRows.from_arrow(batch, classifier.width)
+        classes, numbers = classifier.scores(rows).argmax(axis=0), rows.row_numbers()
+        pushes = rows.values * classifier.coefficients[classes[numbers], rows.indices]
+        last_places = np.cumsum(rows.lengths) - rows.lengths + np.minimum(rows.lengths, max(1, n_terms)) - 1
+        kept = rows.cells(pushes >= pushes[np.lexsort((-pushes, numbers))[last_places[numbers]]])
+        starts = pa.array(np.append(0, np.cumsum(kept.lengths)), pa.int32())
+        lists = [pa.ListArray.from_arrays(starts, column) for column in (kept.indices, kept.values)]
+        columns = [np.int32(classifier.bands)[classes], rows.lengths.astype(np.int32), *lists]
+        return pa.StructArray.from_arrays(columns, ["band", "n_known", "feature_index", "weight"])
+
+    return pick(features)
+
+
 def explain(screened: DataFrame, bundle: Bundle, n_terms: int) -> DataFrame:
     """For each accepted request, the ``n_terms`` features that add most to its predicted band's margin.
 
     A title without any known feature gets one row at place 0: its prediction rests on the intercepts.
     """
     model = bundle.model
+    ship_package(screened.sparkSession)
+    # A title has hundreds of features. Only the few that can make the list become rows to be named and ranked.
+    strongest = _strongest_features(model.classifier, F.col("features"), n_terms)
     entries = (
-        model.predict(screened.filter("accepted"))
-        .selectExpr("request_id", "y_pred AS label", "features.indices AS feature_index", "features.values AS weight")
+        model.space.transform(screened.filter("accepted"))
+        .select("request_id", strongest.alias("strongest"))
+        .select("request_id", "strongest.*")
         .select(
             "request_id",
-            "label",
-            F.size("weight").alias("n_known"),
+            label_of(F.col("band")).alias("label"),
+            "n_known",
             F.inline_outer(F.arrays_zip("feature_index", "weight")),
         )
     )

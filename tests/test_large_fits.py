@@ -8,13 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
-from impactband.models import search
+from impactband.models import search, serving
 from impactband.models.base import TrainingData
-from impactband.models.linear import LinearSvm, LogisticRegression
+from impactband.models.linear import LinearClassifier, LinearSvm, LogisticRegression
 from impactband.models.network import NeuralNetwork
 from impactband.models.products import as_table, laid_out
 from impactband.plans import experiments
+from impactband.runtime import ship_package
 from tests.matrices import sparse, training_data
 
 WIDTH = 100_000
@@ -126,3 +128,17 @@ def test_wide_title_vectors_reach_tasks_in_small_batches(spark, odd_dir, out_dir
 def test_gradients_of_a_wide_network_do_not_reach_the_driver(wide, fetched):
     (fitted,) = NeuralNetwork(hidden_layers=(16, 256), max_passes=3).fit(wide, [(range(WIDTH),)])
     assert sum(fetched) - sum(layer.nbytes for layer in fitted.layers) in range(10_000)
+
+
+def test_only_the_strongest_features_and_their_ties_are_ranked(spark, matrix, classes):
+    ship_package(spark)
+    coefficients = np.random.default_rng(2).integers(-2, 3, (3, 6)).astype(float)
+    classifier = LinearClassifier((0, 1, 3), np.arange(6), 6, coefficients, np.zeros(3), True)
+    strongest = serving._strongest_features(classifier, F.col("features"), 2)
+    found = training_data(spark, matrix, classes, 3).rows.select("id", strongest).collect()
+    for line, (_, picked) in zip(matrix, sorted(found), strict=True):
+        best = (coefficients @ line).argmax()
+        pushes = {index: line[index] * coefficients[best, index] for index in np.flatnonzero(line)}
+        top = sorted(pushes.values())[-2:]
+        assert (picked["band"], picked["n_known"]) == (classifier.bands[best], len(pushes))
+        assert picked["feature_index"] == [index for index, push in pushes.items() if push in top]
