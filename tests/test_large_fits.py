@@ -14,6 +14,7 @@ from impactband.models import search, serving
 from impactband.models.base import TrainingData
 from impactband.models.linear import LinearClassifier, LinearSvm, LogisticRegression
 from impactband.models.network import NeuralNetwork
+from impactband.models.passes import Passes
 from impactband.models.products import as_table, laid_out
 from impactband.plans import experiments
 from impactband.runtime import ship_package
@@ -142,3 +143,12 @@ def test_only_the_strongest_features_and_their_ties_are_ranked(spark, matrix, cl
         top = sorted(pushes.values())[-2:]
         assert (picked["band"], picked["n_known"]) == (classifier.bands[best], len(pushes))
         assert picked["feature_index"] == [index for index, push in pushes.items() if push in top]
+
+
+def test_a_long_fit_stops_fetching_its_statistics(spark, fetched):
+    ship_package(spark)
+    with Passes(spark.sparkContext.parallelize(range(8), 8)) as passes:
+        for _ in range(3):
+            measure = (lambda batch, size: np.full(size, batch), np.array_split, np.add)
+            assert passes.decide_in_parts(*measure, np.max, 10**6, 10**6) == [28]
+    assert fetched[-1] < 1000
