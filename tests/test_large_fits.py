@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from impactband.models import search, serving
 from impactband.models.base import TrainingData
+from impactband.models.levels import Levels
 from impactband.models.linear import LinearClassifier, LinearSvm, LogisticRegression
 from impactband.models.network import NeuralNetwork
 from impactband.models.passes import Passes
@@ -152,3 +153,12 @@ def test_a_long_fit_stops_fetching_its_statistics(spark, fetched):
             measure = (lambda batch, size: np.full(size, batch), np.array_split, np.add)
             assert passes.decide_in_parts(*measure, np.max, 10**6, 10**6) == [28]
     assert fetched[-1] < 1000
+
+
+def test_only_the_edges_of_levels_reach_the_driver(spark, fetched):
+    data = training_data(spark, np.random.default_rng(0).normal(size=(600, 40)), np.arange(600) % 3, 3)
+    with Passes(data.batches(10**6)) as passes:
+        narrow, wide = (Levels.fit(passes, np.arange(width) * 2501 % width, 32) for width in (50, WIDTH))
+    assert (narrow.edges == wide.edges).all()
+    assert (np.diff(narrow.starts)[:80:2] == np.diff(wide.starts)[2 * wide.places[:40]]).all()
+    assert fetched[-1] < 2 * wide.edges.nbytes
