@@ -10,8 +10,11 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from impactband.models import search, serving
+from impactband.features.sets import ablation_blocks
+from impactband.models import comparison, search, serving
 from impactband.models.base import TrainingData
+from impactband.models.bayes import MultinomialBayes
+from impactband.models.experiment import Trial
 from impactband.models.levels import Levels
 from impactband.models.linear import LinearClassifier, LinearSvm, LogisticRegression
 from impactband.models.network import NeuralNetwork
@@ -162,3 +165,12 @@ def test_only_the_edges_of_levels_reach_the_driver(spark, fetched):
     assert (narrow.edges == wide.edges).all()
     assert (np.diff(narrow.starts)[:80:2] == np.diff(wide.starts)[2 * wide.places[:40]]).all()
     assert fetched[-1] < 2 * wide.edges.nbytes
+
+
+def test_folds_are_dealt_once_and_read_back_as_a_plain_table(spark, monkeypatch, capsys):
+    fit_folds = comparison.fit_folds
+    monkeypatch.setattr(comparison, "fit_folds", lambda papers, *rest: papers.explain() or fit_folds(papers, *rest))
+    dev = spark.range(40).selectExpr("string(id) AS id", "int(id % 2) AS band", "2020 AS year", "id % 2 AS topic")
+    compared = comparison.cross_validate(dev, {"topic": Trial(ablation_blocks("topic"), MultinomialBayes())}, 2)
+    assert "Exchange" not in capsys.readouterr().out
+    assert compared.results.select("n_test", "fold_macro_f1").collect() == [(40, [1.0, 1.0])]
