@@ -174,3 +174,10 @@ def test_folds_are_dealt_once_and_read_back_as_a_plain_table(spark, monkeypatch,
     compared = comparison.cross_validate(dev, {"topic": Trial(ablation_blocks("topic"), MultinomialBayes())}, 2)
     assert "Exchange" not in capsys.readouterr().out
     assert compared.results.select("n_test", "fold_macro_f1").collect() == [(40, [1.0, 1.0])]
+
+
+def test_title_vectors_are_cached_without_loss_in_four_bytes_a_value():
+    vectors = np.random.default_rng(0).normal(size=(200, 384)).astype(np.float32).astype(float)
+    rows = laid_out(sparse(vectors))
+    assert len(pickle.dumps(rows)) < 4.1 * vectors.size
+    assert (rows.dense(np.arange(384)) == vectors).all()
