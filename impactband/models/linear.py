@@ -23,7 +23,7 @@ from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData
 from impactband.models.descent import Descent
 from impactband.models.matrix import SparseRows, log_softmax, softmax
 from impactband.models.passes import Passes, add_each
-from impactband.models.products import DenseRows, PatternRows, as_table, laid_out
+from impactband.models.products import DenseRows, PatternRows, PiecedRows, as_table, laid_out
 from impactband.models.search import Minimum, minimise
 
 log = logging.getLogger(__name__)
@@ -64,17 +64,19 @@ class _Blocks(NamedTuple):
     Values are divided by their features' units. The ``full`` blocks came with a value in every cell.
     """
 
-    matrices: dict[range, DenseRows | PatternRows]
+    matrices: dict[range, DenseRows | PatternRows | PiecedRows]
     full: View
     classes: np.ndarray
 
     @classmethod
-    def cut(cls, batch: Batch, spans: View, units: Broadcast) -> "_Blocks":
-        matrices, full = {}, ()
+    def cut(cls, batch: Batch, spans: View, units: Broadcast, positions: Broadcast) -> "_Blocks":
+        matrices, full, pieces = {}, (), dict(zip(positions.value, batch.pieces))
         for span in spans:
             rows = batch.features.select(view_columns((span,)))
             values = rows.values / units.value[span.start : span.stop][rows.indices]
-            matrices[span] = laid_out(replace(rows, values=values))
+            rows = replace(rows, values=values)
+            pieced = PiecedRows.of(rows, pieces[span], positions.value[span]) if span in pieces else None
+            matrices[span] = pieced or laid_out(rows)
             full += (span,) * (len(values) == len(rows) * len(span))
         return cls(matrices, full, batch.classes)
 
@@ -177,9 +179,10 @@ class _LinearLearner(Learner):
         sizes = [basis.shape[1] * (sum(map(len, view)) + 1) for view in views]
         context = data.rows.sparkSession.sparkContext
         units = context.broadcast(np.ones(data.width) if data.units is None else data.units)
-        batches = data.batches(_BATCH_VALUES, n_tasks=data.gradient_tasks)
+        positions = context.broadcast({span: pieces.positions for span, pieces in data.pieces.items()})
+        batches = data.batches(_BATCH_VALUES, n_tasks=data.gradient_tasks, with_pieces=True)
         joined = batches.mapPartitions(partial(Batch.joined, n_values=_CACHED_VALUES))
-        with Passes(joined.map(partial(_Blocks.cut, spans=spans, units=units))) as passes:
+        with Passes(joined.map(partial(_Blocks.cut, spans=spans, units=units, positions=positions))) as passes:
             spread = context.broadcast(_Spread.measure(passes, data, units.value))
             losses = _Losses(self, tuple(views), basis, weights, spread, units)
             minima = minimise(data.rows.sparkSession, passes, losses, sizes, self.max_iterations)

@@ -4,10 +4,12 @@ A *table* has one line per column or row of the batch, and a last line of zeros.
 models side by side, so one walk over the batch serves them all.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from impactband.models.matrix import SparseRows
 
@@ -17,9 +19,15 @@ _GROUP_CELLS = 16_384
 # Values that differ by less than this share differ only by rounding.
 _ROUNDING = 1e-15
 
+# The same for the differences between such values.
+_EXCESS_ROUNDING = 1e-14
+
 # Rows are kept as an ordinary matrix if over this share of their cells is not zero.
 _DENSE_SHARE = 1 / 8
 
+# Rows are kept as sums of pieces if that takes under this share of their cells.
+_PIECED_SHARE = 1 / 4
+
 
 class _Lists(NamedTuple):
     """A list of numbers for each of ``owners``. Lists of similar length are the columns of one of the ``groups``."""
@@ -77,15 +85,21 @@ class PatternRows:
     rest: SparseRows
 
     @classmethod
-    def of(cls, rows: SparseRows) -> "PatternRows":
+    def of(cls, rows: SparseRows, rounding: float = _ROUNDING) -> "PatternRows":
         rows = rows.cells(rows.values != 0)
         scales, filled = np.zeros(len(rows)), rows.lengths > 0
         scales[filled] = np.minimum.reduceat(rows.values, (np.cumsum(rows.lengths) - rows.lengths)[filled])
-        is_plain = rows.values <= np.repeat(scales + _ROUNDING * np.abs(scales), rows.lengths)
+        is_plain = rows.values <= np.repeat(scales + rounding * np.abs(scales), rows.lengths)
         plain = rows.cells(is_plain)
-        row_numbers = plain.row_numbers()[np.argsort(plain.indices, kind="stable")]
-        by_column = _Lists.of(np.bincount(plain.indices, minlength=rows.width), row_numbers, len(rows))
-        return cls(scales, _Lists.of(plain.lengths, plain.indices, rows.width), by_column, rows.cells(~is_plain))
+        return cls.listing(scales, plain.lengths, plain.indices, rows.cells(~is_plain))
+
+    @classmethod
+    def listing(cls, scales: np.ndarray, lengths: np.ndarray, columns: np.ndarray, rest: SparseRows) -> "PatternRows":
+        """Row ``i`` is that of ``rest`` plus its scale in each of the next ``lengths[i]`` of ``columns``."""
+        columns = columns.astype(np.min_scalar_type(rest.width), copy=False)
+        row_numbers = np.arange(len(rest), dtype=np.int32).repeat(lengths)[np.argsort(columns, kind="stable")]
+        by_column = _Lists.of(np.bincount(columns, minlength=rest.width), row_numbers, len(rest))
+        return cls(scales, _Lists.of(lengths, columns, rest.width), by_column, rest)
 
     def row_sums(self, table: np.ndarray) -> np.ndarray:
         """``X @ table``."""
@@ -102,17 +116,11 @@ class PatternRows:
 
     def power_sums(self) -> np.ndarray:
         """Every column's number of values other than zero, their sum and their sum of squares."""
-        _, columns, values = self._cells()
-        return np.array([np.bincount(columns, values**power, self.rest.width) for power in range(3)])
+        return _power_sums(self._cells, self.rest.width)
 
     def dense(self, columns: np.ndarray) -> np.ndarray:
         """Some rising ``columns`` as an ordinary matrix."""
-        matrix = np.zeros((len(self.scales), len(columns)))
-        if len(columns):
-            rows, held, values = self._cells()
-            is_wanted = np.isin(held, columns)
-            matrix[rows[is_wanted], np.searchsorted(columns, held[is_wanted])] = values[is_wanted]
-        return matrix
+        return _dense(self._cells, len(self.scales), columns)
 
     def _cells(self) -> list[np.ndarray]:
         (rows, columns), rest = self.by_row.pairs(), self.rest
@@ -120,6 +128,91 @@ class PatternRows:
         return [np.concatenate(part) for part in parts]
 
 
+@dataclass(frozen=True)
+class PiecedRows:
+    """Rows as ``holdings @ contents - excess``: scaled sums of shared pieces. Methods are as for patterns.
+
+    A title has some ten words and two hundred character terms, so summing each word's terms once saves most of the
+    work. The ``excess`` is in the few terms that a title repeats, whose weight grows slower than their count.
+    """
+
+    holdings: PatternRows
+    contents: PatternRows
+    excess: PatternRows
+
+    @classmethod
+    def of(
+        cls, rows: SparseRows, pieces: pa.ListArray, positions: Callable[[pa.Array], pa.ListArray]
+    ) -> "PiecedRows | None":
+        """None if the rows' ``pieces`` save too little, or if their ``positions`` are not just the rows' cells."""
+        encoded, n_held = pieces.flatten().dictionary_encode(), pieces.value_lengths().to_numpy()
+        held, listed = encoded.indices.to_numpy(), positions(encoded.dictionary)
+        sizes, columns = listed.value_lengths().to_numpy(), listed.flatten().to_numpy()
+        if len(held) + len(columns) >= _PIECED_SHARE * len(rows.values):
+            return None
+        cells, counts = _counted(np.arange(len(rows)).repeat(n_held), listed.take(held), rows.width)
+        if not np.array_equal(cells, rows.row_numbers() * np.int64(rows.width) + rows.indices):
+            return None
+        scales, filled = np.zeros(len(rows)), rows.lengths > 0
+        scales[filled] = np.maximum.reduceat(rows.values / counts, (np.cumsum(rows.lengths) - rows.lengths)[filled])
+        excess = replace(rows, values=scales.repeat(rows.lengths) * counts - rows.values)
+        return cls(
+            PatternRows.listing(scales, n_held, held, _zeros(len(rows), len(listed))),
+            PatternRows.listing(np.ones(len(listed)), sizes, columns, _zeros(len(listed), rows.width)),
+            PatternRows.of(excess.cells(excess.values > _ROUNDING * np.abs(rows.values)), _EXCESS_ROUNDING),
+        )
+
+    def row_sums(self, table: np.ndarray) -> np.ndarray:
+        by_piece = np.vstack([self.contents.row_sums(table), table[-1]])
+        return self.holdings.row_sums(by_piece) - self.excess.row_sums(table)
+
+    def add_column_sums(self, table: np.ndarray, totals: np.ndarray) -> None:
+        by_piece = np.zeros((len(self.contents.scales) + 1, table.shape[1]))
+        self.holdings.add_column_sums(table, by_piece)
+        self.contents.add_column_sums(by_piece, totals)
+        self.excess.add_column_sums(-table, totals)
+
+    def power_sums(self) -> np.ndarray:
+        return _power_sums(self._cells, self.excess.rest.width)
+
+    def dense(self, columns: np.ndarray) -> np.ndarray:
+        return _dense(self._cells, len(self.holdings.scales), columns)
+
+    def _cells(self) -> list[np.ndarray]:
+        (rows, held), (pieces, columns) = self.holdings.by_row.pairs(), self.contents.by_row.pairs()
+        order, width = np.argsort(pieces, kind="stable"), np.int64(self.excess.rest.width)
+        starts = np.searchsorted(pieces[order], np.arange(len(self.contents.scales) + 1))
+        cells, counts = _counted(rows, pa.ListArray.from_arrays(starts, columns[order]).take(held), width)
+        (rows, columns), (excess_rows, excess_columns, excess) = np.divmod(cells, width), self.excess._cells()
+        values = self.holdings.scales[rows] * counts
+        values[np.searchsorted(cells, excess_rows * width + excess_columns)] -= excess
+        return [rows, columns, values]
+
+
+def _zeros(n_rows: int, width: int) -> SparseRows:
+    return SparseRows(np.zeros(n_rows, np.uint8), np.zeros(0, np.int32), np.zeros(0), width)
+
+
+def _counted(rows: np.ndarray, columns: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that each of ``rows`` lists ``columns`` of, numbered row by row, and how often they are listed."""
+    origins = (rows * np.int64(width)).repeat(columns.value_lengths())
+    return np.unique(origins + columns.flatten().to_numpy(), return_counts=True)
+
+
+def _power_sums(cells: Callable[[], list[np.ndarray]], width: int) -> np.ndarray:
+    _, columns, values = cells()
+    return np.array([np.bincount(columns, values**power, width) for power in range(3)])
+
+
+def _dense(cells: Callable[[], list[np.ndarray]], n_rows: int, columns: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((n_rows, len(columns)))
+    if len(columns):
+        rows, held, values = cells()
+        is_wanted = np.isin(held, columns)
+        matrix[rows[is_wanted], np.searchsorted(columns, held[is_wanted])] = values[is_wanted]
+    return matrix
+
+
 @dataclass(frozen=True)
 class DenseRows:
     """Rows as an ordinary matrix, in single precision where that loses nothing. Methods are as for patterns."""
