@@ -1,6 +1,7 @@
 """Answer scoring requests with saved bundles. Scoring needs no shuffle, so it also works on streams."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from impactband.functions.labels import band_named, count_ranges, label_of
 from impactband.functions.text import is_blank
 from impactband.models.bundle import Bundle, coefficient_table
+from impactband.models.experiment import Model
 from impactband.models.linear import LinearClassifier
 from impactband.models.matrix import SparseRows
 from impactband.operators.keyed import lookup
@@ -54,16 +56,29 @@ def score_requests(screened: DataFrame, bundle: Bundle) -> DataFrame:
     )
 
 
+def _with_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add a column of scores per model. One whose fitted blocks are another's first ones shares its features."""
+    space = None
+    for column, model in sorted(models.items(), key=lambda named: -len(named[1].space.encoders)):
+        if space is None or space.encoders[: len(model.space.encoders)] != model.space.encoders:
+            space, rows = model.space, model.space.transform(rows.drop("features"))
+        rows = replace(model.classifier, width=space.width).add_scores(rows, column)
+    return rows
+
+
 def score_side_by_side(screened: DataFrame, bundles: Mapping[str, Bundle | None]) -> DataFrame:
     """Add a status, label and confidence per named bundle. A missing one does not hold up the others."""
+    scored = _with_scores(screened, {f"_{name}_scores": bundle.model for name, bundle in bundles.items() if bundle})
+    named = []
     for name, bundle in bundles.items():
         if bundle is None:
-            scored, answer = screened, (F.lit("model_missing"), F.lit(None).cast("string"), F.lit(None).cast("double"))
+            answer = (F.lit("model_missing"), F.lit(None).cast("string"), F.lit(None).cast("double"))
         else:
-            scored, answer = score_requests(screened, bundle), (status(), F.col("label"), F.col("confidence"))
-        named = [value.alias(f"{name}_{part}") for part, value in zip(("status", "label", "confidence"), answer)]
-        screened = scored.select(*screened.columns, *named)
-    return screened
+            scores, accepted = F.col(f"_{name}_scores"), F.col("accepted")
+            label = label_of(bundle.model.classifier.best_band(scores))
+            answer = (status(), F.when(accepted, label), F.when(accepted, F.array_max(scores)))
+        named += [value.alias(f"{name}_{part}") for part, value in zip(("status", "label", "confidence"), answer)]
+    return scored.select(*screened.columns, *named)
 
 
 def _strongest_features(classifier: LinearClassifier, features: Column, n_terms: int) -> Column:
