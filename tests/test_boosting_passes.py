@@ -36,7 +36,7 @@ def test_a_pass_needs_no_search_in_rows_to_sum_the_open_leaves(matrix, classes,
         kept = [part[is_searched & is_fitted[everyone[places]]] for part in entries]
         return SplitStatistics.of(12, leaves, one.trees.n_nodes, kept, sum_rows)
 
-    roots, current = boosting._by_class(boosting._measure_roots(rows, None)), boosting.Round.roots(3, candidates)
+    roots, current = boosting._measure_roots(rows, None), boosting.Round.roots(3, candidates)
     assert roots.keys.tolist() == row_by_row(boosting.Round.roots(3)).keys.tolist()
     assert roots.sums == pytest.approx(row_by_row(boosting.Round.roots(3)).sums)
     for _ in range(5):
