@@ -5,7 +5,8 @@ sets being compared at once.
 
 Spark ML's own solvers rescale every feature by its deviation internally. With a penalty on the raw
 scale that makes rare title terms so ill-conditioned that hundreds of passes do not converge. A
-preconditioner built from two cheap passes gets there in a few dozen.
+preconditioner built from two cheap passes gets there in a few dozen. Common words steepen the loss
+with every further paper, so in large fits it also knows which terms those words bring.
 """
 
 import logging
@@ -19,21 +20,32 @@ from typing import ClassVar, NamedTuple
 import numpy as np
 from pyspark import Broadcast
 
+from impactband.features.pieces import CommonWords
 from impactband.models.base import Batch, BatchClassifier, Learner, TrainingData, View, view_columns
 from impactband.models.descent import Descent
 from impactband.models.matrix import SparseRows, log_softmax, softmax
 from impactband.models.passes import Passes, add_each
 from impactband.models.products import DenseRows, PatternRows, PiecedRows, as_table, laid_out
 from impactband.models.search import Minimum, minimise
+from impactband.models.word_curvature import WordCurvature
 
 log = logging.getLogger(__name__)
 
 # The preconditioner models the correlations between at most this many features.
 _DENSE_FEATURES = 512
 
+# Those features are written out for this many rows at a time.
+_DENSE_ROWS = 16_384
+
+# From this many papers on, it also models this many common words, and trusts its curvature at least so far.
+_WORD_PAPERS = 50_000
+_COMMON_WORDS = 8192
+_WORD_TRUST = 0.03
+
 # Rows travel in batches of the first size and are cached in larger ones, as each batch costs a walk over all features.
 _BATCH_VALUES = 400_000
 _CACHED_VALUES = 4_000_000
+_CACHED_ROWS = 50_000
 
 
 class FitReport(NamedTuple):
@@ -69,15 +81,16 @@ class _Blocks(NamedTuple):
     classes: np.ndarray
 
     @classmethod
-    def cut(cls, batch: Batch, spans: View, units: Broadcast, positions: Broadcast) -> "_Blocks":
-        matrices, full, pieces = {}, (), dict(zip(positions.value, batch.pieces))
+    def cut(cls, batch: Batch, spans: View, units: Broadcast, weighings: Broadcast) -> "_Blocks":
+        matrices, full, pieces = {}, (), dict(zip(weighings.value, batch.pieces))
         for span in spans:
-            rows = batch.features.select(view_columns((span,)))
-            values = rows.values / units.value[span.start : span.stop][rows.indices]
-            rows = replace(rows, values=values)
-            pieced = PiecedRows.of(rows, pieces[span], positions.value[span]) if span in pieces else None
-            matrices[span] = pieced or laid_out(rows)
-            full += (span,) * (len(values) == len(rows) * len(span))
+            own_units = units.value[span.start : span.stop]
+            if span in pieces:
+                matrices[span] = PiecedRows.of(pieces[span], weighings.value[span], own_units)
+            else:
+                rows = batch.features.select(view_columns((span,)))
+                matrices[span] = laid_out(replace(rows, values=rows.values / own_units[rows.indices]))
+                full += (span,) * (len(rows.values) == len(rows) * len(span))
         return cls(matrices, full, batch.classes)
 
     def moments(self, units: np.ndarray) -> np.ndarray:
@@ -92,27 +105,32 @@ class _Blocks(NamedTuple):
 
     def products(self, features: np.ndarray) -> np.ndarray:
         """``X.T @ X`` of some rising ``features``, without their units."""
-        dense = np.hstack(
-            [
-                matrix.dense(features[(features >= span.start) & (features < span.stop)] - span.start)
-                for span, matrix in self.matrices.items()
-            ]
-        )
-        return dense.T @ dense
+        own = {span: features[(features >= span.start) & (features < span.stop)] - span.start for span in self.matrices}
+        products = np.zeros((len(features), len(features)))
+        for first in range(0, len(self.classes), _DENSE_ROWS):
+            rows = slice(first, first + _DENSE_ROWS)
+            dense = np.hstack([matrix.dense(own[span], rows) for span, matrix in self.matrices.items()])
+            products += dense.T @ dense
+        return products
 
 
 @dataclass(frozen=True)
 class _Spread:
-    """Means and centred sums of squares of all features, and the centred products of the ``dense`` ones."""
+    """Means and centred sums of squares of all features, and the centred products of the ``dense`` ones.
+
+    A large fit on titles also has their common ``words``, and the ``typical`` value of each feature where it occurs.
+    """
 
     n_rows: int
     means: np.ndarray
     squares: np.ndarray
     dense: np.ndarray
     products: np.ndarray
+    words: CommonWords | None = None
+    typical: np.ndarray | None = None
 
     @classmethod
-    def measure(cls, passes: Passes, data: TrainingData, units: np.ndarray) -> "_Spread":
+    def measure(cls, passes: Passes, data: TrainingData, spans: View, units: np.ndarray) -> "_Spread":
         counts, sums, raw_squares = passes.total(_Blocks.moments, np.add, units, n_numbers=3 * data.width)
         means = sums / data.n_rows
         squares = np.maximum(raw_squares - sums * means, 0)
@@ -121,7 +139,14 @@ class _Spread:
         dense = np.sort(np.argsort(-claims, kind="stable")[: min(_DENSE_FEATURES, np.count_nonzero(claims))])
         products = passes.total(_Blocks.products, np.add, dense, len(dense) ** 2) if len(dense) else 0
         products = products * np.outer(units[dense], units[dense])
-        return cls(data.n_rows, means, squares, dense, products - np.outer(sums[dense], means[dense]))
+        spread = cls(data.n_rows, means, squares, dense, products - np.outer(sums[dense], means[dense]))
+        words = data.common_words(_COMMON_WORDS) if data.common_words and data.n_rows >= _WORD_PAPERS else None
+        if words is None:
+            return spread
+        typical = units.copy()
+        for block in (slice(span.start, span.stop) for span in spans):
+            typical[block] *= np.sqrt(np.sum(raw_squares[block] / units[block] ** 2) / max(1, counts[block].sum()))
+        return replace(spread, words=words, typical=typical)
 
 
 class _Preconditioner:
@@ -129,12 +154,18 @@ class _Preconditioner:
 
     Terms of one word move together, which their variances alone cannot show, so dividing by those does
     harm. Curvature is therefore only ``trust``-ed so far as to bring the dense features, which are far
-    steeper, down to the level of the steepest other one.
+    steeper, down to the level of the steepest other one. Where the common words are known, their terms
+    are brought down together.
     """
 
     def __init__(self, spread: _Spread, columns: np.ndarray, curvature: float):
         shared = np.isin(spread.dense, columns)
         self.trust = 1 / (1 + curvature * spread.squares[np.setdiff1d(columns, spread.dense)].max(initial=0))
+        self._words = None
+        if spread.words and np.isin(spread.words.features.flatten(), columns).any():
+            self.trust = max(self.trust, _WORD_TRUST)
+            self._words = WordCurvature(spread.words, columns, spread.typical, spread.squares, curvature * self.trust)
+            shared &= ~np.isin(spread.dense, columns[self._words.places])
         curvature *= self.trust
         self._means = spread.means[columns]
         self._diagonal = np.append(1 + curvature * spread.squares[columns], curvature * spread.n_rows)
@@ -146,6 +177,8 @@ class _Preconditioner:
         centred[:, :-1] -= gradient[:, -1:] * self._means
         step = centred / self._diagonal
         step[:, self._dense] = np.einsum("ij,kj->ik", centred[:, self._dense], self._inverse)
+        if self._words:
+            step[:, self._words.places] = self._words.solve(centred[:, self._words.places])
         step[:, -1] -= np.einsum("ij,j->i", step[:, :-1], self._means)
         return step
 
@@ -179,11 +212,11 @@ class _LinearLearner(Learner):
         sizes = [basis.shape[1] * (sum(map(len, view)) + 1) for view in views]
         context = data.rows.sparkSession.sparkContext
         units = context.broadcast(np.ones(data.width) if data.units is None else data.units)
-        positions = context.broadcast({span: pieces.positions for span, pieces in data.pieces.items()})
+        weighings = context.broadcast({span: pieces.weighing for span, pieces in data.pieces.items()})
         batches = data.batches(_BATCH_VALUES, n_tasks=data.gradient_tasks, with_pieces=True)
-        joined = batches.mapPartitions(partial(Batch.joined, n_values=_CACHED_VALUES))
-        with Passes(joined.map(partial(_Blocks.cut, spans=spans, units=units, positions=positions))) as passes:
-            spread = context.broadcast(_Spread.measure(passes, data, units.value))
+        joined = batches.mapPartitions(partial(Batch.joined, n_values=_CACHED_VALUES, n_rows=_CACHED_ROWS))
+        with Passes(joined.map(partial(_Blocks.cut, spans=spans, units=units, weighings=weighings))) as passes:
+            spread = context.broadcast(_Spread.measure(passes, data, spans, units.value))
             losses = _Losses(self, tuple(views), basis, weights, spread, units)
             minima = minimise(data.rows.sparkSession, passes, losses, sizes, self.max_iterations)
             spread.destroy()

@@ -5,12 +5,13 @@ models side by side, so one walk over the batch serves them all.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from impactband.features.pieces import Weighing, numbered, tallies
 from impactband.models.matrix import SparseRows
 
 # What is gathered for this many cells stays within the processor's cache.
@@ -19,14 +20,11 @@ _GROUP_CELLS = 16_384
 # Values that differ by less than this share differ only by rounding.
 _ROUNDING = 1e-15
 
-# The same for the differences between such values.
-_EXCESS_ROUNDING = 1e-14
-
 # Rows are kept as an ordinary matrix if over this share of their cells is not zero.
 _DENSE_SHARE = 1 / 8
 
-# Rows are kept as sums of pieces if that takes under this share of their cells.
-_PIECED_SHARE = 1 / 4
+# Sums of pieces are written out for this many columns at a time.
+_COLUMNS_AT_ONCE = 16
 
 
 class _Lists(NamedTuple):
@@ -71,6 +69,12 @@ class _Lists(NamedTuple):
             first += group.shape[1]
         return np.concatenate(owners), np.concatenate(members)
 
+    def in_order(self, n_owners: int) -> pa.ListArray:
+        """The lists of all owners from 0 on, empty ones included."""
+        owners, members = self.pairs()
+        starts = np.append(0, np.cumsum(np.bincount(owners, minlength=n_owners)))
+        return pa.ListArray.from_arrays(starts, members[np.argsort(owners, kind="stable")].astype(np.int32))
+
 
 @dataclass(frozen=True)
 class PatternRows:
@@ -85,11 +89,11 @@ class PatternRows:
     rest: SparseRows
 
     @classmethod
-    def of(cls, rows: SparseRows, rounding: float = _ROUNDING) -> "PatternRows":
+    def of(cls, rows: SparseRows) -> "PatternRows":
         rows = rows.cells(rows.values != 0)
         scales, filled = np.zeros(len(rows)), rows.lengths > 0
         scales[filled] = np.minimum.reduceat(rows.values, (np.cumsum(rows.lengths) - rows.lengths)[filled])
-        is_plain = rows.values <= np.repeat(scales + rounding * np.abs(scales), rows.lengths)
+        is_plain = rows.values <= np.repeat(scales + _ROUNDING * np.abs(scales), rows.lengths)
         plain = rows.cells(is_plain)
         return cls.listing(scales, plain.lengths, plain.indices, rows.cells(~is_plain))
 
@@ -101,6 +105,12 @@ class PatternRows:
         by_column = _Lists.of(np.bincount(columns, minlength=rest.width), row_numbers, len(rest))
         return cls(scales, _Lists.of(lengths, columns, rest.width), by_column, rest)
 
+    @classmethod
+    def of_lists(cls, scales: np.ndarray, lists: pa.ListArray, width: int) -> "PatternRows":
+        """Each row has its scale in the columns that it lists, as often as it lists them."""
+        rest = SparseRows(np.zeros(len(lists), np.uint8), np.zeros(0, np.int32), np.zeros(0), width)
+        return cls.listing(scales, lists.value_lengths().to_numpy(), lists.flatten().to_numpy(), rest)
+
     def row_sums(self, table: np.ndarray) -> np.ndarray:
         """``X @ table``."""
         sums = np.zeros((len(self.scales), table.shape[1]))
@@ -116,11 +126,18 @@ class PatternRows:
 
     def power_sums(self) -> np.ndarray:
         """Every column's number of values other than zero, their sum and their sum of squares."""
-        return _power_sums(self._cells, self.rest.width)
-
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        """Some rising ``columns`` as an ordinary matrix."""
-        return _dense(self._cells, len(self.scales), columns)
+        _, columns, values = self._cells()
+        return np.array([np.bincount(columns, values**power, self.rest.width) for power in range(3)])
+
+    def dense(self, columns: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
+        """Some rising ``columns`` of a stretch of ``rows`` as an ordinary matrix."""
+        first, end, _ = rows.indices(len(self.scales))
+        matrix = np.zeros((end - first, len(columns)))
+        if len(columns):
+            owners, held, values = self._cells()
+            is_wanted = np.isin(held, columns) & (owners >= first) & (owners < end)
+            matrix[owners[is_wanted] - first, np.searchsorted(columns, held[is_wanted])] = values[is_wanted]
+        return matrix
 
     def _cells(self) -> list[np.ndarray]:
         (rows, columns), rest = self.by_row.pairs(), self.rest
@@ -139,27 +156,25 @@ class PiecedRows:
     holdings: PatternRows
     contents: PatternRows
     excess: PatternRows
+    strength: Callable[[np.ndarray], np.ndarray]
 
     @classmethod
-    def of(
-        cls, rows: SparseRows, pieces: pa.ListArray, positions: Callable[[pa.Array], pa.ListArray]
-    ) -> "PiecedRows | None":
-        """None if the rows' ``pieces`` save too little, or if their ``positions`` are not just the rows' cells."""
-        encoded, n_held = pieces.flatten().dictionary_encode(), pieces.value_lengths().to_numpy()
-        held, listed = encoded.indices.to_numpy(), positions(encoded.dictionary)
-        sizes, columns = listed.value_lengths().to_numpy(), listed.flatten().to_numpy()
-        if len(held) + len(columns) >= _PIECED_SHARE * len(rows.values):
-            return None
-        cells, counts = _counted(np.arange(len(rows)).repeat(n_held), listed.take(held), rows.width)
-        if not np.array_equal(cells, rows.row_numbers() * np.int64(rows.width) + rows.indices):
-            return None
-        scales, filled = np.zeros(len(rows)), rows.lengths > 0
-        scales[filled] = np.maximum.reduceat(rows.values / counts, (np.cumsum(rows.lengths) - rows.lengths)[filled])
-        excess = replace(rows, values=scales.repeat(rows.lengths) * counts - rows.values)
+    def of(cls, pieces: pa.ListArray, weighing: Weighing, units: np.ndarray) -> "PiecedRows":
+        """The rows that list these ``pieces``, without their ``units``. Their cells never exist all at once."""
+        places, distinct = numbered(pieces)
+        listed, scales, excess = weighing.positions(distinct), [], []
+        for n_rows, rows, columns, counts in tallies(places, listed, len(units)):
+            strengths, repeated = weighing.strength(counts), np.flatnonzero(counts > 1)
+            norms = np.sqrt(np.bincount(rows, np.square(strengths * units[columns]), n_rows))
+            scales.append(np.divide(1, norms, out=np.zeros(n_rows), where=norms > 0))
+            values = (counts[repeated] - strengths[repeated]) * scales[-1][rows[repeated]]
+            lengths = np.bincount(rows[repeated], minlength=n_rows)
+            excess.append(SparseRows(lengths, columns[repeated], values, len(units)))
         return cls(
-            PatternRows.listing(scales, n_held, held, _zeros(len(rows), len(listed))),
-            PatternRows.listing(np.ones(len(listed)), sizes, columns, _zeros(len(listed), rows.width)),
-            PatternRows.of(excess.cells(excess.values > _ROUNDING * np.abs(rows.values)), _EXCESS_ROUNDING),
+            PatternRows.of_lists(np.concatenate(scales), places, len(listed)),
+            PatternRows.of_lists(np.ones(len(listed)), listed, len(units)),
+            PatternRows.of(SparseRows.stacked(excess)),
+            weighing.strength,
         )
 
     def row_sums(self, table: np.ndarray) -> np.ndarray:
@@ -173,44 +188,21 @@ class PiecedRows:
         self.excess.add_column_sums(-table, totals)
 
     def power_sums(self) -> np.ndarray:
-        return _power_sums(self._cells, self.excess.rest.width)
-
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        return _dense(self._cells, len(self.holdings.scales), columns)
-
-    def _cells(self) -> list[np.ndarray]:
-        (rows, held), (pieces, columns) = self.holdings.by_row.pairs(), self.contents.by_row.pairs()
-        order, width = np.argsort(pieces, kind="stable"), np.int64(self.excess.rest.width)
-        starts = np.searchsorted(pieces[order], np.arange(len(self.contents.scales) + 1))
-        cells, counts = _counted(rows, pa.ListArray.from_arrays(starts, columns[order]).take(held), width)
-        (rows, columns), (excess_rows, excess_columns, excess) = np.divmod(cells, width), self.excess._cells()
-        values = self.holdings.scales[rows] * counts
-        values[np.searchsorted(cells, excess_rows * width + excess_columns)] -= excess
-        return [rows, columns, values]
-
-
-def _zeros(n_rows: int, width: int) -> SparseRows:
-    return SparseRows(np.zeros(n_rows, np.uint8), np.zeros(0, np.int32), np.zeros(0), width)
-
-
-def _counted(rows: np.ndarray, columns: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that each of ``rows`` lists ``columns`` of, numbered row by row, and how often they are listed."""
-    origins = (rows * np.int64(width)).repeat(columns.value_lengths())
-    return np.unique(origins + columns.flatten().to_numpy(), return_counts=True)
-
-
-def _power_sums(cells: Callable[[], list[np.ndarray]], width: int) -> np.ndarray:
-    _, columns, values = cells()
-    return np.array([np.bincount(columns, values**power, width) for power in range(3)])
-
-
-def _dense(cells: Callable[[], list[np.ndarray]], n_rows: int, columns: np.ndarray) -> np.ndarray:
-    matrix = np.zeros((n_rows, len(columns)))
-    if len(columns):
-        rows, held, values = cells()
-        is_wanted = np.isin(held, columns)
-        matrix[rows[is_wanted], np.searchsorted(columns, held[is_wanted])] = values[is_wanted]
-    return matrix
+        places, listed = (part.by_row.in_order(len(part.scales)) for part in (self.holdings, self.contents))
+        sums, first = np.zeros((3, self.excess.rest.width)), 0
+        for n_rows, rows, columns, counts in tallies(places, listed, sums.shape[1]):
+            values = self.holdings.scales[first + rows] * self.strength(counts)
+            for line, terms in zip(sums, (1.0, values, values * values)):
+                np.add.at(line, columns, terms)
+            first += n_rows
+        return sums
+
+    def dense(self, columns: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
+        parts, lines = [np.zeros((len(self.holdings.scales), 0))[rows]], np.arange(self.excess.rest.width + 1)
+        for at in range(0, len(columns), _COLUMNS_AT_ONCE):
+            picks = lines[:, None] == columns[at : at + _COLUMNS_AT_ONCE]
+            parts.append(self.row_sums(picks.astype(float))[rows].copy())
+        return np.hstack(parts)
 
 
 @dataclass(frozen=True)
@@ -235,8 +227,8 @@ class DenseRows:
         values = self.values.astype(np.float64)
         return np.array([np.count_nonzero(values, axis=0), values.sum(axis=0), np.square(values).sum(axis=0)])
 
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        return self.values[:, columns].astype(np.float64)
+    def dense(self, columns: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
+        return self.values[rows, columns].astype(np.float64)
 
     def _pieces(self) -> list[slice]:
         step = max(1, 4 * _GROUP_CELLS // self.values.shape[1])
