@@ -2,10 +2,10 @@
 
 A descent remembers some twenty arrays of the model's size, and every task of every pass adds a gradient of that size.
 Only small searches therefore take their steps on the driver. In the others a shuffle brings a model's gradients to one
-task, which takes the step and leaves the next proposal in the shared folder.
+task, which takes the step and leaves the next proposal in the shared folder. Where only Spark can open that folder,
+the descents stay in Spark's cache instead.
 """
 
-import logging
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -15,6 +15,7 @@ from typing import Any, NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from impactband.models.descent import Descent
@@ -22,8 +23,6 @@ from impactband.models.passes import Passes
 from impactband.runtime import scratch_folder
 from impactband.sources import storage
 
-log = logging.getLogger(__name__)
-
 # A search leaves the driver after fetching this many numbers, and begins there only if they last for enough passes.
 _DRIVER_NUMBERS = 8_000_000
 _LEAST_DRIVER_PASSES = 20
@@ -92,22 +91,23 @@ def minimise(
     spark: SparkSession, passes: Passes, objective: Objective, sizes: Sequence[int], max_passes: int
 ) -> list[Minimum]:
     """Descend until every model has converged or ``max_passes`` are done. The points have ``sizes`` numbers."""
-    starts = spark.sparkContext.parallelize(range(len(sizes)), len(sizes)).map(objective.start)
+    context, descents, n_left = spark.sparkContext, [], max_passes
+    starts = context.parallelize(range(len(sizes)), len(sizes)).map(objective.start)
     n_on_driver = _DRIVER_NUMBERS // max(1, sum(sizes) * passes.batches.getNumPartitions())
+    if n_on_driver >= _LEAST_DRIVER_PASSES:
+        descents = _step_on_driver(passes, objective, starts.collect(), min(n_on_driver, max_passes))
+        n_left -= n_on_driver
+        if n_left <= 0 or all(descent.converged for descent in descents):
+            return [*map(Minimum.of, descents)]
     with scratch_folder(spark) as scratch:
         folder = storage.full_uri(spark, scratch.path)
         if not _is_reachable(folder):
-            log.warning("pyarrow cannot open %s, so the driver takes all steps of this fit", folder)
-            return [*map(Minimum.of, _step_on_driver(passes, objective, starts.collect(), max_passes))]
-        if n_on_driver < _LEAST_DRIVER_PASSES:
-            stored, n_left = starts.map(partial(_Stored.moved, folder)).collect(), max_passes
-        else:
-            descents = _step_on_driver(passes, objective, starts.collect(), min(n_on_driver, max_passes))
-            if n_on_driver >= max_passes or all(descent.converged for descent in descents):
-                return [*map(Minimum.of, descents)]
-            stored, n_left = [_Stored.moved(folder, descent) for descent in descents], max_passes - n_on_driver
+            begun = context.parallelize(descents, len(descents)) if descents else starts
+            return _step_in_cache(passes, objective, begun, n_left)
+        move = partial(_Stored.moved, folder)
+        stored = [*map(move, descents)] if descents else starts.map(move).collect()
         states = [one.state for one in _step_in_tasks(passes, objective, stored, n_left, folder)]
-        return spark.sparkContext.parallelize(states, len(states)).map(_read).map(Minimum.of).collect()
+        return context.parallelize(states, len(states)).map(_read).map(Minimum.of).collect()
 
 
 def _step_on_driver(passes: Passes, objective: Objective, descents: list[Descent], n_passes: int) -> list[Descent]:
@@ -144,6 +144,30 @@ def _step_in_tasks(
     return stored
 
 
+def _step_in_cache(passes: Passes, objective: Objective, descents: RDD, n_passes: int) -> list[Minimum]:
+    """Finish ``descents``, one to a partition. This is slower than files, as each pass caches all past steps anew."""
+
+    def propose(model: int, own: Iterator[Descent]) -> Iterator[tuple[int, tuple]]:
+        return ((0, (model, descent.proposal)) for descent in own if not descent.converged)
+
+    def step(pair: tuple[Descent, list]) -> Descent:
+        descent, arrived = pair
+        for model, measured in arrived:
+            descent.observe(*objective.outcome(model, descent.proposal, measured))
+        return descent
+
+    with Passes(descents) as kept:
+        for _ in range(n_passes):
+            points = kept.batches.mapPartitionsWithIndex(propose).partitionBy(1).values().glom().map(dict)
+            merged = passes.merge_each(objective.measure, objective.merge, points, descents.getNumPartitions()).glom()
+            kept.replace(kept.batches.zip(merged).map(step))
+            is_done = kept.total(lambda descent, _: descent.converged, min)
+            merged.cleanShuffleDependencies()
+            if is_done:
+                break
+        return kept.batches.map(Minimum.of).collect()
+
+
 def _is_reachable(folder: str) -> bool:
     try:
         file_system, path = fs.FileSystem.from_uri(folder)
